@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructType
 
 from starmart.operators.keys import surrogate_keys
 from starmart.operators.skew import skew_join
-from starmart.sources.warehouse import Load, Table
+from starmart.sources.warehouse import Load, Snapshot, Table
 
 LOAD_STAMP = "load_timestamp"
 
@@ -21,9 +21,9 @@ def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Column])
     return rows.select(*[values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema])
 
 
-def last_identity(load: Load, table: Table) -> int:
+def last_identity(snapshot: Snapshot, table: Table) -> int:
     """The greatest number that the table's identity column has ever held; 0 at first."""
-    return load.notes.get(f"identity/{table.name}", 0)
+    return snapshot.notes.get(f"identity/{table.name}", 0)
 
 
 def conform_insert(load: Load, table: Table, rows: DataFrame, **tallies: Column) -> dict[str, int]:

@@ -131,3 +131,14 @@ def order_statistics(
         .agg(*picks)
         .select("_group.*", "n", *positions)
     )
+
+
+def percentiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
+    """For each group, ``n`` and the named exact percentiles, interpolated linearly between neighbouring values."""
+    positions, interpolated = {}, []
+    for name, share in shares.items():
+        positions[f"_below_{name}"] = lambda n, share=share: F.floor(share * (n - 1)) + 1
+        positions[f"_above_{name}"] = lambda n, share=share: F.ceil(share * (n - 1)) + 1
+        below, above, exact = F.col(f"_below_{name}"), F.col(f"_above_{name}"), share * (F.col("n") - 1)
+        interpolated.append((below + (exact - F.floor(exact)) * (above - below)).alias(name))
+    return order_statistics(rows, keys, value, positions).select(*keys, "n", *interpolated)

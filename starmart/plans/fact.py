@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.times import date_key, minutes_between, utc_day
 from starmart.operators.inserts import truncate_reload
 from starmart.operators.skew import skew_join
-from starmart.operators.upserts import Dimension
-from starmart.plans.calendar import DIM_DATE
+from starmart.plans.calendar import DIM_DATE, load_calendar
 from starmart.plans.dimensions import DIM_AIRCRAFT, DIM_AIRPORT, DIM_PASSENGER, DIMENSIONS, upsert_dimensions
 from starmart.plans.staging import staged_tables
 from starmart.sources.extracts import EXTRACT_TIME, SEGMENT_KEY
@@ -145,16 +144,18 @@ def read_star(mart: Snapshot, *columns: str) -> DataFrame:
     return with_attributes(mart, fact, [name for name in columns if name in STAR_ATTRIBUTES]).select(*columns)
 
 
-def scratch_mart(spark: SparkSession, staged: Mapping[str, DataFrame], dimensions: Sequence[Dimension]) -> Warehouse:
+def scratch_mart(spark: SparkSession, staged: Mapping[str, DataFrame], dimensions: Sequence[Table]) -> Warehouse:
     """A scratch warehouse holding ``dimensions`` and the fact. The keys of dimensions that are left out are null."""
     warehouse = scratch_warehouse(spark)
     with warehouse.load(EXTRACT_TIME) as load:
-        upsert_dimensions(load, staged, dimensions)
+        if DIM_DATE in dimensions:
+            load_calendar(load)
+        upsert_dimensions(load, staged, [dimension for dimension in DIMENSIONS if dimension in dimensions])
         reload_fact(load, staged)
     return warehouse
 
 
-def loaded_mart(spark: SparkSession, folder: str, dimensions: Sequence[Dimension]) -> Warehouse:
+def loaded_mart(spark: SparkSession, folder: str, dimensions: Sequence[Table]) -> Warehouse:
     """``folder`` if it is a warehouse with a fact, otherwise a scratch mart loaded from its tables."""
     warehouse = Warehouse(spark, folder)
     if FACT_BOARDINGS.name in warehouse.snapshot().tables:

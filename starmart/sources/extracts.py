@@ -20,6 +20,8 @@ ONE_DAY = timedelta(days=1)
 
 # The document number that sales desks enter when a traveller shows none. It is not one person.
 PLACEHOLDER_PASSENGER_ID = "0000 000000"
+# The number of the placeholder flight on which open-dated coupons are sold. It never flies.
+OPEN_FLIGHT_NO = "OPEN"
 
 _FLIGHT_COLUMNS = (
     "flight_id bigint, flight_no string, scheduled_departure timestamp, scheduled_arrival timestamp, "

@@ -1,7 +1,8 @@
 """Linear models over hashed features, shared by the delay, no-show and fare predictions.
 
 Hashing needs no vocabulary, so airports and routes that training never saw are scored like any other row, and a null
-feature simply contributes nothing.
+feature simply contributes nothing. Cases with equal features are merged into one weighted case before training, which
+gives the same model while each iteration reads far fewer rows.
 """
 
 from __future__ import annotations
@@ -18,33 +19,40 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.scratch import checkpoint
+
 CUTOFF = datetime(2020, 10, 1, tzinfo=UTC)
 
 HASHED_FEATURES = 1 << 15
 MAX_ITERATIONS = 30
+TOLERANCE = 1e-4
 # The ridge penalty is fixed in total, not per row, so a category is trusted more the more rows it has.
 RIDGE = 3.0
 
 
 def fit_classifier(cases: DataFrame, features: Sequence[str], label: Column) -> PipelineModel:
     """Logistic regression of the boolean ``label``."""
-    return _fit(LogisticRegression(family="binomial", probabilityCol="chances"), cases, features, label)
+    weighted = cases.groupBy(*features, label.cast("double").alias("label")).agg(F.count("*").alias("weight"))
+    return _fit(LogisticRegression(family="binomial", probabilityCol="chances"), weighted, features)
 
 
 def fit_regression(cases: DataFrame, features: Sequence[str], label: Column) -> PipelineModel:
     """Least-squares regression of the numeric ``label``."""
-    return _fit(LinearRegression(solver="l-bfgs"), cases, features, label)
+    weighted = cases.groupBy(*features).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+    return _fit(LinearRegression(solver="l-bfgs"), weighted, features)
 
 
-def _fit(estimator: Estimator, cases: DataFrame, features: Sequence[str], label: Column) -> PipelineModel:
-    cases = cases.select(*features, label.cast("double").alias("label"))
-    rows, lowest, highest = cases.agg(F.count("*"), F.min("label"), F.max("label")).first()
+def _fit(estimator: Estimator, weighted: DataFrame, features: Sequence[str]) -> PipelineModel:
+    weighted = checkpoint(weighted)
+    cases, lowest, highest = weighted.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         # There is nothing to learn from no cases or from a constant label.
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {lowest or 0.0}D AS prediction FROM __THIS__")])
-    estimator.setParams(regParam=RIDGE / rows, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
+    estimator.setParams(
+        weightCol="weight", regParam=RIDGE / cases, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+    )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    return Pipeline(stages=[hasher, estimator]).fit(cases)
+    return Pipeline(stages=[hasher, estimator]).fit(weighted)
 
 
 def with_prediction(model: PipelineModel, cases: DataFrame, name: str) -> DataFrame:
@@ -56,5 +64,7 @@ def with_prediction(model: PipelineModel, cases: DataFrame, name: str) -> DataFr
 
 def area_under_roc(scored: DataFrame, label: str, probability: str) -> float | None:
     """How well ``probability`` ranks the rows whose boolean ``label`` is known; ``None`` if there is none."""
-    known = scored.select(F.col(label).cast("double").alias("label"), probability).dropna()
-    return None if known.isEmpty() else BinaryClassificationEvaluator(rawPredictionCol=probability).evaluate(known)
+    counted = scored.groupBy(F.col(label).cast("double").alias("label"), probability).count()
+    known = checkpoint(counted.dropna())
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability, weightCol="count")
+    return None if known.isEmpty() else evaluator.evaluate(known)

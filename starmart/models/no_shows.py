@@ -52,8 +52,7 @@ def no_show_cases(staged: Mapping[str, DataFrame]) -> DataFrame:
 def train_no_show_model(load: Load, staged: Mapping[str, DataFrame], cutoff: datetime = CUTOFF) -> DataFrame:
     """Train on the flights scheduled before ``cutoff``, store the model, and score and evaluate the later cases."""
     cases, is_past = materialize(no_show_cases(staged)), F.col("scheduled_departure") < cutoff
-    model = fit_classifier(cases.where(is_past), FEATURES, F.col("no_show"))
-    store_model(load, MODEL, model)
+    model = store_model(load, MODEL, fit_classifier(cases.where(is_past), FEATURES, F.col("no_show")))
     scored = with_prediction(model, cases.where(~is_past), "probability").select(*SEGMENT_KEY, "no_show", "probability")
     report_metrics(load, MODEL, area_under_roc=area_under_roc(scored, "no_show", "probability"))
     return scored

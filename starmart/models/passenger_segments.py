@@ -14,7 +14,7 @@ from starmart.functions.money import money_total
 from starmart.models.registry import store_model
 from starmart.plans.staging import staged_tables
 from starmart.reports.segments import ticket_sales
-from starmart.scratch import materialize
+from starmart.scratch import checkpoint, materialize
 from starmart.sources.warehouse import Load, scratch_warehouse
 
 MODEL = "passenger_segments"
@@ -46,16 +46,15 @@ def with_log_measures(habits: DataFrame) -> DataFrame:
 def train_passenger_segments(load: Load, habits: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Add ``cluster_no`` by k-means on the standardized measures, and store the scaling and the centres."""
     points = with_log_measures(materialize(habits))
-    if points.isEmpty():
-        return habits.withColumn("cluster_no", F.lit(0))
+    # Equal passengers enter as one weighted point, so that a rare point is not missed when centres are first drawn.
+    distinct = checkpoint(with_log_measures(points.groupBy(*MEASURES).count()))
+    if len(distinct.take(2)) < 2:
+        return points.select(*habits.columns, F.lit(0).alias("cluster_no"))
     assembler = VectorAssembler(inputCols=[f"log_{measure}" for measure in MEASURES], outputCol="point")
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     scaling = Pipeline(stages=[assembler, scaler]).fit(points)
-    # Equal passengers enter as one weighted point, so that a rare point is not missed when centres are first drawn.
-    distinct = with_log_measures(points.groupBy(*MEASURES).count())
     kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster_no", initSteps=clusters, tol=0.01, seed=0)
-    model = PipelineModel([*scaling.stages, kmeans.fit(scaling.transform(distinct))])
-    store_model(load, MODEL, model)
+    model = store_model(load, MODEL, PipelineModel([*scaling.stages, kmeans.fit(scaling.transform(distinct))]))
     return model.transform(points).select(*habits.columns, "cluster_no")
 
 

@@ -54,8 +54,7 @@ def train_fare_model(load: Load, staged: Mapping[str, DataFrame], cutoff: dateti
     """
     cases, is_past = materialize(fare_cases(staged)), F.col("book_date") < cutoff
     log_fare = F.log("amount")
-    model = fit_regression(cases.where(is_past), FEATURES, log_fare)
-    store_model(load, MODEL, model)
+    model = store_model(load, MODEL, fit_regression(cases.where(is_past), FEATURES, log_fare))
 
     scored = with_prediction(model, cases.where(~is_past), "log_estimate")
     median = cases.where(is_past).agg(F.percentile_approx(log_fare, 0.5)).scalar()

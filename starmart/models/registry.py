@@ -12,11 +12,16 @@ from starmart.sources.warehouse import Load, Snapshot
 log = logging.getLogger(__name__)
 
 
-def store_model(load: Load, name: str, model: PipelineModel) -> None:
-    """Save a model as the current one of its name, once the load is published."""
+def store_model(load: Load, name: str, model: PipelineModel) -> PipelineModel:
+    """Save a model as the current one of its name, and return it as read back.
+
+    Score with the returned copy. It is what later runs will use, and it is rid of the training summary, which holds on
+    to the session and cannot be sent to executors once that session has observed metrics.
+    """
     folder = f"models/{name}/{uuid.uuid4().hex}"
     model.save(load.warehouse.folder.path(folder))
     load.notes[f"model/{name}"] = folder
+    return stored_model(load, name)
 
 
 def stored_model(snapshot: Snapshot, name: str) -> PipelineModel:

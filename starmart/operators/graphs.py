@@ -1,24 +1,28 @@
-"""Graph algorithms as repeated joins and aggregates. Each runs until its answer is final, not for a set number of steps."""
+"""Graph algorithms as repeated joins and aggregates. Each runs until its answer is final, however many steps it takes."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from itertools import count
+from collections.abc import Callable, Mapping
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import skew_join
+from starmart.operators.skew import fits_broadcast, skew_join
 from starmart.scratch import checkpoint, materialize
 
+# Levels at which nodes merge by id before they merge by hash.
+LEVELS_BY_ID = 3
 # Steps that run as one query between two checkpoints.
 PATH_STEPS_PER_CHECKPOINT = 4
-RANK_STEPS_PER_CHECKPOINT = 8
+RANK_STEPS_PER_CHECKPOINT = 12
 
 
-def _checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def _save_and_measure(
+    save: Callable[[DataFrame], DataFrame], rows: DataFrame, **measures: Column
+) -> tuple[DataFrame, dict]:
     observation = Observation()
-    saved = checkpoint(rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
+    saved = save(rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
     return saved, observation.get
 
 
@@ -26,32 +30,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node with an edge to another. ``edges`` has two columns, in any direction.
 
     A component is named after an arbitrary but repeatable one of its nodes. At each level every node merges into the
-    member of its neighbourhood with the smallest hash. That shrinks any graph, long chains included, by a constant
-    factor on average (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    smallest member of its neighbourhood, and finished components drop out. Going by id first finishes the usual small
+    clusters at once. Going by hash then shrinks any graph, long chains included, by a constant factor per level
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     levels = []
-    edges = _distinct_links(edges.toDF("node", "neighbour"))
-    for seed in count():
-        if edges.isEmpty():
-            break
-        node, neighbour = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in edges.columns)
-        merged = materialize(edges.groupBy("node").agg(F.min(F.least(node, neighbour))["id"].alias("component")))
+    links, remaining = _distinct_links(edges)
+    while remaining:
+        both_ways = links.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)")
+        smallest = F.min(F.least(_precedence("node", len(levels)), _precedence("neighbour", len(levels))))
+        merged = checkpoint(both_ways.groupBy("node").agg(smallest["id"].alias("component")))
         levels.append(merged)
-        one_way = edges.where("node < neighbour")
-        relabelled = skew_join(one_way, merged, "node")
-        relabelled = skew_join(relabelled, merged.toDF("neighbour", "other"), "neighbour", keys_from=one_way)
-        edges = _distinct_links(relabelled.select("component", "other").toDF("node", "neighbour"))
+        relabelled = skew_join(links, merged.toDF("low", "one_end"), "low")
+        relabelled = skew_join(relabelled, merged.toDF("high", "other_end"), "high", keys_from=links)
+        links, remaining = _distinct_links(relabelled.select("one_end", "other_end"))
 
-    components = levels.pop() if levels else edges.toDF("node", "component")
+    components = levels.pop() if levels else links.toDF("node", "component")
     for level in reversed(levels):
         followed = skew_join(level, components.toDF("component", "final"), "component", "left")
         components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return materialize(components)
 
 
-def _distinct_links(edges: DataFrame) -> DataFrame:
-    both_ways = edges.where("node != neighbour").selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-    return materialize(both_ways.distinct())
+def _precedence(node: str, level: int) -> Column:
+    rank = F.lit(0) if level < LEVELS_BY_ID else F.xxhash64(F.lit(level), node)
+    return F.struct(rank.alias("rank"), F.col(node).alias("id"))
+
+
+def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:
+    links = edges.select(F.least(*edges.columns).alias("low"), F.greatest(*edges.columns).alias("high"))
+    saved, measured = _save_and_measure(materialize, links.where("low != high").distinct(), links=F.count("*"))
+    return saved, measured["links"]
 
 
 def link_through_keys(members: DataFrame) -> DataFrame:
@@ -78,22 +87,23 @@ def best_paths(start: DataFrame, links: DataFrame, can_follow: Column, extended:
         *[value.alias(name) for name, value in extended.items()],
         F.lit(True).alias("is_new"),
     )
-    smallest = F.struct(*[F.min(name) for name in measures])
-    known = F.struct(*[F.min(F.when(~F.col("is_new"), F.col(name))) for name in measures])
+    smallest = [F.min(name).alias(name) for name in measures]
+    known = [F.min(F.when(~F.col("is_new"), F.col(name))).alias(name) for name in measures]
+    improved = (F.struct(*smallest) != F.struct(*known)).alias("improved")
 
     paths = start.withColumn("improved", F.lit(True))
     while True:
         # With all paths of an origin in one partition, the steps need no further shuffle while links can be broadcast.
-        paths = paths.repartition("origin")
+        paths = paths.repartition(start.sparkSession.sparkContext.defaultParallelism, "origin")
         for _ in range(PATH_STEPS_PER_CHECKPOINT):
             paths = (
                 paths.join(links, F.col("improved") & can_follow, "left")
                 .select("origin", F.inline(F.array(stay, go_on)))
                 .where("destination != origin")
                 .groupBy("origin", "destination")
-                .agg(*[F.min(name).alias(name) for name in measures], (smallest != known).alias("improved"))
+                .agg(*smallest, improved)
             )
-        paths, measured = _checkpoint_and_measure(paths, improved=F.count_if("improved"))
+        paths, measured = _save_and_measure(checkpoint, paths, improved=F.count_if("improved"))
         if not measured["improved"]:
             return paths.drop("improved")
 
@@ -108,16 +118,30 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     shares = skew_join(edges, outgoing, "source").select(
         F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
-    # A link without a share leads each node to itself. It delivers the base score and the score of the step before.
+    # A link without a share leads each node to itself. It delivers the base score and the node's earlier scores.
     links = materialize(shares.unionByName(nodes.withColumn("target", F.col("node")), allowMissingColumns=True))
-    received = F.sum(F.coalesce(F.col("score") * F.col("share"), F.lit(1 - damping))).alias("score")
-    before = F.max(F.when(F.col("share").isNull(), F.col("score"))).alias("before")
+    score, own_link, receiver = F.col("score"), F.col("share").isNull(), F.col("target").alias("node")
+    step = [
+        F.sum(F.coalesce(score * F.col("share"), F.lit(1 - damping))).alias("score"),
+        F.max(F.when(own_link, score)).alias("previous"),
+        F.max(F.when(own_link, F.col("checkpointed"))).alias("checkpointed"),
+    ]
+    change = F.max(F.abs(F.col("previous") / score - 1))
+    # The slowest errors, those within closed groups of nodes, shrink by exactly the damping per step and can be
+    # subtracted (Haveliwala et al., "Computing PageRank using power extrapolation", 2003).
+    decay = damping**RANK_STEPS_PER_CHECKPOINT
+    extrapolated = F.greatest((score - decay * F.col("checkpointed")) / (1 - decay), F.lit(1 - damping))
 
     scores = nodes.withColumn("score", F.lit(1.0))
-    while True:
+    for extrapolate in cycle([False, decay < 0.5]):
+        scores = scores.withColumn("checkpointed", score)
+        if fits_broadcast(links):
+            # For a graph this small a shuffle per step would cost far more than the step.
+            scores = scores.coalesce(1)
         for _ in range(RANK_STEPS_PER_CHECKPOINT):
-            scores = scores.join(links, "node").groupBy(F.col("target").alias("node")).agg(received, before)
-        change = F.max(F.abs(F.col("before") / F.col("score") - 1))
-        scores, measured = _checkpoint_and_measure(scores, change=change, total=F.sum("score"))
+            scores = scores.join(links, "node", "left").groupBy(receiver).agg(*step)
+        scores, measured = _save_and_measure(checkpoint, scores, change=change, total=F.sum(score))
         if (measured["change"] or 0) < tolerance:
-            return scores.select("node", (F.col("score") / F.lit(measured["total"])).alias("score"))
+            return scores.select("node", (score / F.lit(measured["total"])).alias("score"))
+        if extrapolate:
+            scores = scores.withColumn("score", extrapolated)

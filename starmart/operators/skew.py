@@ -73,6 +73,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(F.struct(*keys).isin(literals), max(2, math.ceil(2 * quarters * hot[0].rows / counts[0].rows)))
 
 
+def narrow_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``table`` cut down to the values of ``key`` in ``rows`` if those can be broadcast; otherwise all of it.
+
+    An outer join cannot broadcast the side whose rows it keeps, so a small batch would shuffle a large lookup whole.
+    """
+    keys = rows.select(key)
+    return table.join(keys, key, "left_semi") if fits_broadcast(keys) and not fits_broadcast(table) else table
+
+
 def _spread(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
     # Content and partition number are the same when a lost task is rerun, which a random number or a row position is
     # not. The partition number separates rows that are copies of each other.

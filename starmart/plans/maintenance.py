@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.frames import union_all
+from starmart.frames import local_frame, union_all
 from starmart.sources.warehouse import LAYERS, Load, Table, Warehouse
 
 
 def stored_row_counts(warehouse: Warehouse) -> DataFrame:
     """``layer``, ``table_name`` and ``row_count`` of every raw, staging and mart table, counted from its files."""
     stored = warehouse.snapshot()
-    return union_all(
+    counts = [
         stored.read(f"{layer}.{table}").agg(
             F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), F.count("*").alias("row_count")
         )
         for layer, table in (name.split(".", 1) for name in stored.tables)
         if layer in LAYERS
-    )
+    ]
+    return union_all([local_frame(warehouse.spark, [], "layer string, table_name string, row_count bigint"), *counts])
 
 
 def compact(load: Load, table: Table) -> int:

@@ -62,7 +62,8 @@ def clean_airports(airports: DataFrame) -> DataFrame:
 
 
 def clean_aircrafts(aircrafts: DataFrame) -> DataFrame:
-    """Resolve the model name to English."""
+    """Resolve the model name to English. The booking database calls the range in kilometres just ``range``."""
+    aircrafts = aircrafts.withColumnRenamed("range", "range_km")
     return aircrafts.select("aircraft_code", localized_text(F.col("model")).alias("model"), "range_km")
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.money import money_total
+from starmart.functions.money import MONEY_TOTAL, money_total
+from starmart.operators.cubes import cube_with_distinct
 from starmart.plans.calendar import DIM_DATE
 from starmart.plans.dimensions import DIMENSIONS
 from starmart.plans.fact import FACT_BOARDINGS, loaded_mart, read_star
@@ -48,10 +49,7 @@ def mart_fare_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     axes = ("departure_city", "aircraft_code", "fare_conditions")
     fact = read_star(loaded_mart(spark, source_dir, DIMENSIONS).snapshot(), *axes, "passenger_sk", "amount")
-    cube = fact.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.count("*").alias("fact_rows"),
-        F.count_distinct("passenger_sk").alias("passengers"),
-        money_total("amount").alias("revenue"),
-    )
-    return cube.select("rolled_up", *axes, "fact_rows", "passengers", "revenue")
+    measures = fact.withColumn("fact_rows", F.lit(1))
+    cube = cube_with_distinct(measures, axes, distinct="passenger_sk", sums=["fact_rows", "amount"])
+    revenue = F.coalesce("amount", F.lit(0)).cast(MONEY_TOTAL)
+    return cube.select("rolled_up", *axes, "fact_rows", F.col("passenger_sk").alias("passengers"), revenue.alias("revenue"))

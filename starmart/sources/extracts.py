@@ -11,6 +11,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import SparkSession
 
 from starmart.frames import LazyTables
+from starmart.sources.database import Database, DatabaseTable
 from starmart.sources.files import FileTable
 from starmart.sources.warehouse import Warehouse
 
@@ -75,6 +76,20 @@ def extract_sources(folder: str, next_day: bool = False) -> dict[str, FileTable]
     }
 
 
+def database_sources(database: Database, schema: str = "bookings") -> dict[str, DatabaseTable]:
+    """The eight tables of the booking database as sources to copy, each read in slices along its key."""
+    return {
+        name: DatabaseTable(
+            name=name,
+            database=database,
+            table=f"{schema}.{name}",
+            slice_by=key,
+            json_columns=JSON_COLUMNS.get(name, ()),
+        )
+        for name, key in KEYS.items()
+    }
+
+
 def read_extracts(spark: SparkSession, folder: str, next_day: bool = False) -> LazyTables:
     """The tables of an extract folder with their declared columns."""
     return LazyTables(lambda name: spark.read.schema(COLUMNS[name]).parquet(extract_path(folder, name, next_day)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.operators.ordered import latest_per_key
+from starmart.operators.skew import narrow_to
 from starmart.plans.dimensions import PASSENGER_ATTRIBUTES, with_contacts
 from starmart.plans.staging import clean_tickets
 from starmart.sources.warehouse import Load, Warehouse
@@ -32,8 +33,7 @@ def merge_tickets(load: Load, tickets: DataFrame) -> int:
     load.create_if_absent(LIVE_PASSENGERS)
     offered = with_contacts(latest_per_key(tickets, ["passenger_id"], ["ticket_no"]))
     stored = (
-        load.read(LIVE_PASSENGERS.name)
-        .join(tickets.select("passenger_id").distinct(), "passenger_id", "left_semi")
+        narrow_to(load.read(LIVE_PASSENGERS.name), tickets, "passenger_id")
         .groupBy("passenger_id")
         .agg(F.max("passenger_sk").alias("passenger_sk"), F.max("last_ticket_no").alias("stored_ticket_no"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.concurrency import run_together
 from starmart.operators.inserts import conform_insert
-from starmart.operators.skew import skew_join
+from starmart.operators.skew import narrow_to, skew_join
 from starmart.plans.fact import FACT_BOARDINGS, SEGMENT_COLUMNS, flight_facts, ticket_passengers
 from starmart.plans.staging import clean_segments
 from starmart.sources.extracts import SEGMENT_KEY
@@ -62,10 +62,8 @@ def release_pending(load: Load, staged: Mapping[str, DataFrame]) -> int:
 
 
 def _append_or_park(load: Load, segments: DataFrame, staged: Mapping[str, DataFrame]) -> int:
-    # A batch is small beside the tables it looks into. Narrowing those to its keys first saves shuffling them whole.
-    flights = staged["flights"].join(segments.select("flight_id").distinct(), "flight_id", "left_semi")
-    tickets = staged["tickets"].join(segments.select("ticket_no").distinct(), "ticket_no", "left_semi")
-
+    flights = narrow_to(staged["flights"], segments, "flight_id")
+    tickets = narrow_to(staged["tickets"], segments, "ticket_no")
     with_passenger = skew_join(segments, ticket_passengers(load, tickets), "ticket_no", "left")
     facts = skew_join(with_passenger, flight_facts(load, flights), "flight_id", keys_from=segments)
     unknown = skew_join(segments, flights.select("flight_id"), "flight_id", "left_anti")

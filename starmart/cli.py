@@ -9,18 +9,24 @@ from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.calendar import extend_calendar
+from starmart.plans.fact import FACT_BOARDINGS
 from starmart.plans.flight_changes import apply_flight_updates
 from starmart.plans.late_keys import repair_missing_keys
-from starmart.plans.maintenance import stored_row_counts, superseded_folders
+from starmart.plans.maintenance import compact, stored_row_counts, superseded_folders
 from starmart.plans.refresh import refresh
 from starmart.report_index import REPORTS
 from starmart.session import build_session
 from starmart.sources.database import Database
 from starmart.sources.extracts import COLUMNS, database_sources, extract_sources
 from starmart.sources.warehouse import Warehouse
+from starmart.streaming.disruptions import DISRUPTION_MESSAGES
+from starmart.streaming.flights import FLIGHT_UPDATE_LOG
+from starmart.streaming.segments import PENDING_SEGMENTS, STAGED_SEGMENTS
+
+APPENDED_TABLES = (FACT_BOARDINGS, STAGED_SEGMENTS, PENDING_SEGMENTS, FLIGHT_UPDATE_LOG, DISRUPTION_MESSAGES)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -70,10 +76,23 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> dict:
     return {"rows": counts, "notes": warehouse.snapshot().notes, "superseded folders": superseded_folders(warehouse)}
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> dict:
+    with Warehouse(spark, options.warehouse).load() as load:
+        return {table.name: compact(load, table) for table in APPENDED_TABLES if table.name in load.tables}
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = REPORTS[options.name](spark, options.folder)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(REPORTS[options.name](spark, options.folder), options.output)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    Warehouse(spark, options.warehouse).snapshot().register_views()
+    _deliver(spark.sql(options.statement), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 
@@ -101,13 +120,18 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("feed", help="Parquet file or folder of change messages")
     repair = commands.add_parser("repair", help="extend the calendar and fill the fact's missing dimension keys")
     status = commands.add_parser("status", help="show row counts, finished steps and folders that can be expired")
-    for command, run in ((daily, _refresh), (feed, _apply_feed), (repair, _repair), (status, _status)):
+    merge = commands.add_parser("compact", help="merge the small files that streams and feeds leave behind")
+    sql = commands.add_parser("sql", help="run Spark SQL over the tables, which are named like mart_fact_boardings")
+    sql.add_argument("statement")
+    handlers = {daily: _refresh, feed: _apply_feed, repair: _repair, status: _status, merge: _compact, sql: _sql}
+    for command, run in handlers.items():
         command.add_argument("warehouse", help="the warehouse folder")
         command.set_defaults(run=run)
 
     report = commands.add_parser("report", help="run a report, audit or model")
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
     report.add_argument("folder", help="a warehouse, or a folder of Parquet extracts")
-    report.add_argument("--output", help="a new folder for the whole result as Parquet (default: print the first rows)")
     report.set_defaults(run=_report)
+    for command in (sql, report):
+        command.add_argument("--output", help="a new folder for the whole result as Parquet (default: print some rows)")
     return parser

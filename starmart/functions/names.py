@@ -25,7 +25,7 @@ _NOT_PART_OF_A_NAME = r"\([^)]*\)|\b[DLO]'|\p{M}"
 
 
 def name_words(name: Column | str) -> Column:
-    """The words of a name, sorted, in unaccented Latin capitals. Remarks in brackets and particles like d' are dropped."""
+    """The words of a name, sorted, in unaccented Latin capitals, without bracketed remarks and particles like d'."""
     spellings = {**_CYRILLIC, **_ACCENTED}
     single = {letter: latin for letter, latin in spellings.items() if len(latin) == 1}
     capitals = F.upper(name)
@@ -33,7 +33,8 @@ def name_words(name: Column | str) -> Column:
     for letter in sorted(spellings.keys() - single.keys()):
         latin = F.replace(latin, F.lit(letter), F.lit(spellings[letter]))
     is_ascii = F.length(name) == F.octet_length(name)
-    plain = F.translate(F.regexp_replace(F.when(is_ascii, capitals).otherwise(latin), _NOT_PART_OF_A_NAME, ""), *_SAME_SOUND)
+    bare = F.regexp_replace(F.when(is_ascii, capitals).otherwise(latin), _NOT_PART_OF_A_NAME, "")
+    plain = F.translate(bare, *_SAME_SOUND)
     return F.sort_array(F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0))
 
 
@@ -50,7 +51,8 @@ def typo_variants(words: Column, min_word_length: int = 4) -> Column:
 
     def variants_of(whole: Column, word: Column) -> Column:
         positions = F.sequence(F.lit(1), F.length(word))
-        shortened = F.transform(positions, lambda at: whole - word_hash(word) + word_hash(F.overlay(word, F.lit(""), at, 1)))
+        other_words = whole - word_hash(word)
+        shortened = F.transform(positions, lambda at: other_words + word_hash(F.overlay(word, F.lit(""), at, 1)))
         return F.when(F.length(word) >= min_word_length, shortened).otherwise(F.array(whole))
 
     def all_variants(whole: Column) -> Column:

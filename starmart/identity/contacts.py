@@ -24,7 +24,9 @@ def contact_clusters(tickets: DataFrame) -> DataFrame:
     """Each ``passenger_id`` of staged tickets with its cluster's smallest id and its number of ids."""
     members = with_contacts(tickets).select(F.col("passenger_id").alias("node"), F.explode(contact_keys()).alias("key"))
     components = connected_components(link_through_keys(materialize(members.distinct())))
-    clusters = components.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = components.groupBy("component").agg(
+        F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     linked = skew_join(components, clusters, "component").withColumnRenamed("node", "passenger_id")
     return (
         tickets.select("passenger_id")

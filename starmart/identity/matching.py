@@ -36,9 +36,9 @@ def _sightings(tickets: DataFrame) -> DataFrame:
     """Tickets with the ``record`` they belong to and its ``document``, which is null if it identifies nobody."""
     document = _document(F.col("passenger_id"))
     identifies = (document != "") & (document != _document(F.lit(PLACEHOLDER_PASSENGER_ID)))
-    record = F.when(identifies, F.concat(F.lit("id:"), "passenger_id")).otherwise(F.concat(F.lit("ticket:"), "ticket_no"))
+    by_id, by_ticket = F.concat(F.lit("id:"), "passenger_id"), F.concat(F.lit("ticket:"), "ticket_no")
     return with_contacts(tickets).select(
-        record.alias("record"),
+        F.when(identifies, by_id).otherwise(by_ticket).alias("record"),
         F.when(identifies, document).alias("document"),
         "ticket_no",
         "passenger_id",

@@ -39,7 +39,8 @@ def delay_cases(flights: DataFrame) -> DataFrame:
 def train_delay_model(load: Load, flights: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     """Train on the flights scheduled before ``cutoff``, store the model, and score and evaluate the later ones."""
     cases, is_past = delay_cases(flights), F.col("scheduled_departure") < cutoff
-    model = store_model(load, MODEL, fit_classifier(cases.where(is_past).dropna(subset="late"), FEATURES, F.col("late")))
+    departed = cases.where(is_past).dropna(subset="late")
+    model = store_model(load, MODEL, fit_classifier(departed, FEATURES, F.col("late")))
     scored = with_prediction(model, cases.where(~is_past), "probability").select("flight_id", "late", "probability")
     report_metrics(load, MODEL, area_under_roc=area_under_roc(scored, "late", "probability"))
     return scored

@@ -59,6 +59,6 @@ def train_no_show_model(load: Load, staged: Mapping[str, DataFrame], cutoff: dat
 
 
 def predict_no_show(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each ticket on a flight that departed after the cut-off, the predicted chance of a no-show and the outcome."""
+    """For each ticket on a flight that departed after the cut-off, the chance of a no-show, and the outcome."""
     with scratch_warehouse(spark).load() as load:
         return train_no_show_model(load, staged_tables(spark, source_dir))

@@ -75,7 +75,8 @@ def _onward_options(timetable: DataFrame, connection: int) -> DataFrame:
     asked = ready_days.distinct().join(timetable.select("stop", "next_stop").distinct(), "stop")
 
     # A route's window holds at most two rows per calendar day.
-    later_days = Window.partitionBy("stop", "next_stop").orderBy(F.desc("day")).rangeBetween(Window.unboundedPreceding, -1)
+    latest_first = Window.partitionBy("stop", "next_stop").orderBy(F.desc("day"))
+    later_days = latest_first.rangeBetween(Window.unboundedPreceding, -1)
     later = (
         best_of_day.unionByName(asked, allowMissingColumns=True)
         .withColumn("best_later", F.min("arrives").over(later_days))
@@ -95,4 +96,5 @@ def cheapest_route_paths(spark: SparkSession, source_dir: str) -> DataFrame:
 def earliest_arrival_times(spark: SparkSession, source_dir: str, start: datetime = TIMETABLE_START) -> DataFrame:
     """How soon the timetable takes a traveller who sets out at ``start`` from each airport to each other one."""
     flights = staged_tables(spark, source_dir)["flights"]
-    return earliest_arrivals(flights.where((F.col("scheduled_departure") >= start) & ~F.col("status").eqNullSafe("CANCELLED")))
+    is_usable = (F.col("scheduled_departure") >= start) & ~F.col("status").eqNullSafe("CANCELLED")
+    return earliest_arrivals(flights.where(is_usable))

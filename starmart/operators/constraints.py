@@ -1,4 +1,4 @@
-"""NOT NULL and UNIQUE, which Parquet tables do not enforce. A broken constraint raises, so its load is not published."""
+"""NOT NULL and UNIQUE, which Parquet does not enforce. A broken constraint raises, so its load is not published."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins and aggregates. Each runs until its answer is final, however many steps it takes."""
+"""Graph algorithms as repeated joins and aggregates. Each runs until its answer is final, however long that takes."""
 
 from __future__ import annotations
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from starmart.errors import NotNullError
 from starmart.operators.keys import surrogate_keys
 from starmart.operators.skew import skew_join
 from starmart.sources.warehouse import Load, Snapshot, Table
@@ -18,7 +19,7 @@ LOAD_STAMP = "load_timestamp"
 def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Column]) -> DataFrame:
     """Exactly the columns of ``schema``, cast to its types. Omitted ones take their default, or null."""
     values = {**defaults, **{column: F.col(column) for column in rows.columns}}
-    return rows.select(*[values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema])
+    return rows.select([values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema])
 
 
 def last_identity(snapshot: Snapshot, table: Table) -> int:
@@ -58,18 +59,20 @@ def truncate_reload(load: Load, table: Table, rows: DataFrame, **tallies: Column
 
 
 def insert_unseen(load: Load, table: Table, rows: DataFrame, key: str) -> int:
-    """Insert one row for each non-null ``key`` that is not stored yet, and return how many. Stored rows never change.
+    """Insert one row for each ``key`` that is not stored yet, and return how many. Stored rows never change.
 
-    Only stored keys within the range of the delivered ones are read. Where keys grow over time, Parquet statistics then
-    skip nearly all of a long history.
+    A null key fails the load. Only stored keys within the range of the delivered ones are read; where keys grow over
+    time, Parquet statistics then skip nearly all of a long history.
     """
     load.create_if_absent(table)
-    rows = rows.dropna(subset=[key])
     unseen = rows.dropDuplicates([key])
     if load.folders(table.name):
         low, high = rows.agg(F.min(key), F.max(key)).first()
         unseen = unseen.join(load.read(table.name).where(F.col(key).between(low, high)).select(key), key, "left_anti")
-    return conform_insert(load, table, unseen)["rows"]
+    inserted = conform_insert(load, table, unseen, keyless=F.isnull(key))
+    if inserted["keyless"]:
+        raise NotNullError(table.name, {key: rows.where(F.isnull(key)).count()})
+    return inserted["rows"]
 
 
 def replace_keys(load: Load, table: Table, keys: DataFrame, rows: DataFrame) -> int:
@@ -81,7 +84,7 @@ def replace_keys(load: Load, table: Table, keys: DataFrame, rows: DataFrame) ->
     partitions = _partitions_holding(load, table, keys) if table.partition_by else None
     kept = skew_join(load.read(table.name, partitions), keys, keys.columns, "left_anti")
     load.truncate(table, partitions)
-    arriving = conform(rows, load.schema(table.name), {LOAD_STAMP: F.lit(load.run_time)}).withColumn("_new", F.lit(True))
+    arriving = conform(rows, kept.schema, {LOAD_STAMP: F.lit(load.run_time)}).withColumn("_new", F.lit(True))
     return conform_insert(load, table, arriving.unionByName(kept, allowMissingColumns=True), new=F.col("_new"))["new"]
 
 

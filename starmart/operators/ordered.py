@@ -20,8 +20,8 @@ from starmart.scratch import materialize
 class Ordering:
     """Rows grouped by ``keys`` and ascending in ``by``, which must be unique within a group.
 
-    ``chunk`` is a coarse version of the order, such as the hour of a timestamp: rows with the same value are next to
-    each other. Without it a group is sorted in one piece, which is only for groups known to be small.
+    ``chunk`` is a coarse version of the order, such as the hour of a timestamp: it never falls from one row to the
+    next. Without it a group is sorted in one piece, which is only for groups known to be small.
     """
 
     keys: Sequence[str]
@@ -29,6 +29,9 @@ class Ordering:
     chunk: Column | None = None
 
 
+OrderedStep = Callable[[DataFrame, Ordering], DataFrame]
+
+
 def magnitude_chunk(value: Column | str) -> Column:
     """Chunks for numbers of any scale: each spans 0.4% of its magnitude, so there are a few thousand at most."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 256)
@@ -83,18 +86,21 @@ def with_neighbours(rows: DataFrame, ordering: Ordering, columns: Sequence[str])
 
 
 def in_group_order(
-    rows: DataFrame, ordering: Ordering, step: Callable[[DataFrame, Ordering], DataFrame], keys_from: DataFrame
+    rows: DataFrame, ordering: Ordering, step: OrderedStep, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Apply ``step``, which is built from the operators above, with chunks for the hot groups only.
 
-    All other groups then need a single shuffle, however many windows the step has. ``keys_from`` is the stored table
-    in which to look for hot keys.
+    All other groups then need a single shuffle, however many windows the step has. If the groups' sizes show in a
+    stored table, pass it as ``keys_from``: ``rows`` are then written out only if a group is hot.
     """
     in_one_piece = replace(ordering, chunk=None)
+    if keys_from is None:
+        rows = keys_from = materialize(rows)
     hot = find_hot_keys(keys_from, ordering.keys)
     if hot is None:
         return step(rows, in_one_piece)
-    rows = materialize(rows)
+    if rows is not keys_from:
+        rows = materialize(rows)
     return step(rows.where(~hot.matches), in_one_piece).unionByName(step(rows.where(hot.matches), ordering))
 
 

@@ -14,8 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.scratch import materialize
+
 # About this much of the key columns is counted to find hot keys.
-SAMPLE_BYTES = 2 << 20
+SAMPLE_BYTES = 512 * 1024
 # A key is hot once it would fill a quarter of an average shuffle partition, within these bounds on its share of rows.
 MIN_HOT_SHARE = 0.001
 MAX_HOT_SHARE = 0.05
@@ -74,12 +76,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
 
 def narrow_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """``table`` cut down to the values of ``key`` in ``rows`` if those can be broadcast; otherwise all of it.
+    """A large ``table`` cut down to the values of ``key`` in ``rows`` if those can be broadcast; otherwise all of it.
 
     An outer join cannot broadcast the side whose rows it keeps, so a small batch would shuffle a large lookup whole.
+    The narrowed table is written out, which gives it a measured size for the joins that follow.
     """
     keys = rows.select(key)
-    return table.join(keys, key, "left_semi") if fits_broadcast(keys) and not fits_broadcast(table) else table
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return materialize(table.join(keys, key, "left_semi"))
 
 
 def _spread(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:

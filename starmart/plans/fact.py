@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.times import date_key, minutes_between, utc_day
 from starmart.operators.inserts import truncate_reload
-from starmart.operators.skew import skew_join
+from starmart.operators.skew import narrow_to, skew_join
 from starmart.plans.calendar import DIM_DATE, load_calendar
 from starmart.plans.dimensions import DIM_AIRCRAFT, DIM_AIRPORT, DIM_PASSENGER, DIMENSIONS, upsert_dimensions
 from starmart.plans.staging import staged_tables
@@ -75,8 +75,9 @@ def lookup_keys(mart: Snapshot, rows: DataFrame, natural_keys: Mapping[str, str]
     for role, column in natural_keys.items():
         dimension = ROLES[role]
         if dimension.name in mart.tables:
-            keys = mart.read(dimension.name).select(dimension.natural_key, dimension.identity).toDF(column, f"{role}_sk")
-            resolved = skew_join(resolved, keys, column, "left", keys_from=rows)
+            keys = mart.read(dimension.name).select(dimension.natural_key, dimension.identity)
+            needed = narrow_to(keys.toDF(column, f"{role}_sk"), rows, column)
+            resolved = skew_join(resolved, needed, column, "left", keys_from=rows)
         else:
             resolved = resolved.withColumn(f"{role}_sk", F.lit(None).cast("int"))
     return resolved.drop(*natural_keys.values())
@@ -99,9 +100,10 @@ def flight_facts(mart: Snapshot, flights: DataFrame) -> DataFrame:
     return lookup_keys(mart, measures, FLIGHT_CODES)
 
 
-def ticket_passengers(mart: Snapshot, tickets: DataFrame) -> DataFrame:
-    """``ticket_no`` and ``passenger_sk`` of the tickets that name a passenger."""
-    return lookup_keys(mart, tickets.select("ticket_no", "passenger_id").dropna(), {"passenger": "passenger_id"})
+def ticket_passengers(mart: Snapshot, tickets: DataFrame, needed_by: DataFrame) -> DataFrame:
+    """``ticket_no`` and ``passenger_sk`` of the tickets that name a passenger, at least of those in ``needed_by``."""
+    named = narrow_to(tickets.select("ticket_no", "passenger_id").dropna(), needed_by, "ticket_no")
+    return lookup_keys(mart, named, {"passenger": "passenger_id"})
 
 
 def fact_rows(mart: Snapshot, staged: Mapping[str, DataFrame]) -> DataFrame:
@@ -113,7 +115,7 @@ def fact_rows(mart: Snapshot, staged: Mapping[str, DataFrame]) -> DataFrame:
     passes = staged["boarding_passes"].select(*SEGMENT_KEY, "boarding_no", "seat_no")
     rows = segments
     if DIM_PASSENGER.name in mart.tables:
-        rows = skew_join(rows, ticket_passengers(mart, staged["tickets"]), "ticket_no", "left")
+        rows = skew_join(rows, ticket_passengers(mart, staged["tickets"], segments), "ticket_no", "left")
     rows = skew_join(rows, passes, SEGMENT_KEY, "left", keys_from=segments, lookup_repeats=True)
     return skew_join(rows, flight_facts(mart, staged["flights"]), "flight_id", keys_from=segments)
 

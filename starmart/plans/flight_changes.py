@@ -69,10 +69,12 @@ def apply_flight_updates(load: Load, updates: DataFrame, staged: Mapping[str, Da
     if flights.isEmpty():
         return 0
     ids = flights.select("flight_id")
-    affected = {
-        name: skew_join(staged[name], ids, "flight_id", "left_semi") for name in ("ticket_flights", "boarding_passes")
+    changed = {
+        "flights": flights,
+        "ticket_flights": materialize(skew_join(staged["ticket_flights"], ids, "flight_id", "left_semi")),
+        "boarding_passes": skew_join(staged["boarding_passes"], ids, "flight_id", "left_semi"),
     }
-    return replace_keys(load, FACT_BOARDINGS, ids, fact_rows(load, ChainMap({"flights": flights}, affected, staged)))
+    return replace_keys(load, FACT_BOARDINGS, ids, fact_rows(load, ChainMap(changed, staged)))
 
 
 def merge_flight_updates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def insert_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ticket_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tickets that were added, removed or changed overnight. A name that differs only as staging ignores is no change."""
+    """Tickets that were added, removed or changed overnight. A name's case and outer spaces do not count."""
     old, new = (
         read_extracts(spark, source_dir, next_day)["tickets"].withColumn(
             "passenger_name", normalize_label("passenger_name")

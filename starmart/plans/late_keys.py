@@ -34,8 +34,9 @@ def repair_missing_keys(load: Load, staged: Mapping[str, DataFrame]) -> DataFram
     """
     keys = {role: f"{role}_sk" for role in NATURAL_KEYS}
     found = {key: f"found_{key}" for key in keys.values()}
-    incomplete = load.read(FACT_BOARDINGS.name).where(" OR ".join(f"{key} IS NULL" for key in keys.values()))
-    by_ticket = ticket_passengers(load, staged["tickets"]).withColumnsRenamed(found)
+    lacks_a_key = " OR ".join(f"{key} IS NULL" for key in keys.values())
+    incomplete = materialize(load.read(FACT_BOARDINGS.name).where(lacks_a_key))
+    by_ticket = ticket_passengers(load, staged["tickets"], incomplete).withColumnsRenamed(found)
     codes = staged["flights"].select("flight_id", *FLIGHT_CODES.values())
     by_flight = lookup_keys(load, codes, FLIGHT_CODES).withColumnsRenamed(found)
 

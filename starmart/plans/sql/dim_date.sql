@@ -1,5 +1,6 @@
 WITH departures AS (
-    SELECT (scheduled_departure AT TIME ZONE 'UTC')::DATE AS full_date, count(*) AS flight_count FROM flights GROUP BY ALL
+    SELECT (scheduled_departure AT TIME ZONE 'UTC')::DATE AS full_date, count(*) AS flight_count
+    FROM flights GROUP BY ALL
 ), days AS (
     SELECT unnest(generate_series(least(DATE '2016-01-01', min(full_date)), greatest(DATE '2020-12-30', max(full_date)),
                                   INTERVAL 1 DAY))::DATE AS full_date

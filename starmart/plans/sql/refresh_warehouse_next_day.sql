@@ -7,7 +7,8 @@ WITH named AS (
 ), cities AS (
     SELECT airport_code, trim(city, ' ') AS city, TIMESTAMP '2020-12-16' AS loaded FROM airports_next
     UNION ALL
-    SELECT airport_code, trim(city, ' '), TIMESTAMP '2020-12-15' FROM airports ANTI JOIN airports_next USING (airport_code)
+    SELECT airport_code, trim(city, ' '), TIMESTAMP '2020-12-15'
+    FROM airports ANTI JOIN airports_next USING (airport_code)
 ), ranges AS (
     SELECT aircraft_code, range_km FROM aircrafts_next
     UNION ALL

@@ -51,7 +51,10 @@ def clean_flights(flights: DataFrame, *extra_columns: Column | str) -> DataFrame
         "departure_airport",
         "arrival_airport",
     )
-    delays = {f"{end}_delay_minutes": minutes_between(f"scheduled_{end}", f"actual_{end}") for end in ("departure", "arrival")}
+    delays = {
+        "departure_delay_minutes": minutes_between("scheduled_departure", "actual_departure"),
+        "arrival_delay_minutes": minutes_between("scheduled_arrival", "actual_arrival"),
+    }
     return typed.withColumns(delays)
 
 

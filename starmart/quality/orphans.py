@@ -23,7 +23,9 @@ FOREIGN_KEYS = (
 )
 
 
-def count_orphans(child: DataFrame, child_key: Sequence[str], parent: DataFrame, parent_key: Sequence[str]) -> DataFrame:
+def count_orphans(
+    child: DataFrame, child_key: Sequence[str], parent: DataFrame, parent_key: Sequence[str]
+) -> DataFrame:
     """One row: ``child_rows``, those with a null key, those whose key no parent has, and how many keys these are.
 
     Both sides go through one aggregate instead of a join, so hot and repeated keys shrink before the only shuffle.

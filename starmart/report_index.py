@@ -4,7 +4,7 @@ from starmart.identity import contacts, matching
 from starmart.models import delays, destinations, no_shows, passenger_segments, pricing, sales_forecast
 from starmart.network import importance, paths
 from starmart.plans import history
-from starmart.quality import constraints, orphans, profiling, quarantine, reconciliation
+from starmart.quality import constraints, orphans, profiling, quarantine, reconciliation, seating
 from starmart.reports import fares, journeys, operations, passengers, revenue, star
 
 REPORTS = {
@@ -17,12 +17,14 @@ REPORTS = {
         quarantine.quarantine_implausible_flights,
         reconciliation.reconcile_fact_with_source,
         reconciliation.reconcile_booking_totals,
+        seating.seat_assignment_audit,
         star.mart_revenue_rollup,
         star.mart_fare_cube,
         revenue.route_monthly_revenue,
         revenue.airport_rolling_revenue,
         revenue.route_distance_yield,
         revenue.booking_curve,
+        revenue.unearned_revenue,
         fares.fare_outliers,
         fares.approx_fare_quantiles,
         passengers.passenger_value,

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.times import epoch_hour, minutes_between
-from starmart.operators.ordered import Ordering, in_group_order, running_totals, with_neighbours
+from starmart.operators.ordered import OrderedStep, Ordering, in_group_order, running_totals, with_neighbours
 from starmart.operators.skew import skew_join
 from starmart.plans.staging import FLIGHT_TIMES, staged_tables
 from starmart.reports.segments import join_segments
@@ -31,7 +29,7 @@ def _connects(inbound: Column, outbound: Column) -> Column:
     return F.coalesce(same_airport & in_time, F.lit(False))
 
 
-def _along_tickets(segments: DataFrame, flights: DataFrame, step: Callable[[DataFrame, Ordering], DataFrame]) -> DataFrame:
+def _along_tickets(segments: DataFrame, flights: DataFrame, step: OrderedStep) -> DataFrame:
     """Apply ``step`` to each ticket's distinct flights in the order of their scheduled departure."""
     legs = skew_join(segments.select(*SEGMENT_KEY), flights, "flight_id").distinct()
     travel_order = Ordering(["ticket_no"], ["scheduled_departure", "flight_id"], epoch_hour("scheduled_departure"))
@@ -119,13 +117,12 @@ def overlapping_passenger_flights(spark: SparkSession, source_dir: str) -> DataF
         return counted.groupBy("passenger_id", "flight_id").agg((with_itself - 1).alias("overlapping_flights"))
 
     staged = staged_tables(spark, source_dir)
-    tickets = staged["tickets"].select("ticket_no", "passenger_id").dropna()
     booked = join_segments(
         staged["ticket_flights"].select(*SEGMENT_KEY),
         flights=staged["flights"].where("scheduled_arrival > scheduled_departure").select("flight_id", *_SCHEDULE),
-        tickets=tickets,
+        tickets=staged["tickets"].select("ticket_no", "passenger_id").dropna(),
     )
     # At one instant arrivals come before departures, so flights that merely touch do not overlap.
     timeline = Ordering(["passenger_id"], ["instant", "departs", "flight_id"], epoch_hour("instant"))
-    counts = in_group_order(booked.drop("ticket_no").distinct(), timeline, overlaps, keys_from=tickets)
+    counts = in_group_order(booked.drop("ticket_no").distinct(), timeline, overlaps)
     return counts.where("overlapping_flights > 0")

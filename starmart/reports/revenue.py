@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from starmart.functions.geography import great_circle_km, parse_point
 from starmart.functions.money import MONEY_TOTAL, money_total
 from starmart.functions.times import utc_day, utc_month
+from starmart.operators.ordered import Ordering, running_totals
+from starmart.operators.skew import skew_join
 from starmart.plans.staging import staged_tables
 from starmart.reports.segments import booked_tickets, flight_sales, join_segments
+from starmart.scratch import checkpoint
 from starmart.sources.extracts import ROUTE, SEGMENT_KEY
 
 
@@ -99,10 +102,37 @@ def booking_curve(spark: SparkSession, source_dir: str) -> DataFrame:
         flights=staged["flights"].select("flight_id", utc_day("scheduled_departure").alias("departure_day")).dropna(),
         tickets=booked_tickets(staged, "ticket_no"),
     )
-    curve = sales.groupBy("fare_conditions", F.date_diff("departure_day", utc_day("book_date")).alias("days_ahead")).agg(
+    days_ahead = F.date_diff("departure_day", utc_day("book_date"))
+    curve = sales.groupBy("fare_conditions", days_ahead.alias("days_ahead")).agg(
         F.count("*").alias("segments"), money_total("amount").alias("revenue")
     )
     # A class's window holds one row per number of days.
     fare_class = Window.partitionBy("fare_conditions")
     sold_by_then = F.sum("segments").over(fare_class.orderBy(F.desc("days_ahead")))
     return curve.withColumn("share_sold", sold_by_then / F.sum("segments").over(fare_class))
+
+
+def unearned_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each day with a movement: the fares ``sold``, those ``earned`` by flying, and the ``unearned`` balance.
+
+    A fare is earned when its flight actually departs, and never before it is sold. Fares on open-dated, cancelled and
+    unknown flights stay in the balance. Segments without a fare or a booking time are left out.
+    """
+    staged = staged_tables(spark, source_dir)
+    segments = staged["ticket_flights"].select(*SEGMENT_KEY, "amount").dropna()
+    sales = (
+        skew_join(segments, booked_tickets(staged, "ticket_no"), "ticket_no")
+        .groupBy("flight_id", utc_day("book_date").alias("sold_on"))
+        .agg(F.sum("amount").alias("amount"))
+        .join(staged["flights"].select("flight_id", utc_day("actual_departure").alias("flown_on")), "flight_id", "left")
+        .withColumn("earned_on", F.when(F.isnotnull("flown_on"), F.greatest("flown_on", "sold_on")))
+    )
+    daily = (
+        sales.selectExpr("stack(2, sold_on, amount, NULL, earned_on, NULL, amount) AS (full_date, sold, earned)")
+        .dropna(subset="full_date")
+        .groupBy("full_date")
+        .agg(money_total("sold").alias("sold"), money_total("earned").alias("earned"))
+    )
+    by_day = Ordering([], ["full_date"], F.year("full_date"))
+    balances = running_totals(checkpoint(daily), by_day, {"unearned": F.col("sold") - F.col("earned")})
+    return balances.withColumn("unearned", F.col("unearned").cast(MONEY_TOTAL))

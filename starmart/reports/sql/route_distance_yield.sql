@@ -1,5 +1,6 @@
 WITH parsed AS (
-    SELECT airport_code, regexp_extract(replace(coordinates, ' ', ''), '^\(([-+]?[\d.]+),([-+]?[\d.]+)\)$', ['x', 'y']) AS p
+    SELECT airport_code,
+           regexp_extract(replace(coordinates, ' ', ''), '^\(([-+]?[\d.]+),([-+]?[\d.]+)\)$', ['x', 'y']) AS p
     FROM airports
 ), points AS (
     SELECT airport_code, radians(x) AS lon, radians(y) AS lat

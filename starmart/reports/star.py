@@ -19,7 +19,9 @@ def mart_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     per_day = (
         mart.read(FACT_BOARDINGS.name)
         .groupBy("date_sk")
-        .agg(F.count("*").alias("rows"), F.count_distinct("flight_id").alias("flights"), F.sum("amount").alias("amount"))
+        .agg(
+            F.count("*").alias("rows"), F.count_distinct("flight_id").alias("flights"), F.sum("amount").alias("amount")
+        )
     )
     grain = F.array(*map(F.lit, ("total", "year", "month", "day")))[3 - F.bit_count(F.grouping_id())]
     period = F.concat_ws("-", F.lpad("year", 4, "0"), F.lpad("month", 2, "0"), F.lpad("day", 2, "0"))
@@ -52,4 +54,5 @@ def mart_fare_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     measures = fact.withColumn("fact_rows", F.lit(1))
     cube = cube_with_distinct(measures, axes, distinct="passenger_sk", sums=["fact_rows", "amount"])
     revenue = F.coalesce("amount", F.lit(0)).cast(MONEY_TOTAL)
-    return cube.select("rolled_up", *axes, "fact_rows", F.col("passenger_sk").alias("passengers"), revenue.alias("revenue"))
+    passengers = F.col("passenger_sk").alias("passengers")
+    return cube.select("rolled_up", *axes, "fact_rows", passengers, revenue.alias("revenue"))

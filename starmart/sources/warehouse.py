@@ -94,6 +94,11 @@ class Snapshot:
         """The tables of one layer by their short names."""
         return LazyTables(lambda name: self.read(f"{layer}.{name}"))
 
+    def register_views(self) -> None:
+        """Make every table available to Spark SQL as the temporary view ``<layer>_<table>``."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name.replace(".", "_"))
+
 
 class Load(Snapshot):
     """Changes that become visible together. Reading through a load shows its own changes."""

@@ -1,5 +1,5 @@
 """Continuous loads: the warehouse kept up to date from arriving files, each row counted exactly once.
 
-Every job takes a streaming DataFrame and a warehouse, and returns a stream writer. Start it to keep it running, or pass
-it to ``drain`` to work off what has arrived. None of them drops a row for being late.
+Every job takes a streaming DataFrame and a warehouse, and returns a ``StreamLoad``. Start it to keep it running, or
+drain it to work off what has arrived. None of them drops a row for being late.
 """

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.money import money_total
 from starmart.operators.inserts import truncate_reload
 from starmart.plans.staging import clean_bookings
 from starmart.sources.warehouse import Load, Table, Warehouse
-from starmart.streaming.sinks import load_batches
+from starmart.streaming.sinks import StreamLoad
 
 BOOKING_WINDOWS = Table("live.booking_windows", "window_start timestamp, booking_count bigint, takings decimal(20,2)")
 
@@ -18,7 +17,7 @@ WINDOW_LENGTH = "24 hours"
 WINDOW_STEP = "6 hours"
 
 
-def track_booking_windows(bookings: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def track_booking_windows(bookings: DataFrame, warehouse: Warehouse) -> StreamLoad:
     """Keep ``BOOKING_WINDOWS`` up to date.
 
     There is no watermark, so a booking corrects its windows however late it comes. That costs four rows of state per
@@ -34,4 +33,4 @@ def track_booking_windows(bookings: DataFrame, warehouse: Warehouse) -> DataStre
     def reload(load: Load, batch: DataFrame) -> int:
         return truncate_reload(load, BOOKING_WINDOWS, batch)["rows"]
 
-    return load_batches(windows, warehouse, "track_booking_windows", reload, "complete")
+    return StreamLoad("track_booking_windows", windows, warehouse, reload, "complete")

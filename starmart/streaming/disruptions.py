@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.text import normalize_label
 from starmart.functions.times import MICROS_PER_HOUR, epoch_hour
@@ -17,7 +16,7 @@ from starmart.operators.inserts import conform_insert, truncate_reload
 from starmart.operators.skew import skew_join
 from starmart.scratch import checkpoint
 from starmart.sources.warehouse import Load, Table, Warehouse
-from starmart.streaming.sinks import load_batches
+from starmart.streaming.sinks import StreamLoad
 
 DISRUPTED_STATUSES = ("DELAYED", "CANCELLED")
 LONGEST_PAUSE_HOURS = 3
@@ -31,10 +30,10 @@ DISRUPTION_EPISODES = Table(
 )
 
 
-def track_disruptions(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def track_disruptions(updates: DataFrame, warehouse: Warehouse) -> StreamLoad:
     """Keep ``DISRUPTION_EPISODES`` up to date. A late message may extend an old episode or join two into one."""
     disruptions = updates.where(normalize_label("status").isin(*DISRUPTED_STATUSES)).dropna(subset="departure_airport")
-    return load_batches(disruptions, warehouse, "track_disruptions", extend_episodes)
+    return StreamLoad("track_disruptions", disruptions, warehouse, extend_episodes)
 
 
 def extend_episodes(load: Load, messages: DataFrame) -> int:

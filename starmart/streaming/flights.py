@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.operators.inserts import insert_unseen
 from starmart.plans.staging import clean_flights
 from starmart.sources.extracts import COLUMNS
 from starmart.sources.warehouse import Load, Table, Warehouse
-from starmart.streaming.sinks import KeyedTable, load_batches
+from starmart.streaming.sinks import KeyedTable, StreamLoad
 
 FLIGHT_UPDATE_LOG = Table("live.flight_update_log", f"{COLUMNS['flight_updates']}, load_timestamp timestamp")
 FLIGHT_STATE = KeyedTable(
@@ -21,7 +20,7 @@ FLIGHT_STATE = KeyedTable(
 )
 
 
-def log_flight_updates(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def log_flight_updates(updates: DataFrame, warehouse: Warehouse) -> StreamLoad:
     """Append each message to ``FLIGHT_UPDATE_LOG`` once, however far apart its copies arrive.
 
     The log itself is the memory of what was seen, so the stream holds no state that would grow without end.
@@ -30,11 +29,11 @@ def log_flight_updates(updates: DataFrame, warehouse: Warehouse) -> DataStreamWr
     def append(load: Load, batch: DataFrame) -> int:
         return insert_unseen(load, FLIGHT_UPDATE_LOG, batch, "update_id")
 
-    return load_batches(clean_flights(updates, "update_id", "changed_at"), warehouse, "log_flight_updates", append)
+    return StreamLoad("log_flight_updates", clean_flights(updates, "update_id", "changed_at"), warehouse, append)
 
 
-def track_flight_state(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep ``FLIGHT_STATE`` at each flight's latest change. An older change that arrives later does not overwrite it."""
+def track_flight_state(updates: DataFrame, warehouse: Warehouse) -> StreamLoad:
+    """Keep ``FLIGHT_STATE`` at each flight's latest change, which an older one that arrives later cannot replace."""
     message = F.struct("changed_at", "update_id", "status", "departure_delay_minutes")
     state = (
         clean_flights(updates, "update_id", "changed_at")
@@ -46,4 +45,4 @@ def track_flight_state(updates: DataFrame, warehouse: Warehouse) -> DataStreamWr
         )
         .select("flight_id", "latest.*", "first_changed_at", "ever_delayed")
     )
-    return load_batches(state, warehouse, "track_flight_state", FLIGHT_STATE.upsert, "update")
+    return StreamLoad("track_flight_state", state, warehouse, FLIGHT_STATE.upsert, "update")

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.operators.ordered import latest_per_key
 from starmart.operators.skew import narrow_to
 from starmart.plans.dimensions import PASSENGER_ATTRIBUTES, with_contacts
 from starmart.plans.staging import clean_tickets
 from starmart.sources.warehouse import Load, Warehouse
-from starmart.streaming.sinks import KeyedTable, load_batches
+from starmart.streaming.sinks import KeyedTable, StreamLoad
 
 LIVE_PASSENGERS = KeyedTable(
     name="live.dim_passenger",
@@ -22,18 +21,19 @@ LIVE_PASSENGERS = KeyedTable(
 )
 
 
-def upsert_passengers(tickets: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def upsert_passengers(tickets: DataFrame, warehouse: Warehouse) -> StreamLoad:
     """Keep ``LIVE_PASSENGERS`` at each passenger's greatest ticket number. Tickets without a passenger are skipped."""
     named = clean_tickets(tickets).dropna(subset="passenger_id")
-    return load_batches(named, warehouse, "upsert_passengers", merge_tickets)
+    return StreamLoad("upsert_passengers", named, warehouse, merge_tickets)
 
 
 def merge_tickets(load: Load, tickets: DataFrame) -> int:
     """Merge staged tickets into the dimension, and return the passengers added or changed. Keys never change."""
     load.create_if_absent(LIVE_PASSENGERS)
     offered = with_contacts(latest_per_key(tickets, ["passenger_id"], ["ticket_no"]))
+    revisions = load.read(LIVE_PASSENGERS.name).select("passenger_id", "passenger_sk", "last_ticket_no")
     stored = (
-        narrow_to(load.read(LIVE_PASSENGERS.name), tickets, "passenger_id")
+        narrow_to(revisions, tickets, "passenger_id")
         .groupBy("passenger_id")
         .agg(F.max("passenger_sk").alias("passenger_sk"), F.max("last_ticket_no").alias("stored_ticket_no"))
     )

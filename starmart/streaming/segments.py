@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.concurrency import run_together
 from starmart.operators.inserts import conform_insert
@@ -16,7 +15,7 @@ from starmart.plans.fact import FACT_BOARDINGS, SEGMENT_COLUMNS, flight_facts, t
 from starmart.plans.staging import clean_segments
 from starmart.sources.extracts import SEGMENT_KEY
 from starmart.sources.warehouse import Load, Table, Warehouse
-from starmart.streaming.sinks import KeyedTable, load_batches
+from starmart.streaming.sinks import KeyedTable, StreamLoad
 
 _SEGMENT = "ticket_no string, flight_id bigint, fare_conditions string, amount decimal(10,2), load_timestamp timestamp"
 
@@ -30,18 +29,18 @@ CHECK_IN_MATCHES = KeyedTable(
 )
 
 
-def stage_segments(segments: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def stage_segments(segments: DataFrame, warehouse: Warehouse) -> StreamLoad:
     """Append arriving segments to their staging table, stamped with the time of their batch."""
 
     def append(load: Load, batch: DataFrame) -> int:
         return conform_insert(load, STAGED_SEGMENTS, batch)["rows"]
 
-    return load_batches(clean_segments(segments), warehouse, "stage_segments", append)
+    return StreamLoad("stage_segments", clean_segments(segments), warehouse, append)
 
 
 def append_facts(
     segments: DataFrame, warehouse: Warehouse, staged: Mapping[str, DataFrame] | None = None
-) -> DataStreamWriter:
+) -> StreamLoad:
     """Append a fact row for each arriving segment, or park it in ``PENDING_SEGMENTS`` if its flight is unknown.
 
     Flights and tickets come from ``staged``, by default the staging layer as it is when a batch arrives.
@@ -50,7 +49,7 @@ def append_facts(
     def append(load: Load, batch: DataFrame) -> int:
         return _append_or_park(load, batch, load.layer("staging") if staged is None else staged)
 
-    return load_batches(clean_segments(segments), warehouse, "append_facts", append)
+    return StreamLoad("append_facts", clean_segments(segments), warehouse, append)
 
 
 def release_pending(load: Load, staged: Mapping[str, DataFrame]) -> int:
@@ -63,18 +62,20 @@ def release_pending(load: Load, staged: Mapping[str, DataFrame]) -> int:
 
 def _append_or_park(load: Load, segments: DataFrame, staged: Mapping[str, DataFrame]) -> int:
     flights = narrow_to(staged["flights"], segments, "flight_id")
-    tickets = narrow_to(staged["tickets"], segments, "ticket_no")
-    with_passenger = skew_join(segments, ticket_passengers(load, tickets), "ticket_no", "left")
+    with_passenger = skew_join(segments, ticket_passengers(load, staged["tickets"], segments), "ticket_no", "left")
     facts = skew_join(with_passenger, flight_facts(load, flights), "flight_id", keys_from=segments)
     unknown = skew_join(segments, flights.select("flight_id"), "flight_id", "left_anti")
     appended, _ = run_together(
         load.spark,
-        [partial(conform_insert, load, FACT_BOARDINGS, facts), partial(conform_insert, load, PENDING_SEGMENTS, unknown)],
+        [
+            partial(conform_insert, load, FACT_BOARDINGS, facts),
+            partial(conform_insert, load, PENDING_SEGMENTS, unknown),
+        ],
     )
     return appended["rows"]
 
 
-def match_check_ins(segments: DataFrame, passes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def match_check_ins(segments: DataFrame, passes: DataFrame, warehouse: Warehouse) -> StreamLoad:
     """Keep ``CHECK_IN_MATCHES`` up to date: whether each ticket and flight has a segment, a boarding pass or both.
 
     A join of the two streams could report an unmatched row only after giving up on its partner. Counting both sides
@@ -89,6 +90,6 @@ def match_check_ins(segments: DataFrame, passes: DataFrame, warehouse: Warehouse
         F.count_if(~F.col("is_segment")).alias("pass_rows"),
         F.min("boarding_no").alias("first_boarding_no"),
     )
-    state = F.when(F.col("pass_rows") == 0, "no_pass").when(F.col("segment_rows") == 0, "no_segment").otherwise("boarded")
-    matches = counted.withColumn("match_state", state)
-    return load_batches(matches, warehouse, "match_check_ins", CHECK_IN_MATCHES.upsert, "update")
+    unmatched = F.when(F.col("pass_rows") == 0, "no_pass").when(F.col("segment_rows") == 0, "no_segment")
+    matches = counted.withColumn("match_state", unmatched.otherwise("boarded"))
+    return StreamLoad("match_check_ins", matches, warehouse, CHECK_IN_MATCHES.upsert, "update")

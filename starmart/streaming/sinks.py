@@ -8,10 +8,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.inserts import conform_insert, truncate_reload
 from starmart.operators.ordered import latest_per_key
+from starmart.session import session_settings
 from starmart.sources.extracts import COLUMNS
 from starmart.sources.warehouse import Load, Snapshot, Table, Warehouse
 
@@ -20,6 +21,15 @@ log = logging.getLogger(__name__)
 # A keyed table drops its superseded rows once this many batches have been appended to it.
 COMPACT_AFTER_BATCHES = 64
 
+# Without a watermark there is state for every key ever seen, more than Spark's default store could hold on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in ``folder`` or below it, as a stream with the declared columns of ``table``."""
@@ -27,37 +37,51 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(COLUMNS[table]).options(**options).parquet(folder)
 
 
-def load_batches(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    load_batch: Callable[[Load, DataFrame], int],
-    output_mode: str = "append",
-) -> DataStreamWriter:
-    """A writer that runs ``load_batch``, which returns the rows it loaded, in one load per batch.
+@dataclass(frozen=True)
+class StreamLoad:
+    """A stream whose batches go into the warehouse one load each, by ``load_batch``, which returns the rows it loaded.
 
-    The batch's number is published together with its rows. When Spark replays a batch after a stop, the number shows
+    A batch's number is published together with its rows. When Spark replays a batch after a stop, the number shows
     that it is already stored.
     """
-    position = f"stream/{name}"
 
-    def load_once(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.load() as load:
-            if batch_id <= load.notes.get(position, {"batch": -1})["batch"]:
+    name: str
+    stream: DataFrame
+    warehouse: Warehouse
+    load_batch: Callable[[Load, DataFrame], int]
+    output_mode: str = "append"
+
+    def start(self, partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+        """Start or resume the stream, with one of Spark's triggers such as ``processingTime="1 minute"``.
+
+        State is split into ``partitions``, by default the session's shuffle partitions. Each costs a commit per batch,
+        and their number is fixed at the first start.
+        """
+        spark = self.stream.sparkSession
+        settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._load_once)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        # A stream copies the session's settings as it starts.
+        with session_settings(spark, settings):
+            return writer.start(checkpointLocation=self.warehouse.folder.path(f"_streams/{self.name}"))
+
+    def drain(self, partitions: int | None = None) -> None:
+        """Load everything that has arrived since the last run, then stop."""
+        self.start(partitions, availableNow=True).awaitTermination()
+
+    def _load_once(self, batch: DataFrame, batch_id: int) -> None:
+        position = f"stream/{self.name}"
+        with self.warehouse.load() as load:
+            if position in load.notes and batch_id <= load.notes[position]["batch"]:
                 # Spark's own state advances only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
-            rows = load_batch(load, batch)
+            rows = self.load_batch(load, batch)
             load.notes[position] = {"batch": batch_id, "rows": rows}
-        log.info("Stream %s loaded %d rows in batch %d", name, rows, batch_id)
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(load_once)
-    return writer.option("checkpointLocation", warehouse.folder.path(f"_streams/{name}"))
-
-
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived since the last run, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+        log.info("Stream %s loaded %d rows in batch %d", self.name, rows, batch_id)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -13,10 +13,17 @@ from tests.support import at
 
 AIRPORT_CODES = ["AAA", "AAA", "AAA", "BBB", "BBB", "CCC", "DDD", "EEE", "FFF", "aaa", "NEW", "ZZZ", "", None]
 AIRCRAFT_CODES = ["M01", "M01", "M02", "M03", "m01", "NEW", None]
-STATUSES = ["Arrived", " arrived ", "Arrived\t", "DELAYED", " Delayed", "Cancelled ", "On Time", "\xa0Delayed", "", None]
+STATUSES = [
+    *["Arrived", " arrived ", "Arrived\t", "DELAYED", " Delayed"],
+    *["Cancelled ", "On Time", "\xa0Delayed", "", None],
+]
 CLASSES = ["Economy", "Economy", "Economy", "Business", "economy ", "", None]
 NAMES = [" ann lee ", "Ann Lee", "LEE ANN", "Bö Kim\t", "иван петров", 'a,"b"\\\r\nc', "x" * 300, "", "  ", None]
-PASSENGERS = [*["0000 000000"] * 12, *[f"1000 {number:06}" for number in range(20)], "1000 000001 ", "", "é", "😀", None, None]
+PASSENGERS = [
+    *["0000 000000"] * 12,
+    *[f"1000 {number:06}" for number in range(20)],
+    *["1000 000001 ", "", "é", "😀", None, None],
+]
 CONTACTS = [
     '{"email": "a@example.com", "phone": "+100"}',
     '{"email": " A@Example.com "}',
@@ -28,7 +35,10 @@ CONTACTS = [
     *['{"email": "cut', "{'phone': '+100'}", '{"phone": "+100"} and more', "", "NULL"],
     *["null", " null\n", "{}", "42", None, None, None, None],
 ]
-MODELS = ['{"en": "Jet \\"100\\""}', '{"en": "a", "en": " b "}', '{"ru": "x"}', '{"en": 7}', ' {"en": "y"}', '{"en', "", None]
+MODELS = [
+    *['{"en": "Jet \\"100\\""}', '{"en": "a", "en": " b "}', '{"ru": "x"}', '{"en": 7}'],
+    *[' {"en": "y"}', '{"en', "", None],
+]
 POINTS = ["(37.9,55.4)", "( -0.5 , 51 )", "(180,-90)", "(37.9,55.4)", "(181,0)", "(1e1,5)", "(unknown)", None]
 ZONES = ["Europe/Berlin", "Asia/Kathmandu", "Pacific/Pago_Pago", "UTC", "europe/berlin", "+03:00", "PST", None]
 AMOUNTS = ["100.005", "100.005", "99.994", "101", "102.5", "103", "-100.005", "0", "0.004", "9999999.999", None]

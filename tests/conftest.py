@@ -5,10 +5,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from starmart.session import build_session
+from starmart.session import build_session, session_settings
 from starmart.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import AS_IF_LARGE, data_folder, session_settings, write_extracts
+from tests.support import AS_IF_LARGE, data_folder, write_extracts
 
 
 @pytest.fixture(scope="session")

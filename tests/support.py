@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from starmart.expected import expected_sql
 from starmart.sources.extracts import COLUMNS, DELIVERED_NEXT_DAY
@@ -48,21 +47,6 @@ def at(text: str) -> datetime:
     return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def write_table(path: Path, table: str, rows: Iterable[Sequence | Mapping]) -> None:
     """Write rows of a source table. Tuples may stop early and mappings may omit columns; the rest is null."""
     types = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, COLUMNS[table].split(", "))}
@@ -118,7 +102,8 @@ def _comparable(result: DataFrame | pa.Table) -> pa.Table:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(False,) if value is None else (True, round(value, 6) if isinstance(value, float) else value) for value in row]
+    steadied = [round(value, 6) if isinstance(value, float) else value for value in row]
+    return [(False,) if value is None else (True, value) for value in steadied]
 
 
 def _close(actual: object, expected: object) -> bool:

@@ -12,7 +12,8 @@ from pyspark.sql.types import StringType, TimestampNTZType
 
 from starmart.frames import local_frame
 from starmart.functions import documents, geography, money, names, text, times
-from tests.support import at, rows_of, session_settings
+from starmart.session import session_settings
+from tests.support import at, rows_of
 
 
 def value():
@@ -51,7 +52,10 @@ def test_money_takes_halves_away_from_zero_and_rejects_overflow(spark, check, an
 
 def test_zone_less_times_are_utc_even_where_the_session_skips_an_hour(check):
     skipped = "2020-03-08 02:30:00.000001"
-    with_offset = {"2017-07-01 12:00:00+03": at("2017-07-01 09:00"), "2017-07-01T12:00:00.5Z": at("2017-07-01 12:00:00.5")}
+    with_offset = {
+        "2017-07-01 12:00:00+03": at("2017-07-01 09:00"),
+        "2017-07-01T12:00:00.5Z": at("2017-07-01 12:00:00.5"),
+    }
     zone_less = {skipped: at(skipped), "1960-01-02": at("1960-01-02"), None: None}
     check(times.cast_timestamp(value(), StringType()), with_offset | zone_less)
     check(times.cast_timestamp(value().cast("timestamp_ntz"), TimestampNTZType()), zone_less)
@@ -63,7 +67,11 @@ def test_minutes_are_signed_and_fractional(check):
 
 
 def test_date_keys_follow_the_utc_day(check):
-    cases = {at("2017-08-01 01:30+03"): 20170731, at("2016-03-05"): 20160305, at("1969-12-31 23:59:59.999999"): 19691231}
+    cases = {
+        at("2017-08-01 01:30+03"): 20170731,
+        at("2016-03-05"): 20160305,
+        at("1969-12-31 23:59:59.999999"): 19691231,
+    }
     check(times.date_key(times.utc_day(value())), cases, "timestamp")
 
 

@@ -61,7 +61,8 @@ def test_earliest_arrivals_match_dijkstra(spark, source_dir):
     usable = """SELECT departure_airport, arrival_airport, scheduled_departure, scheduled_arrival FROM flights
                 WHERE departure_airport IS NOT NULL AND arrival_airport IS NOT NULL
                   AND scheduled_departure >= TIMESTAMPTZ '2020-07-01 00:00:00Z'
-                  AND scheduled_arrival > scheduled_departure AND upper(trim(status, ' ')) IS DISTINCT FROM 'CANCELLED'"""
+                  AND scheduled_arrival > scheduled_departure
+                  AND upper(trim(status, ' ')) IS DISTINCT FROM 'CANCELLED'"""
     timetable = defaultdict(list)
     for start, *flight in rows_of(run_sql(source_dir, usable)):
         timetable[start].append(flight)

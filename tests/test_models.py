@@ -23,10 +23,12 @@ from starmart.plans.staging import staged_tables
 from tests.support import assert_same_rows, data_folder, rows_of, run_sql, write_extracts
 
 IS_LATER = "scheduled_departure >= TIMESTAMPTZ '2020-10-01 00:00:00Z'"
-BOOKED_SEGMENTS = "ticket_flights JOIN flights USING (flight_id) JOIN tickets USING (ticket_no) JOIN bookings USING (book_ref)"
+BOOKED_SEGMENTS = """
+    ticket_flights JOIN flights USING (flight_id) JOIN tickets USING (ticket_no) JOIN bookings USING (book_ref)"""
 
 DELAY_CASES = f"""
-    SELECT flight_id, actual_departure > scheduled_departure + INTERVAL 15 MINUTE AS late FROM flights WHERE {IS_LATER}"""
+    SELECT flight_id, actual_departure > scheduled_departure + INTERVAL 15 MINUTE AS late
+    FROM flights WHERE {IS_LATER}"""
 NO_SHOW_CASES = f"""
     SELECT DISTINCT ticket_no, flight_id, p.ticket_no IS NULL AS no_show
     FROM ticket_flights JOIN flights USING (flight_id) LEFT JOIN boarding_passes p USING (ticket_no, flight_id)
@@ -82,11 +84,13 @@ def test_the_stored_delay_model_ranks_unseen_flights(spark, warehouse):
     with warehouse.load() as load:
         scored = train_delay_model(load, flights)
     assert rank_auc(scored) >= 0.65
-    assert stored_metrics(warehouse.snapshot(), delays.MODEL) == {"area_under_roc": pytest.approx(rank_auc(scored), abs=0.005)}
+    reported = stored_metrics(warehouse.snapshot(), delays.MODEL)
+    assert reported == {"area_under_roc": pytest.approx(rank_auc(scored), abs=0.005)}
 
     outcomes = ["actual_departure", "actual_arrival", "status", "departure_delay_minutes", "arrival_delay_minutes"]
-    not_yet_flown = flights.where(F.col("scheduled_departure") >= CUTOFF).withColumns(dict.fromkeys(outcomes, F.lit(None)))
-    rescored = with_prediction(stored_model(warehouse.snapshot(), delays.MODEL), delay_cases(not_yet_flown), "probability")
+    not_yet_flown = delay_cases(flights.withColumns(dict.fromkeys(outcomes, F.lit(None))))
+    model = stored_model(warehouse.snapshot(), delays.MODEL)
+    rescored = with_prediction(model, not_yet_flown.where(F.col("scheduled_departure") >= CUTOFF), "probability")
     assert_same_rows(rescored.select("flight_id", "probability"), scored.drop("late"))
 
 
@@ -158,5 +162,6 @@ def test_recommendations_beat_popularity(spark):
     model_hits = popularity_hits = 0
     for passenger in visited.keys() & later.keys():
         model_hits += any(airport in later[passenger] for _, airport, _ in advice[passenger])
-        popularity_hits += bool(later[passenger] & set([code for code in popular if code not in visited[passenger]][:5]))
+        unvisited = [airport for airport in popular if airport not in visited[passenger]]
+        popularity_hits += any(airport in later[passenger] for airport in unvisited[:5])
     assert model_hits > 1.2 * popularity_hits

@@ -197,6 +197,10 @@ def test_command_line(spark, tmp_path, capsys):
     assert run("apply-feed", f"{source}/flight_updates.parquet", warehouse) == {"fact rows rebuilt": 1}
     assert run("repair", warehouse) == {"calendar days added": 1, "fact rows repaired": 0}
     assert run("status", warehouse)["rows"]["mart.fact_boardings"] == 6
+    assert run("compact", warehouse) == {"mart.fact_boardings": 6, "staging.ticket_flights": 5}
+    statement = "SELECT DISTINCT model FROM mart_fact_boardings JOIN mart_dim_aircraft USING (aircraft_sk)"
+    run("sql", statement, warehouse, "--output", tmp_path / "models")
+    assert rows_of(spark.read.parquet(str(tmp_path / "models"))) == [("Jet 100",), ("Prop 20",)]
     run("report", "mart_revenue_rollup", warehouse, "--output", tmp_path / "report")
     total = spark.read.parquet(str(tmp_path / "report")).where("grain = 'total'")
     assert rows_of(total.select("fact_rows", "revenue")) == [(6, Decimal("695.01"))]

@@ -12,7 +12,8 @@ from starmart.frames import local_frame
 from starmart.operators.cubes import cube_with_distinct
 from starmart.operators.ordered import Ordering, order_statistics, percentiles, running_totals, with_neighbours
 from starmart.operators.skew import find_hot_keys, narrow_to, skew_join
-from tests.support import assert_same_rows, physical_plan, rows_of, session_settings
+from starmart.session import session_settings
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 def skewed(spark, seed, hot, value):
@@ -40,7 +41,7 @@ def test_salted_join_equals_plain_join(spark, as_if_large, how, lookup_repeats):
 
 @pytest.mark.parametrize("hot_side", ["rows", "lookup"])
 def test_copies_of_one_row_are_spread_over_tasks(spark, as_if_large, hot_side):
-    copies = spark.range(6000, numPartitions=24).select(F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id")).alias("id"))
+    copies = spark.range(6000, numPartitions=24).selectExpr("if(id % 2 = 0, 1, id) AS id")
     unique = spark.range(6000)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         sides = (copies, unique) if hot_side == "rows" else (unique, copies)
@@ -62,14 +63,16 @@ def test_only_a_small_batch_narrows_a_lookup(spark):
 
 @pytest.mark.parametrize("width", [1, 7, 1000])
 def test_chunked_windows_equal_whole_windows(series, width):
-    ordering, whole = Ordering(["key"], ["time"], F.floor(F.col("time") / width)), Window.partitionBy("key").orderBy("time")
+    ordering = Ordering(["key"], ["time"], F.floor(F.col("time") / width))
+    whole = Window.partitionBy("key").orderBy("time")
     assert_same_rows(
-        running_totals(series, ordering, {"total": F.col("value")}), series.withColumn("total", F.sum("value").over(whole))
+        running_totals(series, ordering, {"total": F.col("value")}),
+        series.withColumn("total", F.sum("value").over(whole)),
     )
     time = F.struct("time")
     assert_same_rows(
-        with_neighbours(series, ordering, ["time"]).select("time", F.to_json("previous"), F.to_json("next")).toDF(*"abc"),
-        series.select("time", F.to_json(F.lag(time).over(whole)), F.to_json(F.lead(time).over(whole))).toDF(*"abc"),
+        with_neighbours(series, ordering, ["time"]),
+        series.withColumns({"previous": F.lag(time).over(whole), "next": F.lead(time).over(whole)}),
     )
 
 
@@ -79,7 +82,8 @@ def test_quantiles_are_exact(series):
         groups.setdefault(key, []).append(value)
     picked = order_statistics(series, ["key"], "value", {"middle": lambda n: F.ceil(n / 2), "last": lambda n: n})
     assert {key: rest for key, *rest in rows_of(picked)} == {
-        key: [len(values), sorted(values)[math.ceil(len(values) / 2) - 1], max(values)] for key, values in groups.items()
+        key: [len(values), sorted(values)[math.ceil(len(values) / 2) - 1], max(values)]
+        for key, values in groups.items()
     }
     for key, _, *found in rows_of(percentiles(series, ["key"], "value", {"low": 0.0, "odd": 0.37, "high": 0.99})):
         assert found == pytest.approx(np.quantile(groups[key], [0.0, 0.37, 0.99]))
@@ -89,6 +93,8 @@ def test_quantiles_are_exact(series):
 def test_cube_counts_like_a_plain_cube(spark, axes):
     rows = skewed(spark, 3, [("a", 1), (None, None)], "x").withColumn("member", F.nullif(F.col("x") % 9, F.lit(0)))
     plain = rows.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), F.count_distinct("member").alias("member"), F.sum("x").alias("x")
+        F.grouping_id().cast("int").alias("rolled_up"),
+        F.count_distinct("member").alias("member"),
+        F.sum("x").alias("x"),
     )
     assert_same_rows(cube_with_distinct(rows, axes, "member", ["x"]), plain)

@@ -10,6 +10,7 @@ from starmart.errors import LoadError, MissingSourceError, NotNullError, Reconci
 from starmart.frames import local_frame
 from starmart.plans.raw import describe_columns, sync_tables
 from starmart.plans.staging import clean_aircrafts
+from starmart.quality.copies import compare_contents
 from starmart.sources.database import Database, DatabaseTable, append_batches
 from starmart.sources.extracts import database_sources
 from starmart.sources.files import FileTable
@@ -63,6 +64,19 @@ def test_one_failed_copy_keeps_its_table_and_does_not_stop_the_others(spark, war
     assert [rows_of(warehouse.read(f"raw.{source.name}")) for source in sources] == [[(0,)], [(0,)], [("new", 2)]]
 
 
+@pytest.mark.parametrize(
+    ("copy", "same"),
+    [
+        ([(2, 2), (1, None), (1, None)], True),
+        ([(1, None), (2, 2), (2, 2)], False),
+        ([(None, 1), (1, None), (2, 2)], False),
+    ],
+)
+def test_copies_are_compared_as_bags_of_rows(spark, copy, same):
+    source, copy = (local_frame(spark, rows, "a int, b int") for rows in ([(1, None), (1, None), (2, 2)], copy))
+    assert rows_of(compare_contents(source, copy)) == [(3, 3, same)]
+
+
 def test_a_required_column_must_exist(spark, warehouse, tmp_path):
     with pytest.raises(LoadError, match="lacks required columns: code"):
         sync_tables(warehouse, [parquet_source(spark.range(1), tmp_path, "t", required=("code",))])
@@ -123,7 +137,7 @@ def test_a_delivery_is_appended_whole_or_not_at_all(spark, database, monkeypatch
     for delivery in (first, second):
         assert append_batches(local_frame(spark, delivery, columns), database, "t", batch_rows=1) == len(delivery)
 
-    failing = spark.range(4, numPartitions=4).select(F.when(F.col("id") < 3, "c").otherwise(F.raise_error("task fails")))
+    failing = spark.range(4, numPartitions=4).selectExpr("if(id < 3, 'c', raise_error('task fails'))")
     with pytest.raises(Exception, match="task fails"):
         append_batches(failing.toDF("code"), database, "t")
     # One row too many, as after a task that committed and was then run again.

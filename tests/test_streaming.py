@@ -26,7 +26,7 @@ from starmart.streaming.segments import (
     release_pending,
     stage_segments,
 )
-from starmart.streaming.sinks import drain, read_arrivals
+from starmart.streaming.sinks import read_arrivals
 from tests.support import at, rows_of, write_extracts, write_table
 
 NOON = at("2021-01-01 12:00")
@@ -48,8 +48,8 @@ def deliver(spark, warehouse, tmp_path):
         streams = [read_arrivals(spark, str(tmp_path / table), table) for table in tables]
         if crash:
             with pytest.raises(StreamingQueryException, match="power cut"):
-                drain(job(*streams, CrashesAfterPublishing(spark, warehouse.folder.location)))
-        drain(job(*streams, Warehouse(spark, warehouse.folder.location)))
+                job(*streams, CrashesAfterPublishing(spark, warehouse.folder.location)).drain()
+        job(*streams, Warehouse(spark, warehouse.folder.location)).drain()
         return warehouse.snapshot()
 
     return run
@@ -57,7 +57,8 @@ def deliver(spark, warehouse, tmp_path):
 
 def message(update_id, hours, flight_id=1, status="Delayed", airport="AAA"):
     changed_at = NOON + timedelta(hours=hours)
-    return dict(update_id=update_id, changed_at=changed_at, flight_id=flight_id, status=status, departure_airport=airport)
+    flight = {"flight_id": flight_id, "status": status, "departure_airport": airport}
+    return {"update_id": update_id, "changed_at": changed_at, **flight}
 
 
 def test_repeated_segments_stay_and_a_replayed_batch_adds_none(deliver):
@@ -77,7 +78,8 @@ def test_copies_of_a_message_are_recognized_across_restarts(deliver):
 
 
 def test_an_older_message_does_not_overwrite_a_flight(deliver):
-    deliver(track_flight_state, crash=True, flight_updates=[message(2, 5, status=None), message(1, 5, status="Arrived")])
+    simultaneous = [message(2, 5, status=None), message(1, 5, status="Arrived")]
+    deliver(track_flight_state, crash=True, flight_updates=simultaneous)
     stored = deliver(track_flight_state, flight_updates=[message(3, 0, status=" delayed"), message(4, 0, 2, "On Time")])
     assert rows_of(FLIGHT_STATE.current(stored)) == [
         (1, 2, NOON + timedelta(hours=5), None, None, NOON, True),
@@ -102,11 +104,12 @@ def test_a_late_message_joins_two_episodes(deliver):
 
 
 def test_a_late_booking_corrects_its_windows(deliver):
-    deliver(track_booking_windows, bookings=[("A", NOON, Decimal("1.005")), ("B", at("2022-01-01"), None), ("C", None, 1)])
+    on_time = [("A", NOON, Decimal("1.005")), ("B", at("2022-01-01"), None), ("C", None, 1)]
+    deliver(track_booking_windows, bookings=on_time)
     late = [("D", NOON - timedelta(microseconds=1), Decimal(2)), ("E", NOON, Decimal("99999999.995"))]
     windows = rows_of(deliver(track_booking_windows, crash=True, bookings=late).read(BOOKING_WINDOWS.name))
     both = Decimal("3.01")
-    assert [row[1:] for row in windows] == [(1, 2), (3, both), (3, both), (3, both), (2, Decimal("1.01")), *[(1, 0)] * 4]
+    assert [row[1:] for row in windows] == [(1, 2), *[(3, both)] * 3, (2, Decimal("1.01")), *[(1, 0)] * 4]
     assert [row[0] for row in windows[:5]] == [NOON + timedelta(hours=hours) for hours in (-24, -18, -12, -6, 0)]
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.errors import ConcurrentLoadError, MissingTableError, RepeatedKeyError
+from starmart.errors import ConcurrentLoadError, MissingTableError, NotNullError, RepeatedKeyError
 from starmart.frames import local_frame
 from starmart.operators.inserts import conform_insert, insert_unseen, replace_keys, truncate_reload
 from starmart.operators.keys import gapless_keys
@@ -15,7 +15,9 @@ from starmart.sources.warehouse import Table, Warehouse
 from tests.support import at, rows_of
 
 MONDAY, TUESDAY = at("2021-01-04"), at("2021-01-05")
-SALES = Table("mart.sales", "id bigint, code string, day int, load_timestamp timestamp", "id", partition_by="day div 10")
+SALES = Table(
+    "mart.sales", "id bigint, code string, day int, load_timestamp timestamp", identity="id", partition_by="day div 10"
+)
 
 
 def sales(spark, *rows):
@@ -86,6 +88,8 @@ def test_unseen_keys_are_inserted_once_and_stored_rows_stay(spark, warehouse):
         with warehouse.load(run_time) as load:
             insert_unseen(load, SALES, sales(spark, *rows), "code")
     assert rows_of(warehouse.read(SALES.name).drop("id")) == [("a", 2, TUESDAY), ("b", 1, MONDAY), ("z", 1, MONDAY)]
+    with pytest.raises(NotNullError, match="code"), warehouse.load() as load:
+        insert_unseen(load, SALES, sales(spark, (None, 1)), "code")
 
 
 def test_replacing_keys_rewrites_only_their_partitions(spark, warehouse):

@@ -88,10 +88,11 @@ def narrow_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
-    # Content and partition number are the same when a lost task is rerun, which a random number or a row position is
-    # not. The partition number separates rows that are copies of each other.
-    part = F.pmod(F.xxhash64("*", F.spark_partition_id()), F.lit(hot.parts)).cast("int")
-    return rows.withColumn(salt, F.when(hot.matches, part).otherwise(0))
+    # Hot rows are dealt out in turn, which also separates copies of one row. Sorting them by content first makes a
+    # task that is rerun deal them the same way; a random salt could lose or repeat rows there.
+    in_fixed_order = rows.sortWithinPartitions(F.when(hot.matches, F.xxhash64(*rows.columns)))
+    turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(hot.parts)).cast("int")
+    return in_fixed_order.withColumn(salt, F.when(hot.matches, turn).otherwise(0))
 
 
 def _copy(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:

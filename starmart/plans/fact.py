@@ -117,7 +117,9 @@ def fact_rows(mart: Snapshot, staged: Mapping[str, DataFrame]) -> DataFrame:
     if DIM_PASSENGER.name in mart.tables:
         rows = skew_join(rows, ticket_passengers(mart, staged["tickets"], segments), "ticket_no", "left")
     rows = skew_join(rows, passes, SEGMENT_KEY, "left", keys_from=segments, lookup_repeats=True)
-    return skew_join(rows, flight_facts(mart, staged["flights"]), "flight_id", keys_from=segments)
+    # Repeated passes multiply rows, so either table can make a flight hot.
+    flight_ids = segments.select("flight_id").union(passes.select("flight_id"))
+    return skew_join(rows, flight_facts(mart, staged["flights"]), "flight_id", keys_from=flight_ids)
 
 
 def reload_fact(load: Load, staged: Mapping[str, DataFrame]) -> int:

@@ -41,7 +41,7 @@ def test_salted_join_equals_plain_join(spark, as_if_large, how, lookup_repeats):
 
 @pytest.mark.parametrize("hot_side", ["rows", "lookup"])
 def test_copies_of_one_row_are_spread_over_tasks(spark, as_if_large, hot_side):
-    copies = spark.range(6000, numPartitions=24).selectExpr("if(id % 2 = 0, 1, id) AS id")
+    copies = spark.range(6000, numPartitions=2).selectExpr("if(id % 2 = 0, 1, id) AS id")
     unique = spark.range(6000)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         sides = (copies, unique) if hot_side == "rows" else (unique, copies)
@@ -50,6 +50,16 @@ def test_copies_of_one_row_are_spread_over_tasks(spark, as_if_large, hot_side):
     assert largest < 1500
 
 
+def test_a_rerun_task_sends_each_row_the_same_way_whatever_its_input_order(spark, as_if_large):
+    def placement(value):
+        rows = spark.range(1000, numPartitions=1).select(F.lit(1).alias("id"), value.alias("value"))
+        return rows_of(skew_join(rows, spark.range(50), "id", "left").select("value", F.spark_partition_id()))
+
+    forwards = placement(F.col("id"))
+    assert len({partition for _, partition in forwards}) > 1
+    assert placement(999 - F.col("id")) == forwards
+
+
 def test_even_keys_are_not_hot_and_small_lookups_are_not_salted(spark):
     assert find_hot_keys(spark.range(3_000_000), ["id"]) is None
     assert "salt" not in physical_plan(skew_join(spark.range(10**9).select(F.lit(1).alias("id")), spark.range(5), "id"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from starmart.operators.skew import skew_join
 from starmart.sources.warehouse import Load, Snapshot, Table
 
 LOAD_STAMP = "load_timestamp"
+MAX_REVISIONS = 30
 
 
 def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Column]) -> DataFrame:
@@ -33,6 +35,22 @@ def conform_insert(load: Load, table: Table, rows: DataFrame, **tallies: Column)
     ``load_timestamp`` defaults to the run time, and rows without a value for the identity column are numbered. Returns
     the number of ``rows`` inserted and, for each condition in ``tallies``, how many of them met it.
     """
+    return _store(load, table, rows, load.append, tallies)
+
+
+def upsert_rows(load: Load, table: Table, rows: DataFrame, key: Sequence[str]) -> int:
+    """Insert ``rows``, one per ``key``, in place of any stored rows with their keys. Returns their number.
+
+    The cost follows the rows, not the table, which suits the batches of a stream. Now and then the table is rewritten
+    so that readers need not sort out ever more revisions.
+    """
+    changed = _store(load, table, rows, partial(load.revise, key=key), {})["rows"]
+    if len(load.revisions(table.name)) > MAX_REVISIONS:
+        truncate_reload(load, table, load.read(table.name))
+    return changed
+
+
+def _store(load: Load, table: Table, rows: DataFrame, write: Callable, tallies: Mapping[str, Column]) -> dict[str, int]:
     load.create_if_absent(table)
     schema = load.schema(table.name)
     measures = {}
@@ -45,7 +63,7 @@ def conform_insert(load: Load, table: Table, rows: DataFrame, **tallies: Column)
     if tallies:
         rows = rows.observe(tallied, *[F.count_if(condition).alias(label) for label, condition in tallies.items()])
 
-    measured = load.append(table, conform(rows, schema, {LOAD_STAMP: F.lit(load.run_time)}), **measures)
+    measured = write(table, conform(rows, schema, {LOAD_STAMP: F.lit(load.run_time)}), **measures)
     if table.identity:
         load.notes[f"identity/{table.name}"] = max(last_identity(load, table), measured["identity"] or 0)
     return {"rows": measured["rows"], **(tallied.get if tallies else {})}

@@ -34,7 +34,7 @@ DIM_AIRCRAFT = Dimension(
 DIM_PASSENGER = Dimension(
     name="mart.dim_passenger",
     columns="passenger_sk bigint, passenger_id string, passenger_name string, email string, phone string, "
-    "load_timestamp timestamp",
+    "last_ticket_no string, load_timestamp timestamp",
     identity="passenger_sk",
     natural_key="passenger_id",
 )
@@ -49,10 +49,16 @@ def with_contacts(tickets: DataFrame) -> DataFrame:
     return parsed.select("*", "contact_data.*").drop("contact_data")
 
 
+def passenger_rows(tickets: DataFrame) -> DataFrame:
+    """The passenger dimension's columns as each staged ticket gives them."""
+    details = tickets.select("passenger_id", "passenger_name", "contact_data", "ticket_no")
+    return with_contacts(details).withColumnRenamed("ticket_no", "last_ticket_no")
+
+
 def delivered_rows(staged: Mapping[str, DataFrame], dimension: Dimension) -> DataFrame:
     """What staging delivers for a dimension. Passengers come from tickets, so they repeat."""
     if dimension == DIM_PASSENGER:
-        return with_contacts(staged["tickets"].select("ticket_no", "passenger_id", "passenger_name", "contact_data"))
+        return passenger_rows(staged["tickets"])
     return staged[{DIM_AIRPORT: "airports", DIM_AIRCRAFT: "aircrafts"}[dimension]]
 
 
@@ -66,7 +72,7 @@ def upsert_dimensions(
     """
 
     def upsert(dimension: Dimension) -> tuple[Dimension, UpsertCounts]:
-        order = ["ticket_no"] if dimension == DIM_PASSENGER and not strict else []
+        order = ["last_ticket_no"] if dimension == DIM_PASSENGER and not strict else []
         return dimension, scd1_upsert(load, dimension, delivered_rows(staged, dimension), order)
 
     return dict(run_together(load.spark, [partial(upsert, dimension) for dimension in dimensions]))
@@ -139,4 +145,4 @@ def upsert_dim_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_dim_passenger(spark: SparkSession, source_dir: str) -> DataFrame:
     """The passenger dimension after two daily loads; ``first_sk`` is the key that a row had after the first."""
-    return _after_two_days(spark, source_dir, DIM_PASSENGER)
+    return _after_two_days(spark, source_dir, DIM_PASSENGER).drop("last_ticket_no")

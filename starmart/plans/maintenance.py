@@ -23,7 +23,7 @@ def stored_row_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def compact(load: Load, table: Table) -> int:
-    """Rewrite a table that many small appends have fragmented into files of even size. Its rows do not change."""
+    """Rewrite a table that many small changes have fragmented into files of even size. Its rows do not change."""
     rows = load.read(table.name)
     if table.partition_by:
         rows = rows.withColumn("_partition", table.partition()).hint("rebalance", "_partition").drop("_partition")
@@ -41,6 +41,7 @@ def superseded_folders(warehouse: Warehouse) -> list[str]:
     stored, unused = warehouse.snapshot(), []
     for name in stored.tables:
         home = name.replace(".", "/", 1)
-        in_use = {folder.removeprefix(f"{home}/").split("/")[0] for folder in stored.folders(name)}
+        current = stored.folders(name) + stored.revisions(name)
+        in_use = {folder.removeprefix(f"{home}/").split("/")[0] for folder in current}
         unused += [f"{home}/{entry}" for entry in warehouse.folder.entries(home) if entry not in in_use]
     return [warehouse.folder.path(folder) for folder in unused]

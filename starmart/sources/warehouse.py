@@ -14,14 +14,14 @@ import logging
 import threading
 import uuid
 from collections import ChainMap
-from collections.abc import Collection, Iterator, MutableMapping
+from collections.abc import Collection, Iterator, MutableMapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starmart.errors import ConcurrentLoadError, MissingTableError
 from starmart.frames import LazyTables, empty_frame
@@ -34,6 +34,7 @@ LAYERS = ("raw", "staging", "mart")
 
 _MANIFESTS = "_manifests"
 _PARTITION = "partition"
+_REVISION = "_revision"
 
 
 @dataclass(frozen=True)
@@ -82,13 +83,21 @@ class Snapshot:
         folders = self.tables[name]["folders"]
         return folders if partitions is None else [path for path in folders if path.rpartition("=")[2] in partitions]
 
+    def revisions(self, name: str) -> list[str]:
+        """The folders, oldest first, whose rows take the place of earlier rows with their key."""
+        return self.tables[name].get("revisions", [])
+
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a table. Later loads do not change what the returned frame reads."""
         schema = self.schema(name)
-        paths = [self.warehouse.folder.path(folder) for folder in self.folders(name, partitions)]
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        rows = self._scan(self.folders(name, partitions), schema)
+        if not self.revisions(name):
+            return rows
+        key = self.tables[name]["key"]
+        revised = self._scan(self.revisions(name), StructType([*schema, StructField(_REVISION, IntegerType())]))
+        others = F.struct(*[column for column in schema.names if column not in key])
+        latest = revised.groupBy(key).agg(F.max_by(others, _REVISION).alias("_latest")).select(*key, "_latest.*")
+        return rows.join(revised, key, "left_anti").select(schema.names).unionByName(latest)
 
     def layer(self, layer: str) -> LazyTables:
         """The tables of one layer by their short names."""
@@ -99,6 +108,12 @@ class Snapshot:
         for name in self.tables:
             self.read(name).createOrReplaceTempView(name.replace(".", "_"))
 
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, schema)
+        paths = [self.warehouse.folder.path(folder) for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
 
 class Load(Snapshot):
     """Changes that become visible together. Reading through a load shows its own changes."""
@@ -121,16 +136,29 @@ class Load(Snapshot):
     def append(self, table: Table, rows: DataFrame, **measures: Column) -> dict:
         """Add rows that have the table's columns. Returns the count as ``rows``, and the aggregates in ``measures``."""
         folders, measured = self._write(table.name, rows, table.partition() if table.partition_by else None, measures)
-        self._set_folders(table.name, self.folders(table.name) + folders)
+        self._update(table.name, folders=self.folders(table.name) + folders)
+        return measured
+
+    def revise(self, table: Table, rows: DataFrame, key: Sequence[str], **measures: Column) -> dict:
+        """Like ``append``, but each row takes the place of a stored row with its non-null ``key``, if there is one.
+
+        Only ``rows`` are written, and readers leave out what they replace. The table must not be partitioned.
+        """
+        if table.partition_by:
+            raise ValueError(f"{table.name} is partitioned, and cannot take revisions")
+        earlier = self.revisions(table.name)
+        folders, measured = self._write(table.name, rows.withColumn(_REVISION, F.lit(len(earlier))), None, measures)
+        self._update(table.name, key=list(key), revisions=earlier + folders)
         return measured
 
     def truncate(self, table: Table, partitions: Collection[str] | None = None) -> None:
         """Empty a table or some of its partitions. The files stay for readers of earlier manifests."""
         emptied = set(self.folders(table.name, partitions))
-        self._set_folders(table.name, [folder for folder in self.folders(table.name) if folder not in emptied])
+        kept = [folder for folder in self.folders(table.name) if folder not in emptied]
+        self.tables[table.name] = {"schema": self.tables[table.name]["schema"], "folders": kept}
 
-    def _set_folders(self, name: str, folders: list[str]) -> None:
-        self.tables[name] = {**self.tables[name], "folders": folders}
+    def _update(self, name: str, **changes: list[str]) -> None:
+        self.tables[name] = {**self.tables[name], **changes}
 
     def _write(self, name: str, rows: DataFrame, partition: Column | None, measures: dict) -> tuple[list[str], dict]:
         root = self.warehouse.folder

@@ -1,22 +1,22 @@
-"""The flight change feed as a stream: a log without redeliveries, and every flight's current state."""
+"""The flight change feed as a stream: a log without redeliveries, every flight's current state, and a fresh fact."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.inserts import insert_unseen
+from starmart.operators.inserts import insert_unseen, upsert_rows
+from starmart.plans.flight_changes import apply_flight_updates
 from starmart.plans.staging import clean_flights
 from starmart.sources.extracts import COLUMNS
 from starmart.sources.warehouse import Load, Table, Warehouse
-from starmart.streaming.sinks import KeyedTable, StreamLoad
+from starmart.streaming.sinks import StreamLoad
 
 FLIGHT_UPDATE_LOG = Table("live.flight_update_log", f"{COLUMNS['flight_updates']}, load_timestamp timestamp")
-FLIGHT_STATE = KeyedTable(
-    name="live.flight_state",
-    columns="flight_id bigint, update_id bigint, changed_at timestamp, status string, departure_delay_minutes double, "
-    "first_changed_at timestamp, ever_delayed boolean, revision bigint",
-    key=("flight_id",),
+FLIGHT_STATE = Table(
+    "live.flight_state",
+    "flight_id bigint, update_id bigint, changed_at timestamp, status string, departure_delay_minutes double, "
+    "first_changed_at timestamp, ever_delayed boolean",
 )
 
 
@@ -45,4 +45,17 @@ def track_flight_state(updates: DataFrame, warehouse: Warehouse) -> StreamLoad:
         )
         .select("flight_id", "latest.*", "first_changed_at", "ever_delayed")
     )
-    return StreamLoad("track_flight_state", state, warehouse, FLIGHT_STATE.upsert, "update")
+
+    def upsert(load: Load, changes: DataFrame) -> int:
+        return upsert_rows(load, FLIGHT_STATE, changes, ["flight_id"])
+
+    return StreamLoad("track_flight_state", state, warehouse, upsert, "update")
+
+
+def update_facts(updates: DataFrame, warehouse: Warehouse) -> StreamLoad:
+    """Merge each batch of messages into a refreshed warehouse's staged flights, and rebuild their fact rows."""
+
+    def apply(load: Load, batch: DataFrame) -> int:
+        return apply_flight_updates(load, batch, load.layer("staging"))
+
+    return StreamLoad("update_facts", updates, warehouse, apply)

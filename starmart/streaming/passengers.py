@@ -5,41 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.inserts import upsert_rows
 from starmart.operators.ordered import latest_per_key
 from starmart.operators.skew import narrow_to
-from starmart.plans.dimensions import PASSENGER_ATTRIBUTES, with_contacts
+from starmart.plans.dimensions import DIM_PASSENGER, passenger_rows
 from starmart.plans.staging import clean_tickets
 from starmart.sources.warehouse import Load, Warehouse
-from starmart.streaming.sinks import KeyedTable, StreamLoad
-
-LIVE_PASSENGERS = KeyedTable(
-    name="live.dim_passenger",
-    columns="passenger_sk bigint, passenger_id string, last_ticket_no string, passenger_name string, email string, "
-    "phone string, load_timestamp timestamp, revision bigint",
-    identity="passenger_sk",
-    key=("passenger_id",),
-)
+from starmart.streaming.sinks import StreamLoad
 
 
 def upsert_passengers(tickets: DataFrame, warehouse: Warehouse) -> StreamLoad:
-    """Keep ``LIVE_PASSENGERS`` at each passenger's greatest ticket number. Tickets without a passenger are skipped."""
+    """Keep each passenger at their greatest ticket number. Tickets without a passenger are skipped.
+
+    This is the dimension that the daily refresh loads, so a key that either of them gives holds for both.
+    """
     named = clean_tickets(tickets).dropna(subset="passenger_id")
     return StreamLoad("upsert_passengers", named, warehouse, merge_tickets)
 
 
 def merge_tickets(load: Load, tickets: DataFrame) -> int:
     """Merge staged tickets into the dimension, and return the passengers added or changed. Keys never change."""
-    load.create_if_absent(LIVE_PASSENGERS)
-    offered = with_contacts(latest_per_key(tickets, ["passenger_id"], ["ticket_no"]))
-    revisions = load.read(LIVE_PASSENGERS.name).select("passenger_id", "passenger_sk", "last_ticket_no")
-    stored = (
-        narrow_to(revisions, tickets, "passenger_id")
-        .groupBy("passenger_id")
-        .agg(F.max("passenger_sk").alias("passenger_sk"), F.max("last_ticket_no").alias("stored_ticket_no"))
-    )
-    changes = (
-        offered.join(stored, "passenger_id", "left")
-        .where("stored_ticket_no IS NULL OR ticket_no > stored_ticket_no")
-        .select("passenger_sk", "passenger_id", F.col("ticket_no").alias("last_ticket_no"), *PASSENGER_ATTRIBUTES)
+    load.create_if_absent(DIM_PASSENGER)
+    offered = latest_per_key(passenger_rows(tickets), ["passenger_id"], ["last_ticket_no"])
+    stored = load.read(DIM_PASSENGER.name).select(
+        "passenger_id", "passenger_sk", F.col("last_ticket_no").alias("stored_ticket_no")
     )
-    return LIVE_PASSENGERS.upsert(load, changes)
+    compared = offered.join(narrow_to(stored, tickets, "passenger_id"), "passenger_id", "left")
+    changes = compared.where("stored_ticket_no IS NULL OR last_ticket_no > stored_ticket_no")
+    return upsert_rows(load, DIM_PASSENGER, changes, ["passenger_sk"])

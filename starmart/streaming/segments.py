@@ -9,23 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_together
-from starmart.operators.inserts import conform_insert
+from starmart.operators.inserts import conform_insert, upsert_rows
 from starmart.operators.skew import narrow_to, skew_join
 from starmart.plans.fact import FACT_BOARDINGS, SEGMENT_COLUMNS, flight_facts, ticket_passengers
 from starmart.plans.staging import clean_segments
 from starmart.sources.extracts import SEGMENT_KEY
 from starmart.sources.warehouse import Load, Table, Warehouse
-from starmart.streaming.sinks import KeyedTable, StreamLoad
+from starmart.streaming.sinks import StreamLoad
 
 _SEGMENT = "ticket_no string, flight_id bigint, fare_conditions string, amount decimal(10,2), load_timestamp timestamp"
 
 STAGED_SEGMENTS = Table("staging.ticket_flights", _SEGMENT)
 PENDING_SEGMENTS = Table("live.pending_segments", _SEGMENT)
-CHECK_IN_MATCHES = KeyedTable(
-    name="live.check_in_matches",
-    columns="ticket_no string, flight_id bigint, segment_rows bigint, pass_rows bigint, match_state string, "
-    "first_boarding_no int, revision bigint",
-    key=SEGMENT_KEY,
+CHECK_IN_MATCHES = Table(
+    "live.check_in_matches",
+    "ticket_no string, flight_id bigint, segment_rows bigint, pass_rows bigint, match_state string, "
+    "first_boarding_no int",
 )
 
 
@@ -92,4 +91,8 @@ def match_check_ins(segments: DataFrame, passes: DataFrame, warehouse: Warehouse
     )
     unmatched = F.when(F.col("pass_rows") == 0, "no_pass").when(F.col("segment_rows") == 0, "no_segment")
     matches = counted.withColumn("match_state", unmatched.otherwise("boarded"))
-    return StreamLoad("match_check_ins", matches, warehouse, CHECK_IN_MATCHES.upsert, "update")
+
+    def upsert(load: Load, changes: DataFrame) -> int:
+        return upsert_rows(load, CHECK_IN_MATCHES, changes, SEGMENT_KEY)
+
+    return StreamLoad("match_check_ins", matches, warehouse, upsert, "update")

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from starmart.session import build_session, session_settings
 from starmart.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import AS_IF_LARGE, data_folder, write_extracts
+from tests.support import AS_IF_LARGE, EXTRACT_KINDS, data_folder, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -47,15 +47,17 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_extracts(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["typical", "awkward", "empty"])
-def source_dir(request: pytest.FixtureRequest) -> str:
-    """Typical extracts; awkward ones, on the code paths that large tables take; and empty ones."""
-    if request.param == "typical":
-        return data_folder("sf0.01")
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_dir")
+def extracts(awkward_dir: str, tmp_path_factory: pytest.TempPathFactory) -> dict[str, tuple[str, dict]]:
+    """Folder and session settings for each kind of extract. Awkward ones take the code paths of large tables."""
+    return {
+        "typical": (data_folder("sf0.01"), {}),
+        "awkward": (awkward_dir, AS_IF_LARGE),
+        "empty": (write_extracts(tmp_path_factory.mktemp("empty")), {}),
+    }
+
+
+@pytest.fixture(params=EXTRACT_KINDS)
+def source_dir(request: pytest.FixtureRequest, spark: SparkSession, extracts: dict) -> Iterator[str]:
+    folder, settings = extracts[request.param]
+    with session_settings(spark, settings):
+        yield folder

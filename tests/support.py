@@ -17,6 +17,7 @@ from starmart.expected import expected_sql
 from starmart.sources.extracts import COLUMNS, DELIVERED_NEXT_DAY
 
 TABLES = (*COLUMNS, *[f"{name}_next" for name in DELIVERED_NEXT_DAY])
+EXTRACT_KINDS = ("typical", "awkward", "empty")
 
 # Under these settings nothing is broadcast, every input is searched for hot keys, and partitions stay apart.
 AS_IF_LARGE = {

@@ -8,15 +8,23 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starmart.plans.dimensions import upsert_dimensions
+from starmart.operators import inserts
+from starmart.plans.dimensions import DIM_PASSENGER, upsert_dimensions
 from starmart.plans.fact import FACT_BOARDINGS, read_star
+from starmart.plans.refresh import refresh
 from starmart.plans.staging import staged_tables
+from starmart.sources.extracts import extract_sources
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming import sinks
 from starmart.streaming.bookings import BOOKING_WINDOWS, track_booking_windows
 from starmart.streaming.disruptions import DISRUPTION_EPISODES, track_disruptions
-from starmart.streaming.flights import FLIGHT_STATE, FLIGHT_UPDATE_LOG, log_flight_updates, track_flight_state
-from starmart.streaming.passengers import LIVE_PASSENGERS, upsert_passengers
+from starmart.streaming.flights import (
+    FLIGHT_STATE,
+    FLIGHT_UPDATE_LOG,
+    log_flight_updates,
+    track_flight_state,
+    update_facts,
+)
+from starmart.streaming.passengers import upsert_passengers
 from starmart.streaming.segments import (
     CHECK_IN_MATCHES,
     PENDING_SEGMENTS,
@@ -81,7 +89,7 @@ def test_an_older_message_does_not_overwrite_a_flight(deliver):
     simultaneous = [message(2, 5, status=None), message(1, 5, status="Arrived")]
     deliver(track_flight_state, crash=True, flight_updates=simultaneous)
     stored = deliver(track_flight_state, flight_updates=[message(3, 0, status=" delayed"), message(4, 0, 2, "On Time")])
-    assert rows_of(FLIGHT_STATE.current(stored)) == [
+    assert rows_of(stored.read(FLIGHT_STATE.name)) == [
         (1, 2, NOON + timedelta(hours=5), None, None, NOON, True),
         (2, 4, NOON, "ON TIME", None, NOON, False),
     ]
@@ -115,10 +123,10 @@ def test_a_late_booking_corrects_its_windows(deliver):
 
 def test_either_side_of_a_check_in_may_come_first(deliver):
     stored = deliver(match_check_ins, ticket_flights=[("T1", 1), ("T3", 1)], boarding_passes=[("T2", 1, 5), ("T4", 1)])
-    assert [row[4] for row in rows_of(CHECK_IN_MATCHES.current(stored))] == ["no_pass", "no_segment"] * 2
+    assert [row[4] for row in rows_of(stored.read(CHECK_IN_MATCHES.name))] == ["no_pass", "no_segment"] * 2
     passes = [("T1", 1, None), ("T2", 1, 3)]
     stored = deliver(match_check_ins, crash=True, ticket_flights=[("T2", 1), ("T1", 1)], boarding_passes=passes)
-    assert rows_of(CHECK_IN_MATCHES.current(stored)) == [
+    assert rows_of(stored.read(CHECK_IN_MATCHES.name)) == [
         ("T1", 1, 2, 1, "boarded", None),
         ("T2", 1, 1, 2, "boarded", 3),
         ("T3", 1, 1, 0, "no_pass", None),
@@ -126,17 +134,39 @@ def test_either_side_of_a_check_in_may_come_first(deliver):
     ]
 
 
-def test_passengers_keep_their_keys_through_replays_and_compaction(deliver, monkeypatch):
-    monkeypatch.setattr(sinks, "COMPACT_AFTER_BATCHES", 1)
+@pytest.mark.parametrize("max_revisions", [1, 30])
+def test_passengers_keep_their_keys_through_replays_and_rewrites(deliver, monkeypatch, max_revisions):
+    monkeypatch.setattr(inserts, "MAX_REVISIONS", max_revisions)
     first = [("T5", None, "A", "ann", '{"phone": "+100"}'), ("T6", None, "B", "bo"), ("T7", None, None, "nobody")]
-    keys = {row[1]: row[0] for row in rows_of(LIVE_PASSENGERS.current(deliver(upsert_passengers, tickets=first)))}
+    keys = {row[1]: row[0] for row in rows_of(deliver(upsert_passengers, tickets=first).read(DIM_PASSENGER.name))}
     second = [("T8", None, "A", "ann lee"), ("T1", None, "B", "older"), ("T2", None, "C", "cy")]
     stored = deliver(upsert_passengers, crash=True, tickets=second)
 
-    *known, new = rows_of(LIVE_PASSENGERS.current(stored).drop("load_timestamp", "email"))
-    assert set(known) == {(keys["A"], "A", "T8", "ANN LEE", None), (keys["B"], "B", "T6", "BO", None)}
-    assert new[1:] == ("C", "T2", "CY", None)
-    assert stored.read(LIVE_PASSENGERS.name).count() == 3
+    *known, new = rows_of(stored.read(DIM_PASSENGER.name).drop("load_timestamp", "email"))
+    assert set(known) == {(keys["A"], "A", "ANN LEE", None, "T8"), (keys["B"], "B", "BO", None, "T6")}
+    assert new[1:] == ("C", "CY", None, "T2")
+    assert len(stored.revisions(DIM_PASSENGER.name)) <= max_revisions
+
+
+def test_streams_and_the_daily_refresh_share_one_warehouse(warehouse, deliver, tmp_path):
+    def refresh_with(day, *tickets):
+        folder = write_extracts(tmp_path / day, tickets=tickets, flights=[(1,)], ticket_flights=[("T1", 1)])
+        refresh(extract_sources(folder).values(), warehouse, at(day))
+
+    def passengers():
+        return rows_of(warehouse.read(DIM_PASSENGER.name).select("passenger_id", "passenger_sk", "passenger_name"))
+
+    known, arriving = ("T1", None, "A", "ann"), [("T2", None, "A", "ann lee"), ("T3", None, "B", "bo")]
+    refresh_with("2021-01-01", known)
+    [(_, first_key, _)] = passengers()
+    deliver(upsert_passengers, tickets=arriving)
+    streamed = passengers()
+    assert (len(streamed), streamed[0]) == (2, ("A", first_key, "ANN LEE"))
+    stored = deliver(update_facts, flight_updates=[message(1, 0)])
+    assert rows_of(read_star(stored, "status", "passenger_name")) == [("DELAYED", "ANN LEE")]
+
+    refresh_with("2021-01-02", known, *arriving)
+    assert passengers() == streamed
 
 
 def test_segments_wait_for_their_flight(spark, warehouse, deliver, tmp_path):

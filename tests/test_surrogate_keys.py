@@ -1,11 +1,12 @@
 """Loads whose ids are free: all other columns match SQL, and the ids are unique, stable and never reused."""
 
+from starmart.expected import expected_sql
 from starmart.plans.dimensions import DIMENSIONS, upsert_dim_passenger, upsert_dimensions
-from starmart.plans.fact import FACT_BOARDINGS, load_fact_boardings, read_star, scratch_mart
+from starmart.plans.fact import FACT_BOARDINGS, ROLES, load_fact_boardings, scratch_mart
 from starmart.plans.late_keys import NATURAL_KEYS, repair_missing_keys
 from starmart.plans.refresh import refresh_warehouse_next_day
 from starmart.plans.staging import daily_deliveries, staged_tables
-from tests.support import assert_matches_sql, data_folder, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
 def assert_unique_and_above(rows, column, floor):
@@ -14,16 +15,20 @@ def assert_unique_and_above(rows, column, floor):
     assert all(value > floor for value in ids)
 
 
-def test_fact_keys_lead_to_the_right_dimension_rows(spark, source_dir):
-    mart = scratch_mart(spark, staged_tables(spark, source_dir), DIMENSIONS).snapshot()
-    natural = {f"{role}_sk": attribute for role, attribute in NATURAL_KEYS.items()}
-    columns = [natural.get(column, column) for column in FACT_BOARDINGS.schema.names[1:]]
-    assert_matches_sql(read_star(mart, *columns), load_fact_boardings, source_dir)
-    assert_unique_and_above(mart.read(FACT_BOARDINGS.name), "fact_id", 0)
+def test_fact_keys_stand_one_to_one_for_natural_keys(spark, source_dir):
+    fact, expected = load_fact_boardings(spark, source_dir), run_sql(source_dir, expected_sql(load_fact_boardings))
+    assert fact.schema == FACT_BOARDINGS.schema
+    assert_unique_and_above(fact, "fact_id", 0)
+    keyless = fact.drop("fact_id", *[f"{role}_sk" for role in NATURAL_KEYS])
+    assert_same_rows(keyless, expected.drop_columns(list(NATURAL_KEYS.values())))
 
-
-def test_the_loaded_fact_has_its_declared_columns(spark):
-    assert load_fact_boardings(spark, data_folder("sf0.001")).schema == FACT_BOARDINGS.schema
+    pairs = {dimension: {(None, None)} for dimension in DIMENSIONS}
+    for role, natural_key in NATURAL_KEYS.items():
+        owner = "ticket_no" if role == "passenger" else "flight_id"
+        natural = dict(rows_of(expected.select([owner, natural_key])))
+        pairs[ROLES[role]] |= {(natural[row], key) for row, key in rows_of(fact.select(owner, f"{role}_sk"))}
+    for dimension_pairs in pairs.values():
+        assert all(len(set(side)) == len(dimension_pairs) for side in zip(*dimension_pairs))
 
 
 def test_next_day_replaces_every_fact_row(spark, source_dir):

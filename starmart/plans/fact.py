@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.times import date_key, minutes_between, utc_day
 from starmart.operators.inserts import truncate_reload
-from starmart.operators.skew import narrow_to, skew_join
+from starmart.operators.skew import estimated_bytes, narrow_to, skew_join
 from starmart.plans.calendar import DIM_DATE, load_calendar
 from starmart.plans.dimensions import DIM_AIRCRAFT, DIM_AIRPORT, DIM_PASSENGER, DIMENSIONS, upsert_dimensions
 from starmart.plans.staging import staged_tables
@@ -65,6 +65,10 @@ STAR_ATTRIBUTES = {
 
 SEGMENT_COLUMNS = (*SEGMENT_KEY, "fare_conditions", "amount")
 
+# Straight from the joins, every task writes a file for every month. With more segments than this, avoiding that many
+# small files is worth one more shuffle.
+REGROUP_ABOVE_BYTES = 1024**3
+
 
 def lookup_keys(mart: Snapshot, rows: DataFrame, natural_keys: Mapping[str, str]) -> DataFrame:
     """For each role, replace the column that holds its natural key by ``<role>_sk``.
@@ -119,7 +123,8 @@ def fact_rows(mart: Snapshot, staged: Mapping[str, DataFrame]) -> DataFrame:
     rows = skew_join(rows, passes, SEGMENT_KEY, "left", keys_from=segments, lookup_repeats=True)
     # Repeated passes multiply rows, so either table can make a flight hot.
     flight_ids = segments.select("flight_id").union(passes.select("flight_id"))
-    return skew_join(rows, flight_facts(mart, staged["flights"]), "flight_id", keys_from=flight_ids)
+    rows = skew_join(rows, flight_facts(mart, staged["flights"]), "flight_id", keys_from=flight_ids)
+    return FACT_BOARDINGS.in_even_files(rows) if estimated_bytes(segments) > REGROUP_ABOVE_BYTES else rows
 
 
 def reload_fact(load: Load, staged: Mapping[str, DataFrame]) -> int:

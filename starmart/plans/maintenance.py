@@ -24,11 +24,7 @@ def stored_row_counts(warehouse: Warehouse) -> DataFrame:
 
 def compact(load: Load, table: Table) -> int:
     """Rewrite a table that many small changes have fragmented into files of even size. Its rows do not change."""
-    rows = load.read(table.name)
-    if table.partition_by:
-        rows = rows.withColumn("_partition", table.partition()).hint("rebalance", "_partition").drop("_partition")
-    else:
-        rows = rows.hint("rebalance")
+    rows = table.in_even_files(load.read(table.name))
     load.truncate(table)
     return load.append(table, rows)["rows"]
 

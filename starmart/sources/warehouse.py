@@ -63,6 +63,12 @@ class Table:
         """The name of the partition that a row belongs to."""
         return F.coalesce(F.expr(self.partition_by).cast("string"), F.lit("none"))
 
+    def in_even_files(self, rows: DataFrame) -> DataFrame:
+        """Regroup rows so that a task writes few partitions and a large partition is written by many tasks."""
+        if not self.partition_by:
+            return rows.hint("rebalance")
+        return rows.withColumn(_PARTITION, self.partition()).hint("rebalance", _PARTITION).drop(_PARTITION)
+
 
 class Snapshot:
     """The tables as one manifest lists them, and its ``notes``: id counters, finished steps and stream positions."""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,12 @@ MODEL = "airport_sales"
 FIRST_DAY = date(2020, 9, 1)
 HORIZON_DAYS = 28
 
-# Each week of history counts this much of the week after it.
-WEEKLY_DECAY = 0.75
+# Each week of history counts this much of the week after it. The network's total is far less noisy than an airport's
+# share of it, so it can follow recent weeks more closely.
+SHARE_DECAY = 0.75
+TOTAL_DECAY = 0.6
+# Seasons turn, so only this much of the recent trend is carried forward.
+TREND_DAMPING = 0.5
 
 
 def daily_sales(staged: Mapping[str, DataFrame]) -> DataFrame:
@@ -37,28 +42,45 @@ def daily_sales(staged: Mapping[str, DataFrame]) -> DataFrame:
 def forecast_sales(daily: DataFrame, first_day: date, days: int) -> DataFrame:
     """``forecast_sales`` for ``days`` days from ``first_day`` on, for every airport with sales before it.
 
-    An airport's weekly level is its exponentially smoothed weekly sales. The split of a week into weekdays is learned
-    from all airports together, since most sell too little to show a pattern of their own.
+    The forecast is top-down, since most airports sell too little to show a trend or a weekly pattern of their own: the
+    network's expected sales for a day are split by each airport's recent share.
     """
-    history = daily.where(F.col("full_date") < first_day)
     weeks_ago = F.floor((F.date_diff(F.lit(first_day), "full_date") - 1) / 7)
-    weighted = F.col("sales") * F.pow(F.lit(WEEKLY_DECAY), weeks_ago)
-    weekday_shares = [F.sum(F.when(F.weekday("full_date") == day, weighted).otherwise(0)) for day in range(7)]
-    total_weight = (1 - F.pow(F.lit(WEEKLY_DECAY), F.max(weeks_ago) + 1)) / (1 - WEEKLY_DECAY)
-    weekday_factors = history.agg(
-        F.array(*[F.try_divide(share, F.sum(weighted) * total_weight) for share in weekday_shares])
-    ).scalar()
-
-    horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)))
-    forecast = F.coalesce(F.col("level") * weekday_factors[F.weekday("full_date")], F.lit(0.0))
+    history = daily.where(F.col("full_date") < first_day).withColumns(
+        {"weeks_ago": weeks_ago, "recent_sales": F.col("sales") * F.pow(F.lit(SHARE_DECAY), weeks_ago)}
+    )
+    share = F.try_divide(F.sum("recent_sales"), history.agg(F.sum("recent_sales")).scalar())
     return (
         history.groupBy("departure_airport")
-        .agg(F.sum(weighted).alias("level"))
-        .withColumn("full_date", F.explode(horizon))
-        .select("departure_airport", "full_date", forecast.alias("forecast_sales"))
+        .agg(F.coalesce(share, F.lit(0.0)).alias("share"))
+        .select("*", F.posexplode(F.lit(_network_forecast(history, first_day, days))).alias("offset", "network"))
+        .select(
+            "departure_airport",
+            F.date_add(F.lit(first_day), "offset").alias("full_date"),
+            (F.col("share") * F.col("network")).alias("forecast_sales"),
+        )
     )
 
 
+def _network_forecast(history: DataFrame, first_day: date, days: int) -> list[float]:
+    """The whole network's expected sales on each day: a damped trend in weekly totals, split into weekdays."""
+    one_row_per_day = history.groupBy("weeks_ago", F.weekday("full_date")).agg(F.sum("sales")).collect()
+    sales = np.zeros((max((row.weeks_ago for row in one_row_per_day), default=0) + 1, 7))
+    for week, weekday, sold in one_row_per_day:
+        sales[week, weekday] = sold
+
+    ages, totals = np.arange(len(sales)), sales.sum(axis=1)
+    weights = TOTAL_DECAY**ages
+    level, level_age = np.average(totals, weights=weights), np.average(ages, weights=weights)
+    weekly_growth = -np.polyfit(ages, totals, 1, w=np.sqrt(weights))[0] if len(ages) > 1 else 0.0
+    by_weekday = SHARE_DECAY**ages @ sales
+
+    offsets = np.arange(days)
+    expected_totals = np.maximum(level + TREND_DAMPING * weekly_growth * (level_age + offsets // 7 + 1), 0)
+    weekday_shares = by_weekday[(first_day.weekday() + offsets) % 7] / (by_weekday.sum() or 1)
+    return (expected_totals * weekday_shares).tolist()
+
+
 def backtest_sales_forecast(
     load: Load, staged: Mapping[str, DataFrame], first_day: date = FIRST_DAY, days: int = HORIZON_DAYS
 ) -> DataFrame:

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.frames import local_frame
 from starmart.models import delays
 from starmart.models.delays import delay_cases, predict_departure_delay, train_delay_model
 from starmart.models.destinations import recommend_destinations
@@ -18,7 +19,7 @@ from starmart.models.no_shows import predict_no_show
 from starmart.models.passenger_segments import cluster_passengers
 from starmart.models.pricing import predict_segment_fare
 from starmart.models.registry import stored_metrics, stored_model
-from starmart.models.sales_forecast import forecast_airport_sales
+from starmart.models.sales_forecast import forecast_airport_sales, forecast_sales
 from starmart.plans.staging import staged_tables
 from tests.support import assert_same_rows, data_folder, rows_of, run_sql, write_extracts
 
@@ -117,6 +118,17 @@ def test_the_forecast_beats_repeating_the_last_week(spark):
     assert forecast_error < repeated_error
 
 
+def test_the_forecast_repeats_a_steady_week_and_cannot_see_later_sales(spark):
+    first_day = date(2020, 9, 1)
+    days = [first_day + timedelta(days=offset) for offset in range(-21, 10)]
+    steady = [(airport, day, size * day.isoweekday()) for airport, size in (("AAA", 10), ("BBB", 1)) for day in days]
+    known = [row for row in steady if row[1] < first_day]
+    columns = "departure_airport string, full_date date, sales bigint"
+    daily = local_frame(spark, [*known, ("AAA", first_day, 10**6), ("NEW", first_day, 5)], columns)
+    expected = [(airport, day, pytest.approx(sales)) for airport, day, sales in steady if day >= first_day]
+    assert rows_of(forecast_sales(daily, first_day, 10)) == expected
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_five_clusters_explain_most_of_the_spread(spark, scale):
     passengers = pd.DataFrame([row[1:] for row in rows_of(cluster_passengers(spark, data_folder(scale)))], dtype=float)

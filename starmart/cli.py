@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
@@ -97,6 +98,10 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
+def _describe_reports() -> str:
+    return "\n".join(f"{name}\n    {inspect.getdoc(report).splitlines()[0]}" for name, report in REPORTS.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description="Load and query the airline booking warehouse.")
     commands = parser.add_subparsers(required=True)
@@ -128,8 +133,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("warehouse", help="the warehouse folder")
         command.set_defaults(run=run)
 
-    report = commands.add_parser("report", help="run a report, audit or model")
-    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
+    report = commands.add_parser(
+        "report",
+        help="run a report, audit or model",
+        epilog=_describe_reports(),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of those listed below")
     report.add_argument("folder", help="a warehouse, or a folder of Parquet extracts")
     report.set_defaults(run=_report)
     for command in (sql, report):

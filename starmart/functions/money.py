@@ -1,4 +1,4 @@
-"""Amounts in cents."""
+"""Amounts of money, exact to the cent."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ MONEY_TOTAL = "decimal(20,2)"
 
 
 def cast_money(amount: Column) -> Column:
-    """``amount`` in cents, halves away from zero; null if it does not fit ten digits."""
+    """``amount`` rounded to cents, halves away from zero; null if it does not fit ten digits."""
     return amount.try_cast(MONEY)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from starmart.operators.skew import skew_join
 from starmart.plans.dimensions import PASSENGER_ATTRIBUTES, with_contacts
 from starmart.plans.staging import staged_tables
 from starmart.sources.extracts import COLUMNS, EXTRACT_TIME, ONE_DAY, read_extracts
-from starmart.sources.warehouse import Table, scratch_warehouse
+from starmart.sources.warehouse import Load, Table, scratch_warehouse
 
 TICKET_ARCHIVE = Table("history.tickets", f"{COLUMNS['tickets']}, load_timestamp timestamp")
 PASSENGER_HISTORY = Table(
@@ -23,6 +25,11 @@ PASSENGER_HISTORY = Table(
 )
 
 
+def archive_tickets(load: Load, tickets: DataFrame) -> int:
+    """Add the tickets that the archive has not seen, exactly as delivered, and return how many."""
+    return insert_unseen(load, TICKET_ARCHIVE, tickets, "ticket_no")
+
+
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The inserts, deletes and updates between two snapshots with the same columns and a unique ``key``.
 
@@ -66,12 +73,17 @@ def passenger_versions(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
     return in_group_order(sightings, by_booking_time, versions, keys_from=tickets)
 
 
+def rebuild_passenger_history(load: Load, staged: Mapping[str, DataFrame]) -> int:
+    """Replace the stored passenger history, and return its number of versions."""
+    return truncate_reload(load, PASSENGER_HISTORY, passenger_versions(staged["tickets"], staged["bookings"]))["rows"]
+
+
 def insert_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
     """The insert-only ticket archive after both days' extracts and a redelivery of the second on a third day."""
     warehouse = scratch_warehouse(spark)
     for day, next_day in enumerate((False, True, True)):
         with warehouse.load(EXTRACT_TIME + day * ONE_DAY) as load:
-            insert_unseen(load, TICKET_ARCHIVE, read_extracts(spark, source_dir, next_day)["tickets"], "ticket_no")
+            archive_tickets(load, read_extracts(spark, source_dir, next_day)["tickets"])
     return warehouse.read(TICKET_ARCHIVE.name)
 
 
@@ -88,7 +100,7 @@ def ticket_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def passenger_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored history of passengers' names and contacts, with the booking times between which each version held."""
-    warehouse, staged = scratch_warehouse(spark), staged_tables(spark, source_dir)
+    warehouse = scratch_warehouse(spark)
     with warehouse.load() as load:
-        truncate_reload(load, PASSENGER_HISTORY, passenger_versions(staged["tickets"], staged["bookings"]))
+        rebuild_passenger_history(load, staged_tables(spark, source_dir))
     return warehouse.read(PASSENGER_HISTORY.name)

@@ -79,13 +79,13 @@ def clean_tickets(tickets: DataFrame) -> DataFrame:
 
 
 def clean_bookings(bookings: DataFrame) -> DataFrame:
-    """Turn the booking time into an instant and the total into cents."""
+    """Turn the booking time into an instant, and narrow the total to two decimals."""
     total = cast_money(F.col("total_amount"))
     return bookings.select("book_ref", _instant(bookings, "book_date"), total.alias("total_amount"))
 
 
 def clean_segments(segments: DataFrame) -> DataFrame:
-    """Turn fares into cents."""
+    """Narrow fares to two decimals."""
     return segments.select("ticket_no", "flight_id", "fare_conditions", cast_money(F.col("amount")).alias("amount"))
 
 
@@ -247,12 +247,12 @@ def stage_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged bookings, with the booking time as an instant and the total in cents."""
+    """Staged bookings, with the booking time as an instant and the total rounded to cents."""
     return _stage_and_read(spark, source_dir, "bookings")
 
 
 def stage_ticket_flights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged ticketed segments, with fares in cents."""
+    """Staged ticketed segments, with fares rounded to cents."""
     return _stage_and_read(spark, source_dir, "ticket_flights")
 
 

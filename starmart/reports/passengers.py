@@ -15,7 +15,7 @@ from starmart.plans.staging import staged_tables
 from starmart.reports.segments import booked_tickets, join_segments, ticket_sales
 from starmart.scratch import materialize
 from starmart.sources.extracts import PLACEHOLDER_PASSENGER_ID, SEGMENT_KEY
-from starmart.sources.warehouse import scratch_warehouse
+from starmart.sources.warehouse import Load, scratch_warehouse
 
 TOP_PASSENGERS = 10
 
@@ -78,19 +78,20 @@ def passenger_cohort_retention(spark: SparkSession, source_dir: str) -> DataFram
     return sized.withColumn("retention", F.col("active_passengers") / F.col("cohort_size"))
 
 
-def passenger_sketches(staged: Mapping[str, DataFrame]) -> DataFrame:
-    """Per departure airport and month: the ``segments`` and a HyperLogLog ``sketch`` of their passengers."""
+def store_passenger_sketches(load: Load, staged: Mapping[str, DataFrame]) -> None:
+    """Store, per departure airport and month, the ``segments`` and a HyperLogLog ``sketch`` of their passengers."""
     month_start = utc_month("scheduled_departure").alias("month_start")
     travelled = join_segments(
         staged["ticket_flights"].select(*SEGMENT_KEY),
         flights=staged["flights"].select("flight_id", "departure_airport", month_start).dropna(),
         tickets=staged["tickets"].select("ticket_no", "passenger_id").dropna(),
     )
-    return travelled.groupBy("departure_airport", "month_start").agg(
+    sketches = travelled.groupBy("departure_airport", "month_start").agg(
         F.count("*").alias("segments"),
         # Hashing first lets an empty id count, which the sketch would skip as text.
         F.hll_sketch_agg(F.xxhash64("passenger_id"), SKETCH_BITS).alias("sketch"),
     )
+    load.replace_table(PASSENGER_SKETCHES, sketches)
 
 
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
@@ -108,5 +109,5 @@ def approx_distinct_passengers(spark: SparkSession, source_dir: str) -> DataFram
     """Distinct passengers by airport and month, with totals, estimated from stored sketches alone."""
     warehouse = scratch_warehouse(spark)
     with warehouse.load() as load:
-        load.replace_table(PASSENGER_SKETCHES, passenger_sketches(staged_tables(spark, source_dir)))
+        store_passenger_sketches(load, staged_tables(spark, source_dir))
     return roll_up_sketches(warehouse.read(PASSENGER_SKETCHES))

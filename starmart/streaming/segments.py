@@ -42,7 +42,8 @@ def append_facts(
 ) -> StreamLoad:
     """Append a fact row for each arriving segment, or park it in ``PENDING_SEGMENTS`` if its flight is unknown.
 
-    Flights and tickets come from ``staged``, by default the staging layer as it is when a batch arrives.
+    Flights and tickets come from ``staged``, by default the staging layer as it is when a batch arrives. Run
+    ``stage_segments`` beside it if the flight feed is applied too, since that rebuilds fact rows from staged segments.
     """
 
     def append(load: Load, batch: DataFrame) -> int:

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from starmart.scratch import materialize
 
-# About this much of the key columns is counted to find hot keys.
-SAMPLE_BYTES = 512 * 1024
 # A key is hot once it would fill a quarter of an average shuffle partition, within these bounds on its share of rows.
-MIN_HOT_SHARE = 0.001
+MIN_HOT_SHARE = 0.0001
 MAX_HOT_SHARE = 0.05
+# The sample is sized so that a barely hot key fills about this much of it, a few hundred rows.
+SAMPLE_BYTES_PER_HOT_KEY = 2048
 
 
 @dataclass(frozen=True)
@@ -57,8 +57,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         return None
     quarters = 4 * settings.numShufflePartitions()
     share = min(MAX_HOT_SHARE, max(MIN_HOT_SHARE, 1 / quarters))
+    # The roll-up's grand total sorts first, so one query gives both the sample's size and its most frequent keys.
     counts = (
-        values.sample(min(1.0, SAMPLE_BYTES / size), seed=0)
+        values.sample(min(1.0, SAMPLE_BYTES_PER_HOT_KEY / (share * size)), seed=0)
         .select(F.struct(*keys).alias("key"))
         .rollup("key")
         .agg(F.count("*").alias("rows"))

@@ -14,6 +14,7 @@ from starmart.operators.ordered import Ordering, in_group_order, latest_per_key,
 from starmart.operators.skew import skew_join
 from starmart.plans.dimensions import PASSENGER_ATTRIBUTES, with_contacts
 from starmart.plans.staging import staged_tables
+from starmart.scratch import materialize
 from starmart.sources.extracts import COLUMNS, EXTRACT_TIME, ONE_DAY, read_extracts
 from starmart.sources.warehouse import Load, Table, scratch_warehouse
 
@@ -78,6 +79,26 @@ def rebuild_passenger_history(load: Load, staged: Mapping[str, DataFrame]) -> in
     return truncate_reload(load, PASSENGER_HISTORY, passenger_versions(staged["tickets"], staged["bookings"]))["rows"]
 
 
+def with_version_at(rows: DataFrame, instant: str, versions: DataFrame) -> DataFrame:
+    """Add to distinct ``rows`` the version of their ``passenger_id`` that held at ``instant``; nulls before the first.
+
+    A join on the validity interval would compare each row with all versions of its passenger. Instead, rows and
+    versions are put on one timeline, where the number of versions begun so far is the wanted version's number.
+    """
+    starts = versions.select("passenger_id", F.col("valid_from").alias(instant), F.lit(False).alias("is_question"))
+    timeline = rows.withColumn("is_question", F.lit(True)).unionByName(starts, allowMissingColumns=True)
+
+    def number(events: DataFrame, ordering: Ordering) -> DataFrame:
+        begun = (~F.col("is_question")).cast("int")
+        counted = running_totals(events, ordering, {"version_no": begun}).where("is_question")
+        return counted.select(*rows.columns, F.col("version_no").cast("int"))
+
+    in_time = Ordering(["passenger_id"], [instant, "is_question", *rows.columns], epoch_hour(instant))
+    numbered = materialize(in_group_order(timeline, in_time, number))
+    described = skew_join(numbered, versions.drop("valid_from", "valid_to"), ["passenger_id", "version_no"], "left")
+    return described.select(*numbered.columns, *PASSENGER_ATTRIBUTES).replace(0, None, "version_no")
+
+
 def insert_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
     """The insert-only ticket archive after both days' extracts and a redelivery of the second on a third day."""
     warehouse = scratch_warehouse(spark)

@@ -32,6 +32,7 @@ REPORTS = {
         passengers.passenger_cohort_retention,
         passengers.approx_distinct_passengers,
         history.passenger_history,
+        passengers.passenger_as_of_departure,
         operations.airport_on_time_performance,
         operations.route_duration_percentiles,
         operations.flight_load_factor,

@@ -11,6 +11,7 @@ from starmart.functions.money import money_total
 from starmart.functions.times import utc_month
 from starmart.operators.ordered import Ordering, magnitude_chunk, running_totals
 from starmart.operators.skew import skew_join
+from starmart.plans.history import passenger_history, with_version_at
 from starmart.plans.staging import staged_tables
 from starmart.reports.segments import booked_tickets, join_segments, ticket_sales
 from starmart.scratch import materialize
@@ -111,3 +112,15 @@ def approx_distinct_passengers(spark: SparkSession, source_dir: str) -> DataFram
     with warehouse.load() as load:
         store_passenger_sketches(load, staged_tables(spark, source_dir))
     return roll_up_sketches(warehouse.read(PASSENGER_SKETCHES))
+
+
+def passenger_as_of_departure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each passenger and flight of theirs, the name and contacts that held at the scheduled departure."""
+    staged = staged_tables(spark, source_dir)
+    flown = join_segments(
+        staged["ticket_flights"].select(*SEGMENT_KEY),
+        flights=staged["flights"].select("flight_id", "scheduled_departure").dropna(),
+        tickets=staged["tickets"].select("ticket_no", "passenger_id").dropna(),
+    )
+    departures = flown.select("passenger_id", "flight_id", "scheduled_departure").distinct()
+    return with_version_at(departures, "scheduled_departure", passenger_history(spark, source_dir))

@@ -3,9 +3,11 @@
 import math
 
 import pyarrow.parquet as pq
+import pytest
 
 from starmart.expected import expected_sql
 from starmart.plans.sampling import sample_whole_bookings
+from starmart.quality.profiling import frequent_values
 from starmart.reports.fares import approx_fare_quantiles
 from starmart.reports.passengers import approx_distinct_passengers
 from tests.support import data_folder, rows_of, run_sql, write_extracts
@@ -29,6 +31,14 @@ def test_fare_quantiles_are_within_one_percent_of_their_rank(spark, source_dir):
             assert fare in fares[max(lowest, 1) - 1 : highest]
 
 
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_a_frequent_value_survives_a_flood_of_rare_ones_and_nulls(spark, partitions):
+    value = "CASE WHEN id < 200 THEN -1 WHEN id < 290 THEN -2 WHEN id < 20000 THEN id END AS value"
+    assert rows_of(frequent_values(spark.range(60000, numPartitions=partitions).selectExpr(value), "value")) == [
+        ("-1", 200, 20000)
+    ]
+
+
 def test_sampled_bookings_are_whole_and_a_tenth(spark, source_dir):
     sample = rows_of(sample_whole_bookings(spark, source_dir))
     everything = rows_of(run_sql(source_dir, expected_sql(sample_whole_bookings)))

@@ -85,9 +85,9 @@ def test_first_refresh_builds_the_star(warehouse, deliver):
         ("T9", 1, 20170731, 1, 1, 2, None, "ARRIVED", 10, 1.5, -5.0, 113.5),
     ]
     assert rows_of(mart["dim_passenger"].drop("passenger_sk")) == [
-        ("X1", "ANN LEE", "a@example.com", "+100", FIRST_RUN),
-        ("X2", "BO KIM", None, "+200", FIRST_RUN),
-        ("X3", "CY", None, None, FIRST_RUN),
+        ("X1", "ANN LEE", "a@example.com", "+100", "T1", FIRST_RUN),
+        ("X2", "BO KIM", None, "+200", "T2", FIRST_RUN),
+        ("X3", "CY", None, None, "T3", FIRST_RUN),
     ]
     days = rows_of(mart["dim_date"])
     assert days[0] == (20160101, date(2016, 1, 1), 2016, 1, 1, 5, "Friday   ", "January  ", False)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +11,9 @@ from starmart.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import AS_IF_LARGE, EXTRACT_KINDS, data_folder, write_extracts
 
+CONCURRENT_TESTS = 8
+OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -61,3 +65,22 @@ def source_dir(request: pytest.FixtureRequest, spark: SparkSession, extracts: di
     folder, settings = extracts[request.param]
     with session_settings(spark, settings):
         yield folder
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run all ``side_by_side`` tests of one kind of extract when the first is due; each then reports its own outcome.
+
+    A query on small tables keeps only one core busy, so this takes a fraction of the time.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        kind = pyfuncitem.callspec.params["source_dir"]
+        fixtures = {name: pyfuncitem.funcargs[name] for name in ("spark", "source_dir")}
+        with ThreadPoolExecutor(CONCURRENT_TESTS) as pool:
+            for item in pyfuncitem.session.items:
+                if item.get_closest_marker("side_by_side") and item.callspec.params["source_dir"] == kind:
+                    item.stash[OUTCOME] = pool.submit(item.obj, **{**item.callspec.params, **fixtures})
+    pyfuncitem.stash[OUTCOME].result()
+    return True

@@ -17,12 +17,14 @@ def beside_exact(spark, query, folder):
     return zip(rows_of(query(spark, folder)), rows_of(run_sql(folder, expected_sql(query))), strict=True)
 
 
+@pytest.mark.side_by_side
 def test_distinct_passengers_are_within_five_percent(spark, source_dir):
     for (*group, estimate), (*exact_group, exact) in beside_exact(spark, approx_distinct_passengers, source_dir):
         assert group == exact_group
         assert abs(estimate - exact) <= 0.05 * exact
 
 
+@pytest.mark.side_by_side
 def test_fare_quantiles_are_within_one_percent_of_their_rank(spark, source_dir):
     for estimated, (*group, fares) in beside_exact(spark, approx_fare_quantiles, source_dir):
         assert estimated[:4] == (*group, len(fares))
@@ -39,6 +41,7 @@ def test_a_frequent_value_survives_a_flood_of_rare_ones_and_nulls(spark, partiti
     ]
 
 
+@pytest.mark.side_by_side
 def test_sampled_bookings_are_whole_and_a_tenth(spark, source_dir):
     sample = rows_of(sample_whole_bookings(spark, source_dir))
     everything = rows_of(run_sql(source_dir, expected_sql(sample_whole_bookings)))

@@ -14,9 +14,11 @@ from starmart.frames import local_frame
 from starmart.identity.contacts import passenger_contact_clusters
 from starmart.identity.matching import match_similar_passengers
 from starmart.network.importance import airport_pagerank
-from starmart.network.paths import cheapest_paths, cheapest_route_paths, earliest_arrival_times
+from starmart.network.paths import cheapest_paths, cheapest_route_paths, earliest_arrival_times, earliest_arrivals
 from starmart.operators.graphs import connected_components
-from tests.support import rows_of, run_sql, write_extracts
+from tests.support import at, rows_of, run_sql, write_extracts
+
+ROUTE_COLUMNS = "departure_airport string, arrival_airport string"
 
 
 def smallest_costs(start, onward):
@@ -31,6 +33,7 @@ def smallest_costs(start, onward):
     return best
 
 
+@pytest.mark.side_by_side
 def test_cheapest_paths_match_dijkstra(spark, source_dir):
     paid = """SELECT departure_airport, arrival_airport, list(round(amount, 2) ORDER BY amount)
               FROM ticket_flights JOIN flights USING (flight_id)
@@ -51,12 +54,13 @@ def test_cheapest_paths_match_dijkstra(spark, source_dir):
 
 def test_a_long_cheap_way_beats_a_short_dear_one(spark):
     chain = [(f"A{stop:02}", f"A{stop + 1:02}", Decimal(1)) for stop in range(14)]
-    columns = "departure_airport string, arrival_airport string, fare decimal(10,2)"
+    columns = f"{ROUTE_COLUMNS}, fare decimal(10,2)"
     paths = rows_of(cheapest_paths(local_frame(spark, [*chain, ("A00", "A14", Decimal(15))], columns)))
     assert len(paths) == 15 * 14 / 2
     assert ("A00", "A14", 1, 14, 14) in paths
 
 
+@pytest.mark.side_by_side
 def test_earliest_arrivals_match_dijkstra(spark, source_dir):
     usable = """SELECT departure_airport, arrival_airport, scheduled_departure, scheduled_arrival FROM flights
                 WHERE departure_airport IS NOT NULL AND arrival_airport IS NOT NULL
@@ -79,6 +83,23 @@ def test_earliest_arrivals_match_dijkstra(spark, source_dir):
     assert rows_of(earliest_arrival_times(spark, source_dir)) == sorted(expected)
 
 
+def test_a_connection_needs_exactly_half_an_hour_even_across_midnight(spark):
+    timetable = [
+        ("AAA", "BBB", at("2020-07-01 22:00"), at("2020-07-01 23:30")),
+        ("BBB", "CCC", at("2020-07-02 00:00"), at("2020-07-02 01:00")),
+        ("BBB", "DDD", at("2020-07-01 23:59:59.999999"), at("2020-07-02 01:00")),
+        ("BBB", "DDD", at("2020-07-02 08:00"), at("2020-07-09 00:00")),
+        ("BBB", "DDD", at("2020-07-05 08:00"), at("2020-07-05 09:00")),
+    ]
+    columns = f"{ROUTE_COLUMNS}, scheduled_departure timestamp, scheduled_arrival timestamp"
+    assert rows_of(earliest_arrivals(local_frame(spark, timetable, columns)).where("origin = 'AAA'")) == [
+        ("AAA", "BBB", at("2020-07-01 23:30")),
+        ("AAA", "CCC", at("2020-07-02 01:00")),
+        ("AAA", "DDD", at("2020-07-05 09:00")),
+    ]
+
+
+@pytest.mark.side_by_side
 def test_pagerank_solves_its_equations(spark, source_dir):
     counted = """SELECT departure_airport, arrival_airport, count(ticket_no)
                  FROM flights LEFT JOIN ticket_flights USING (flight_id) GROUP BY ALL"""
@@ -115,6 +136,7 @@ def contacts_of(document):
                 yield kind, text.lower() if kind == "email" else text
 
 
+@pytest.mark.side_by_side
 def test_contact_clusters_match_a_graph_search(spark, source_dir):
     linked = defaultdict(set)
     tickets = run_sql(source_dir, "SELECT passenger_id, contact_data FROM tickets WHERE passenger_id <> '0000 000000'")
@@ -168,6 +190,7 @@ def test_records_of_one_person_are_merged_and_relatives_are_not(spark, tmp_path,
     ]
 
 
+@pytest.mark.side_by_side
 def test_matching_accounts_for_every_ticket(spark, source_dir):
     records = rows_of(match_similar_passengers(spark, source_dir).select("record", "ticket_count"))
     assert len(dict(records)) == len(records)

@@ -74,6 +74,7 @@ def rank_auc(scored):
     ],
     ids=["delay", "no_show", "fare", "forecast", "clusters"],
 )
+@pytest.mark.side_by_side
 def test_every_case_gets_a_usable_answer(spark, source_dir, query, cases, lowest, highest):
     result = query(spark, source_dir)
     assert_same_rows(result.select(result.columns[:-1]), run_sql(source_dir, cases))
@@ -156,6 +157,7 @@ def visits_and_advice(spark, folder):
     return visited, later, advice
 
 
+@pytest.mark.side_by_side
 def test_recommendations_are_five_new_airports_best_first(spark, source_dir):
     visited, _, advice = visits_and_advice(spark, source_dir)
     known = set().union(*visited.values())

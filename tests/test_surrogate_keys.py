@@ -1,5 +1,7 @@
 """Loads whose ids are free: all other columns match SQL, and the ids are unique, stable and never reused."""
 
+import pytest
+
 from starmart.expected import expected_sql
 from starmart.plans.dimensions import DIMENSIONS, upsert_dim_passenger, upsert_dimensions
 from starmart.plans.fact import FACT_BOARDINGS, ROLES, load_fact_boardings, scratch_mart
@@ -15,6 +17,7 @@ def assert_unique_and_above(rows, column, floor):
     assert all(value > floor for value in ids)
 
 
+@pytest.mark.side_by_side
 def test_fact_keys_stand_one_to_one_for_natural_keys(spark, source_dir):
     fact, expected = load_fact_boardings(spark, source_dir), run_sql(source_dir, expected_sql(load_fact_boardings))
     assert fact.schema == FACT_BOARDINGS.schema
@@ -44,12 +47,14 @@ def test_a_large_fact_is_written_in_one_file_per_small_month(spark, awkward_dir,
     assert len(regrouped.inputFiles()) == months < len(scattered.inputFiles())
 
 
+@pytest.mark.side_by_side
 def test_next_day_replaces_every_fact_row(spark, source_dir):
     fact = refresh_warehouse_next_day(spark, source_dir)
     assert_matches_sql(fact.drop("fact_id"), refresh_warehouse_next_day, source_dir)
     assert_unique_and_above(fact, "fact_id", fact.count())
 
 
+@pytest.mark.side_by_side
 def test_passengers_keep_their_keys(spark, source_dir):
     passengers = upsert_dim_passenger(spark, source_dir)
     assert_matches_sql(passengers.drop("passenger_sk", "first_sk"), upsert_dim_passenger, source_dir)

@@ -21,6 +21,8 @@ MIN_HOT_SHARE = 0.0001
 MAX_HOT_SHARE = 0.05
 # The sample is sized so that a barely hot key fills about this much of it, a few hundred rows.
 SAMPLE_BYTES_PER_HOT_KEY = 2048
+# A broadcast hash table of this many rows of a few numbers takes under 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count ``rows``, which must be a few fixed-width columns, and mark them for broadcast only if they are few."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The values of ``keys``, null included, that hold too many rows for one task; ``None`` if there is none.
 

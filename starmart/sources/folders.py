@@ -18,6 +18,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def uri(self) -> str:
+        """The location with its scheme and host, which means the same to every process."""
+        return self._files.makeQualified(self._hadoop_path(self.location)).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._resolve(name))
 

@@ -1,7 +1,8 @@
 """JSON documents held in text columns.
 
-Spark's JSON functions are lenient: they accept single quotes and ignore whatever follows the first value. The
-functions here follow RFC 8259.
+Spark's JSON functions accept single quotes and trailing text, refuse deep nesting and long numbers, and respell
+fractions. The functions here follow RFC 8259 at any depth and length, and keep every token as it was written. Nearly
+all documents are flat objects of plain strings, which patterns handle alone; only the others are read token by token.
 """
 
 from __future__ import annotations
@@ -10,29 +11,43 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The tokens of RFC 8259. Possessive repeats keep the matcher from recursing on long texts.
+_SPACE = r"[ \t\n\r]"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_SCALAR = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null"
+_TOKEN = rf"{_STRING}|{_SCALAR}|[\[\]{{}},:]"
 
-_NULL_DOCUMENT = r"\A[ \t\n\r]*null[ \t\n\r]*\z"
+_NULL_DOCUMENT = rf"\A{_SPACE}*null{_SPACE}*\z"
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_MEMBER = f"{_PLAIN_STRING}: ?{_PLAIN_STRING}"
 _FLAT_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
 
-
-def _elements_when_wrapped(text: Column, closing: str) -> Column:
-    return F.array_size(F.from_json(F.concat(F.lit("["), text, F.lit(closing)), "array<string>", _STRICT))
+# The grammar of RFC 8259: for what is expected and the token that comes, what is expected in its place. A string is "
+# and any other scalar 0. V is a value, N a name, A and O the inside of an array and an object, a and o their rest.
+_GRAMMAR = {
+    "V": {'"': "", "0": "", "[": "A", "{": "O"},
+    "A": {'"': "a", "0": "a", "[": "Aa", "{": "Oa", "]": ""},
+    "a": {",": "Va", "]": ""},
+    "O": {'"': ":Vo", "}": ""},
+    "o": {",": "N:Vo", "}": ""},
+    "N": {'"': ""},
+    ":": {":": ""},
+}
 
 
 def is_valid_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value; null for null.
+    """Whether ``text`` is exactly one JSON value; null for null."""
+    entries = [f"'{wanted}{token}', '{then}'" for wanted, moves in _GRAMMAR.items() for token, then in moves.items()]
+    grammar = F.expr(f"map({', '.join(entries)})")
 
-    Nearly all documents are flat objects of plain strings, which a pattern recognizes without parsing. Any other text
-    is parsed as the content of an array, which forces the parser to read all of it. Text that closes the array itself
-    is caught because one more element then makes no difference.
-    """
-    one_value = _elements_when_wrapped(text, "]").eqNullSafe(1) & _elements_when_wrapped(text, ",0]").eqNullSafe(2)
-    return text.rlike(_FLAT_OBJECT) | one_value
+    def advance(expected: Column, token: Column) -> Column:
+        instead = F.try_element_at(grammar, F.concat(F.substring(expected, 1, 1), token))
+        return F.concat(instead, F.substr(expected, F.lit(2)))
+
+    kinds = F.regexp_replace(F.regexp_replace(text, _STRING, '"'), _SCALAR, "0")
+    unmet = F.aggregate(F.split(F.regexp_replace(kinds, _SPACE, ""), ""), F.lit("V"), advance)
+    return text.rlike(_FLAT_OBJECT) | (text.rlike(rf"\A(?:{_SPACE}|{_TOKEN})*+\z") & unmet.eqNullSafe(""))
 
 
 def without_json_null(text: Column) -> Column:
@@ -46,12 +61,16 @@ def cast_json(text: Column) -> Column:
 
 
 def json_text(document: Column, keys: Sequence[str]) -> Column:
-    """A struct of the top-level ``keys`` of a valid document, read in one parse.
+    """A struct of the top-level ``keys`` of a valid document.
 
-    Strings are unescaped and other values become compact JSON text. The last of repeated keys wins. A missing key, a
-    JSON null and a document that is not an object all give null.
+    Strings are unescaped; other values are their source tokens without white space. The last of repeated keys wins. A
+    missing key, a JSON null and a document that is not an object all give null.
     """
-    return F.from_json(document, StructType([StructField(key, StringType()) for key in keys]), _STRICT)
+    flat = [F.regexp_extract_all(document, F.lit(rf'[{{,] ?"\Q{key}\E": ?"([^"]*+)"')) for key in keys]
+    by_pattern = F.struct(*[F.try_element_at(values, F.lit(-1)).alias(key) for key, values in zip(keys, flat)])
+    tokens = F.when(document.rlike(rf"\A{_SPACE}*+\{{"), F.regexp_extract_all(document, F.lit(_TOKEN), 0))
+    by_token = F.struct(*[_last_member(tokens, key).alias(key) for key in keys])
+    return F.when(document.rlike(_FLAT_OBJECT), by_pattern).otherwise(by_token)
 
 
 def is_localized(text: Column) -> Column:
@@ -61,4 +80,28 @@ def is_localized(text: Column) -> Column:
 
 def localized_text(text: Column, language: str = "en") -> Column:
     """One language's entry of a multilingual name, null if it is missing or the JSON is invalid. Plain text stays."""
-    return F.when(is_localized(text), json_text(cast_json(text), [language])[language]).otherwise(text)
+    return F.when(is_localized(text), F.when(is_valid_json(text), json_text(text, [language])[language])).otherwise(text)
+
+
+def _last_member(tokens: Column, key: str) -> Column:
+    """The text of the last top-level member named ``key``, from the tokens of an object."""
+    start = F.expr("named_struct('depth', 0, 'previous', '', 'inside', false, 'value', 'null')")
+
+    def advance(state: Column, token: Column) -> Column:
+        on_top = state.depth == 1
+        begins = on_top & (token == ":") & _unescaped(state.previous).eqNullSafe(key)
+        goes_on = state.inside & ~(on_top & token.isin(",", "}"))
+        nesting = token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        value = F.when(begins, "").when(goes_on, F.concat(state.value, token)).otherwise(state.value)
+        fields = {"depth": state.depth + nesting, "previous": token, "inside": begins | goes_on, "value": value}
+        return F.struct(*[field.alias(name) for name, field in fields.items()])
+
+    def as_text(state: Column) -> Column:
+        return F.when(state.value.startswith('"'), _unescaped(state.value)).when(state.value != "null", state.value)
+
+    return F.aggregate(tokens, start, advance, as_text)
+
+
+def _unescaped(string: Column) -> Column:
+    plain = F.substr(string, F.lit(2), F.length(string) - 2)
+    return F.when(string.contains("\\"), F.get_json_object(string, "$")).otherwise(plain)

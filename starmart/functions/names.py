@@ -7,6 +7,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmart.functions.text import upper
+
 # Cyrillic letters and their Latin spelling. The hard and soft signs have none.
 _CYRILLIC = {
     **dict(zip("АБВГДЕЁЗИЙКЛМНОПРСТУФХЫЭ", "ABVGDEEZIIKLMNOPRSTUFHYE")),
@@ -28,7 +30,7 @@ def name_words(name: Column | str) -> Column:
     """The words of a name, sorted, in unaccented Latin capitals, without bracketed remarks and particles like d'."""
     spellings = {**_CYRILLIC, **_ACCENTED}
     single = {letter: latin for letter, latin in spellings.items() if len(latin) == 1}
-    capitals = F.upper(name)
+    capitals = upper(name)
     latin = F.translate(capitals, "".join(single), "".join(single.values()))
     for letter in sorted(spellings.keys() - single.keys()):
         latin = F.replace(latin, F.lit(letter), F.lit(spellings[letter]))

@@ -8,9 +8,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def upper(text: Column | str) -> Column:
+    """Capitals by Unicode rules. Under Spark's default collation they would depend on the JVM's locale."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def lower(text: Column | str) -> Column:
+    """Small letters by Unicode rules, whatever the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def normalize_label(text: Column | str) -> Column:
     """Upper-case ``text`` and drop its outer spaces. Tabs and no-break spaces are content, and stay."""
-    return F.upper(F.trim(text))
+    return upper(F.trim(text))
 
 
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.text import lower
 from starmart.operators.graphs import connected_components, link_through_keys
 from starmart.operators.skew import skew_join
 from starmart.plans.dimensions import with_contacts
@@ -15,7 +16,7 @@ from starmart.sources.extracts import PLACEHOLDER_PASSENGER_ID
 
 def contact_keys() -> Column:
     """An array of a row's non-empty ``email`` and ``phone`` in comparable form, each marked with its kind."""
-    cleaned = {"email:": F.lower(F.trim("email")), "phone:": F.trim("phone")}
+    cleaned = {"email:": lower(F.trim("email")), "phone:": F.trim("phone")}
     marked = [F.concat(F.lit(kind), F.nullif(value, F.lit(""))) for kind, value in cleaned.items()]
     return F.array_compact(F.array(*marked))
 

@@ -8,6 +8,10 @@ placeholder number says nothing about who else used it, so it is a record of its
   accents and script. This finds renewed documents, and the owners of tickets without one.
 
 Neither a contact alone nor a name alone is enough: households and agencies share the one, and strangers the other.
+A contact counts for less the more speaks against it. It does not join records that disagree in name, in document and in
+their other contact. One that more names use than a household has only leads a ticket without a document to the one
+document with exactly its name.
+
 Each rule turns a record into keys, and records with a key in common are linked, so no two records are ever compared.
 """
 
@@ -17,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.names import name_words, typo_variants
+from starmart.functions.text import lower, upper
 from starmart.operators.graphs import connected_components, link_through_keys
 from starmart.operators.skew import skew_join
 from starmart.plans.dimensions import PASSENGER_ATTRIBUTES, with_contacts
@@ -26,10 +31,12 @@ from starmart.sources.extracts import PLACEHOLDER_PASSENGER_ID
 
 # Anything shorter is a filler that a form demanded, not a phone number.
 MIN_PHONE_DIGITS = 7
+# A contact under more different names than this belongs to an agency or an employer.
+MAX_HOUSEHOLD_NAMES = 4
 
 
 def _document(passenger_id: Column) -> Column:
-    return F.upper(F.regexp_replace(passenger_id, r"[^\p{L}\p{N}]", ""))
+    return upper(F.regexp_replace(passenger_id, r"[^\p{L}\p{N}]", ""))
 
 
 def _sightings(tickets: DataFrame) -> DataFrame:
@@ -46,21 +53,39 @@ def _sightings(tickets: DataFrame) -> DataFrame:
     )
 
 
+def _varies(column: str) -> Column:
+    """Aggregate: whether a group has two different non-null values."""
+    hashed = F.when(F.isnotnull(column), F.xxhash64(column))
+    return F.coalesce(F.min(hashed) != F.max(hashed), F.lit(False))
+
+
+def _shared_contacts(sightings: DataFrame) -> DataFrame:
+    """The named uses of each contact that several records give, with their ``other_contact`` and ``is_personal``."""
+    address, digits = lower(F.trim("email")), F.regexp_replace("phone", "[^0-9]", "")
+    contacts = {
+        "email": F.when(address.contains("@"), address),
+        "phone": F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits),
+    }
+    both_ways = "stack(2, email, phone, phone, email) AS (contact, other_contact)"
+    uses = sightings.withColumns(contacts).selectExpr("record", "document", "passenger_name", both_ways)
+    uses = uses.dropna(subset="contact")
+    # Most contacts belong to a single record and can link nothing, so their names need not be normalized.
+    shared = uses.groupBy("contact").agg(_varies("record").alias("is_shared")).where("is_shared")
+    named = skew_join(uses, shared, "contact", "left_semi").distinct().withColumn("words", name_words("passenger_name"))
+    named = materialize(named.drop("passenger_name")).where(F.array_size("words") > 0)
+    reach = named.groupBy("contact").agg((F.count_distinct("words") <= MAX_HOUSEHOLD_NAMES).alias("is_personal"))
+    return skew_join(named, reach, "contact")
+
+
 def _match_keys(sightings: DataFrame) -> DataFrame:
     """``node`` and ``key`` for both rules."""
-    email, digits = F.lower(F.trim("email")), F.regexp_replace("phone", "[^0-9]", "")
-    contacts = F.array(F.when(email.contains("@"), email), F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits))
-    reachable = sightings.select("record", "passenger_name", F.explode(F.array_compact(contacts)).alias("contact"))
-    # Most contacts belong to a single record and can link nothing, so their names need no variants.
-    owner = F.xxhash64("record")
-    shared = reachable.groupBy("contact").agg((F.min(owner) != F.max(owner)).alias("is_shared")).where("is_shared")
-    by_name = (
-        skew_join(reachable, shared, "contact", "left_semi")
-        .distinct()
-        .withColumn("words", name_words("passenger_name"))
-        .withColumn("variant", F.explode(F.when(F.array_size("words") > 0, typo_variants(F.col("words")))))
-        .select("record", F.concat_ws(" ", "variant", "contact"))
-    )
+    exact = F.array(F.xxhash64("words"))
+    spellings = F.when(F.col("is_personal"), F.concat(exact, typo_variants(F.col("words")))).otherwise(exact)
+    spelled = _shared_contacts(sightings).withColumn("spelling", F.explode(spellings))
+    keyed = materialize(spelled.withColumn("key", F.concat_ws(" ", "spelling", "contact")))
+    in_doubt = _varies("document") & (~F.bool_and("is_personal") | (_varies("words") & _varies("other_contact")))
+    doubtful = keyed.groupBy("key").agg(in_doubt.alias("in_doubt")).where("in_doubt")
+    by_name = skew_join(keyed.select("record", "key"), doubtful, "key", "left_anti").select("record", "key")
     return sightings.select("record", "document").dropna().union(by_name).toDF("node", "key")
 
 

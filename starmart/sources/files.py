@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from starmart.errors import MissingSourceError
 from starmart.sources.tables import SourceTable, mark_columns
@@ -17,7 +19,8 @@ class FileTable(SourceTable):
     """A file or folder in any format that Spark reads.
 
     Formats that do not describe themselves, such as CSV and JSON lines, need a ``schema``. A record that does not fit
-    it fails the copy instead of turning into nulls. Times without an offset are read as UTC.
+    it fails the copy instead of turning into nulls. That includes a CSV header whose names or order differ, and a JSON
+    key that is not declared. JSON is read as UTF-8, and times without an offset as UTC.
     """
 
     path: str
@@ -26,11 +29,26 @@ class FileTable(SourceTable):
     options: Mapping[str, str] = field(default_factory=dict)
 
     def scan(self, spark: SparkSession) -> DataFrame:
-        options = {"mode": "FAILFAST", "timeZone": "UTC", **self.options}
+        options = {"mode": "FAILFAST", "timeZone": "UTC", "enforceSchema": "false", **self.options}
         try:
-            rows = spark.read.load(self.path, self.format, self.schema, **options)
+            if self.format.lower() == "json" and self.schema:
+                rows = _declared_json(spark, self.path, StructType.fromDDL(self.schema), options)
+            else:
+                rows = spark.read.load(self.path, self.format, self.schema, **options)
         except AnalysisException as error:
             if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise MissingSourceError(f"Source table {self.name} does not exist at {self.path}") from error
             raise
         return mark_columns(rows, self.name, self.required, self.json_columns)
+
+
+def _declared_json(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str]) -> DataFrame:
+    """JSON records, read as text so that their keys can be checked. Spark's reader skips the undeclared ones."""
+    whole_files = any(name.lower() == "multiline" and str(value).lower() == "true" for name, value in options.items())
+    texts, text = spark.read.options(**options).text(path, wholetext=whole_files), F.col("value")
+    records = F.when(text.rlike(r"\A\s*\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    keys = F.flatten(F.transform(F.from_json(records, "array<map<string, string>>", options), F.map_keys))
+    undeclared = F.get(F.array_except(keys, F.lit(schema.names)), 0)
+    refusal = F.raise_error(F.concat(F.lit(f"A record in {path} has the undeclared key "), undeclared))
+    checked = F.when(undeclared.isNull(), F.from_json(records, ArrayType(schema), options)).otherwise(refusal)
+    return texts.where(text.rlike(r"\S")).select(F.inline(checked))

@@ -19,12 +19,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.models.registry import UNTIL_CONVERGED
 from starmart.scratch import checkpoint
 
 CUTOFF = datetime(2020, 10, 1, tzinfo=UTC)
 
 HASHED_FEATURES = 1 << 15
-MAX_ITERATIONS = 30
+# Training goes on until the loss improves by less than this share, however many iterations that takes.
 TOLERANCE = 1e-4
 # The ridge penalty is fixed in total, not per row, so a category is trusted more the more rows it has.
 RIDGE = 3.0
@@ -49,7 +50,7 @@ def _fit(estimator: Estimator, weighted: DataFrame, features: Sequence[str]) ->
         # There is nothing to learn from no cases or from a constant label.
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {lowest or 0.0}D AS prediction FROM __THIS__")])
     estimator.setParams(
-        weightCol="weight", regParam=RIDGE / cases, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        weightCol="weight", regParam=RIDGE / cases, standardization=False, maxIter=UNTIL_CONVERGED, tol=TOLERANCE
     )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     return Pipeline(stages=[hasher, estimator]).fit(weighted)

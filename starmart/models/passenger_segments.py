@@ -10,8 +10,9 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.frames import local_frame
 from starmart.functions.money import money_total
-from starmart.models.registry import store_model
+from starmart.models.registry import UNTIL_CONVERGED, store_model
 from starmart.plans.staging import staged_tables
 from starmart.reports.segments import ticket_sales
 from starmart.scratch import checkpoint, materialize
@@ -20,6 +21,8 @@ from starmart.sources.warehouse import Load, scratch_warehouse
 MODEL = "passenger_segments"
 MEASURES = ("ticket_count", "segments", "spend")
 CLUSTERS = 5
+# K-means goes on until no centre moves by this many standard deviations.
+TOLERANCE = 0.01
 
 
 def travel_habits(staged: Mapping[str, DataFrame]) -> DataFrame:
@@ -44,18 +47,24 @@ def with_log_measures(habits: DataFrame) -> DataFrame:
 
 
 def train_passenger_segments(load: Load, habits: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Add ``cluster_no`` by k-means on the standardized measures, and store the scaling and the centres."""
-    points = with_log_measures(materialize(habits))
+    """Add ``cluster_no`` by k-means on the standardized measures, and store the scaling and the centres.
+
+    K-means needs two different points. With fewer, a passenger without tickets and one with a single unused ticket are
+    added to them, so that a model is stored all the same.
+    """
+    passengers = points = with_log_measures(materialize(habits))
     # Equal passengers enter as one weighted point, so that a rare point is not missed when centres are first drawn.
     distinct = checkpoint(with_log_measures(points.groupBy(*MEASURES).count()))
     if len(distinct.take(2)) < 2:
-        return points.select(*habits.columns, F.lit(0).alias("cluster_no"))
+        least = local_frame(load.spark, [(0, 0, 0), (1, 0, 0)], ", ".join(f"{measure} int" for measure in MEASURES))
+        distinct = points = with_log_measures(points.select(*MEASURES).union(least).groupBy(*MEASURES).count())
     assembler = VectorAssembler(inputCols=[f"log_{measure}" for measure in MEASURES], outputCol="point")
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     scaling = Pipeline(stages=[assembler, scaler]).fit(points)
-    kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster_no", initSteps=clusters, tol=0.01, seed=0)
+    kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=UNTIL_CONVERGED, tol=TOLERANCE, seed=0)
+    kmeans.setParams(weightCol="count", predictionCol="cluster_no")
     model = store_model(load, MODEL, PipelineModel([*scaling.stages, kmeans.fit(scaling.transform(distinct))]))
-    return model.transform(points).select(*habits.columns, "cluster_no")
+    return model.transform(passengers).select(*habits.columns, "cluster_no")
 
 
 def cluster_passengers(spark: SparkSession, source_dir: str) -> DataFrame:

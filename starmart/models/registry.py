@@ -6,11 +6,15 @@ import logging
 import uuid
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeansModel
 
 from starmart.sources.warehouse import Load, Snapshot
 
 log = logging.getLogger(__name__)
 
+# Spark's estimators need an iteration limit. With this one, they stop only on their tolerance.
+UNTIL_CONVERGED = 2**31 - 1
+
 
 def store_model(load: Load, name: str, model: PipelineModel) -> PipelineModel:
     """Save a model as the current one of its name, and return it as read back.
@@ -21,6 +25,8 @@ def store_model(load: Load, name: str, model: PipelineModel) -> PipelineModel:
     folder = f"models/{name}/{uuid.uuid4().hex}"
     model.save(load.warehouse.folder.path(folder))
     load.notes[f"model/{name}"] = folder
+    load.notes[f"iterations/{name}"] = _iterations(model)
+    log.info("Model %s converged after %d iterations", name, stored_iterations(load, name))
     return stored_model(load, name)
 
 
@@ -29,6 +35,18 @@ def stored_model(snapshot: Snapshot, name: str) -> PipelineModel:
     return PipelineModel.load(snapshot.warehouse.folder.path(snapshot.notes[f"model/{name}"]))
 
 
+def stored_iterations(snapshot: Snapshot, name: str) -> int:
+    """How many iterations the current model of a name took to reach its tolerance; 0 if it needed none."""
+    return snapshot.notes[f"iterations/{name}"]
+
+
+def _iterations(model: PipelineModel) -> int:
+    trained = model.stages[-1]
+    if not getattr(trained, "hasSummary", False):
+        return 0
+    return trained.summary.numIter if isinstance(trained, KMeansModel) else trained.summary.totalIterations
+
+
 def report_metrics(load: Load, name: str, **metrics: float | None) -> None:
     """Log a model's measured quality and keep it with the load. A metric is ``None`` if nothing could be measured."""
     log.info("Model %s: %s", name, metrics)

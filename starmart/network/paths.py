@@ -66,10 +66,17 @@ def _day(micros: Column) -> Column:
 def _onward_options(timetable: DataFrame, connection: int) -> DataFrame:
     """What a traveller who is ready at ``stop`` on ``day`` can take.
 
-    These are that day's flights and, as one more row per route, the best flight of all later days. A path then meets
-    one day of one airport's timetable, never the whole of it.
+    These are that day's flights that no later one beats and, as one more row per route, the best flight of all later
+    days. A path then meets one day of one airport's timetable, never the whole of it.
     """
-    same_day = timetable.withColumn("day", _day(F.col("departs")))
+    last_to_leave = Window.partitionBy("stop", "next_stop", "day").orderBy(F.desc("departs"))
+    best_after = F.min("arrives").over(last_to_leave.rowsBetween(Window.unboundedPreceding, -1))
+    same_day = (
+        timetable.withColumn("day", _day(F.col("departs")))
+        .withColumn("best_after", best_after)
+        .where("best_after IS NULL OR arrives < best_after")
+        .drop("best_after")
+    )
     best_of_day = same_day.groupBy("stop", "next_stop", "day").agg(F.min("arrives").alias("arrives"))
     ready_days = timetable.select(F.col("next_stop").alias("stop"), _day(F.col("arrives") + connection).alias("day"))
     asked = ready_days.distinct().join(timetable.select("stop", "next_stop").distinct(), "stop")

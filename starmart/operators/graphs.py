@@ -16,6 +16,8 @@ LEVELS_BY_ID = 3
 # Steps that run as one query between two checkpoints.
 PATH_STEPS_PER_CHECKPOINT = 4
 RANK_STEPS_PER_CHECKPOINT = 12
+# The number of tasks over which the links of one stop are spread when they are too many to broadcast.
+LINK_SALTS = 16
 
 
 def _save_and_measure(
@@ -79,6 +81,9 @@ def best_paths(start: DataFrame, links: DataFrame, can_follow: Column, extended:
     ``start`` has the measures of the direct paths. A path may continue over the rows of ``links`` for which
     ``can_follow`` holds, to their ``next_stop``; ``extended`` gives each measure's value there, and must not fall when
     the value before it rises. Only paths that have just improved are continued (Bellman-Ford).
+
+    Most paths pass through a few hubs. Links that cannot be broadcast are therefore salted, and each continued path is
+    copied to every salt.
     """
     measures = list(extended)
     stay = F.struct("destination", *measures, F.lit(False).alias("is_new"))
@@ -91,13 +96,17 @@ def best_paths(start: DataFrame, links: DataFrame, can_follow: Column, extended:
     known = [F.min(F.when(~F.col("is_new"), F.col(name))).alias(name) for name in measures]
     improved = (F.struct(*smallest) != F.struct(*known)).alias("improved")
 
+    salts = 1 if fits_broadcast(links) else LINK_SALTS
+    salted_links = links.withColumn("_link_salt", F.pmod(F.hash(*links.columns), F.lit(salts)))
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("improved"), salts - 1).otherwise(0)))
+    continues = F.col("improved") & can_follow & (F.col("_path_salt") == F.col("_link_salt"))
+
     paths = start.withColumn("improved", F.lit(True))
     while True:
-        # With all paths of an origin in one partition, the steps need no further shuffle while links can be broadcast.
-        paths = paths.repartition(start.sparkSession.sparkContext.defaultParallelism, "origin")
         for _ in range(PATH_STEPS_PER_CHECKPOINT):
             paths = (
-                paths.join(links, F.col("improved") & can_follow, "left")
+                paths.withColumn("_path_salt", every_salt)
+                .join(salted_links, continues, "left")
                 .select("origin", F.inline(F.array(stay, go_on)))
                 .where("destination != origin")
                 .groupBy("origin", "destination")
@@ -135,9 +144,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     scores = nodes.withColumn("score", F.lit(1.0))
     for extrapolate in cycle([False, decay < 0.5]):
         scores = scores.withColumn("checkpointed", score)
-        if fits_broadcast(links):
-            # For a graph this small a shuffle per step would cost far more than the step.
-            scores = scores.coalesce(1)
         for _ in range(RANK_STEPS_PER_CHECKPOINT):
             scores = scores.join(links, "node", "left").groupBy(receiver).agg(*step)
         scores, measured = _save_and_measure(checkpoint, scores, change=change, total=F.sum(score))

@@ -12,10 +12,15 @@ from starmart.sources.extracts import read_extracts
 
 
 def status_transitions(updates: DataFrame) -> DataFrame:
-    """Per ``from_status`` and ``to_status`` of consecutive changes: ``transitions`` and their ``mean_minutes``."""
+    """Per ``from_status`` and the different ``to_status`` after it: ``transitions`` and their ``mean_minutes``.
+
+    Messages that repeat a flight's status change nothing, so the time runs from the first message with that status.
+    """
 
     def steps(messages: DataFrame, ordering: Ordering) -> DataFrame:
-        return with_neighbours(messages, ordering, ["status", "changed_at"]).dropna(subset="next")
+        is_change = F.isnull("previous") | ~F.col("previous.status").eqNullSafe(F.col("status"))
+        changes = with_neighbours(messages, ordering, ["status"]).where(is_change)
+        return with_neighbours(changes, ordering, ["status", "changed_at"]).dropna(subset="next")
 
     changes = updates.select("flight_id", "changed_at", "update_id", normalize_label("status").alias("status"))
     as_they_happened = Ordering(["flight_id"], ["changed_at", "update_id"], epoch_hour("changed_at"))

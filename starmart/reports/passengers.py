@@ -115,12 +115,16 @@ def approx_distinct_passengers(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def passenger_as_of_departure(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each passenger and flight of theirs, the name and contacts that held at the scheduled departure."""
+    """For each passenger and flight of theirs, the name and contacts that held at the scheduled departure.
+
+    The placeholder id is not one person, and is left out.
+    """
     staged = staged_tables(spark, source_dir)
+    is_person = F.col("passenger_id") != PLACEHOLDER_PASSENGER_ID
     flown = join_segments(
         staged["ticket_flights"].select(*SEGMENT_KEY),
         flights=staged["flights"].select("flight_id", "scheduled_departure").dropna(),
-        tickets=staged["tickets"].select("ticket_no", "passenger_id").dropna(),
+        tickets=staged["tickets"].select("ticket_no", "passenger_id").where(is_person),
     )
     departures = flown.select("passenger_id", "flight_id", "scheduled_departure").distinct()
     return with_version_at(departures, "scheduled_departure", passenger_history(spark, source_dir))

@@ -13,8 +13,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.calendar import extend_calendar
-from starmart.plans.fact import FACT_BOARDINGS
-from starmart.plans.flight_changes import apply_flight_updates
+from starmart.plans.dimensions import DIM_PASSENGER
+from starmart.plans.fact import FACT_BOARDINGS, PENDING_SEGMENTS, STAGED_SEGMENTS
+from starmart.plans.flight_changes import STAGED_FLIGHTS, apply_flight_updates
 from starmart.plans.late_keys import repair_missing_keys
 from starmart.plans.maintenance import compact, stored_row_counts, superseded_folders
 from starmart.plans.refresh import refresh
@@ -23,11 +24,22 @@ from starmart.session import build_session
 from starmart.sources.database import Database
 from starmart.sources.extracts import COLUMNS, database_sources, extract_sources
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.disruptions import DISRUPTION_MESSAGES
-from starmart.streaming.flights import FLIGHT_UPDATE_LOG
-from starmart.streaming.segments import PENDING_SEGMENTS, STAGED_SEGMENTS
-
-APPENDED_TABLES = (FACT_BOARDINGS, STAGED_SEGMENTS, PENDING_SEGMENTS, FLIGHT_UPDATE_LOG, DISRUPTION_MESSAGES)
+from starmart.streaming.disruptions import DISRUPTION_EPISODES, DISRUPTION_MESSAGES
+from starmart.streaming.flights import FLIGHT_STATE, FLIGHT_UPDATE_LOG
+from starmart.streaming.segments import CHECK_IN_COUNTS, compact_check_ins
+
+# The tables that feeds and streams change a little at a time.
+APPENDED_TABLES = (
+    FACT_BOARDINGS,
+    DIM_PASSENGER,
+    STAGED_FLIGHTS,
+    STAGED_SEGMENTS,
+    PENDING_SEGMENTS,
+    FLIGHT_STATE,
+    FLIGHT_UPDATE_LOG,
+    DISRUPTION_MESSAGES,
+    DISRUPTION_EPISODES,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -79,7 +91,10 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> dict:
     with Warehouse(spark, options.warehouse).load() as load:
-        return {table.name: compact(load, table) for table in APPENDED_TABLES if table.name in load.tables}
+        rows = {table.name: compact(load, table) for table in APPENDED_TABLES if table.name in load.tables}
+        if CHECK_IN_COUNTS.name in load.tables:
+            rows[CHECK_IN_COUNTS.name] = compact_check_ins(load)
+        return rows
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -125,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("feed", help="Parquet file or folder of change messages")
     repair = commands.add_parser("repair", help="extend the calendar and fill the fact's missing dimension keys")
     status = commands.add_parser("status", help="show row counts, finished steps and folders that can be expired")
-    merge = commands.add_parser("compact", help="merge the small files that streams and feeds leave behind")
+    merge = commands.add_parser("compact", help="merge the small files of streams and feeds, without retired rows")
     sql = commands.add_parser("sql", help="run Spark SQL over the tables, which are named like mart_fact_boardings")
     sql.add_argument("statement")
     handlers = {daily: _refresh, feed: _apply_feed, repair: _repair, status: _status, merge: _compact, sql: _sql}

@@ -21,6 +21,10 @@ class ConcurrentLoadError(LoadError):
     """Another load changed the same table first."""
 
 
+class ForeignCheckpointError(LoadError):
+    """A stream runs under another checkpoint than the one with which it loaded the warehouse."""
+
+
 class ReconciliationError(LoadError):
     """What was loaded does not add up to what was delivered."""
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 MONEY = "decimal(10,2)"
 MONEY_TOTAL = "decimal(20,2)"
@@ -14,6 +15,11 @@ def cast_money(amount: Column) -> Column:
     return amount.try_cast(MONEY)
 
 
+def can_overflow_money(data_type: DataType) -> bool:
+    """Whether ``cast_money`` can fail on this type. Up to seven whole digits fit however they are rounded."""
+    return not isinstance(data_type, DecimalType) or data_type.precision - data_type.scale > 7
+
+
 def money_total(amount: Column | str) -> Column:
     """Aggregate: the exact sum of the non-null amounts, 0 if there is none."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)

@@ -11,11 +11,9 @@ from pyspark.sql.types import LongType, StructType
 
 from starmart.errors import NotNullError
 from starmart.operators.keys import surrogate_keys
-from starmart.operators.skew import skew_join
 from starmart.sources.warehouse import Load, Snapshot, Table
 
 LOAD_STAMP = "load_timestamp"
-MAX_REVISIONS = 30
 
 
 def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Column]) -> DataFrame:
@@ -41,13 +39,9 @@ def conform_insert(load: Load, table: Table, rows: DataFrame, **tallies: Column)
 def upsert_rows(load: Load, table: Table, rows: DataFrame, key: Sequence[str]) -> int:
     """Insert ``rows``, one per ``key``, in place of any stored rows with their keys. Returns their number.
 
-    The cost follows the rows, not the table, which suits the batches of a stream. Now and then the table is rewritten
-    so that readers need not sort out ever more revisions.
+    The cost follows the rows, not the table, which suits the batches of a stream.
     """
-    changed = _store(load, table, rows, partial(load.revise, key=key), {})["rows"]
-    if len(load.revisions(table.name)) > MAX_REVISIONS:
-        truncate_reload(load, table, load.read(table.name))
-    return changed
+    return _store(load, table, rows, partial(load.revise, key=key), {})["rows"]
 
 
 def _store(load: Load, table: Table, rows: DataFrame, write: Callable, tallies: Mapping[str, Column]) -> dict[str, int]:
@@ -94,19 +88,10 @@ def insert_unseen(load: Load, table: Table, rows: DataFrame, key: str) -> int:
 
 
 def replace_keys(load: Load, table: Table, keys: DataFrame, rows: DataFrame) -> int:
-    """Remove the stored rows that match the distinct ``keys``, insert ``rows`` instead, and return their number.
+    """Remove the stored rows that match ``keys``, insert ``rows`` instead, and return their number.
 
-    Only partitions that lose rows are rewritten. ``keys`` is read more than once, so it should be a written table.
+    Only ``keys`` and ``rows`` are written, and no stored row is read.
     """
     load.create_if_absent(table)
-    partitions = _partitions_holding(load, table, keys) if table.partition_by else None
-    kept = skew_join(load.read(table.name, partitions), keys, keys.columns, "left_anti")
-    load.truncate(table, partitions)
-    arriving = conform(rows, kept.schema, {LOAD_STAMP: F.lit(load.run_time)}).withColumn("_new", F.lit(True))
-    return conform_insert(load, table, arriving.unionByName(kept, allowMissingColumns=True), new=F.col("_new"))["new"]
-
-
-def _partitions_holding(load: Load, table: Table, keys: DataFrame) -> Sequence[str]:
-    stored = load.read(table.name).select(*keys.columns, table.partition().alias("_partition"))
-    matching = skew_join(stored, keys, keys.columns, "left_semi")
-    return [partition for (partition,) in matching.select("_partition").distinct().collect()]
+    load.retire(table, keys)
+    return conform_insert(load, table, rows)["rows"]

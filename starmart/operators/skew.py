@@ -10,8 +10,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starmart.scratch import materialize
@@ -23,6 +24,8 @@ MAX_HOT_SHARE = 0.05
 SAMPLE_BYTES_PER_HOT_KEY = 2048
 # A broadcast hash table of this many rows of a few numbers takes under 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
+# The number of key ranges that a lookup pushes into a scan. More keys than this share ranges.
+KEY_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -52,47 +55,79 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The values of ``keys``, null included, that hold too many rows for one task; ``None`` if there is none.
+class KeySurvey:
+    """The hot values of several sets of key columns of one table, counted in one pass when first asked for.
 
     The keys are counted in a sample, which only steers how work is split and never changes a result. At most
-    ``1 / MIN_HOT_SHARE`` keys can be hot. Input that is smaller than a single scan split is not examined.
+    ``1 / MIN_HOT_SHARE`` keys of a set can be hot. Input that is smaller than a single scan split is not examined.
     """
-    values, settings = rows.select(*keys), _settings(rows)
-    size = estimated_bytes(values)
-    if size <= settings.filesOpenCostInBytes() // 2:
-        return None
-    quarters = 4 * settings.numShufflePartitions()
-    share = min(MAX_HOT_SHARE, max(MIN_HOT_SHARE, 1 / quarters))
-    # The roll-up's grand total sorts first, so one query gives both the sample's size and its most frequent keys.
-    counts = (
-        values.sample(min(1.0, SAMPLE_BYTES_PER_HOT_KEY / (share * size)), seed=0)
-        .select(F.struct(*keys).alias("key"))
-        .rollup("key")
-        .agg(F.count("*").alias("rows"))
-        .orderBy(F.desc("rows"), F.asc_nulls_first("key"))
-        .take(math.ceil(1 / share) + 1)
-    )
-    hot = [row for row in counts[1:] if row.rows >= share * counts[0].rows]
-    if not hot:
-        return None
-    literals = [
-        F.struct(*[F.lit(row.key[field.name]).cast(field.dataType).alias(field.name) for field in values.schema])
-        for row in hot
-    ]
-    return HotKeys(F.struct(*keys).isin(literals), max(2, math.ceil(2 * quarters * hot[0].rows / counts[0].rows)))
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]):
+        self._labels = {tuple(keys): f"key_{number}" for number, keys in enumerate(key_sets)}
+        self._values = rows.select(*dict.fromkeys(key for keys in key_sets for key in keys))
+
+    def hot_keys(self, keys: Sequence[str]) -> HotKeys | None:
+        """The values of ``keys``, null included, that hold too many rows for one task; ``None`` if there is none."""
+        label = self._labels[tuple(keys)]
+        hot = [(row[label], parts) for row, parts in self._hot_rows if row[label] is not None]
+        if not hot:
+            return None
+        types = {key: self._values.schema[key].dataType for key in keys}
+        literals = [F.struct(*[F.lit(value[key]).cast(types[key]).alias(key) for key in keys]) for value, _ in hot]
+        return HotKeys(F.struct(*keys).isin(literals), max(2, *[parts for _, parts in hot]))
+
+    @cached_property
+    def _hot_rows(self) -> list[tuple[Row, int]]:
+        settings, size = _settings(self._values), estimated_bytes(self._values)
+        if size <= settings.filesOpenCostInBytes() // 2:
+            return []
+        quarters = 4 * settings.numShufflePartitions()
+        share = min(MAX_HOT_SHARE, max(MIN_HOT_SHARE, 1 / quarters))
+        labels = list(self._labels.values())
+        # The grand total is among the largest counts, so one query gives both the sample's size and its frequent keys.
+        counts = (
+            self._values.sample(min(1.0, len(labels) * SAMPLE_BYTES_PER_HOT_KEY / (share * size)), seed=0)
+            .select(*[F.struct(*keys).alias(label) for keys, label in self._labels.items()])
+            .groupingSets([[], *[[label] for label in labels]], *labels)
+            .agg(F.count("*").alias("rows"))
+            .orderBy(F.desc("rows"), *labels)
+            .take(len(labels) * math.ceil(1 / share) + 1)
+        )
+        shares = [(row, row.rows / counts[0].rows) for row in counts]
+        return [(row, math.ceil(2 * quarters * held)) for row, held in shares if held >= share]
+
+
+def find_hot_keys(rows: DataFrame | KeySurvey, keys: Sequence[str]) -> HotKeys | None:
+    """The hot values of ``keys`` in a table, or in a survey of it."""
+    return (rows if isinstance(rows, KeySurvey) else KeySurvey(rows, keys)).hot_keys(keys)
 
 
 def narrow_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """A large ``table`` cut down to the values of ``key`` in ``rows`` if those can be broadcast; otherwise all of it.
 
-    An outer join cannot broadcast the side whose rows it keeps, so a small batch would shuffle a large lookup whole.
-    The narrowed table is written out, which gives it a measured size for the joins that follow.
+    Ranges around the keys go into the scan, so a table that is sorted by ``key`` is read only where they lie. The
+    narrowed table is written out, which gives it a measured size: an outer join cannot broadcast the side whose rows it
+    keeps, so a small batch would otherwise shuffle a large lookup whole.
     """
     keys = rows.select(key)
     if fits_broadcast(table) or not fits_broadcast(keys):
         return table
-    return materialize(table.join(keys, key, "left_semi"))
+    return materialize(table.where(_in_ranges(key, _key_ranges(keys))).join(keys, key, "left_semi"))
+
+
+def _key_ranges(keys: DataFrame) -> list[Row]:
+    """Ascending ranges that hold all of a few keys. The keys have passed the size check for a broadcast."""
+    [key] = keys.columns
+    numbered = keys.dropna().distinct().withColumn("_range", F.ntile(KEY_RANGES).over(Window.orderBy(key)))
+    return numbered.groupBy("_range").agg(F.min(key).alias("low"), F.max(key).alias("high")).orderBy("low").collect()
+
+
+def _in_ranges(key: str, ranges: Sequence[Row]) -> Column:
+    """A binary search as a condition, which Parquet can also test against the bounds of its pages."""
+    if not ranges:
+        return F.lit(False)
+    covered, middle = F.col(key).between(ranges[0].low, ranges[-1].high), len(ranges) // 2
+    return covered & (_in_ranges(key, ranges[:middle]) | _in_ranges(key, ranges[middle:])) if middle else covered
 
 
 def _spread(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
@@ -113,7 +148,7 @@ def skew_join(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | KeySurvey | None = None,
     lookup_repeats: bool = False,
 ) -> DataFrame:
     """The result of ``rows.join(lookup, on, how)`` for an inner, left, left_semi or left_anti join.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -33,13 +33,20 @@ class UpsertCounts(NamedTuple):
     rows: int
 
 
-def scd1_upsert(load: Load, dimension: Dimension, rows: DataFrame, order: Sequence[str] = ()) -> UpsertCounts:
+def scd1_upsert(
+    load: Load,
+    dimension: Dimension,
+    rows: DataFrame,
+    order: Sequence[str] = (),
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+) -> UpsertCounts:
     """Merge delivered rows into a dimension, creating it if absent.
 
     A stored key has its attributes overwritten, with nulls too, and is stamped with the run time. A new key gets a new
     surrogate key. Nothing is deleted. A null key matches nothing, so each such row is inserted.
 
     Of the rows that share a key, the greatest in ``order`` counts. Without an order, a repeated key fails the load.
+    ``derive`` adds attributes that are costly to compute; it sees only the rows that count.
     """
     load.create_if_absent(dimension)
     key, surrogate = dimension.natural_key, dimension.identity
@@ -48,6 +55,7 @@ def scd1_upsert(load: Load, dimension: Dimension, rows: DataFrame, order: Sequen
     attributes = F.struct(*[column for column in stored.columns if column not in (key, surrogate)])
 
     def delivered(part: DataFrame) -> DataFrame:
+        part = derive(part) if derive else part
         stamped = conform(part.drop(LOAD_STAMP), stored.schema, {LOAD_STAMP: F.lit(load.run_time)})
         return stamped.select(key, attributes.alias("_new"))
 

@@ -37,6 +37,7 @@ DIM_PASSENGER = Dimension(
     "last_ticket_no string, load_timestamp timestamp",
     identity="passenger_sk",
     natural_key="passenger_id",
+    sorted_by="passenger_id",
 )
 DIMENSIONS = (DIM_AIRPORT, DIM_AIRCRAFT, DIM_PASSENGER)
 
@@ -50,9 +51,8 @@ def with_contacts(tickets: DataFrame) -> DataFrame:
 
 
 def passenger_rows(tickets: DataFrame) -> DataFrame:
-    """The passenger dimension's columns as each staged ticket gives them."""
-    details = tickets.select("passenger_id", "passenger_name", "contact_data", "ticket_no")
-    return with_contacts(details).withColumnRenamed("ticket_no", "last_ticket_no")
+    """What each staged ticket offers the passenger dimension, with the contact document still unread."""
+    return tickets.select("passenger_id", "passenger_name", "contact_data", F.col("ticket_no").alias("last_ticket_no"))
 
 
 def delivered_rows(staged: Mapping[str, DataFrame], dimension: Dimension) -> DataFrame:
@@ -72,8 +72,10 @@ def upsert_dimensions(
     """
 
     def upsert(dimension: Dimension) -> tuple[Dimension, UpsertCounts]:
-        order = ["last_ticket_no"] if dimension == DIM_PASSENGER and not strict else []
-        return dimension, scd1_upsert(load, dimension, delivered_rows(staged, dimension), order)
+        rows = delivered_rows(staged, dimension)
+        if dimension != DIM_PASSENGER:
+            return dimension, scd1_upsert(load, dimension, rows)
+        return dimension, scd1_upsert(load, dimension, rows, [] if strict else ["last_ticket_no"], with_contacts)
 
     return dict(run_together(load.spark, [partial(upsert, dimension) for dimension in dimensions]))
 

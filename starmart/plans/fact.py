@@ -1,19 +1,21 @@
 """The fact: one row per ticketed segment of a known flight, and one more for each further boarding pass it has.
 
 A segment counts whether or not anyone boarded. A lookup that fails leaves a null key and never drops the row.
+A dimension that has never been loaded is an error, unless the caller names its roles in ``without``.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.errors import MissingTableError
 from starmart.functions.times import date_key, minutes_between, utc_day
 from starmart.operators.inserts import truncate_reload
-from starmart.operators.skew import estimated_bytes, narrow_to, skew_join
+from starmart.operators.skew import KeySurvey, narrow_to, skew_join
 from starmart.plans.calendar import DIM_DATE, load_calendar
 from starmart.plans.dimensions import DIM_AIRCRAFT, DIM_AIRPORT, DIM_PASSENGER, DIMENSIONS, upsert_dimensions
 from starmart.plans.staging import staged_tables
@@ -65,30 +67,33 @@ STAR_ATTRIBUTES = {
 
 SEGMENT_COLUMNS = (*SEGMENT_KEY, "fare_conditions", "amount")
 
-# Straight from the joins, every task writes a file for every month. With more segments than this, avoiding that many
-# small files is worth one more shuffle.
-REGROUP_ABOVE_BYTES = 1024**3
+_SEGMENT = "ticket_no string, flight_id bigint, fare_conditions string, amount decimal(10,2), load_timestamp timestamp"
+STAGED_SEGMENTS = Table("staging.ticket_flights", _SEGMENT, sorted_by="flight_id")
+# Streamed segments wait here, and not in the fact, until their flight is known.
+PENDING_SEGMENTS = Table("live.pending_segments", _SEGMENT, sorted_by="flight_id")
 
 
-def lookup_keys(mart: Snapshot, rows: DataFrame, natural_keys: Mapping[str, str]) -> DataFrame:
-    """For each role, replace the column that holds its natural key by ``<role>_sk``.
+def require_dimensions(mart: Snapshot, without: Collection[str] = ()) -> None:
+    """Raise ``MissingTableError`` unless the dimension of every role but those in ``without`` is stored."""
+    needed = {dimension.name for role, dimension in ROLES.items() if role not in without}
+    if missing := sorted(needed - mart.tables.keys()):
+        raise MissingTableError(f"The fact cannot be loaded without {', '.join(missing)}")
 
-    The key is null if the natural key is null or unknown, or the dimension has not been loaded.
-    """
+
+def lookup_keys(mart: Snapshot, rows: DataFrame, natural_keys: Mapping[str, str]) -> DataFrame:
+    """For each role, replace the column that holds its natural key by ``<role>_sk``; null if that is unknown."""
     resolved = rows
     for role, column in natural_keys.items():
         dimension = ROLES[role]
-        if dimension.name in mart.tables:
-            keys = mart.read(dimension.name).select(dimension.natural_key, dimension.identity)
-            needed = narrow_to(keys.toDF(column, f"{role}_sk"), rows, column)
-            resolved = skew_join(resolved, needed, column, "left", keys_from=rows)
-        else:
-            resolved = resolved.withColumn(f"{role}_sk", F.lit(None).cast("int"))
+        keys = mart.read(dimension.name).select(dimension.natural_key, dimension.identity)
+        needed = narrow_to(keys.toDF(column, f"{role}_sk"), rows, column)
+        resolved = skew_join(resolved, needed, column, "left", keys_from=rows)
     return resolved.drop(*natural_keys.values())
 
 
-def flight_facts(mart: Snapshot, flights: DataFrame) -> DataFrame:
+def flight_facts(mart: Snapshot, flights: DataFrame, without: Collection[str] = ()) -> DataFrame:
     """What a fact row takes from its flight. It is worked out once per flight, not once per segment."""
+    codes = {role: column for role, column in FLIGHT_CODES.items() if role not in without}
     measures = flights.select(
         "flight_id",
         date_key(utc_day("scheduled_departure")).alias("date_sk"),
@@ -99,9 +104,9 @@ def flight_facts(mart: Snapshot, flights: DataFrame) -> DataFrame:
         "departure_delay_minutes",
         "arrival_delay_minutes",
         minutes_between("actual_departure", "actual_arrival").alias("flight_duration_minutes"),
-        *FLIGHT_CODES.values(),
+        *codes.values(),
     )
-    return lookup_keys(mart, measures, FLIGHT_CODES)
+    return lookup_keys(mart, measures, codes)
 
 
 def ticket_passengers(mart: Snapshot, tickets: DataFrame, needed_by: DataFrame) -> DataFrame:
@@ -110,26 +115,41 @@ def ticket_passengers(mart: Snapshot, tickets: DataFrame, needed_by: DataFrame)
     return lookup_keys(mart, named, {"passenger": "passenger_id"})
 
 
-def fact_rows(mart: Snapshot, staged: Mapping[str, DataFrame]) -> DataFrame:
+def fact_rows(mart: Snapshot, staged: Mapping[str, DataFrame], without: Collection[str] = ()) -> DataFrame:
     """Fact rows, without ids and load time, from staged tables and the dimensions stored in ``mart``.
 
-    Segments are shuffled while they are still narrow, and take on their flight's many columns last.
+    Segments are shuffled while they are still narrow, and take on their flight's many columns last. They are then
+    regrouped by month, because straight from the joins every task would write a file for every month.
     """
-    segments = staged["ticket_flights"].select(*SEGMENT_COLUMNS)
+    require_dimensions(mart, without)
+    rows = segments = staged["ticket_flights"].select(*SEGMENT_COLUMNS)
     passes = staged["boarding_passes"].select(*SEGMENT_KEY, "boarding_no", "seat_no")
-    rows = segments
-    if DIM_PASSENGER.name in mart.tables:
-        rows = skew_join(rows, ticket_passengers(mart, staged["tickets"], segments), "ticket_no", "left")
-    rows = skew_join(rows, passes, SEGMENT_KEY, "left", keys_from=segments, lookup_repeats=True)
-    # Repeated passes multiply rows, so either table can make a flight hot.
-    flight_ids = segments.select("flight_id").union(passes.select("flight_id"))
-    rows = skew_join(rows, flight_facts(mart, staged["flights"]), "flight_id", keys_from=flight_ids)
-    return FACT_BOARDINGS.in_even_files(rows) if estimated_bytes(segments) > REGROUP_ABOVE_BYTES else rows
+    # Repeated passes multiply rows, so either table can make a key hot.
+    keys = segments.select(*SEGMENT_KEY).union(passes.select(*SEGMENT_KEY))
+    survey = KeySurvey(keys, ["ticket_no"], SEGMENT_KEY, ["flight_id"])
+    if "passenger" not in without:
+        passengers = ticket_passengers(mart, staged["tickets"], segments)
+        rows = skew_join(rows, passengers, "ticket_no", "left", keys_from=survey)
+    rows = skew_join(rows, passes, SEGMENT_KEY, "left", keys_from=survey, lookup_repeats=True)
+    rows = skew_join(rows, flight_facts(mart, staged["flights"], without), "flight_id", keys_from=survey)
+    return FACT_BOARDINGS.in_even_files(rows)
+
+
+def reload_fact(load: Load, staged: Mapping[str, DataFrame], without: Collection[str] = ()) -> int:
+    """Replace all rows of the fact and return their number. Fact ids go on from the last load's.
+
+    Where segments have been parked, the staged segments without a flight take their place, so none is in both tables.
+    """
+    loaded = truncate_reload(load, FACT_BOARDINGS, fact_rows(load, staged, without))["rows"]
+    if PENDING_SEGMENTS.name in load.tables:
+        unknown = skew_join(staged["ticket_flights"], staged["flights"].select("flight_id"), "flight_id", "left_anti")
+        truncate_reload(load, PENDING_SEGMENTS, unknown)
+    return loaded
 
 
-def reload_fact(load: Load, staged: Mapping[str, DataFrame]) -> int:
-    """Replace all rows of the fact and return their number. Fact ids go on from the last load's."""
-    return truncate_reload(load, FACT_BOARDINGS, fact_rows(load, staged))["rows"]
+def roles_outside(dimensions: Collection[Table]) -> list[str]:
+    """The roles that ``dimensions`` do not fill."""
+    return [role for role, dimension in ROLES.items() if dimension not in dimensions]
 
 
 def with_attributes(mart: Snapshot, fact: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -160,7 +180,7 @@ def scratch_mart(spark: SparkSession, staged: Mapping[str, DataFrame], dimension
         if DIM_DATE in dimensions:
             load_calendar(load)
         upsert_dimensions(load, staged, [dimension for dimension in DIMENSIONS if dimension in dimensions])
-        reload_fact(load, staged)
+        reload_fact(load, staged, without=roles_outside(dimensions))
     return warehouse
 
 

@@ -7,74 +7,84 @@ greatest ``changed_at``, then ``update_id``, whatever the order of arrival.
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.inserts import LOAD_STAMP, replace_keys
+from starmart.operators.inserts import LOAD_STAMP, replace_keys, upsert_rows
 from starmart.operators.ordered import latest_per_key
-from starmart.operators.skew import skew_join
-from starmart.plans.fact import FACT_BOARDINGS, fact_rows, scratch_mart
+from starmart.operators.skew import narrow_to, skew_join
+from starmart.plans.fact import FACT_BOARDINGS, PENDING_SEGMENTS, ROLES, SEGMENT_COLUMNS, fact_rows, scratch_mart
 from starmart.plans.staging import clean_flights, stage_tables, staged_views
 from starmart.scratch import materialize
-from starmart.sources.extracts import EXTRACT_TIME, read_extracts
-from starmart.sources.warehouse import Load, scratch_warehouse
-
-STAGED_FLIGHTS = "staging.flights"
+from starmart.sources.extracts import COLUMNS, EXTRACT_TIME, read_extracts
+from starmart.sources.warehouse import Load, Table, scratch_warehouse
+
+# Merged flights remember the message they came from. Its two columns are null for a flight as it was extracted.
+STAGED_FLIGHTS = Table(
+    "staging.flights",
+    f"{COLUMNS['flights']}, departure_delay_minutes double, arrival_delay_minutes double, load_timestamp timestamp, "
+    "last_changed_at timestamp, last_update_id bigint",
+    sorted_by="flight_id",
+)
+_VERSION = ["last_changed_at", "last_update_id"]
 
 # The run time at which an extract folder's feed is applied, after its last message.
 FEED_TIME = datetime(2021, 3, 1, tzinfo=UTC)
 
-# Merged flights remember the message they came from. Both are null for a flight as it was extracted.
-_VERSION = {"last_changed_at": "timestamp", "last_update_id": "bigint"}
-
-
-def _with_version(flights: DataFrame) -> DataFrame:
-    return flights.withColumns(
-        {column: F.lit(None).cast(data_type) for column, data_type in _VERSION.items() if column not in flights.columns}
-    )
-
 
 def merge_into_flights(load: Load, updates: DataFrame) -> DataFrame:
     """Merge feed messages into the staged flights, and return the flights that changed.
 
     A message that is not newer than the one a flight already reflects has no effect.
     """
-    stored = _with_version(load.read(STAGED_FLIGHTS))
+    load.add_columns(STAGED_FLIGHTS.name, STAGED_FLIGHTS.columns)
     messages = clean_flights(
         updates, F.col("changed_at").alias("last_changed_at"), F.col("update_id").alias("last_update_id")
     )
-    applied = stored.dropna(subset=list(_VERSION)).select("flight_id", F.struct(*_VERSION).alias("_applied"))
+    merged = load.read(STAGED_FLIGHTS.name).select("flight_id", *_VERSION).where("last_update_id IS NOT NULL")
+    applied = narrow_to(merged, updates, "flight_id").select("flight_id", F.struct(*_VERSION).alias("_applied"))
     changed = materialize(
-        latest_per_key(messages, ["flight_id"], list(_VERSION))
+        latest_per_key(messages, ["flight_id"], _VERSION)
         .join(applied, "flight_id", "left")
         .where(F.col("_applied").isNull() | (F.struct(*_VERSION) > F.col("_applied")))
-        .withColumn(LOAD_STAMP, F.lit(load.run_time))
         .drop("_applied")
     )
-    if not changed.isEmpty():
-        load.replace_table(STAGED_FLIGHTS, stored.join(changed, "flight_id", "left_anti").unionByName(changed))
+    upsert_rows(load, STAGED_FLIGHTS, changed, ["flight_id"])
     return changed
 
 
-def apply_flight_updates(load: Load, updates: DataFrame, staged: Mapping[str, DataFrame]) -> int:
+def apply_flight_updates(
+    load: Load, updates: DataFrame, staged: Mapping[str, DataFrame], without: Collection[str] = ()
+) -> int:
     """Merge the feed into the staged flights and rebuild the fact rows of the flights that changed.
 
     ``staged`` supplies segments, boarding passes and tickets. Segments that were waiting for their flight enter the
-    fact now. All other fact rows keep their id and load time. Returns the number of rows rebuilt.
+    fact now, and leave the pending table in the same load. No other fact row is read or written. Returns the number of
+    rows rebuilt.
     """
     flights = merge_into_flights(load, updates)
     if flights.isEmpty():
         return 0
     ids = flights.select("flight_id")
+
+    def of_changed_flights(rows: DataFrame) -> DataFrame:
+        return skew_join(narrow_to(rows, ids, "flight_id"), ids, "flight_id", "left_semi").select(rows.columns)
+
+    segments = materialize(of_changed_flights(staged["ticket_flights"].select(*SEGMENT_COLUMNS)))
+    if PENDING_SEGMENTS.name in load.tables:
+        parked = materialize(of_changed_flights(load.read(PENDING_SEGMENTS.name).select(*SEGMENT_COLUMNS)))
+        load.retire(PENDING_SEGMENTS, parked.select("flight_id").distinct())
+        # A parked segment is normally staged as well, and must then count once.
+        segments = materialize(segments.union(parked.exceptAll(segments)))
     changed = {
         "flights": flights,
-        "ticket_flights": materialize(skew_join(staged["ticket_flights"], ids, "flight_id", "left_semi")),
-        "boarding_passes": skew_join(staged["boarding_passes"], ids, "flight_id", "left_semi"),
+        "ticket_flights": segments,
+        "boarding_passes": of_changed_flights(staged["boarding_passes"]),
     }
-    return replace_keys(load, FACT_BOARDINGS, ids, fact_rows(load, ChainMap(changed, staged)))
+    return replace_keys(load, FACT_BOARDINGS, ids, fact_rows(load, ChainMap(changed, staged), without))
 
 
 def merge_flight_updates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,7 +94,7 @@ def merge_flight_updates(spark: SparkSession, source_dir: str) -> DataFrame:
         stage_tables(load, raw, ["flights"])
     with warehouse.load(FEED_TIME) as load:
         merge_into_flights(load, raw["flight_updates"])
-    merged = _with_version(warehouse.read(STAGED_FLIGHTS))
+    merged = warehouse.read(STAGED_FLIGHTS.name)
     return merged.select("flight_id", "last_update_id", *merged.drop("flight_id", LOAD_STAMP, *_VERSION).columns)
 
 
@@ -96,7 +106,7 @@ def refresh_fact_incrementally(spark: SparkSession, source_dir: str) -> DataFram
     with warehouse.load(EXTRACT_TIME) as load:
         stage_tables(load, raw, ["flights"])
     with warehouse.load(FEED_TIME) as load:
-        apply_flight_updates(load, raw["flight_updates"], staged)
+        apply_flight_updates(load, raw["flight_updates"], staged, without=ROLES)
     return warehouse.read(FACT_BOARDINGS.name).select(
         "ticket_no", "flight_id", "date_sk", "seat_no", "status", "amount", "arrival_delay_minutes", LOAD_STAMP
     )

@@ -23,7 +23,7 @@ def stored_row_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def compact(load: Load, table: Table) -> int:
-    """Rewrite a table that many small changes have fragmented into files of even size. Its rows do not change."""
+    """Rewrite a table into files of even size, in its sort order and without retired rows. Readers see no change."""
     rows = table.in_even_files(load.read(table.name))
     load.truncate(table)
     return load.append(table, rows)["rows"]
@@ -37,7 +37,7 @@ def superseded_folders(warehouse: Warehouse) -> list[str]:
     stored, unused = warehouse.snapshot(), []
     for name in stored.tables:
         home = name.replace(".", "/", 1)
-        current = stored.folders(name) + stored.revisions(name)
+        current = stored.folders(name) + [retirement["folder"] for retirement in stored.retirements(name)]
         in_use = {folder.removeprefix(f"{home}/").split("/")[0] for folder in current}
         unused += [f"{home}/{entry}" for entry in warehouse.folder.entries(home) if entry not in in_use]
     return [warehouse.folder.path(folder) for folder in unused]

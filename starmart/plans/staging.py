@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from starmart.concurrency import run_together
 from starmart.errors import RejectedValuesError
 from starmart.frames import LazyTables, union_all
-from starmart.functions.documents import cast_json, is_localized, is_valid_json, localized_text
-from starmart.functions.money import cast_money
+from starmart.functions.documents import cast_json, is_valid_json, localized_text, without_json_null
+from starmart.functions.money import can_overflow_money, cast_money
 from starmart.functions.text import normalize_label
 from starmart.functions.times import cast_timestamp, minutes_between
 from starmart.operators.inserts import LOAD_STAMP, conform_insert
@@ -28,6 +28,9 @@ from starmart.sources.warehouse import Load, Table, Warehouse, scratch_warehouse
 
 FLIGHT_TIMES = ("scheduled_departure", "scheduled_arrival", "actual_departure", "actual_arrival")
 
+# Streams look these tables up by key, so their files are sorted by it.
+LOOKED_UP_BY = {"flights": "flight_id", "tickets": "ticket_no"}
+
 REJECTED_VALUES = Table(
     "audit.rejected_values",
     "table_name string, column_name string, row_key string, reason string, raw_value string, load_timestamp timestamp",
@@ -39,10 +42,15 @@ def _instant(rows: DataFrame, column: str) -> Column:
     return cast_timestamp(F.col(column), rows.schema[column].dataType).alias(column)
 
 
+def _flight_id() -> Column:
+    """The booking database has 32-bit flight ids, but the change feed that is merged into staging has 64-bit ones."""
+    return F.col("flight_id").cast("bigint")
+
+
 def clean_flights(flights: DataFrame, *extra_columns: Column | str) -> DataFrame:
     """Normalize the status and derive delays. The change feed keeps its own columns through ``extra_columns``."""
     typed = flights.select(
-        "flight_id",
+        _flight_id(),
         *extra_columns,
         "flight_no",
         *[_instant(flights, column) for column in FLIGHT_TIMES],
@@ -64,37 +72,38 @@ def clean_airports(airports: DataFrame) -> DataFrame:
     return known.withColumns({column: F.trim(column) for column in ("airport_name", "city")})
 
 
-def clean_aircrafts(aircrafts: DataFrame) -> DataFrame:
+def clean_aircrafts(aircrafts: DataFrame, *extra_columns: Column) -> DataFrame:
     """Resolve the model name to English. The booking database calls the range in kilometres just ``range``."""
     aircrafts = aircrafts.withColumnRenamed("range", "range_km")
-    return aircrafts.select("aircraft_code", localized_text(F.col("model")).alias("model"), "range_km")
+    return aircrafts.select("aircraft_code", localized_text(F.col("model")).alias("model"), "range_km", *extra_columns)
 
 
-def clean_tickets(tickets: DataFrame) -> DataFrame:
+def clean_tickets(tickets: DataFrame, *extra_columns: Column) -> DataFrame:
     """Normalize the passenger's name and keep only valid contact documents."""
-    known = tickets.select("ticket_no", "book_ref", "passenger_id", "passenger_name", "contact_data")
+    known = tickets.select("ticket_no", "book_ref", "passenger_id", "passenger_name", "contact_data", *extra_columns)
     return known.withColumns(
         {"passenger_name": normalize_label("passenger_name"), "contact_data": cast_json(F.col("contact_data"))}
     )
 
 
-def clean_bookings(bookings: DataFrame) -> DataFrame:
+def clean_bookings(bookings: DataFrame, *extra_columns: Column) -> DataFrame:
     """Turn the booking time into an instant, and narrow the total to two decimals."""
     total = cast_money(F.col("total_amount"))
-    return bookings.select("book_ref", _instant(bookings, "book_date"), total.alias("total_amount"))
+    return bookings.select("book_ref", _instant(bookings, "book_date"), total.alias("total_amount"), *extra_columns)
 
 
-def clean_segments(segments: DataFrame) -> DataFrame:
+def clean_segments(segments: DataFrame, *extra_columns: Column) -> DataFrame:
     """Narrow fares to two decimals."""
-    return segments.select("ticket_no", "flight_id", "fare_conditions", cast_money(F.col("amount")).alias("amount"))
+    amount = cast_money(F.col("amount")).alias("amount")
+    return segments.select("ticket_no", _flight_id(), "fare_conditions", amount, *extra_columns)
 
 
 def clean_boarding_passes(passes: DataFrame) -> DataFrame:
     """Keep the known columns."""
-    return passes.select("ticket_no", "flight_id", "boarding_no", "seat_no")
+    return passes.select("ticket_no", _flight_id(), "boarding_no", "seat_no")
 
 
-CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {
+CLEANERS: dict[str, Callable[..., DataFrame]] = {
     "flights": clean_flights,
     "airports": clean_airports,
     "aircrafts": clean_aircrafts,
@@ -106,20 +115,19 @@ CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 class CastCheck(NamedTuple):
-    """A staging cast that can fail, and the condition under which a non-null value does."""
+    """A staging cast that can fail, and the condition under which a non-null value that it turned to null did."""
 
-    table: str
     column: str
     reason: str
-    fails: Callable[[Column], Column]
+    failed: Callable[[Column], Column] = F.isnotnull
 
 
-CAST_CHECKS = (
-    CastCheck("aircrafts", "model", "invalid_json", lambda text: is_localized(text) & ~is_valid_json(text)),
-    CastCheck("tickets", "contact_data", "invalid_json", lambda text: ~is_valid_json(text)),
-    CastCheck("bookings", "total_amount", "overflow", lambda amount: cast_money(amount).isNull()),
-    CastCheck("ticket_flights", "amount", "overflow", lambda amount: cast_money(amount).isNull()),
-)
+CAST_CHECKS = {
+    "aircrafts": CastCheck("model", "invalid_json", lambda text: ~is_valid_json(text)),
+    "tickets": CastCheck("contact_data", "invalid_json", lambda text: without_json_null(text).isNotNull()),
+    "bookings": CastCheck("total_amount", "overflow"),
+    "ticket_flights": CastCheck("amount", "overflow"),
+}
 
 
 def staged_views(raw: Mapping[str, DataFrame]) -> LazyTables:
@@ -148,39 +156,51 @@ def stage_tables(
 
     With ``strict``, any rejected value fails the load; the rejected values alone are published, to show what to fix.
     """
-
-    def stage(name: str) -> tuple[str, int]:
-        rows = CLEANERS[name](raw[name]).withColumn(LOAD_STAMP, F.lit(load.run_time))
-        return f"staging.{name}", load.replace_table(f"staging.{name}", rows)["rows"]
-
-    jobs = [partial(stage, name) for name in names]
-    if not strict:
-        _, *staged = run_together(load.spark, [partial(record_rejected_values, load, raw, names), *jobs])
-        return dict(staged)
-    with load.warehouse.load(load.run_time) as audit:
-        rejected = record_rejected_values(audit, raw, names)
-    if rejected:
-        raise RejectedValuesError(f"{rejected} values fail their staging cast; see {REJECTED_VALUES.name}")
-    return dict(run_together(load.spark, jobs))
+    outcomes = run_together(load.spark, [partial(_stage, load, name, raw[name]) for name in names])
+    rejected = [values for _, values in outcomes if values is not None]
+    if strict:
+        with load.warehouse.load(load.run_time) as audit:
+            count = _record_rejected_values(audit, names, rejected)
+        if count:
+            raise RejectedValuesError(f"{count} values fail their staging cast; see {REJECTED_VALUES.name}")
+    else:
+        _record_rejected_values(load, names, rejected)
+    return {f"staging.{name}": rows for name, (rows, _) in zip(names, outcomes)}
+
+
+def _stage(load: Load, name: str, raw: DataFrame) -> tuple[int, DataFrame | None]:
+    """Stage one table, and return its number of rows and its rejected values, if it has any.
+
+    A rejected value is written beside its row, in a column that is then hidden. So each value is cast only once.
+    """
+    table, check = f"staging.{name}", CAST_CHECKS.get(name)
+
+    def store(rows: DataFrame, **measures: Column) -> dict:
+        if name in LOOKED_UP_BY:
+            rows = rows.sortWithinPartitions(LOOKED_UP_BY[name])
+        return load.replace_table(table, rows.withColumn(LOAD_STAMP, F.lit(load.run_time)), **measures)
+
+    if check is None or (check.reason == "overflow" and not can_overflow_money(raw.schema[check.column].dataType)):
+        return store(CLEANERS[name](raw))["rows"], None
+    cleaned, value = CLEANERS[name](raw, F.col(check.column).cast("string").alias("raw_value")), F.col("raw_value")
+    marked = cleaned.withColumn("raw_value", F.when(F.isnull(check.column) & check.failed(value), value))
+    measured = store(marked, rejected=F.count("raw_value"))
+    rejected = load.read(table).dropna(subset="raw_value").select(
+        F.lit(name).alias("table_name"),
+        F.lit(check.column).alias("column_name"),
+        F.concat_ws(",", *KEYS[name]).alias("row_key"),
+        F.lit(check.reason).alias("reason"),
+        "raw_value",
+    )
+    load.hide_column(table, "raw_value")
+    return measured["rows"], rejected if measured["rejected"] else None
 
 
-def record_rejected_values(load: Load, raw: Mapping[str, DataFrame], names: Collection[str]) -> int:
+def _record_rejected_values(load: Load, names: Collection[str], rejected: list[DataFrame]) -> int:
     """Replace the rejected values on record for the named tables, and return how many there are now."""
     load.create_if_absent(REJECTED_VALUES)
     load.truncate(REJECTED_VALUES, partitions=names)
-    failing = [_failing_values(raw[check.table], check) for check in CAST_CHECKS if check.table in names]
-    return conform_insert(load, REJECTED_VALUES, union_all(failing))["rows"] if failing else 0
-
-
-def _failing_values(rows: DataFrame, check: CastCheck) -> DataFrame:
-    value = F.col(check.column)
-    return rows.where(value.isNotNull() & check.fails(value)).select(
-        F.lit(check.table).alias("table_name"),
-        F.lit(check.column).alias("column_name"),
-        F.concat_ws(",", *KEYS[check.table]).alias("row_key"),
-        F.lit(check.reason).alias("reason"),
-        value.cast("string").alias("raw_value"),
-    )
+    return conform_insert(load, REJECTED_VALUES, union_all(rejected))["rows"] if rejected else 0
 
 
 def staging_summary(warehouse: Warehouse) -> DataFrame:

@@ -4,6 +4,9 @@ Overwriting Parquet in place destroys the old rows before the new ones exist, an
 So a load only ever writes new folders, and ends by adding a manifest that says which folders make up each table.
 Until then readers see the previous manifest, and a load that fails leaves nothing visible.
 
+Nor are stored rows rewritten to change a few of them. A load *retires* their keys, and readers leave out the rows that
+were written in an earlier generation than a retirement of their key. Compaction folds that in.
+
 One process writes to a warehouse at a time. Within it, loads of different tables may run side by side.
 """
 
@@ -13,7 +16,7 @@ import json
 import logging
 import threading
 import uuid
-from collections import ChainMap
+from collections import ChainMap, defaultdict
 from collections.abc import Collection, Iterator, MutableMapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -34,7 +37,7 @@ LAYERS = ("raw", "staging", "mart")
 
 _MANIFESTS = "_manifests"
 _PARTITION = "partition"
-_REVISION = "_revision"
+_GENERATION = "_generation"
 
 
 @dataclass(frozen=True)
@@ -42,14 +45,15 @@ class Table:
     """A table with declared columns.
 
     ``name`` is ``layer.table``. ``identity`` is a column that is numbered on insert and never reuses a number.
-    ``partition_by`` is a SQL expression with few values, such as a month; rows are stored apart by it, so that a change
-    rewrites only the partitions it touches.
+    ``partition_by`` is a SQL expression with few values, such as a month; rows are stored apart by it.
+    ``sorted_by`` is the column by which rows are looked up; sorting by it lets a lookup skip most pages of a file.
     """
 
     name: str
     columns: str
     identity: str | None = None
     partition_by: str | None = None
+    sorted_by: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -65,6 +69,8 @@ class Table:
 
     def in_even_files(self, rows: DataFrame) -> DataFrame:
         """Regroup rows so that a task writes few partitions and a large partition is written by many tasks."""
+        if self.sorted_by:
+            return rows.repartitionByRange(self.sorted_by, F.xxhash64(*rows.columns))
         if not self.partition_by:
             return rows.hint("rebalance")
         return rows.withColumn(_PARTITION, self.partition()).hint("rebalance", _PARTITION).drop(_PARTITION)
@@ -89,21 +95,25 @@ class Snapshot:
         folders = self.tables[name]["folders"]
         return folders if partitions is None else [path for path in folders if path.rpartition("=")[2] in partitions]
 
-    def revisions(self, name: str) -> list[str]:
-        """The folders, oldest first, whose rows take the place of earlier rows with their key."""
-        return self.tables[name].get("revisions", [])
+    def retirements(self, name: str) -> list[dict]:
+        """For each time that keys were retired, oldest first: the ``key`` columns and the ``folder`` that lists them."""
+        return self.tables[name].get("retirements", [])
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a table. Later loads do not change what the returned frame reads."""
-        schema = self.schema(name)
-        rows = self._scan(self.folders(name, partitions), schema)
-        if not self.revisions(name):
-            return rows
-        key = self.tables[name]["key"]
-        revised = self._scan(self.revisions(name), StructType([*schema, StructField(_REVISION, IntegerType())]))
-        others = F.struct(*[column for column in schema.names if column not in key])
-        latest = revised.groupBy(key).agg(F.max_by(others, _REVISION).alias("_latest")).select(*key, "_latest.*")
-        return rows.join(revised, key, "left_anti").select(schema.names).unionByName(latest)
+        schema, folders = self.schema(name), self.folders(name, partitions)
+        if not self.retirements(name):
+            return self._scan(folders, schema)
+        by_key = defaultdict(list)
+        for retirement in self.retirements(name):
+            by_key[tuple(retirement["key"])].append(retirement["folder"])
+        stored = StructType([*schema, StructField(_GENERATION, IntegerType())])
+        rows = self._scan(folders, stored).fillna(0, _GENERATION)
+        for key, listings in by_key.items():
+            retired = self._scan(listings, stored)
+            same_key = [rows[column] == retired[column] for column in key]
+            rows = rows.join(retired, [*same_key, rows[_GENERATION] < retired[_GENERATION]], "left_anti")
+        return rows.drop(_GENERATION)
 
     def layer(self, layer: str) -> LazyTables:
         """The tables of one layer by their short names."""
@@ -139,31 +149,56 @@ class Load(Snapshot):
         self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": folders}
         return measured
 
+    def hide_column(self, name: str, column: str) -> None:
+        """Take a column out of a table's schema. The files are not rewritten."""
+        self._update(name, schema=StructType([field for field in self.schema(name) if field.name != column]).jsonValue())
+
+    def add_columns(self, name: str, columns: str) -> None:
+        """Add the declared ``columns`` that a table lacks. They are null in the rows stored so far."""
+        schema = self.schema(name)
+        added = [field for field in StructType.fromDDL(columns) if field.name not in schema.names]
+        self._update(name, schema=StructType([*schema, *added]).jsonValue())
+
     def append(self, table: Table, rows: DataFrame, **measures: Column) -> dict:
         """Add rows that have the table's columns. Returns the count as ``rows``, and the aggregates in ``measures``."""
-        folders, measured = self._write(table.name, rows, table.partition() if table.partition_by else None, measures)
-        self._update(table.name, folders=self.folders(table.name) + folders)
-        return measured
+        return self._append(table, rows, len(self.retirements(table.name)), measures)[1]
 
-    def revise(self, table: Table, rows: DataFrame, key: Sequence[str], **measures: Column) -> dict:
-        """Like ``append``, but each row takes the place of a stored row with its non-null ``key``, if there is one.
+    def retire(self, table: Table, keys: DataFrame) -> None:
+        """Take out the stored rows that equal a row of ``keys`` in all its columns. Only ``keys`` are written."""
+        generation = len(self.retirements(table.name)) + 1
+        folders, _ = self._write(table.name, keys.withColumn(_GENERATION, F.lit(generation)), None, {})
+        self._list_retirement(table, keys.columns, folders)
 
-        Only ``rows`` are written, and readers leave out what they replace. The table must not be partitioned.
-        """
+    def revise(self, table: Table, rows: DataFrame, key: Sequence[str], **measures: Column) -> dict:
+        """Retire the ``key`` of each of ``rows`` and append them, in one write. The table must not be partitioned."""
         if table.partition_by:
-            raise ValueError(f"{table.name} is partitioned, and cannot take revisions")
-        earlier = self.revisions(table.name)
-        folders, measured = self._write(table.name, rows.withColumn(_REVISION, F.lit(len(earlier))), None, measures)
-        self._update(table.name, key=list(key), revisions=earlier + folders)
+            raise ValueError(f"{table.name} is partitioned; retire its keys and then append")
+        folders, measured = self._append(table, rows, len(self.retirements(table.name)) + 1, measures)
+        self._list_retirement(table, key, folders)
         return measured
 
     def truncate(self, table: Table, partitions: Collection[str] | None = None) -> None:
         """Empty a table or some of its partitions. The files stay for readers of earlier manifests."""
         emptied = set(self.folders(table.name, partitions))
-        kept = [folder for folder in self.folders(table.name) if folder not in emptied]
-        self.tables[table.name] = {"schema": self.tables[table.name]["schema"], "folders": kept}
+        if kept := [folder for folder in self.folders(table.name) if folder not in emptied]:
+            self._update(table.name, folders=kept)
+        else:
+            self.tables[table.name] = {"schema": self.tables[table.name]["schema"], "folders": []}
+
+    def _append(self, table: Table, rows: DataFrame, generation: int, measures: dict) -> tuple[list[str], dict]:
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(table.sorted_by)
+        if generation:
+            rows = rows.withColumn(_GENERATION, F.lit(generation))
+        folders, measured = self._write(table.name, rows, table.partition() if table.partition_by else None, measures)
+        self._update(table.name, folders=self.folders(table.name) + folders)
+        return folders, measured
+
+    def _list_retirement(self, table: Table, key: Sequence[str], folders: list[str]) -> None:
+        for folder in folders:
+            self._update(table.name, retirements=[*self.retirements(table.name), {"key": list(key), "folder": folder}])
 
-    def _update(self, name: str, **changes: list[str]) -> None:
+    def _update(self, name: str, **changes: list | dict) -> None:
         self.tables[name] = {**self.tables[name], **changes}
 
     def _write(self, name: str, rows: DataFrame, partition: Column | None, measures: dict) -> tuple[list[str], dict]:

@@ -3,6 +3,9 @@
 Spark's session windows would need a watermark, which drops late messages, and would sort all of a hub's messages in
 one task. Here time is cut into slots as long as the longest pause. All messages of a slot belong to one episode, so
 episodes are merged from one span per slot, and messages find their episode by an equality join on the slot.
+
+A batch replaces only the episodes that it touches. A merged episode carries on the counts of its largest stored part,
+the *base*, whose messages are not read again; so extending a hub's long episode costs no more than starting a new one.
 """
 
 from __future__ import annotations
@@ -12,9 +15,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import normalize_label
 from starmart.functions.times import MICROS_PER_HOUR, epoch_hour
-from starmart.operators.inserts import conform_insert, truncate_reload
-from starmart.operators.skew import skew_join
-from starmart.scratch import checkpoint
+from starmart.operators.inserts import conform_insert, replace_keys
+from starmart.operators.skew import narrow_to, skew_join
+from starmart.scratch import materialize
 from starmart.sources.warehouse import Load, Table, Warehouse
 from starmart.streaming.sinks import StreamLoad
 
@@ -22,11 +25,14 @@ DISRUPTED_STATUSES = ("DELAYED", "CANCELLED")
 LONGEST_PAUSE_HOURS = 3
 
 DISRUPTION_MESSAGES = Table(
-    "live.disruption_messages", "departure_airport string, changed_at timestamp, update_id bigint, flight_id bigint"
+    "live.disruption_messages",
+    "departure_airport string, changed_at timestamp, update_id bigint, flight_id bigint, slot string",
+    sorted_by="slot",
 )
 DISRUPTION_EPISODES = Table(
     "live.disruption_episodes",
     "departure_airport string, started_at timestamp, ended_at timestamp, messages bigint, flight_count bigint",
+    sorted_by="ended_at",
 )
 
 
@@ -37,52 +43,89 @@ def track_disruptions(updates: DataFrame, warehouse: Warehouse) -> StreamLoad:
 
 
 def extend_episodes(load: Load, messages: DataFrame) -> int:
-    """Add disruption messages to the stored episodes, recounting only those they touch. Returns the messages added."""
+    """Add disruption messages to the stored episodes, and return how many messages there were."""
     load.create_if_absent(DISRUPTION_EPISODES)
-    added = conform_insert(load, DISRUPTION_MESSAGES, messages)["rows"]
-    if not added:
-        return 0
-    new_spans = messages.groupBy("departure_airport", _slot("changed_at").alias("slot")).agg(
-        F.min("changed_at").alias("started_at"), F.max("changed_at").alias("ended_at")
+    load.create_if_absent(DISRUPTION_MESSAGES)
+    messages = messages.withColumn("slot", _slot(_slot_no("changed_at"))).select(DISRUPTION_MESSAGES.schema.names)
+    new_spans = materialize(
+        messages.groupBy("departure_airport", "slot")
+        .agg(F.min("changed_at").alias("started_at"), F.max("changed_at").alias("ended_at"))
+        .drop("slot")
     )
-    stored = load.read(DISRUPTION_EPISODES.name)
-    episodes = checkpoint(_merge_spans(stored.unionByName(new_spans.drop("slot"), allowMissingColumns=True)))
-    touched = episodes.where("touched").select("departure_airport", "started_at", "ended_at")
-    untouched = episodes.where("NOT touched").drop("touched")
-    truncate_reload(load, DISRUPTION_EPISODES, untouched.unionByName(_count_messages(load, touched)))
-    return added
+    nearby = _stored_near(load, new_spans)
+    if nearby is None:
+        return 0
+    parts = materialize(_parts_of_touched_episodes(nearby.unionByName(new_spans, allowMissingColumns=True)))
+    episodes = _recount(parts, messages, load.read(DISRUPTION_MESSAGES.name))
+    superseded = parts.where("messages IS NOT NULL").select("departure_airport", "started_at")
+    replace_keys(load, DISRUPTION_EPISODES, superseded, episodes)
+    return conform_insert(load, DISRUPTION_MESSAGES, messages)["rows"]
 
 
-def _slot(instant: str) -> Column:
+def _slot_no(instant: str) -> Column:
     return F.floor(epoch_hour(instant) / LONGEST_PAUSE_HOURS)
 
 
-def _merge_spans(spans: DataFrame) -> DataFrame:
-    """Merge spans that overlap or lie close. An episode is ``touched`` if it takes in a span without counts."""
+def _slot(number: Column) -> Column:
+    """One airport's slot as a single key, by which its messages are stored and looked up."""
+    return F.concat_ws(" ", number, "departure_airport")
+
+
+def _stored_near(load: Load, spans: DataFrame) -> DataFrame | None:
+    """The stored episodes at the airports of ``spans`` and within a pause of their period; ``None`` without spans."""
+    first, last = spans.agg(F.unix_micros(F.min("started_at")), F.unix_micros(F.max("ended_at"))).first()
+    if first is None:
+        return None
+    pause = LONGEST_PAUSE_HOURS * MICROS_PER_HOUR
+    since, until = (F.timestamp_micros(F.lit(micros)) for micros in (first - pause, last + pause))
+    in_period = load.read(DISRUPTION_EPISODES.name).where((F.col("ended_at") >= since) & (F.col("started_at") <= until))
+    return in_period.join(spans.select("departure_airport").distinct(), "departure_airport", "left_semi")
+
+
+def _parts_of_touched_episodes(spans: DataFrame) -> DataFrame:
+    """Each span with the ``episode`` that it merges into, if that takes in a new span: one without counts."""
     in_time = Window.partitionBy("departure_airport").orderBy("started_at", "ended_at")
     reach = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     after_pause = F.unix_micros("started_at") - F.unix_micros(reach) > LONGEST_PAUSE_HOURS * MICROS_PER_HOUR
+    merged = Window.partitionBy("departure_airport", "episode_no")
+    stored = F.when(F.isnotnull("messages"), F.struct("messages", "flight_count", "started_at", "ended_at"))
+    episode = F.struct(
+        "departure_airport",
+        F.min("started_at").over(merged).alias("started_at"),
+        F.max("ended_at").over(merged).alias("ended_at"),
+        F.max(stored).over(merged).alias("base"),
+    )
     return (
         spans.withColumn("after_pause", after_pause)
-        .withColumn("episode", F.count_if("after_pause").over(in_time))
-        .groupBy("departure_airport", "episode")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.max("messages").alias("messages"),
-            F.max("flight_count").alias("flight_count"),
-            F.bool_or(F.isnull("messages")).alias("touched"),
-        )
-        .drop("episode")
+        .withColumn("episode_no", F.count_if("after_pause").over(in_time))
+        .withColumns({"episode": episode, "touched": F.bool_or(F.isnull("messages")).over(merged)})
+        .where("touched")
+        .select(*spans.columns, "episode", (stored == F.col("episode.base")).eqNullSafe(True).alias("is_base"))
     )
 
 
-def _count_messages(load: Load, episodes: DataFrame) -> DataFrame:
-    earliest = episodes.agg(F.unix_micros(F.min("started_at"))).first()[0]
-    messages = load.read(DISRUPTION_MESSAGES.name).where(F.col("changed_at") >= F.timestamp_micros(F.lit(earliest)))
-    slots = episodes.withColumn("slot", F.explode(F.sequence(_slot("started_at"), _slot("ended_at"))))
-    return (
-        skew_join(messages.withColumn("slot", _slot("changed_at")), slots, ["departure_airport", "slot"])
-        .groupBy(episodes.columns)
-        .agg(F.count_distinct("update_id").alias("messages"), F.count_distinct("flight_id").alias("flight_count"))
+def _recount(parts: DataFrame, new_messages: DataFrame, stored_messages: DataFrame) -> DataFrame:
+    """The merged episodes: the counts of each one's base, plus the messages and flights that the base lacks."""
+    added_parts = parts.where("NOT is_base").withColumn(
+        "slot_no", F.explode(F.sequence(_slot_no("started_at"), _slot_no("ended_at")))
+    )
+    slots = materialize(
+        added_parts.groupBy(_slot(F.col("slot_no")).alias("slot"), "episode").agg(F.count("messages").alias("stored"))
+    )
+    absorbed = narrow_to(stored_messages, slots.where("stored > 0"), "slot")
+    added = materialize(skew_join(new_messages.unionByName(absorbed), slots.drop("stored"), "slot"))
+
+    flight = ["departure_airport", "flight_id"]
+    asked = added.where("episode.base IS NOT NULL").select(*flight, "episode").distinct()
+    known = skew_join(narrow_to(stored_messages, added, "flight_id"), asked, flight).where(
+        "changed_at BETWEEN episode.base.started_at AND episode.base.ended_at"
+    )
+    compared = added.withColumn("in_base", F.lit(False)).unionByName(known.withColumn("in_base", F.lit(True)))
+    items = compared.selectExpr("episode", "in_base", "stack(2, true, update_id, false, flight_id) AS (is_message, id)")
+    unique = items.groupBy("episode", "is_message", "id").agg((~F.bool_or("in_base")).alias("is_new"))
+    gains = unique.groupBy("episode").agg(
+        F.expr("count_if(is_new AND is_message)").alias("messages"),
+        F.expr("count_if(is_new AND NOT is_message)").alias("flight_count"),
     )
+    totals = [f"{count} + coalesce(episode.base.{count}, 0) AS {count}" for count in ("messages", "flight_count")]
+    return gains.selectExpr("episode.*", *totals)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.inserts import insert_unseen, upsert_rows
+from starmart.operators.skew import narrow_to
 from starmart.plans.flight_changes import apply_flight_updates
 from starmart.plans.staging import clean_flights
 from starmart.sources.extracts import COLUMNS
@@ -17,6 +18,7 @@ FLIGHT_STATE = Table(
     "live.flight_state",
     "flight_id bigint, update_id bigint, changed_at timestamp, status string, departure_delay_minutes double, "
     "first_changed_at timestamp, ever_delayed boolean",
+    sorted_by="flight_id",
 )
 
 
@@ -34,22 +36,32 @@ def log_flight_updates(updates: DataFrame, warehouse: Warehouse) -> StreamLoad:
 
 def track_flight_state(updates: DataFrame, warehouse: Warehouse) -> StreamLoad:
     """Keep ``FLIGHT_STATE`` at each flight's latest change, which an older one that arrives later cannot replace."""
-    message = F.struct("changed_at", "update_id", "status", "departure_delay_minutes")
-    state = (
-        clean_flights(updates, "update_id", "changed_at")
+    messages = clean_flights(updates, "update_id", "changed_at")
+    return StreamLoad("track_flight_state", messages, warehouse, merge_flight_state)
+
+
+def merge_flight_state(load: Load, messages: DataFrame) -> int:
+    """Combine cleansed messages with the stored rows of their flights, and return the number of those flights.
+
+    The table is the only state, and a batch reads and writes no rows but those of its own flights.
+    """
+    load.create_if_absent(FLIGHT_STATE)
+    offered = messages.withColumns(
+        {"first_changed_at": F.col("changed_at"), "ever_delayed": F.col("status").eqNullSafe("DELAYED")}
+    ).select(FLIGHT_STATE.schema.names)
+    stored = narrow_to(load.read(FLIGHT_STATE.name), messages, "flight_id")
+    merged = (
+        offered.withColumn("is_offered", F.lit(True))
+        .unionByName(stored, allowMissingColumns=True)
         .groupBy("flight_id")
         .agg(
-            F.max(message).alias("latest"),
-            F.min("changed_at").alias("first_changed_at"),
-            F.bool_or(F.col("status").eqNullSafe("DELAYED")).alias("ever_delayed"),
+            F.max(F.struct("changed_at", "update_id", "status", "departure_delay_minutes")).alias("latest"),
+            F.min("first_changed_at").alias("first_changed_at"),
+            F.bool_or("ever_delayed").alias("ever_delayed"),
+            F.bool_or("is_offered").alias("is_offered"),
         )
-        .select("flight_id", "latest.*", "first_changed_at", "ever_delayed")
     )
-
-    def upsert(load: Load, changes: DataFrame) -> int:
-        return upsert_rows(load, FLIGHT_STATE, changes, ["flight_id"])
-
-    return StreamLoad("track_flight_state", state, warehouse, upsert, "update")
+    return upsert_rows(load, FLIGHT_STATE, merged.where("is_offered").select("*", "latest.*"), ["flight_id"])
 
 
 def update_facts(updates: DataFrame, warehouse: Warehouse) -> StreamLoad:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators.inserts import upsert_rows
 from starmart.operators.ordered import latest_per_key
 from starmart.operators.skew import narrow_to
-from starmart.plans.dimensions import DIM_PASSENGER, passenger_rows
+from starmart.plans.dimensions import DIM_PASSENGER, passenger_rows, with_contacts
 from starmart.plans.staging import clean_tickets
 from starmart.sources.warehouse import Load, Warehouse
 from starmart.streaming.sinks import StreamLoad
@@ -32,4 +32,4 @@ def merge_tickets(load: Load, tickets: DataFrame) -> int:
     )
     compared = offered.join(narrow_to(stored, tickets, "passenger_id"), "passenger_id", "left")
     changes = compared.where("stored_ticket_no IS NULL OR last_ticket_no > stored_ticket_no")
-    return upsert_rows(load, DIM_PASSENGER, changes, ["passenger_sk"])
+    return upsert_rows(load, DIM_PASSENGER, with_contacts(changes), ["passenger_id"])

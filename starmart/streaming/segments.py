@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_together
-from starmart.operators.inserts import conform_insert, upsert_rows
+from starmart.operators.inserts import conform_insert, truncate_reload
 from starmart.operators.skew import narrow_to, skew_join
-from starmart.plans.fact import FACT_BOARDINGS, SEGMENT_COLUMNS, flight_facts, ticket_passengers
+from starmart.plans.fact import (
+    FACT_BOARDINGS,
+    PENDING_SEGMENTS,
+    SEGMENT_COLUMNS,
+    STAGED_SEGMENTS,
+    flight_facts,
+    require_dimensions,
+    ticket_passengers,
+)
 from starmart.plans.staging import clean_segments
+from starmart.scratch import materialize
 from starmart.sources.extracts import SEGMENT_KEY
-from starmart.sources.warehouse import Load, Table, Warehouse
+from starmart.sources.warehouse import Load, Snapshot, Table, Warehouse
 from starmart.streaming.sinks import StreamLoad
 
-_SEGMENT = "ticket_no string, flight_id bigint, fare_conditions string, amount decimal(10,2), load_timestamp timestamp"
-
-STAGED_SEGMENTS = Table("staging.ticket_flights", _SEGMENT)
-PENDING_SEGMENTS = Table("live.pending_segments", _SEGMENT)
-CHECK_IN_MATCHES = Table(
-    "live.check_in_matches",
-    "ticket_no string, flight_id bigint, segment_rows bigint, pass_rows bigint, match_state string, "
-    "first_boarding_no int",
+# Each batch adds its own counts, so a key may have several rows. ``check_in_matches`` adds them up.
+CHECK_IN_COUNTS = Table(
+    "live.check_in_counts",
+    "ticket_no string, flight_id bigint, segment_rows bigint, pass_rows bigint, first_boarding_no int",
 )
 
 
@@ -38,62 +43,103 @@ def stage_segments(segments: DataFrame, warehouse: Warehouse) -> StreamLoad:
 
 
 def append_facts(
-    segments: DataFrame, warehouse: Warehouse, staged: Mapping[str, DataFrame] | None = None
+    segments: DataFrame,
+    warehouse: Warehouse,
+    staged: Mapping[str, DataFrame] | None = None,
+    without: Collection[str] = (),
 ) -> StreamLoad:
     """Append a fact row for each arriving segment, or park it in ``PENDING_SEGMENTS`` if its flight is unknown.
 
-    Flights and tickets come from ``staged``, by default the staging layer as it is when a batch arrives. Run
-    ``stage_segments`` beside it if the flight feed is applied too, since that rebuilds fact rows from staged segments.
+    Flights and tickets come from ``staged``, by default the staging layer as it is when a batch arrives. Where the
+    flight feed is applied too, use ``load_sold_segments`` instead.
     """
 
     def append(load: Load, batch: DataFrame) -> int:
-        return _append_or_park(load, batch, load.layer("staging") if staged is None else staged)
+        return _append_or_park(load, batch, load.layer("staging") if staged is None else staged, without)
 
     return StreamLoad("append_facts", clean_segments(segments), warehouse, append)
 
 
-def release_pending(load: Load, staged: Mapping[str, DataFrame]) -> int:
-    """Move the parked segments whose flight has arrived since into the fact, and return how many."""
+def load_sold_segments(segments: DataFrame, warehouse: Warehouse) -> StreamLoad:
+    """Stage each arriving segment and, in the same load, append it to the fact or park it.
+
+    The flight feed rebuilds fact rows from staged segments. Publishing both together means that it never meets a
+    segment which is staged but still on its way to the fact, or the other way round.
+    """
+
+    def append(load: Load, batch: DataFrame) -> int:
+        stage = partial(conform_insert, load, STAGED_SEGMENTS, batch)
+        staged, _ = run_together(load.spark, [stage, partial(_append_or_park, load, batch, load.layer("staging"), ())])
+        return staged["rows"]
+
+    return StreamLoad("load_sold_segments", clean_segments(segments), warehouse, append)
+
+
+def release_pending(load: Load, staged: Mapping[str, DataFrame], without: Collection[str] = ()) -> int:
+    """Move the parked segments whose flight is in ``staged`` into the fact, and return how many.
+
+    The flight feed and a full reload do this themselves, so it is needed only after flights were staged on their own.
+    """
     load.create_if_absent(PENDING_SEGMENTS)
     parked = load.read(PENDING_SEGMENTS.name).select(*SEGMENT_COLUMNS)
-    load.truncate(PENDING_SEGMENTS)
-    return _append_or_park(load, parked, staged)
+    flights = narrow_to(staged["flights"], parked, "flight_id")
+    released = materialize(skew_join(parked, flights.select("flight_id"), "flight_id", "left_semi"))
+    load.retire(PENDING_SEGMENTS, released.select("flight_id").distinct())
+    return _append(load, released, flights, staged, without)
 
 
-def _append_or_park(load: Load, segments: DataFrame, staged: Mapping[str, DataFrame]) -> int:
+def _append_or_park(load: Load, segments: DataFrame, staged: Mapping[str, DataFrame], without: Collection[str]) -> int:
     flights = narrow_to(staged["flights"], segments, "flight_id")
-    with_passenger = skew_join(segments, ticket_passengers(load, staged["tickets"], segments), "ticket_no", "left")
-    facts = skew_join(with_passenger, flight_facts(load, flights), "flight_id", keys_from=segments)
     unknown = skew_join(segments, flights.select("flight_id"), "flight_id", "left_anti")
-    appended, _ = run_together(
-        load.spark,
-        [
-            partial(conform_insert, load, FACT_BOARDINGS, facts),
-            partial(conform_insert, load, PENDING_SEGMENTS, unknown),
-        ],
-    )
-    return appended["rows"]
+    park = partial(conform_insert, load, PENDING_SEGMENTS, unknown)
+    return run_together(load.spark, [partial(_append, load, segments, flights, staged, without), park])[0]
+
+
+def _append(
+    load: Load, segments: DataFrame, flights: DataFrame, staged: Mapping[str, DataFrame], without: Collection[str]
+) -> int:
+    require_dimensions(load, without)
+    rows = segments
+    if "passenger" not in without:
+        rows = skew_join(rows, ticket_passengers(load, staged["tickets"], segments), "ticket_no", "left")
+    facts = skew_join(rows, flight_facts(load, flights, without), "flight_id", keys_from=segments)
+    return conform_insert(load, FACT_BOARDINGS, facts)["rows"]
 
 
 def match_check_ins(segments: DataFrame, passes: DataFrame, warehouse: Warehouse) -> StreamLoad:
-    """Keep ``CHECK_IN_MATCHES`` up to date: whether each ticket and flight has a segment, a boarding pass or both.
+    """Keep ``check_in_matches`` up to date: whether each ticket and flight has a segment, a boarding pass or both.
 
     A join of the two streams could report an unmatched row only after giving up on its partner. Counting both sides
-    per key reports it at once, corrects it whenever the partner comes, and keeps one row of state however often a key
-    repeats.
+    per key reports it at once and corrects it whenever the partner comes. Counts add up, so a batch appends its own
+    and needs neither state nor a look at the table.
     """
-    arrivals = segments.select(*SEGMENT_KEY, F.lit(True).alias("is_segment")).unionByName(
-        passes.select(*SEGMENT_KEY, F.lit(False).alias("is_segment"), "boarding_no"), allowMissingColumns=True
-    )
-    counted = arrivals.groupBy(*SEGMENT_KEY).agg(
-        F.count_if("is_segment").alias("segment_rows"),
-        F.count_if(~F.col("is_segment")).alias("pass_rows"),
-        F.min("boarding_no").alias("first_boarding_no"),
-    )
+    sold = segments.selectExpr(*SEGMENT_KEY, "1L AS segment_rows", "0L AS pass_rows")
+    checked_in = passes.selectExpr(*SEGMENT_KEY, "0L AS segment_rows", "1L AS pass_rows", "boarding_no")
+    arrivals = sold.unionByName(checked_in, allowMissingColumns=True)
+
+    def append(load: Load, batch: DataFrame) -> int:
+        counts = _add_up(batch.withColumnRenamed("boarding_no", "first_boarding_no"))
+        return conform_insert(load, CHECK_IN_COUNTS, counts)["rows"]
+
+    return StreamLoad("match_check_ins", arrivals, warehouse, append)
+
+
+def check_in_matches(stored: Snapshot) -> DataFrame:
+    """One row per ticket and flight, with its counts and ``match_state``: boarded, no_pass or no_segment."""
     unmatched = F.when(F.col("pass_rows") == 0, "no_pass").when(F.col("segment_rows") == 0, "no_segment")
-    matches = counted.withColumn("match_state", unmatched.otherwise("boarded"))
+    state = unmatched.otherwise("boarded").alias("match_state")
+    counts = _add_up(stored.read(CHECK_IN_COUNTS.name))
+    return counts.select(*SEGMENT_KEY, "segment_rows", "pass_rows", state, "first_boarding_no")
 
-    def upsert(load: Load, changes: DataFrame) -> int:
-        return upsert_rows(load, CHECK_IN_MATCHES, changes, SEGMENT_KEY)
 
-    return StreamLoad("match_check_ins", matches, warehouse, upsert, "update")
+def compact_check_ins(load: Load) -> int:
+    """Replace the counts of all batches by their sums, and return the number of keys."""
+    return truncate_reload(load, CHECK_IN_COUNTS, _add_up(load.read(CHECK_IN_COUNTS.name)))["rows"]
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*SEGMENT_KEY).agg(
+        F.sum("segment_rows").alias("segment_rows"),
+        F.sum("pass_rows").alias("pass_rows"),
+        F.min("first_boarding_no").alias("first_boarding_no"),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,21 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.errors import ForeignCheckpointError
 from starmart.session import session_settings
 from starmart.sources.extracts import COLUMNS
 from starmart.sources.warehouse import Load, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Without a watermark there is state for every key ever seen, more than Spark's default store could hold on the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in ``folder`` or below it, as a stream with the declared columns of ``table``."""
@@ -36,7 +29,8 @@ class StreamLoad:
     """A stream whose batches go into the warehouse one load each, by ``load_batch``, which returns the rows it loaded.
 
     A batch's number is published together with its rows. When Spark replays a batch after a stop, the number shows
-    that it is already stored.
+    that it is already stored. Numbers mean nothing under another checkpoint, so the checkpoint's id is published too,
+    and a stream whose checkpoint was lost or reset fails instead of skipping new rows or repeating old ones.
     """
 
     name: str
@@ -51,15 +45,12 @@ class StreamLoad:
         State is split into ``partitions``, by default the session's shuffle partitions. Each costs a commit per batch,
         and their number is fixed at the first start.
         """
-        spark = self.stream.sparkSession
-        settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
-        if partitions:
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._load_once)
         if trigger:
             writer = writer.trigger(**trigger)
         # A stream copies the session's settings as it starts.
-        with session_settings(spark, settings):
+        with session_settings(self.stream.sparkSession, settings):
             return writer.start(checkpointLocation=self.warehouse.folder.path(f"_streams/{self.name}"))
 
     def drain(self, partitions: int | None = None) -> None:
@@ -68,11 +59,18 @@ class StreamLoad:
 
     def _load_once(self, batch: DataFrame, batch_id: int) -> None:
         position = f"stream/{self.name}"
+        query_id = json.loads(self.warehouse.folder.read_text(f"_streams/{self.name}/metadata"))["id"]
         with self.warehouse.load() as load:
-            if position in load.notes and batch_id <= load.notes[position]["batch"]:
+            stored = load.notes.get(position, {"query": query_id, "batch": -1})
+            if stored["query"] != query_id:
+                raise ForeignCheckpointError(
+                    f"Stream {self.name} loaded this warehouse under another checkpoint. Restore _streams/{self.name}, "
+                    "or start a stream of a new name on the files that have not been loaded."
+                )
+            if batch_id <= stored["batch"]:
                 # Spark's own state advances only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
             rows = self.load_batch(load, batch)
-            load.notes[position] = {"batch": batch_id, "rows": rows}
+            load.notes[position] = {"query": query_id, "batch": batch_id, "rows": rows}
         log.info("Stream %s loaded %d rows in batch %d", self.name, rows, batch_id)

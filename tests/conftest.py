@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starmart.session import build_session, session_settings
+from starmart.sources.database import Database
 from starmart.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import AS_IF_LARGE, EXTRACT_KINDS, data_folder, write_extracts
@@ -39,6 +41,13 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> Database:
+    """An in-memory Derby database inside the test's JVM."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=4)
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with session_settings(spark, AS_IF_LARGE):

@@ -42,6 +42,17 @@ def test_labels_lose_only_outer_spaces(check):
     check(text.normalize_label(value()), cases)
 
 
+def test_case_does_not_depend_on_the_locale(spark, check):
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        check(text.normalize_label(value()), {"maría silva": "MARÍA SILVA"})
+        check(text.lower(value()), {"MARÍA SILVA": "maría silva"})
+    finally:
+        locale.setDefault(before)
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_money_takes_halves_away_from_zero_and_rejects_overflow(spark, check, ansi):
     cases = {"100.005": "100.01", "-100.005": "-100.01", "99.994": "99.99", "99999999.994": "99999999.99"}
@@ -111,6 +122,12 @@ def test_json_keys_are_read_as_text(check):
         '{"phone": 999007587647}': "999007587647",
         '{"phone": {"a": [1, true]}}': '{"a":[1,true]}',
         '{"phone": " \\u0040 "}': " @ ",
+        '{"ph\\u006fne": "1", "other": {"phone": "2"}}': "1",
+        '{"note": "phone", "phone": ""}': "",
+        '{"phone": 79161234567.0}': "79161234567.0",
+        '{"phone": 12345678901234567890.5}': "12345678901234567890.5",
+        '{"phone": [ 1e400, "a b" ]}': '[1e400,"a b"]',
+        '{"phone": "null", "other": 1}': "null",
         '{"Phone": "1"}': None,
         '[{"phone": "1"}]': None,
     }

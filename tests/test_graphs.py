@@ -190,6 +190,23 @@ def test_records_of_one_person_are_merged_and_relatives_are_not(spark, tmp_path,
     ]
 
 
+def test_a_shared_desk_does_not_merge_strangers(spark, tmp_path):
+    def booked(desk, *names):
+        return [(f"{name} Petrova", f"{desk}@agency.example") for name in names]
+
+    strangers = booked("large", "Anna", "Inna", "Nina", "Dina", "Diana", "Diana") + booked("small", "Alla", "Ella")
+    tickets = [
+        (f"T{number}", None, f"1000 {number:06}", name, json.dumps({"email": email, "phone": f"+999555010{number}"}))
+        for number, (name, email) in enumerate(strangers)
+    ]
+    renewed, undocumented = ("T8", None, "2000 000000", *tickets[0][3:]), ("T9", None, None, *tickets[1][3:])
+    merged = match_similar_passengers(spark, write_extracts(tmp_path, tickets=[*tickets, renewed, undocumented]))
+    assert rows_of(merged.where("record != person").select("record", "person")) == [
+        ("id:2000 000000", "id:1000 000000"),
+        ("ticket:T9", "id:1000 000001"),
+    ]
+
+
 @pytest.mark.side_by_side
 def test_matching_accounts_for_every_ticket(spark, source_dir):
     records = rows_of(match_similar_passengers(spark, source_dir).select("record", "ticket_count"))

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from starmart.plans.fact import fact_rows
+from starmart.network.paths import earliest_arrival_times
+from starmart.operators import graphs
+from starmart.plans.fact import ROLES, fact_rows
 from starmart.plans.staging import staged_tables
 from starmart.quality import orphans, profiling, reconciliation
 from starmart.reports import fares, journeys, operations, passengers, revenue
@@ -47,6 +49,20 @@ def test_cleansing_of_unused_columns_is_pruned(spark, awkward_dir):
     assert not re.search("contact_data|passenger_name|status", plan)
 
 
-def test_the_fact_load_salts_its_hot_flight(spark, awkward_dir, as_if_large, warehouse):
-    plan = physical_plan(fact_rows(warehouse.snapshot(), staged_tables(spark, awkward_dir)))
+def test_the_fact_load_salts_its_hot_flight_and_shuffles_each_input_once(spark, awkward_dir, as_if_large, warehouse):
+    plan = physical_plan(fact_rows(warehouse.snapshot(), staged_tables(spark, awkward_dir), without=ROLES))
     assert re.search(r"Join \[flight_id#\w+, _row_salt#\w+\]", plan)
+    # Both sides of the joins with passes and with flights, and the regrouping by month.
+    assert (plan.count("Exchange"), plan.count("REBALANCE")) == (5, 1)
+
+
+@pytest.fixture
+def iterated_plans(monkeypatch):
+    plans, checkpoint = [], graphs.checkpoint
+    monkeypatch.setattr(graphs, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or checkpoint(rows))
+    return plans
+
+
+def test_paths_meet_a_large_timetable_on_salted_hubs(spark, awkward_dir, as_if_large, iterated_plans):
+    earliest_arrival_times(spark, awkward_dir)
+    assert re.search(r"Join \[destination#.*_path_salt#\w+\], \[stop#.*_link_salt#", iterated_plans[0])

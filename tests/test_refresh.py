@@ -1,6 +1,7 @@
 """The daily job on a few hand-worked rows. Names, contacts and the broken document are made up for the tests."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -8,15 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import cli
-from starmart.errors import MissingSourceError, ReconciliationError, RejectedValuesError, RepeatedKeyError
+from starmart.errors import (
+    MissingSourceError,
+    MissingTableError,
+    ReconciliationError,
+    RejectedValuesError,
+    RepeatedKeyError,
+)
 from starmart.plans import refresh as daily_job
 from starmart.plans.calendar import extend_calendar
+from starmart.plans.fact import STAR_ATTRIBUTES, read_star, reload_fact
 from starmart.plans.flight_changes import apply_flight_updates
 from starmart.plans.refresh import refresh
 from starmart.quality.reconciliation import balance_fact
-from starmart.sources.extracts import extract_sources, read_extracts
+from starmart.sources.extracts import KEYS, database_sources, extract_sources, read_extracts
 from starmart.sources.warehouse import Warehouse
-from tests.support import at, rows_of, write_extracts
+from tests.support import assert_same_rows, at, rows_of, write_extracts
 
 FIRST_RUN, SECOND_RUN = at("2021-01-01"), at("2021-01-02")
 
@@ -173,6 +181,44 @@ def test_the_feed_rebuilds_only_changed_flights_and_ignores_old_news(spark, load
     assert loaded.snapshot().tables == applied
 
 
+def test_a_database_gives_the_same_mart_as_its_extracts(spark, loaded, database, tmp_path):
+    extracts = read_extracts(spark, write_extracts(tmp_path / "extracts", **TABLES))
+    database = replace(database, options={"preferTimestampNTZ": "false"})
+    for name, key in KEYS.items():
+        rows = extracts[name].withColumnRenamed("range_km", "range")
+        if "flight_id" in key:
+            rows = rows.withColumn("flight_id", F.col("flight_id").cast("int"))
+        texts = ", ".join(f"{column} VARCHAR(100)" for column, kind in rows.dtypes if kind == "string")
+        rows.write.jdbc(database.url, f"bookings.{name}", properties={"createTableColumnTypes": texts})
+    copied = Warehouse(spark, str(tmp_path / "copied"))
+    assert len(refresh(database_sources(database).values(), copied, FIRST_RUN)) == 20
+
+    assert ("flight_id", "int") in copied.read("raw.flights").dtypes
+    assert copied.read("raw.tickets").schema["contact_data"].metadata["json"]
+    columns = [*STAR_ATTRIBUTES, *loaded.read("mart.fact_boardings").drop("fact_id", "passenger_sk").columns]
+    assert_same_rows(read_star(copied.snapshot(), *columns), read_star(loaded.snapshot(), *columns))
+
+
+def test_deep_and_long_documents_are_staged_unchanged(warehouse, deliver):
+    remarks = ["[" * 2000 + "]" * 2000, "9" * 1001]
+    documents = [f'{{"remark": {remark}, "email": "a@example.com", "phone": 79161234567.0}}' for remark in remarks]
+    tickets = [(f"T{number}", "B1", f"X{number}", "ann", document) for number, document in enumerate(documents)]
+    refresh(deliver(tickets=tickets, aircrafts=[("M01", '{"en": 737.80}')]), warehouse, FIRST_RUN, strict=True)
+    assert rows_of(warehouse.read("staging.tickets").select("contact_data")) == sorted(zip(documents))
+    contacts = warehouse.read("mart.dim_passenger").select("email", "phone")
+    assert rows_of(contacts) == [("a@example.com", "79161234567.0")] * 2
+    assert rows_of(warehouse.read("mart.dim_aircraft").select("model")) == [("737.80",)]
+
+
+def test_the_fact_is_refused_without_a_dimension(loaded):
+    stored = loaded.snapshot().tables["mart.fact_boardings"]
+    for dimension in ("mart.dim_date", "mart.dim_airport", "mart.dim_aircraft", "mart.dim_passenger"):
+        with pytest.raises(MissingTableError, match=dimension), loaded.load() as load:
+            load.tables.maps[1] = {name: entry for name, entry in load.tables.items() if name != dimension}
+            reload_fact(load, load.layer("staging"))
+    assert loaded.snapshot().tables["mart.fact_boardings"] == stored
+
+
 def test_a_fact_that_lost_rows_does_not_balance(loaded):
     stored = loaded.snapshot()
     with pytest.raises(ReconciliationError, match="Comfort"):
@@ -197,7 +243,12 @@ def test_command_line(spark, tmp_path, capsys):
     assert run("apply-feed", f"{source}/flight_updates.parquet", warehouse) == {"fact rows rebuilt": 1}
     assert run("repair", warehouse) == {"calendar days added": 1, "fact rows repaired": 0}
     assert run("status", warehouse)["rows"]["mart.fact_boardings"] == 6
-    assert run("compact", warehouse) == {"mart.fact_boardings": 6, "staging.ticket_flights": 5}
+    assert run("compact", warehouse) == {
+        "mart.fact_boardings": 6,
+        "mart.dim_passenger": 3,
+        "staging.flights": 4,
+        "staging.ticket_flights": 5,
+    }
     statement = "SELECT DISTINCT model FROM mart_fact_boardings JOIN mart_dim_aircraft USING (aircraft_sk)"
     run("sql", statement, warehouse, "--output", tmp_path / "models")
     assert rows_of(spark.read.parquet(str(tmp_path / "models"))) == [("Jet 100",), ("Prop 20",)]

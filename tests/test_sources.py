@@ -17,13 +17,6 @@ from starmart.sources.files import FileTable
 from tests.support import at, rows_of
 
 
-@pytest.fixture
-def database(spark):
-    """An in-memory Derby database inside the test's JVM."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=4)
-
-
 def execute(spark, database, *statements):
     with database.transaction(spark) as statement:
         for sql in statements:
@@ -103,6 +96,27 @@ def test_text_records_must_fit_their_schema(warehouse, tmp_path, file_format, go
     assert rows_of(warehouse.read("raw.t")) == [("007", at("2020-01-01 00:00:00.000001"))]
 
 
+@pytest.mark.parametrize(
+    ("file_format", "options", "good", "bad", "complaint"),
+    [
+        ("csv", {"header": "true"}, "code,owner\n7,ann\n", "owner,code\nbo,8\n", "header does not conform"),
+        ("json", {}, '{"owner": "ann", "code": "7"}\n\n', '{"code": "8", "onwer": "bo"}\n', "undeclared key onwer"),
+        ("json", {"multiLine": "true"}, '[{"code": "7",\n"owner": "ann"}]', '[{"Code": "8"}]', "undeclared key Code"),
+    ],
+)
+def test_text_fields_must_have_their_declared_names(warehouse, tmp_path, file_format, options, good, bad, complaint):
+    def sync(content):
+        path = tmp_path / uuid.uuid4().hex
+        path.write_text(content)
+        columns = "code string, owner string"
+        sync_tables(warehouse, [FileTable(name="t", path=str(path), format=file_format, schema=columns, options=options)])
+
+    sync(good)
+    with pytest.raises(Exception, match=complaint):
+        sync(bad)
+    assert rows_of(warehouse.read("raw.t")) == [("7", "ann")]
+
+
 def test_a_database_table_brings_its_own_schema(spark, warehouse, database):
     execute(
         spark,
@@ -134,16 +148,17 @@ def test_slices_hold_every_row_once_and_cut_through_a_hot_value(spark, database,
 def test_a_delivery_is_appended_whole_or_not_at_all(spark, database, monkeypatch):
     columns = "code string, seen timestamp, total decimal(12,3)"
     first, second = [("a ", at("2020-01-01 00:00:00.000001"), Decimal("1.005"))], [(None, None, None), ("b", None, 0)]
-    for delivery in (first, second):
-        assert append_batches(local_frame(spark, delivery, columns), database, "t", batch_rows=1) == len(delivery)
+    for delivery, all_or_nothing in ((first, False), (second, True)):
+        rows = local_frame(spark, delivery, columns)
+        assert append_batches(rows, database, "t", batch_rows=1, all_or_nothing=all_or_nothing) == len(delivery)
 
     failing = spark.range(4, numPartitions=4).selectExpr("if(id < 3, 'c', raise_error('task fails'))")
     with pytest.raises(Exception, match="task fails"):
-        append_batches(failing.toDF("code"), database, "t")
+        append_batches(failing.toDF("code"), database, "t", all_or_nothing=True)
     # One row too many, as after a task that committed and was then run again.
     monkeypatch.setattr(Database, "count", lambda *_: len(first) + 1)
     with pytest.raises(ReconciliationError):
-        append_batches(local_frame(spark, first, columns), database, "t")
+        append_batches(local_frame(spark, first, columns), database, "t", all_or_nothing=True)
 
     assert rows_of(spark.read.jdbc(database.url, "t")) == [second[0], *first, second[1]]
     assert rows_of(database.read(spark, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")) == [("T",)]

@@ -1,5 +1,6 @@
 """Streaming loads, with every delivery worked off by a newly started stream. Passengers are made up for the tests."""
 
+import shutil
 import uuid
 from datetime import timedelta
 from decimal import Decimal
@@ -8,9 +9,10 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starmart.operators import inserts
+from starmart.plans.calendar import load_calendar
 from starmart.plans.dimensions import DIM_PASSENGER, upsert_dimensions
-from starmart.plans.fact import FACT_BOARDINGS, read_star
+from starmart.plans.fact import FACT_BOARDINGS, PENDING_SEGMENTS, STAGED_SEGMENTS, read_star
+from starmart.plans.maintenance import compact
 from starmart.plans.refresh import refresh
 from starmart.plans.staging import staged_tables
 from starmart.sources.extracts import extract_sources
@@ -26,10 +28,10 @@ from starmart.streaming.flights import (
 )
 from starmart.streaming.passengers import upsert_passengers
 from starmart.streaming.segments import (
-    CHECK_IN_MATCHES,
-    PENDING_SEGMENTS,
-    STAGED_SEGMENTS,
     append_facts,
+    check_in_matches,
+    compact_check_ins,
+    load_sold_segments,
     match_check_ins,
     release_pending,
     stage_segments,
@@ -75,7 +77,15 @@ def test_repeated_segments_stay_and_a_replayed_batch_adds_none(deliver):
     stored = deliver(stage_segments, crash=True, ticket_flights=[segment, segment])
     staged = stored.read(STAGED_SEGMENTS.name).dropna().drop("load_timestamp")
     assert rows_of(staged) == [("T1", 1, "economy ", Decimal("100.01"))] * 3
-    assert stored.notes["stream/stage_segments"] == {"batch": 1, "rows": 2}
+    assert stored.notes["stream/stage_segments"].items() > {"batch": 1, "rows": 2}.items()
+
+
+def test_a_stream_under_a_new_checkpoint_fails(spark, warehouse, deliver, tmp_path):
+    deliver(stage_segments, ticket_flights=[("T1", 1)])
+    restored = shutil.copytree(warehouse.folder.location, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    arrivals = read_arrivals(spark, str(tmp_path / "ticket_flights"), "ticket_flights")
+    with pytest.raises(StreamingQueryException, match="under another checkpoint"):
+        stage_segments(arrivals, Warehouse(spark, str(restored))).drain()
 
 
 def test_copies_of_a_message_are_recognized_across_restarts(deliver):
@@ -121,22 +131,23 @@ def test_a_late_booking_corrects_its_windows(deliver):
     assert [row[0] for row in windows[:5]] == [NOON + timedelta(hours=hours) for hours in (-24, -18, -12, -6, 0)]
 
 
-def test_either_side_of_a_check_in_may_come_first(deliver):
+def test_either_side_of_a_check_in_may_come_first(warehouse, deliver):
     stored = deliver(match_check_ins, ticket_flights=[("T1", 1), ("T3", 1)], boarding_passes=[("T2", 1, 5), ("T4", 1)])
-    assert [row[4] for row in rows_of(stored.read(CHECK_IN_MATCHES.name))] == ["no_pass", "no_segment"] * 2
+    assert [row[4] for row in rows_of(check_in_matches(stored))] == ["no_pass", "no_segment"] * 2
     passes = [("T1", 1, None), ("T2", 1, 3)]
     stored = deliver(match_check_ins, crash=True, ticket_flights=[("T2", 1), ("T1", 1)], boarding_passes=passes)
-    assert rows_of(stored.read(CHECK_IN_MATCHES.name)) == [
+    assert rows_of(check_in_matches(stored)) == [
         ("T1", 1, 2, 1, "boarded", None),
         ("T2", 1, 1, 2, "boarded", 3),
         ("T3", 1, 1, 0, "no_pass", None),
         ("T4", 1, 0, 1, "no_segment", None),
     ]
+    with warehouse.load() as load:
+        assert compact_check_ins(load) == 4
+    assert rows_of(check_in_matches(warehouse.snapshot())) == rows_of(check_in_matches(stored))
 
 
-@pytest.mark.parametrize("max_revisions", [1, 30])
-def test_passengers_keep_their_keys_through_replays_and_rewrites(deliver, monkeypatch, max_revisions):
-    monkeypatch.setattr(inserts, "MAX_REVISIONS", max_revisions)
+def test_passengers_keep_their_keys_through_replays_and_compaction(warehouse, deliver):
     first = [("T5", None, "A", "ann", '{"phone": "+100"}'), ("T6", None, "B", "bo"), ("T7", None, None, "nobody")]
     keys = {row[1]: row[0] for row in rows_of(deliver(upsert_passengers, tickets=first).read(DIM_PASSENGER.name))}
     second = [("T8", None, "A", "ann lee"), ("T1", None, "B", "older"), ("T2", None, "C", "cy")]
@@ -145,7 +156,9 @@ def test_passengers_keep_their_keys_through_replays_and_rewrites(deliver, monkey
     *known, new = rows_of(stored.read(DIM_PASSENGER.name).drop("load_timestamp", "email"))
     assert set(known) == {(keys["A"], "A", "ANN LEE", None, "T8"), (keys["B"], "B", "BO", None, "T6")}
     assert new[1:] == ("C", "CY", None, "T2")
-    assert len(stored.revisions(DIM_PASSENGER.name)) <= max_revisions
+    with warehouse.load() as load:
+        compact(load, DIM_PASSENGER)
+    assert rows_of(warehouse.read(DIM_PASSENGER.name)) == rows_of(stored.read(DIM_PASSENGER.name))
 
 
 def test_streams_and_the_daily_refresh_share_one_warehouse(warehouse, deliver, tmp_path):
@@ -179,6 +192,7 @@ def test_segments_wait_for_their_flight(spark, warehouse, deliver, tmp_path):
         return rows_of(read_star(warehouse.snapshot(), "flight_id", "passenger_id", "departure_airport"))
 
     with warehouse.load() as load:
+        load_calendar(load)
         upsert_dimensions(load, staged_with())
     job = partial(append_facts, staged=staged_with(1))
     deliver(job, ticket_flights=[("T1", 1), ("T1", 2)])
@@ -190,3 +204,31 @@ def test_segments_wait_for_their_flight(spark, warehouse, deliver, tmp_path):
     assert facts() == [(1, None, "AAA"), (1, "A", "AAA"), (2, "A", "AAA")]
     assert rows_of(warehouse.read(PENDING_SEGMENTS.name).select("flight_id")) == [(3,)]
     assert warehouse.read(FACT_BOARDINGS.name).select("fact_id").distinct().count() == 3
+
+
+@pytest.mark.parametrize(
+    ("jobs", "flight_comes_by"),
+    [
+        ([load_sold_segments], "feed"),
+        ([stage_segments, append_facts], "feed"),
+        ([append_facts], "feed"),
+        ([load_sold_segments], "refresh"),
+    ],
+)
+def test_a_parked_segment_enters_the_fact_once(warehouse, deliver, tmp_path, jobs, flight_comes_by):
+    def refresh_with(day, **tables):
+        refresh(extract_sources(write_extracts(tmp_path / day, **tables)).values(), warehouse, at(day))
+
+    sold = [("T1", 1, "Economy", Decimal(100))] * 2 + [("T1", 2, "Economy", Decimal(5))]
+    refresh_with("2021-01-01")
+    for job, rows in zip(jobs, [sold, []]):
+        deliver(job, ticket_flights=rows)
+    if flight_comes_by == "feed":
+        deliver(update_facts, flight_updates=[message(1, 0)])
+    else:
+        refresh_with("2021-01-02", flights=[(1,)], ticket_flights=sold)
+
+    with warehouse.load() as load:
+        assert release_pending(load, load.layer("staging")) == 0
+    assert rows_of(warehouse.read(FACT_BOARDINGS.name).select("flight_id", "amount")) == [(1, 100), (1, 100)]
+    assert rows_of(warehouse.read(PENDING_SEGMENTS.name).select("flight_id", "amount")) == [(2, 5)]

@@ -34,17 +34,10 @@ def test_fact_keys_stand_one_to_one_for_natural_keys(spark, source_dir):
         assert all(len(set(side)) == len(dimension_pairs) for side in zip(*dimension_pairs))
 
 
-def test_a_large_fact_is_written_in_one_file_per_small_month(spark, awkward_dir, as_if_large, monkeypatch):
-    def stored_fact():
-        return scratch_mart(spark, staged_tables(spark, awkward_dir), dimensions=()).read(FACT_BOARDINGS.name)
-
-    scattered = stored_fact()
-    monkeypatch.setattr("starmart.plans.fact.REGROUP_ABOVE_BYTES", 0)
-    regrouped = stored_fact()
-    assert_same_rows(regrouped.drop("fact_id"), scattered.drop("fact_id"))
-    assert_unique_and_above(regrouped, "fact_id", 0)
-    months = regrouped.select(FACT_BOARDINGS.partition()).distinct().count()
-    assert len(regrouped.inputFiles()) == months < len(scattered.inputFiles())
+def test_the_fact_is_written_in_one_file_per_small_month(spark, awkward_dir, as_if_large):
+    fact = scratch_mart(spark, staged_tables(spark, awkward_dir), dimensions=()).read(FACT_BOARDINGS.name)
+    assert_unique_and_above(fact, "fact_id", 0)
+    assert len(fact.inputFiles()) == fact.select(FACT_BOARDINGS.partition()).distinct().count()
 
 
 @pytest.mark.side_by_side

@@ -92,7 +92,7 @@ def test_unseen_keys_are_inserted_once_and_stored_rows_stay(spark, warehouse):
         insert_unseen(load, SALES, sales(spark, (None, 1)), "code")
 
 
-def test_replacing_keys_rewrites_only_their_partitions(spark, warehouse):
+def test_replacing_keys_rewrites_no_stored_row(spark, warehouse):
     with warehouse.load(MONDAY) as load:
         conform_insert(load, SALES, sales(spark, ("moves", None), ("neighbour", None), ("elsewhere", 15)))
     before = warehouse.snapshot()
@@ -103,7 +103,23 @@ def test_replacing_keys_rewrites_only_their_partitions(spark, warehouse):
     *kept, new = rows_of(warehouse.read(SALES.name))
     assert kept == [row for row in rows_of(before.read(SALES.name)) if row[1] != "moves"]
     assert new[1:] == ("moves", 16, TUESDAY)
-    assert set(before.folders(SALES.name, ["1"])) < set(warehouse.snapshot().folders(SALES.name))
+    assert set(before.folders(SALES.name)) < set(warehouse.snapshot().folders(SALES.name))
+
+
+def test_retirements_by_different_keys_hide_only_earlier_rows(spark, warehouse):
+    with warehouse.load() as load:
+        conform_insert(load, SALES, sales(spark, ("a", 1), ("b", 2), ("c", 3), (None, None)))
+        load.retire(SALES, sales(spark, ("a", 0), (None, 0)).select("code"))
+        conform_insert(load, SALES, sales(spark, ("a", 2), ("a", 4)))
+        load.retire(SALES, sales(spark, ("x", 2)).select("day"))
+        conform_insert(load, SALES, sales(spark, ("d", 2)))
+    expected = [(None, None), ("a", 4), ("c", 3), ("d", 2)]
+    assert rows_of(warehouse.read(SALES.name).select("code", "day")) == expected
+    assert superseded_folders(warehouse) == []
+    with warehouse.load() as load:
+        compact(load, SALES)
+    assert rows_of(warehouse.read(SALES.name).select("code", "day")) == expected
+    assert warehouse.snapshot().retirements(SALES.name) == []
 
 
 def test_compaction_merges_files_and_keeps_rows(spark, warehouse):

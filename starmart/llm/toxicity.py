@@ -107,6 +107,8 @@ STEM_LETTERS = (4, 5, 6, 7)
 TERM_PRIOR_ODDS = 0.001
 TERM_PRECISION = 0.9
 MIN_TERM_WEIGHT = 0.1
+# The pivots of the length normalization among which learning chooses.
+PIVOT_WORDS = (30.0, 100.0, 300.0, 1000.0)
 
 
 @dataclass(frozen=True)
@@ -114,19 +116,20 @@ class Lexicon:
     """Weighted terms, the phrases inside which they do not count, and the curve that turns density into a score.
 
     Terms match whole words, or with a final ``*`` their beginnings. Of several terms that begin at one word the
-    heaviest counts. A text's density is its weight over its words plus ``prior_words``, which keeps one match in a very
-    short text from deciding alone. Its score is ``sigmoid(intercept + slope * sqrt(density))``.
+    heaviest counts. A text's density is ``weight / (1 + words / pivot_words)``: short texts are judged by their weight,
+    so that one match need not decide, and long ones by their rate. The score is
+    ``sigmoid(intercept + slope * sqrt(density))``.
     """
 
     terms: Mapping[str, float] = field(default_factory=lambda: dict(INSULTS))
     exceptions: Sequence[str] = EXCEPTIONS
-    prior_words: float = 100.0
+    pivot_words: float = 100.0
     intercept: float = -4.0
-    slope: float = 55.0
+    slope: float = 5.5
 
     def measure(self, column: str = "text") -> Column:
-        """A struct with the whole text's ``n_words``, ``n_matches`` and ``density``."""
-        return over_texts(self._measure_texts, "n_words long, n_matches long, density double", column)
+        """A struct with the whole text's ``n_words``, ``n_matches`` and their ``weight``."""
+        return over_texts(self._measure_texts, "n_words long, n_matches long, weight double", column)
 
     def _measure_texts(self, texts: pa.Array) -> pa.Array:
         rule = CharacterRule(_fold_character)
@@ -134,8 +137,7 @@ class Lexicon:
         for text in decoded(texts):
             words = folded_words(text, rule)
             weights = _match_weights(automaton, f" {' '.join(words)} ") if len(automaton) else []
-            density = math.fsum(weights) / max(len(words) + self.prior_words, 1)
-            rows.append({"n_words": len(words), "n_matches": len(weights), "density": density})
+            rows.append({"n_words": len(words), "n_matches": len(weights), "weight": math.fsum(weights)})
         return pa.array(rows)
 
     def _automaton(self, rule: CharacterRule) -> ahocorasick.Automaton:
@@ -151,13 +153,14 @@ class Lexicon:
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame:
-    """For every row: ``doc_id``, ``score`` from 0 to 1, and the ``n_words``, ``n_matches`` and ``density`` behind it.
+    """For every row: ``doc_id``, ``score`` from 0 to 1, and the ``n_words``, ``n_matches``, ``weight`` and ``density``.
 
     Only the text is read, and each row is scored on its own, whether its id is null or repeated. Null and empty texts
     get the score of a text without a match. No documents give no rows.
     """
     lexicon = lexicon or Lexicon()
     measured = docs.select(document_id(), lexicon.measure().alias("measured")).select("doc_id", "measured.*")
+    measured = measured.withColumn("density", F.col("weight") / (1 + F.col("n_words") / lexicon.pivot_words))
     return measured.withColumn("score", 1 / (1 + F.exp(-lexicon.intercept - lexicon.slope * F.sqrt("density"))))
 
 
@@ -183,10 +186,12 @@ def learn_lexicon(
         terms[term] = max(weight, terms.get(term, 0))
     lexicon = replace(base, terms=terms)
 
-    measured = examples.groupBy("toxic", lexicon.measure()["density"].alias("density")).count()
-    toxic, density, count = np.array(measured.orderBy("density", "toxic").take(max_rows), float).T
-    intercept, slope = _fit_curve(np.sqrt(density), toxic, count, np.array([base.intercept, base.slope]))
-    return replace(lexicon, intercept=intercept, slope=slope)
+    measured = examples.select("toxic", lexicon.measure().alias("of")).select("toxic", "of.n_words", "of.weight")
+    toxic, words, weight = np.array(measured.orderBy(measured.columns).take(max_rows), float).T
+    prior = np.array([base.intercept, base.slope])
+    fits = [(*_fit_curve(np.sqrt(weight / (1 + words / pivot)), toxic, prior), pivot) for pivot in PIVOT_WORDS]
+    _, intercept, slope, pivot_words = min(fits)
+    return replace(lexicon, intercept=intercept, slope=slope, pivot_words=pivot_words)
 
 
 def folded_words(text: str, rule: CharacterRule | None = None) -> list[str]:
@@ -252,22 +257,22 @@ def _tally_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns)
 
 
-def _fit_curve(values: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> tuple[float, float]:
-    """The intercept and slope of a logistic regression, by Newton's method, drawn weakly towards ``prior``."""
+def _fit_curve(values: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> tuple[float, float, float]:
+    """The loss, intercept and slope of a logistic regression, by Newton's method, drawn weakly towards ``prior``."""
     features = np.stack([np.ones_like(values), values], axis=1)
     pull = 1 / np.maximum(np.abs(prior), 1) ** 2
 
     def loss(curve: np.ndarray) -> float:
         logits = features @ curve
-        return counts @ (np.logaddexp(0, logits) - labels * logits) + pull @ (curve - prior) ** 2 / 2
+        return (np.logaddexp(0, logits) - labels * logits).sum() + pull @ (curve - prior) ** 2 / 2
 
     curve = prior
     while True:
         predicted = np.exp(-np.logaddexp(0, -features @ curve))
-        gradient = features.T @ (counts * (predicted - labels)) + pull * (curve - prior)
-        curvature = (features.T * (counts * predicted * (1 - predicted))) @ features + np.diag(pull)
+        gradient = features.T @ (predicted - labels) + pull * (curve - prior)
+        curvature = (features.T * predicted * (1 - predicted)) @ features + np.diag(pull)
         step = np.linalg.solve(curvature, gradient)
         better = min((curve - step / 2**halvings for halvings in range(20)), key=loss)
         if loss(curve) - loss(better) < 1e-9:
-            return float(curve[0]), float(curve[1])
+            return loss(curve), float(curve[0]), float(curve[1])
         curve = better

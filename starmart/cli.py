@@ -19,6 +19,8 @@ from starmart.plans.flight_changes import STAGED_FLIGHTS, apply_flight_updates
 from starmart.plans.late_keys import repair_missing_keys
 from starmart.plans.maintenance import compact, stored_row_counts, superseded_folders
 from starmart.plans.refresh import refresh
+from starmart.plans.retention import erase_inactive
+from starmart.plans.sales import reload_sales
 from starmart.report_index import REPORTS
 from starmart.session import build_session
 from starmart.sources.database import Database
@@ -83,6 +85,17 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> dict:
         }
 
 
+def _load_sales(spark: SparkSession, options: argparse.Namespace) -> dict:
+    with Warehouse(spark, options.warehouse).load() as load:
+        return {"sales rows": reload_sales(load, load.layer("staging"))}
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> dict:
+    cutoff = options.cutoff if options.cutoff.tzinfo else options.cutoff.replace(tzinfo=UTC)
+    erasure = erase_inactive(Warehouse(spark, options.warehouse), cutoff)
+    return {"rows erased": erasure.rows, "folders to expire": erasure.folders_to_expire}
+
+
 def _status(spark: SparkSession, options: argparse.Namespace) -> dict:
     warehouse = Warehouse(spark, options.warehouse)
     counts = {f"{layer}.{table}": rows for layer, table, rows in sorted(stored_row_counts(warehouse).collect())}
@@ -143,7 +156,19 @@ def _parser() -> argparse.ArgumentParser:
     merge = commands.add_parser("compact", help="merge the small files of streams and feeds, without retired rows")
     sql = commands.add_parser("sql", help="run Spark SQL over the tables, which are named like mart_fact_boardings")
     sql.add_argument("statement")
-    handlers = {daily: _refresh, feed: _apply_feed, repair: _repair, status: _status, merge: _compact, sql: _sql}
+    sales = commands.add_parser("load-sales", help="reload the fact of charged amounts per ticket")
+    erase = commands.add_parser("erase", help="remove the personal data of passengers inactive since a cutoff")
+    erase.add_argument("cutoff", type=datetime.fromisoformat, help="ISO time; UTC unless it has an offset")
+    handlers = {
+        daily: _refresh,
+        feed: _apply_feed,
+        repair: _repair,
+        status: _status,
+        merge: _compact,
+        sql: _sql,
+        sales: _load_sales,
+        erase: _erase,
+    }
     for command, run in handlers.items():
         command.add_argument("warehouse", help="the warehouse folder")
         command.set_defaults(run=run)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,13 @@ def compact(load: Load, table: Table) -> int:
     return load.append(table, rows)["rows"]
 
 
-def superseded_folders(warehouse: Warehouse) -> list[str]:
-    """Folders of replaced versions and failed loads, of which the latest manifest uses no part.
+def superseded_folders(warehouse: Warehouse, tables: Collection[str] | None = None) -> list[str]:
+    """Folders of replaced versions and failed loads of ``tables``, by default all, that the latest manifest omits.
 
     They can be expired once no load is running and no reader holds an older snapshot.
     """
     stored, unused = warehouse.snapshot(), []
-    for name in stored.tables:
+    for name in stored.tables if tables is None else tables:
         home = name.replace(".", "/", 1)
         current = stored.folders(name) + [retirement["folder"] for retirement in stored.retirements(name)]
         in_use = {folder.removeprefix(f"{home}/").split("/")[0] for folder in current}

@@ -1,15 +1,20 @@
-"""Whether the flight change feed tells a plausible story."""
+"""Whether the flight change feed tells a plausible story, and how late it tells it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.frames import union_all
 from starmart.functions.text import normalize_label
-from starmart.functions.times import epoch_hour, minutes_between
-from starmart.operators.ordered import Ordering, in_group_order, with_neighbours
+from starmart.functions.times import epoch_hour, minutes_between, utc_day
+from starmart.operators.ordered import Ordering, in_group_order, order_statistics, with_neighbours
+from starmart.operators.skew import skew_join
+from starmart.scratch import materialize
 from starmart.sources.extracts import read_extracts
 
+LONG_WAIT_MINUTES = 60
+
 
 def status_transitions(updates: DataFrame) -> DataFrame:
     """Per ``from_status`` and the different ``to_status`` after it: ``transitions`` and their ``mean_minutes``.
@@ -40,3 +45,56 @@ def flight_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame
     Sequences that cannot happen, such as a departure after an arrival, point to wrong change times at the source.
     """
     return status_transitions(read_extracts(spark, source_dir)["flight_updates"])
+
+
+def receipt_delays(updates: DataFrame, receipts: DataFrame) -> DataFrame:
+    """``measure``, ``received_at`` and ``minutes`` for every timed receipt of a known message.
+
+    A message's first receipt has a ``transit``, since its change, and a ``disorder``, by which the newest change received
+    before it is ahead of its own. Every further receipt is a ``redelivery``, measured from the first.
+    """
+    timed = receipts.dropna(subset="received_at")
+    messages = updates.groupBy("update_id").agg(F.min("changed_at").alias("changed_at"))
+    earliest = timed.groupBy("update_id").agg(F.min(F.struct("received_at", "receipt_id")).alias("first"))
+    firsts = materialize(earliest.join(messages, "update_id").select("update_id", "changed_at", "first.*"))
+
+    overtaken = skew_join(firsts.select("received_at", "changed_at"), _newest_before(firsts), "received_at")
+    first_receipts = firsts.selectExpr("update_id", "receipt_id AS first_id", "received_at AS first_at")
+    repeats = skew_join(timed, first_receipts, "update_id").where("receipt_id != first_id")
+    measures = {
+        "transit": (firsts, minutes_between("changed_at", "received_at")),
+        "disorder": (overtaken, F.greatest(minutes_between("changed_at", "newest_before"), F.lit(0.0))),
+        "redelivery": (repeats, minutes_between("first_at", "received_at")),
+    }
+    return union_all(
+        rows.select(F.lit(measure).alias("measure"), "received_at", minutes.alias("minutes"))
+        for measure, (rows, minutes) in measures.items()
+    )
+
+
+def _newest_before(firsts: DataFrame) -> DataFrame:
+    """For each ``received_at``, the newest change received strictly earlier: in its own hour, or in an earlier one."""
+    instants = firsts.groupBy("received_at").agg(F.max("changed_at").alias("newest"))
+    instants = instants.withColumn("hour", epoch_hour("received_at"))
+    in_hour = Window.partitionBy("hour").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+    # This window has one row per hour of the calendar, however many messages there are.
+    earlier_hours = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = instants.groupBy("hour").agg(F.max(F.max("newest")).over(earlier_hours).alias("carried"))
+    both = instants.withColumn("in_hour", F.max("newest").over(in_hour)).join(hours, "hour")
+    return both.select("received_at", F.greatest("in_hour", "carried").alias("newest_before"))
+
+
+def flight_feed_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late, how far out of order and how often feed messages arrive, per UTC day and in all.
+
+    The largest disorder and redelivery tell how long a stream has to remember a message. Percentiles are exact.
+    """
+    raw, keys = read_extracts(spark, source_dir), ["measure", "period"]
+    delays = materialize(receipt_delays(raw["flight_updates"], raw["flight_update_receipts"]))
+    periods = delays.withColumn("period", F.explode(F.array(utc_day("received_at").cast("string"), F.lit("all"))))
+    positions = {"p50_minutes": lambda n: F.ceil(n / 2), "p99_minutes": lambda n: F.ceil(99 * n / 100)}
+    extremes = periods.groupBy(keys).agg(
+        F.count_if(F.col("minutes") > LONG_WAIT_MINUTES).alias("over_one_hour"), F.max("minutes").alias("max_minutes")
+    )
+    summary = order_statistics(periods, keys, "minutes", positions).join(extremes, keys)
+    return summary.select(*keys, F.col("n").alias("receipts"), "over_one_hour", *positions, "max_minutes")

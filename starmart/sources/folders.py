@@ -40,6 +40,10 @@ class Folder:
         if self.exists(new_name) or not self._files.rename(self._resolve(name), self._resolve(new_name)):
             raise FileExistsError(self.path(new_name))
 
+    def delete(self, name: str) -> None:
+        """Delete a subfolder with all that it holds."""
+        self._files.delete(self._resolve(name), True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._resolve(name))
         try:

@@ -203,7 +203,7 @@ class Load(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, partition: Column | None, measures: dict) -> tuple[list[str], dict]:
         root = self.warehouse.folder
-        folder = f"{name.replace('.', '/', 1)}/{uuid.uuid4().hex}"
+        folder = self.warehouse.new_folder(name)
         observation = Observation()
         aggregates = [measure.alias(label) for label, measure in {"rows": F.count("*"), **measures}.items()]
         rows = rows.observe(observation, *aggregates)
@@ -225,6 +225,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, location)
         self._lock = threading.RLock()
+        self._own_folders: dict[str, str] = {}
         self._version = 0
         self._snapshot = Snapshot(self, {}, {})
         if manifests := self.folder.entries(_MANIFESTS):
@@ -235,6 +236,19 @@ class Warehouse:
         for layer in LAYERS:
             self.folder.make(layer)
 
+    def new_folder(self, table: str) -> str:
+        """The name of a folder for a table's rows that nothing has used before."""
+        name = f"{table.replace('.', '/', 1)}/{uuid.uuid4().hex}"
+        self._own_folders[self.folder.path(name)] = name
+        return name
+
+    def delete_own_folders(self, paths: Collection[str]) -> list[str]:
+        """Delete those of ``paths`` that this object created with ``new_folder``, and return the others untouched."""
+        others = [path for path in paths if path not in self._own_folders]
+        for path in set(paths).difference(others):
+            self.folder.delete(self._own_folders.pop(path))
+        return others
+
     def snapshot(self) -> Snapshot:
         """The latest published state. Read related tables through one snapshot to see them at the same moment."""
         with self._lock:

@@ -100,4 +100,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "ticket_flights": segments + segments[:40],
         "boarding_passes": passes + passes[:20],
         "flight_updates": updates + updates[::4],
+        "flight_update_receipts": [
+            (number, 2**33 + pick([0, *rng.sample(range(160), 2)]), sometimes_null(moment())) for number in range(400)
+        ],
     }

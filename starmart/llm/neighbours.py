@@ -5,13 +5,13 @@ columns. After a rotation the first d of D dimensions hold about d / D of any sq
 each block whether a candidate can still be within the query's radius, and abandon it if not. The radius is the k-th
 distance in the query's nearest list. Candidates that last through all blocks are measured on the original vectors.
 
-A list of any length is cut into parts, and its queries into groups; each part meets each group in a task of its own.
+A list of any length is cut into parts, and its queries into groups; no task holds more than a few of them at once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -123,8 +123,9 @@ def search(
     bounded = _meet(first_parts, at_home, group_rows, measure, "query_id long, vector array<double>, radius double")
 
     # A query whose own list is too short to give a radius probes enough lists to be sure of k candidates.
-    lists = F.slice(nearest(max(index.probes, k + 1)), 1, F.when(F.col("radius") < math.inf, index.probes).otherwise(1 << 30))
-    probing = materialize(bounded.withColumn("lists", lists))
+    most = max(index.probes, k + 1)
+    probes = F.when(F.col("radius") < math.inf, index.probes).otherwise(most)
+    probing = materialize(bounded.withColumn("lists", F.slice(nearest(most), 1, probes)))
     scan = partial(_scan, rotation=index.rotation, k=k, confidence=confidence)
     found = _meet(index, probing, group_rows, scan, "query_id long, vec_id long, distance double")
 
@@ -158,9 +159,9 @@ def _nearest(rows: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
     """For each row, the indexes of the ``count`` nearest others, nearest first."""
     nearest = np.empty((len(rows), min(count, len(others))), np.int64)
     for first in range(0, len(rows), STRIP_ROWS):
-        squares = _squared_distances(rows[first : first + STRIP_ROWS], others)
-        only_one = nearest.shape[1] == 1
-        nearest[first : first + STRIP_ROWS] = squares.argmin(1, keepdims=True) if only_one else squares.argsort()[:, :count]
+        strip = slice(first, first + STRIP_ROWS)
+        squares = _squared_distances(rows[strip], others)
+        nearest[strip] = squares.argmin(axis=1, keepdims=True) if count == 1 else squares.argsort()[:, :count]
     return nearest
 
 
@@ -230,8 +231,11 @@ def _column_blocks(vectors: np.ndarray) -> list[np.ndarray]:
 def _meet(
     index: VectorIndex, queries: DataFrame, group_rows: int, work: Callable[[pa.Table, _Part], pa.Table], columns: str
 ) -> DataFrame:
-    """Apply ``work`` to the queries, a strip at a time, and every part of each of their ``lists``."""
-    visits = queries.withColumn("list", F.explode("lists")).drop("lists")
+    """Apply ``work`` to the queries, a strip at a time, and every part of each of their ``lists``.
+
+    ``at_home`` is added to a query where the part is the first of its first list.
+    """
+    visits = queries.select("*", F.posexplode("lists").alias("turn", "list")).drop("lists")
     groups = _pieces_per_list(visits, len(index.centroids), group_rows)
     visits = (
         _with_list_values(visits, parts=index.part_counts, groups=groups)
@@ -240,9 +244,10 @@ def _meet(
     )
     visited = _with_list_values(index.parts, groups=groups).where("groups > 0")
     hosts = visited.withColumn("group", F.explode(F.expr("sequence(0, groups - 1)")))
-    gathered = visits.groupBy(*CELL).agg(F.collect_list(F.struct(*queries.drop("lists").columns)).alias("queries"))
+    query = F.struct(*queries.drop("lists").columns, F.expr("turn = 0 AND part = 0").alias("at_home"))
+    gathered = visits.groupBy(*CELL).agg(F.collect_list(query).alias("queries"))
 
-    def in_cells(batches):
+    def in_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 part = _Part({name: batch[name][row].as_py() for name in ("ids", "originals", "blocks")})
@@ -257,7 +262,7 @@ def _radii(queries: pa.Table, part: _Part, k: int) -> pa.Table:
     """Add ``radius``: the squared distance of the part's k-th nearest candidate, or infinity if it has fewer."""
     squares = _squared_distances(matrix_of(queries["vector"], part.originals.shape[1]), part.originals)
     squares[queries["query_id"].to_numpy()[:, None] == part.ids] = np.inf
-    return queries.append_column("radius", pa.array(_kth_smallest(squares, k)))
+    return queries.drop_columns("at_home").append_column("radius", pa.array(_kth_smallest(squares, k)))
 
 
 def _kth_smallest(squares: np.ndarray, k: int) -> np.ndarray:
@@ -268,6 +273,8 @@ def _scan(queries: pa.Table, part: _Part, rotation: np.ndarray, k: int, confiden
     """Each query's ``k`` nearest candidates in the part, among those that pass every test against its radius."""
     ids, vectors = queries["query_id"].to_numpy(), matrix_of(queries["vector"], len(rotation))
     radii = np.abs(queries["radius"].to_numpy())
+    # The part that gave the radius is not tested early, so that a query never ends with fewer than k candidates.
+    confidences = np.where(queries["at_home"].to_numpy(), np.inf, confidence)
     slack = ROUNDING * (np.square(vectors).sum(axis=1) + np.square(part.originals).sum(axis=1).max())
     alive = ids[:, None] != part.ids
     squares, scanned = np.zeros(alive.shape), 0
@@ -277,7 +284,7 @@ def _scan(queries: pa.Table, part: _Part, rotation: np.ndarray, k: int, confiden
         else:
             squares[alive] += _pair_distances(asked, stored, *np.nonzero(alive))
         scanned += stored.shape[1]
-        share = min(1.0, scanned / len(rotation) * (1 + confidence / math.sqrt(scanned)) ** 2)
+        share = np.minimum(1.0, scanned / len(rotation) * (1 + confidences / math.sqrt(scanned)) ** 2)
         alive &= ~(squares > (share * radii + slack)[:, None])
 
     squares[~alive] = np.inf

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,10 @@ MAX_TOKEN_BYTES = 64
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 SPACE, WORD, SYMBOL = range(3)
+# What each byte belongs to. Everything outside ASCII counts as a letter.
 BYTE_KINDS = np.array(
-    [SPACE if byte.isspace() else WORD if byte.isalnum() or byte >= b"\x80" else SYMBOL for byte in map(int.to_bytes, range(256))],
+    [SPACE if byte.isspace() else WORD if byte.isalnum() else SYMBOL for byte in map(int.to_bytes, range(128))]
+    + [WORD] * 128,
     np.uint8,
 )
 
@@ -73,14 +76,16 @@ class _Models:
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         return (((keys.view(np.uint64) * MIXER) >> 32) * self.shards >> 32).astype(np.min_scalar_type(self.shards))
 
-    def bits(self, corpus: _Corpus, counts: list[np.ndarray], begins: np.ndarray, own_tokens: np.ndarray | int) -> np.ndarray:
+    def bits(
+        self, corpus: _Corpus, counts: list[np.ndarray], begins: np.ndarray, own_tokens: np.ndarray | int
+    ) -> np.ndarray:
         """Each token's loss, given the counts of its n-grams in ``corpus`` less ``own_tokens`` of one document.
 
         Unigrams are smoothed by adding one, and every higher order by a Dirichlet prior centred on the order below.
         """
         scale = max(1, min(self.target.tokens, self.background.tokens)) / max(1, corpus.tokens)
         probability = (scale * counts[0] + 1) / (scale * (corpus.tokens - own_tokens) + self.ids)
-        for shorter, count in zip(counts, counts[1:]):
+        for shorter, count in pairwise(counts):
             context = np.where(begins, corpus.documents - np.sign(own_tokens), np.roll(shorter, 1))
             probability = (scale * count + self.prior * probability) / (scale * context + self.prior)
         return -np.log2(probability)
@@ -116,8 +121,10 @@ def cross_entropy_difference(
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_encode_block(batch, shared.value) for batch in bounded_batches(batches, block_bytes))
 
-    pool = docs.select(document_id(), text_bytes()).mapInArrow(encode, BLOCK_COLUMNS).withColumn("is_target", F.lit(False))
-    both = pool.unionByName(target.mapInArrow(encode, BLOCK_COLUMNS).withColumn("is_target", F.lit(True)))
+    def blocks_of(texts: DataFrame, is_target: bool) -> DataFrame:
+        return texts.mapInArrow(encode, BLOCK_COLUMNS).withColumn("is_target", F.lit(is_target))
+
+    both = blocks_of(docs.select(document_id(), text_bytes()), False).unionByName(blocks_of(target, True))
     blocks = materialize(both.withColumn("block", F.monotonically_increasing_id()))
     totals = blocks.groupBy("is_target").agg(F.sum(F.size("doc_ids")), F.sum("n_tokens")).collect()
     sizes = {True: _Corpus(), False: _Corpus()} | {is_target: _Corpus(*size) for is_target, *size in totals}
@@ -163,8 +170,8 @@ def _encode_block(batch: pa.RecordBatch, vocabulary: pa.Array) -> pa.RecordBatch
     tokens, offsets = _split_tokens(batch["text"])
     ids = pc.index_in(tokens, value_set=vocabulary).fill_null(UNKNOWN - RESERVED_IDS).to_numpy() + RESERVED_IDS
     ids = np.insert(ids, offsets[1:], END)
-    doc_ids = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"])
-    return pa.record_batch({"doc_ids": doc_ids, "n_tokens": [len(ids)], "tokens": pack_lists(ids, np.array([0, len(ids)]))})
+    doc_ids, packed = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]), pack_lists(ids, [0, len(ids)])
+    return pa.record_batch({"doc_ids": doc_ids, "n_tokens": [len(ids)], "tokens": packed})
 
 
 def _tally_ngrams(batches: Iterable[pa.RecordBatch], models: _Models) -> Iterator[pa.RecordBatch]:
@@ -203,7 +210,8 @@ def _score_block(block: pa.Table, replies: pa.Table, models: _Models) -> pa.Tabl
     keys, ngrams = np.unique(np.stack(models.ngram_keys(tokens)), return_inverse=True)
     ngrams = ngrams.reshape(models.order, -1)
     totals = np.empty((len(keys), 2), np.int64)
-    totals[np.argsort(models.shard_of(keys), kind="stable")] = unpack_lists(replies.sort_by("shard")["totals"])[0].reshape(-1, 2)
+    as_sent = np.argsort(models.shard_of(keys), kind="stable")
+    totals[as_sent] = unpack_lists(replies.sort_by("shard")["totals"])[0].reshape(-1, 2)
 
     def elsewhere(ngram: np.ndarray) -> np.ndarray:
         _, pair, own = np.unique(document * len(keys) + ngram, return_inverse=True, return_counts=True)

@@ -29,6 +29,7 @@ from starmart.operators.keys import gapless_keys
 from starmart.operators.skew import skew_join
 from starmart.scratch import materialize
 
+# Two 64-bit hashes, by which rows find their vector's results without shuffling the vectors again.
 DIGEST = ["digest", "second_digest"]
 # The bound is tested once the components so far hold these shares of the variance.
 CHECKED_SHARES = (0.5, 0.75, 0.9)
@@ -76,7 +77,8 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, tile_rows: i
         raise ValueError(f"A cosine lies between -1 and 1, not at {threshold}")
     vectors, dimensions = usable_vectors(embeddings)
     rows = vectors.withColumns({name: F.xxhash64(F.lit(name), "vector") for name in DIGEST})
-    distinct = materialize(rows.where("vector IS NOT NULL").groupBy(*DIGEST, "vector").agg(F.count("*").alias("copies")))
+    usable = rows.where("vector IS NOT NULL")
+    distinct = materialize(usable.groupBy(*DIGEST, "vector").agg(F.count("*").alias("copies")))
     basis = _principal_axes(distinct, dimensions)
     numbered = gapless_keys(distinct.withColumn("lead", _first_component(basis)), "node", -1, ["lead", *DIGEST])
 

@@ -232,7 +232,7 @@ def _calibrate(model: LanguageModel, examples: _Examples, rows: np.ndarray, prec
     # A calibrated score of ``precision`` is enough by itself, so no higher threshold is tried.
     thresholds = np.linspace(min(0.5, precision), precision, 48)
     min_score = next((t for t in thresholds if (right - precision)[scores >= t].sum() >= 0), precision)
-    # A text in an unknown script meets known buckets by chance only. The limit lies halfway between that and real texts.
+    # An unknown script meets known buckets by chance only. The limit lies halfway between that and real texts.
     familiarity = (model.seen.mean() + np.quantile(model.seen[excerpts[-1]].mean(axis=1), 0.01)) / 2
     return replace(model, min_score=float(min_score), min_familiarity=float(min(familiarity, 0.9)))
 

@@ -34,9 +34,7 @@ SORT_ROWS = 40_000
 SPAN_COLUMNS = "doc_key long, text_key int, start int, stop int"
 # A row without ``text`` is a span that is already known to repeat.
 RUN_COLUMNS = f"{SPAN_COLUMNS}, bucket int, lead short, text binary"
-CUT_TYPE = pa.struct(
-    {"spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})), "kept": pa.binary()},
-)
+CUT_TYPE = pa.struct({"spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})), "kept": pa.binary()})
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 200, bucket_bytes: int = 32 << 20) -> DataFrame:
@@ -86,9 +84,8 @@ def _cut_repeats(docs: DataFrame, min_bytes: int, bucket_bytes: int, whole_chara
     # A fixed order makes a task that is run again send the same runs to the same buckets.
     screened = texts.join(_lone_anchors(texts.drop("others"), shape), KEY, "left").sortWithinPartitions(*KEY)
     buckets = screened.mapInArrow(deal, RUN_COLUMNS).repartitionById(len(sample) + 1, "bucket")
-    head = F.xxhash64(F.substring("text", F.col("lead") + 1, shape.head))
-    unshared = F.xxhash64(*KEY, "start")
-    grouped = buckets.withColumn("head", F.when(F.isnull("text"), unshared).otherwise(head)).sortWithinPartitions("head")
+    head = F.when(F.isnotnull("text"), F.xxhash64(F.substring("text", F.col("lead") + 1, shape.head)))
+    grouped = buckets.withColumn("head", head.otherwise(F.xxhash64(*KEY, "start"))).sortWithinPartitions("head")
     spans = grouped.mapInArrow(sort, SPAN_COLUMNS)
     per_text = spans.groupBy(*KEY).agg(F.collect_set(F.expr("(CAST(start AS long) << 32) + stop")).alias("spans"))
 

@@ -52,7 +52,8 @@ class Shard:
 
     def documents(self) -> tuple[pa.Array, np.ndarray]:
         """The documents' ids, and their offsets in ``tokens``."""
-        doc_ids, offsets = np.split(np.frombuffer(self._read_at(self._index_bytes, HEADER_BYTES), "<i8"), [self._documents])
+        index = np.frombuffer(self._read_at(self._index_bytes, HEADER_BYTES), "<i8")
+        doc_ids, offsets = np.split(index, [self._documents])
         return pa.array(doc_ids, mask=np.arange(self._documents) < self._unnamed), offsets
 
 
@@ -93,7 +94,8 @@ def write_token_store(
     shards = materialize(written.withColumns({"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id()}))
     in_corpus_order = Ordering([], ["turn"], F.floor(F.col("task") / TASKS_PER_CHUNK))
     placed = running_totals(shards, in_corpus_order, {"stop": F.col("n_tokens")})
-    placed.selectExpr("file", "stop - n_tokens AS start", "n_tokens", "n_documents").write.parquet(store.path("manifest"))
+    manifest = placed.selectExpr("file", "stop - n_tokens AS start", "n_tokens", "n_documents")
+    manifest.write.parquet(store.path("manifest"))
 
 
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:

@@ -200,7 +200,8 @@ def folded_words(text: str, rule: CharacterRule | None = None) -> list[str]:
 
 
 def _fold_character(character: str) -> str:
-    visible = (part for part in unicodedata.normalize("NFKD", character) if unicodedata.category(part) not in ("Mn", "Cf"))
+    parts = unicodedata.normalize("NFKD", character)
+    visible = (part for part in parts if unicodedata.category(part) not in ("Mn", "Cf"))
     return "".join(LOOK_ALIKES.get(part) or (part.casefold() if part.isalnum() else " ") for part in visible)
 
 

@@ -10,7 +10,7 @@ from starmart.llm.arrays import binary_column, flat_bytes, offsets_of
 MORE = 0x80
 
 
-def pack_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def pack_lists(values: np.ndarray, offsets: np.ndarray | list[int]) -> pa.Array:
     """A binary column with one row for the non-negative ``values`` between each two consecutive offsets."""
     sizes = np.ones(len(values), np.uint8)
     for bits in range(7, int(values.max(initial=0)).bit_length(), 7):

@@ -80,7 +80,8 @@ def is_localized(text: Column) -> Column:
 
 def localized_text(text: Column, language: str = "en") -> Column:
     """One language's entry of a multilingual name, null if it is missing or the JSON is invalid. Plain text stays."""
-    return F.when(is_localized(text), F.when(is_valid_json(text), json_text(text, [language])[language])).otherwise(text)
+    entry = F.when(is_valid_json(text), json_text(text, [language])[language])
+    return F.when(is_localized(text), entry).otherwise(text)
 
 
 def _last_member(tokens: Column, key: str) -> Column:

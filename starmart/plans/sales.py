@@ -35,7 +35,7 @@ TICKET_CHUNK_DIGITS = 9
 
 
 def allocate_totals(tickets: DataFrame) -> DataFrame:
-    """Add ``charged_amount`` to rows with ``book_ref``, ``ticket_no``, ``fare_total`` and the booking's ``total_amount``.
+    """Add ``charged_amount`` to rows with ``book_ref``, ``ticket_no``, ``fare_total`` and ``total_amount``.
 
     Negative fares weigh nothing; if all of a booking's do, its tickets share equally. Ties for a cent go to the smaller
     ticket number. A null total gives null shares. ``tickets`` is read twice.

@@ -3,7 +3,7 @@ WITH fares AS (
 ), sold AS (
     SELECT b.book_ref, ticket_no, strftime(book_date, '%Y%m%d')::INTEGER AS date_sk, passenger_id,
            coalesce(fares, 0)::DECIMAL(20, 2) AS fare_total, (greatest(fare_total, 0) * 100)::HUGEINT AS paid,
-           CASE WHEN abs(round(total_amount, 2)) <= 99999999.99 THEN (round(total_amount, 2) * 100)::HUGEINT END AS total
+           if(abs(round(total_amount, 2)) <= 99999999.99, (round(total_amount, 2) * 100)::HUGEINT, NULL) AS total
     FROM bookings b LEFT JOIN tickets USING (book_ref) LEFT JOIN fares USING (ticket_no)
 ), weighed AS (
     SELECT *, if(max(paid) OVER (PARTITION BY book_ref) = 0, 1, paid) AS weight FROM sold

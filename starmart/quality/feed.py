@@ -50,8 +50,8 @@ def flight_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame
 def receipt_delays(updates: DataFrame, receipts: DataFrame) -> DataFrame:
     """``measure``, ``received_at`` and ``minutes`` for every timed receipt of a known message.
 
-    A message's first receipt has a ``transit``, since its change, and a ``disorder``, by which the newest change received
-    before it is ahead of its own. Every further receipt is a ``redelivery``, measured from the first.
+    A message's first receipt has a ``transit``, since its change, and a ``disorder``, by which the newest change
+    received before it is ahead of its own. Every further receipt is a ``redelivery``, measured from the first.
     """
     timed = receipts.dropna(subset="received_at")
     messages = updates.groupBy("update_id").agg(F.min("changed_at").alias("changed_at"))

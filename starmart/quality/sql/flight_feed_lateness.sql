@@ -9,8 +9,8 @@ WITH received AS (
     SELECT 'transit' AS measure, day, (received - changed) / 6e7 AS minutes FROM received WHERE turn = 1
     UNION ALL
     SELECT 'disorder', day,
-           greatest(0, max(changed) OVER (ORDER BY received RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - changed)
-           / 6e7
+           greatest(0, max(changed) OVER (ORDER BY received RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                       - changed) / 6e7
     FROM received WHERE turn = 1
     UNION ALL
     SELECT 'redelivery', day, (received - first_received) / 6e7 FROM received WHERE turn > 1

@@ -1,8 +1,8 @@
 """The booking system's tables, and folders that hold extracts of them.
 
 An extract folder has one Parquet file or folder per table, named ``<table>.parquet``. It may also hold the following
-day's extract of some tables, as ``<table>_next.parquet``, and the change feed ``flight_updates.parquet`` with the log of
-its deliveries, ``flight_update_receipts.parquet``.
+day's extract of some tables, as ``<table>_next.parquet``, and the change feed ``flight_updates.parquet`` with the log
+of its deliveries, ``flight_update_receipts.parquet``.
 """
 
 from __future__ import annotations

@@ -96,7 +96,7 @@ class Snapshot:
         return folders if partitions is None else [path for path in folders if path.rpartition("=")[2] in partitions]
 
     def retirements(self, name: str) -> list[dict]:
-        """For each time that keys were retired, oldest first: the ``key`` columns and the ``folder`` that lists them."""
+        """For each retirement, oldest first: the ``key`` columns and the ``folder`` that lists them."""
         return self.tables[name].get("retirements", [])
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
@@ -151,7 +151,8 @@ class Load(Snapshot):
 
     def hide_column(self, name: str, column: str) -> None:
         """Take a column out of a table's schema. The files are not rewritten."""
-        self._update(name, schema=StructType([field for field in self.schema(name) if field.name != column]).jsonValue())
+        shown = [field for field in self.schema(name) if field.name != column]
+        self._update(name, schema=StructType(shown).jsonValue())
 
     def add_columns(self, name: str, columns: str) -> None:
         """Add the declared ``columns`` that a table lacks. They are null in the rows stored so far."""

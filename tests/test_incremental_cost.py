@@ -6,7 +6,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.inserts import conform_insert
@@ -30,7 +29,7 @@ FEW_PAGES = 70_000
 
 @contextmanager
 def cost_of(warehouse, table):
-    """The rows that all tasks ``read`` from files during the block, and the rows ``written`` into the table's folder."""
+    """The rows that all tasks ``read`` from files during the block, and those ``written`` into the table's folder."""
     context, folder = warehouse.spark.sparkContext._jsc.sc(), Path(warehouse.folder.path(table.name.replace(".", "/")))
 
     def stored_rows():

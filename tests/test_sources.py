@@ -108,8 +108,8 @@ def test_text_fields_must_have_their_declared_names(warehouse, tmp_path, file_fo
     def sync(content):
         path = tmp_path / uuid.uuid4().hex
         path.write_text(content)
-        columns = "code string, owner string"
-        sync_tables(warehouse, [FileTable(name="t", path=str(path), format=file_format, schema=columns, options=options)])
+        declared = {"format": file_format, "schema": "code string, owner string", "options": options}
+        sync_tables(warehouse, [FileTable(name="t", path=str(path), **declared)])
 
     sync(good)
     with pytest.raises(Exception, match=complaint):

@@ -1,4 +1,4 @@
-"""Queries on a few rows whose results were worked out by hand. All passengers and contacts are made up for the tests."""
+"""Queries on a few hand-worked rows. All passengers and contacts are made up for the tests."""
 
 from datetime import date, timedelta
 from decimal import Decimal
@@ -40,7 +40,8 @@ def test_a_repeated_status_is_no_transition(spark, tmp_path):
 def test_feed_lateness(spark, tmp_path):
     updates = [(1, minute(0), 1), (2, minute(20), 1), (3, minute(5), 2), (3, minute(5), 2)]
     receipts = [(1, 1, minute(21)), (2, 2, minute(21)), (3, 3, minute(100)), (4, 1, minute(23)), (5, 9, NOON), (6, 2)]
-    lateness = flight_feed_lateness(spark, write_extracts(tmp_path, flight_updates=updates, flight_update_receipts=receipts))
+    folder = write_extracts(tmp_path, flight_updates=updates, flight_update_receipts=receipts)
+    lateness = flight_feed_lateness(spark, folder)
     assert rows_of(lateness.where("period = '2021-01-01'").drop("period")) == [
         ("disorder", 3, 0, 0.0, 15.0, 15.0),
         ("redelivery", 1, 0, 2.0, 2.0, 2.0),

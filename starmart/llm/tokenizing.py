@@ -1,15 +1,17 @@
 """Token ids for whole texts, from a ``tokenizers`` file.
 
 Most words of a corpus are repeats, and the tokenizer takes far longer over a word than a lookup does. Texts are
-therefore cut where a word ends and white space begins, and only words that a worker has not met are tokenized. The ids
-equal those of the whole text for tokenizers that never merge across such a cut; others are given whole texts.
+therefore cut at the ends of words, and only words that a worker has not met are tokenized. The ids equal those of the
+whole text for tokenizers that never merge across such a cut; others are given whole texts.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
-from itertools import chain
+import unicodedata
+from array import array
+from collections.abc import Callable, Iterable
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -18,17 +20,23 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from starmart.llm.arrays import binary_column, flat_bytes, offsets_of
-from starmart.llm.texts import decoded
+from starmart.llm.arrays import binary_column, flat_bytes
+from starmart.llm.texts import CharacterRule, decoded
 
 # Bytes of words and ids that a worker remembers before it starts afresh.
 MEMORY_BYTES = 80 << 20
-# The tokenizer is fastest on small batches, whose results stay in the processor's cache.
-ENCODE_ROWS = 32
+# Punctuation that is cut from the letter before it.
+MARKS = b'!"#$%&()*+,-./:;?'
+# The spelling of every character that the model cannot be given directly.
+NOT_PLAIN = "\0"
 # The last byte but one of every white space character outside ASCII, in UTF-8.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+# Whether two bytes end in a letter that takes one or two bytes in UTF-8, and still do when lower-cased.
+ENDS_IN_LETTER = np.array(
+    [bytes(pair).decode("utf-8", "replace").lower()[-1].isalpha() for pair in product(range(256), repeat=2)]
+).reshape(256, 256)
 # Has every kind of cut. A tokenizer that gives other ids for its words than for the whole must see whole texts.
-PROBE_TEXT = "Of the 1 000 it's a word.\nNext:\n\n  indented, (x) \n y\t z  é 語\n語 !\n"
+PROBE_TEXT = "Of the 1 000 it's a camelCase word.\nNext:\n\n  indented, (x) \n y\t z  é 語\n語 !\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,13 +56,17 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
+        self._model, self._spellings = self._tokenizer.model, CharacterRule(self._spelling)
+        self._letter = "".join(self._model_inputs("a"))
+        self._space = "".join(self._model_inputs(" a")).removesuffix(self._letter)
         self._forget()
         probe = pa.array([PROBE_TEXT.encode()])
-        self._by_words = self._word_ids(probe).equals(self._tokenize(probe))
+        only_special = all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._by_words = only_special and self._word_ids(probe).equals(_id_lists([self._text_ids(PROBE_TEXT)]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a binary column's texts, each followed by the end id, and every text's offset in them."""
-        lists = self._word_ids(texts) if self._by_words else self._tokenize(texts)
+        lists = self._word_ids(texts) if self._by_words else _id_lists(map(self._text_ids, decoded(texts)))
         offsets = lists.offsets.to_numpy()
         ids = np.insert(lists.values.to_numpy(), offsets[1:], self._end_id)
         return ids.astype("<u4", copy=False), offsets + np.arange(len(offsets))
@@ -81,18 +93,31 @@ class DocumentEncoder:
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = words.take(unknown)
-        new_ids = self._tokenize(new_words)
+        new_ids = _id_lists(map(self._new_word_ids, decoded(new_words)))
         self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
         return self._ids.take(places)
 
-    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        strings = list(decoded(texts))
-        ids: list[Sequence[int]] = []
-        for first in range(0, len(strings), ENCODE_ROWS):
-            batch = self._tokenizer.encode_batch_fast(strings[first : first + ENCODE_ROWS], add_special_tokens=False)
-            ids += [tuple(encoding.ids) for encoding in batch]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.fromiter(chain.from_iterable(ids), np.uint32))
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _new_word_ids(self, word: str) -> list[int]:
+        """A word of plain letters skips the normalizer and the pre-tokenizer, which take most of the time."""
+        spelled = word.removeprefix(" ").translate(self._spellings)
+        if not spelled or NOT_PLAIN in spelled:
+            return self._text_ids(word)
+        return [token.id for token in self._model.tokenize(self._space + spelled if word[0] == " " else spelled)]
+
+    def _spelling(self, character: str) -> str:
+        """What the model is given for a cased letter, if that is the same alone and within a word."""
+        spelled = "".join(self._model_inputs(character))
+        within_word = f"{self._space}{self._letter}{spelled}{self._letter}"
+        is_cased = unicodedata.category(character) in ("Ll", "Lu")
+        return spelled if is_cased and self._model_inputs(f" a{character}a") == [within_word] else NOT_PLAIN
+
+    def _model_inputs(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[], DocumentEncoder]:
@@ -113,10 +138,22 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Cal
     return worker_encoder
 
 
+def _id_lists(rows: Iterable[list[int]]) -> pa.ListArray:
+    ids, offsets = array("I"), [0]
+    for row in rows:
+        ids.fromlist(row)
+        offsets.append(len(ids))
+    return pa.ListArray.from_arrays(offsets, np.asarray(ids, np.uint32))
+
+
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of texts, and every space or line break that follows a character which is surely not white space."""
-    after = np.flatnonzero(((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))) + 1
-    doubtful = (data[after - 1] >= 0x80) & np.isin(data[after - 2], WIDE_SPACE_BYTES)
+    """The ends of texts, white space after a visible character, the end of a single line break, and ``MARKS``."""
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[after[~doubtful]] = is_cut[text_offsets] = True
+    low = np.flatnonzero(data[1:] <= max(MARKS)) + 1
+    byte, before, earlier = data[low], data[low - 1], data[low - 2]
+    is_visible = (before > ord(" ")) & ~((before >= 0x80) & np.isin(earlier, WIDE_SPACE_BYTES))
+    ends_word = np.isin(byte, list(MARKS)) & ENDS_IN_LETTER[earlier, before]
+    is_cut[low] = (np.isin(byte, list(b" \n")) & is_visible) | ends_word
+    lines = low[(byte == ord("\n")) & is_visible & (low + 1 < len(data))] + 1
+    is_cut[lines[(data[lines] > ord(" ")) & (data[lines] < 0x80)]] = is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)

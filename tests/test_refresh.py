@@ -188,8 +188,8 @@ def test_a_database_gives_the_same_mart_as_its_extracts(spark, loaded, database,
         rows = extracts[name].withColumnRenamed("range_km", "range")
         if "flight_id" in key:
             rows = rows.withColumn("flight_id", F.col("flight_id").cast("int"))
-        texts = ", ".join(f"{column} VARCHAR(100)" for column, kind in rows.dtypes if kind == "string")
-        rows.write.jdbc(database.url, f"bookings.{name}", properties={"createTableColumnTypes": texts})
+        key_types = ", ".join(f"{column} {'INT' if column == 'flight_id' else 'VARCHAR(20)'}" for column in key)
+        rows.write.jdbc(database.url, f"bookings.{name}", properties={"createTableColumnTypes": key_types})
     copied = Warehouse(spark, str(tmp_path / "copied"))
     assert len(refresh(database_sources(database).values(), copied, FIRST_RUN)) == 20
 

@@ -3,11 +3,15 @@
 The plan is made from the histogram of piece lengths alone, which has at most ``max_length`` rows however large the
 corpus. It says how many sequences follow each pattern of lengths. The n-th piece of a length then takes the n-th slot
 of that length, so pieces find their places by a join and their tokens are not moved to make the plan.
+
+Some histograms cannot be packed well, for instance when every piece fills just over half a sequence. Pieces are then
+cut further, as little as will do.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
@@ -25,6 +29,7 @@ from starmart.operators.skew import broadcast_if_few
 from starmart.scratch import materialize
 
 PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
+PART_COLUMNS = "piece_length long, skip long, length long, ranks_before long"
 SLOT_COLUMNS = "length long, first_rank long, stop_rank long, per_sequence long, first_sequence long, first_offset long"
 PLACE = ("sequence_id", "offset")
 
@@ -54,12 +59,14 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     return docs.select(document_id(), text_bytes()).mapInArrow(cut, PIECE_COLUMNS)
 
 
-def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a ``length``, replacing columns of those names.
+def pack_pieces(pieces: DataFrame, max_length: int, max_padding: float = 0.02) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to the pieces of ``cut_documents``, replacing columns of those names.
+
+    Sequences are numbered from 0 and filled from offset 0, both without gaps. Pieces stay whole unless that takes more
+    sequences than their tokens and the share ``max_padding`` would fill. Which of several equally long pieces takes a
+    slot follows the input's partitions and order.
 
-    Sequences are numbered from 0 and filled from offset 0, both without gaps. Which of several equally long pieces
-    takes a slot follows the input's partitions and order. A length that is null or not from 1 to ``max_length`` raises
-    ``ValueError``. No pieces give no rows.
+    A length that is null or not from 1 to ``max_length`` raises ``ValueError``. No pieces give no rows.
     """
     # Pieces of one length are numbered consecutively within each task, so their ranks need no shuffle.
     numbered = materialize(
@@ -70,14 +77,26 @@ def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
     )
     runs = materialize(numbered.groupBy("length", "task").agg(F.min("number").alias("first"), F.count("*").alias("n")))
     histogram = dict(runs.groupBy("length").agg(F.sum("n")).take(max_length + 1))
-    slots = local_frame(pieces.sparkSession, _slots(shortest_pack_first(histogram, max_length)), SLOT_COLUMNS)
+    parts, patterns = _plan(histogram, max_length, max_padding)
 
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
     shifts = runs.select("length", "task", (before - F.col("first")).alias("shift"))
-    ranked = numbered.join(broadcast_if_few(shifts), ["length", "task"]).withColumn("rank", F.expr("number + shift"))
-    # There are at most three patterns per length, each with fewer than sqrt(2 * max_length) different lengths.
-    placed = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < stop_rank")
-    return placed.selectExpr(
+    # ``max_length`` bounds both tables: a length has a few parts, and gives rise to at most three patterns.
+    placed = (
+        numbered.join(broadcast_if_few(shifts), ["length", "task"])
+        .withColumnRenamed("length", "piece_length")
+        .join(F.broadcast(local_frame(pieces.sparkSession, parts, PART_COLUMNS)), "piece_length")
+        .withColumn("rank", F.expr("number + shift + ranks_before"))
+        .join(F.broadcast(local_frame(pieces.sparkSession, _slots(patterns), SLOT_COLUMNS)), "length")
+        .where("rank >= first_rank AND rank < stop_rank")
+    )
+    part = (
+        F.col("piece")
+        .withField("start", F.expr("piece.start + skip"))
+        .withField("length", F.col("length"))
+        .withField("token_ids", F.expr("substring(piece.token_ids, int(4 * skip + 1), int(4 * length))"))
+    )
+    return placed.withColumn("piece", part).selectExpr(
         "piece.*",
         "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
         "first_offset + (rank - first_rank) % per_sequence * length AS offset",
@@ -109,8 +128,6 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> dict[P
     Lengths are placed longest first, each into the packs that are shortest so far, a whole pattern at a time. New packs
     are opened only for pieces that fit into none, and take as many of them as fit.
     """
-    if not all(length is not None and 1 <= length <= max_length for length in histogram):
-        raise ValueError(f"Every piece needs a length from 1 to {max_length}")
     packs: list[tuple[int, Pattern, int]] = []
 
     def keep(pattern: Pattern, count: int) -> None:
@@ -135,6 +152,40 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> dict[P
     return dict(patterns)
 
 
+def _plan(
+    histogram: Mapping[int, int], max_length: int, max_padding: float
+) -> tuple[list[tuple[int, ...]], dict[Pattern, int]]:
+    """The parts into which each length is cut, as ``PART_COLUMNS``, and the patterns that hold them.
+
+    Pieces are tried whole, then with half a sequence cut off where they have one, then a quarter too, and so on.
+    """
+    if not all(length is not None and 1 <= length <= max_length for length in histogram):
+        raise ValueError(f"Every piece needs a length from 1 to {max_length}")
+    enough = math.ceil((1 + max_padding) * sum(length * count for length, count in histogram.items()) / max_length)
+    for halvings in range(max_length.bit_length()):
+        parts, counts = [], Counter()
+        for piece_length, count in sorted(histogram.items()):
+            skip = 0
+            for length in _cut_length(piece_length, [max_length >> step for step in range(halvings + 1)]):
+                parts.append((piece_length, skip, length, counts[length]))
+                counts[length] += count
+                skip += length
+        patterns = shortest_pack_first(counts, max_length)
+        if sum(patterns.values()) <= enough:
+            break
+    return parts, patterns
+
+
+def _cut_length(length: int, sizes: Iterable[int]) -> Iterator[int]:
+    """Each of ``sizes`` that still fits into ``length``, and then the rest."""
+    for size in sizes:
+        if size <= length:
+            yield size
+            length -= size
+    if length:
+        yield length
+
+
 def _slots(patterns: Mapping[Pattern, int]) -> Iterator[tuple[int, ...]]:
     """For each pattern and length in it, the ranks of the pieces that go there, as ``SLOT_COLUMNS``."""
     ranks: Counter[int] = Counter()

@@ -93,8 +93,9 @@ def shortest_pack_first_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with the checksum of its ids."""
     docs = read_table(spark, folder, "documents")
     pieces = cut_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID, SEQUENCE_LENGTH)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(digests, SEQUENCE_LENGTH)
+    return pack_pieces(pieces, SEQUENCE_LENGTH).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,17 +67,32 @@ def test_every_id_lies_in_one_piece_of_one_full_sequence(spark, as_if_large):
         assert (len(ids) <= LENGTH, np.frombuffer(padded, "<u4").tolist()) == (True, ids + [PAD_ID] * padding)
 
 
+def equal_pieces(spark, length, count):
+    ids = np.arange(length or 0, dtype="<u4").tobytes()
+    rows = [(doc_id, 0, length, ids, "old", "mine") for doc_id in range(count)]
+    return documents(spark, rows, "doc_id long, start long, length int, token_ids binary, offset string, task string")
+
+
 def test_equal_pieces_with_clashing_columns_and_no_broadcast(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
-    pieces = documents(spark, [(3, "old", "mine")] * 7, "length int, offset string, task string")
-    packed = pack_pieces(pieces, 10).select("sequence_id", "offset", "task", "rank")
+    packed = pack_pieces(equal_pieces(spark, 3, 7), 10).select("sequence_id", "offset", "task", "rank")
     assert rows_of(packed) == [(place // 3, place % 3 * 3, "mine", "extra") for place in range(7)]
 
 
-@pytest.mark.parametrize("length", [None, 0, 11])
-def test_impossible_lengths_are_refused(length):
+def test_pieces_that_would_leave_much_padding_are_cut(spark):
+    packed = pack_pieces(equal_pieces(spark, 10, 40), 16)
+    first, rest = (part.tobytes() for part in np.split(np.arange(10, dtype="<u4"), [8]))
+    assert rows_of(packed.select("doc_id", "start", "length", "token_ids")) == [
+        part for doc_id in range(40) for part in ((doc_id, 0, 8, first), (doc_id, 8, 2, rest))
+    ]
+    covered = packed.selectExpr("sequence_id", "explode(sequence(offset, offset + length - 1))")
+    assert rows_of(covered) == [divmod(position, 16) for position in range(400)]
+
+
+@pytest.mark.parametrize("length", [None, 11])
+def test_impossible_lengths_are_refused(spark, length):
     with pytest.raises(ValueError, match="length from 1 to 10"):
-        shortest_pack_first({5: 1, length: 1}, 10)
+        pack_pieces(equal_pieces(spark, length, 1), 10)
 
 
 def test_no_documents(spark):

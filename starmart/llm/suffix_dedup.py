@@ -7,7 +7,8 @@
 2. Splitters, sampled from all suffixes, assign the others to buckets by those leading bytes. Ties are broken by the
    rest of the window and then by its place, so a passage that fills a third of the corpus fills many buckets.
 3. Each bucket is sorted by multikey quicksort, and its suffixes are compared with their neighbours and with the
-   splitters on its two boundaries. All comparisons are on the bytes themselves.
+   splitters on its two boundaries. All comparisons are on the bytes themselves. If more suffixes share their leading
+   bytes than a task sorts at a time, the distinct windows of each part meet those of the others in one more shuffle.
 4. The repeated spans are gathered per document and cut out.
 """
 
@@ -18,22 +19,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import binary_column, bounded_batches, expand_ranges
-from starmart.llm.suffix_sorting import Runs, TextBuffer, WindowShape, repeated_windows
+from starmart.llm.suffix_sorting import BLOCK_WINDOWS, Runs, TextBuffer, WindowShape, repeated_windows
 from starmart.llm.texts import KEY, document_id, document_key, text_bytes
 
 SAMPLES_PER_BUCKET = 16
 # Bounds the sample and the broadcast splitters. Beyond it buckets grow, and are still sorted a part at a time.
 MAX_BUCKETS = 1 << 16
-# Runs that are sorted at a time, unless more than these share their leading bytes within one bucket.
+# Runs that are sorted at a time.
 SORT_ROWS = 40_000
 
-SPAN_COLUMNS = "doc_key long, text_key int, start int, stop int"
-# A row without ``text`` is a span that is already known to repeat.
-RUN_COLUMNS = f"{SPAN_COLUMNS}, bucket int, lead short, text binary"
+# A span without ``text`` is known to repeat. One with its text has yet to be compared.
+SPAN_COLUMNS = "doc_key long, text_key int, start int, stop int, text binary"
+RUN_COLUMNS = f"{SPAN_COLUMNS}, bucket int, lead short"
 CUT_TYPE = pa.struct({"spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})), "kept": pa.binary()})
 
 
@@ -77,16 +78,20 @@ def _cut_repeats(docs: DataFrame, min_bytes: int, bucket_bytes: int, whole_chara
             yield from _deal_runs(batch, shape, splitters.value)
 
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _whole_heads(batches):
-            yield part.filter(part["text"].is_null()).select([*KEY, "start", "stop"])
-            yield from _compare_suffixes(part.filter(part["text"].is_valid()), shape, splitters.value)
+        for part, divided_heads in _parts(batches):
+            yield part.filter(part["text"].is_null()).select([*KEY, "start", "stop", "text"])
+            runs = part.filter(part["text"].is_valid())
+            yield from _compare_suffixes(runs, shape, splitters.value)
+            yield from _distinct_windows(runs.filter(np.isin(runs["head"].to_numpy(), divided_heads)), shape)
 
     # A fixed order makes a task that is run again send the same runs to the same buckets.
     screened = texts.join(_lone_anchors(texts.drop("others"), shape), KEY, "left").sortWithinPartitions(*KEY)
     buckets = screened.mapInArrow(deal, RUN_COLUMNS).repartitionById(len(sample) + 1, "bucket")
     head = F.when(F.isnotnull("text"), F.xxhash64(F.substring("text", F.col("lead") + 1, shape.head)))
     grouped = buckets.withColumn("head", head.otherwise(F.xxhash64(*KEY, "start"))).sortWithinPartitions("head")
-    spans = grouped.mapInArrow(sort, SPAN_COLUMNS)
+    equal_windows = Window.partitionBy("text", F.when(F.isnull("text"), F.hash(*KEY)))
+    compared = grouped.mapInArrow(sort, SPAN_COLUMNS).withColumn("copies", F.count("*").over(equal_windows))
+    spans = compared.where("text IS NULL OR copies > 1")
     per_text = spans.groupBy(*KEY).agg(F.collect_set(F.expr("(CAST(start AS long) << 32) + stop")).alias("spans"))
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -147,7 +152,7 @@ def _deal_runs(batch: pa.RecordBatch, shape: WindowShape, splitters: np.ndarray)
     def as_rows(runs: Runs, buckets: np.ndarray, text: pa.Array) -> pa.RecordBatch:
         place = _span_columns(runs, buffer.offsets[runs.row], shape)
         lead = (runs.anchor - runs.first).astype(np.int16)
-        return _keyed(batch, runs.row, **place, bucket=buckets.astype(np.int32), lead=lead, text=text)
+        return _keyed(batch, runs.row, **place, text=text, bucket=buckets.astype(np.int32), lead=lead)
 
     for block in buffer.runs():
         runs, buckets = _split_at_buckets(batch, buffer, block.take(~is_lone[block.anchor]), splitters, splitter_heads)
@@ -177,31 +182,58 @@ def _split_at_buckets(
     return Runs(*map(np.concatenate, zip(runs.take(~tied), parts))), np.concatenate([buckets[~tied], placed[firsts]])
 
 
-def _whole_heads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup rows that are sorted by ``head`` into parts of about ``SORT_ROWS`` that never divide a head."""
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Rows that are sorted by ``head`` in parts of about ``SORT_ROWS``, each with the heads that go on in another.
+
+    Only a head that fills a whole part is divided.
+    """
     pending: list[pa.RecordBatch] = []
+    divided: list[int] = []
     for batch in batches:
-        heads = batch["head"].to_numpy()
-        last_head = int(np.searchsorted(heads, heads[-1]))
-        if last_head and sum(map(len, pending)) + len(batch) >= SORT_ROWS:
-            yield pa.concat_batches([*pending, batch[:last_head]])
-            pending, batch = [], batch[last_head:]
         pending.append(batch)
+        if sum(map(len, pending)) >= SORT_ROWS:
+            rows = pa.concat_batches(pending)
+            heads = rows["head"].to_numpy()
+            end = int(np.searchsorted(heads, heads[-1]))
+            if end == 0:
+                end, divided = len(rows), [int(heads[0])]
+            yield rows[:end], divided
+            pending = [rows[end:]]
     if pending:
-        yield pa.concat_batches(pending)
+        yield pa.concat_batches(pending), divided
+
+
+def _distinct_windows(part: pa.RecordBatch, shape: WindowShape) -> Iterator[pa.RecordBatch]:
+    """Spans with their text that hold every different window of the runs, most of them only once."""
+    for batch in bounded_batches([_first_copies(part)], BLOCK_WINDOWS):
+        buffer, runs, origins = _received_runs(batch, shape)
+        windows = _single_windows(runs)
+        texts = binary_column(buffer.strings_at(windows.first, shape.length), np.arange(len(windows.row) + 1))
+        place = _span_columns(windows, origins[windows.row], shape)
+        yield _first_copies(_keyed(batch, windows.row, **place, text=texts))
+
+
+def _first_copies(rows: pa.RecordBatch) -> pa.RecordBatch:
+    return rows.take(np.unique(rows["text"].dictionary_encode().indices.to_numpy(), return_index=True)[1])
+
+
+def _received_runs(rows: pa.RecordBatch, shape: WindowShape) -> tuple[TextBuffer, Runs, np.ndarray]:
+    """Rows of ``RUN_COLUMNS`` in a buffer, and for each the position there at which its document would begin."""
+    buffer = TextBuffer(rows["text"], shape)
+    firsts = buffer.offsets[:-1]
+    runs = Runs(np.arange(len(rows)), firsts, buffer.offsets[1:] - shape.length, firsts + rows["lead"].to_numpy())
+    return buffer, runs, firsts - rows["start"].to_numpy()
 
 
 def _compare_suffixes(part: pa.RecordBatch, shape: WindowShape, splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The spans of one bucket's windows that equal another in the bucket or the splitter on one of its boundaries."""
     if len(part) == 0:
         return
-    buffer = TextBuffer(part["text"], shape)
-    firsts = buffer.offsets[:-1]
-    runs = Runs(np.arange(len(part)), firsts, buffer.offsets[1:] - shape.length, firsts + part["lead"].to_numpy())
-    origins = firsts - part["start"].to_numpy()
+    buffer, runs, origins = _received_runs(part, shape)
 
     def as_spans(found: Runs) -> pa.RecordBatch:
-        return _keyed(part, found.row, **_span_columns(found, origins[found.row], shape))
+        place = _span_columns(found, origins[found.row], shape)
+        return _keyed(part, found.row, **place, text=pa.nulls(len(found.row), pa.binary()))
 
     yield as_spans(repeated_windows(buffer, runs))
 

@@ -47,7 +47,7 @@ def odd_documents() -> list[tuple]:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
+    return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES if name not in rows.columns})
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], columns: str = "doc_id long, text string") -> DataFrame:

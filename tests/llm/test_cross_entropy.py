@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from starmart.llm.cross_entropy import cross_entropy_difference
 from starmart.llm.varints import pack_lists, unpack_lists
+from starmart.session import session_settings
 from tests.llm.corpora import documents, nulls_first, odd_documents, prose
 from tests.support import rows_of
 
@@ -67,7 +68,10 @@ def test_losses_match_the_plain_models(spark, as_if_large, order, targets, block
     scores = cross_entropy_difference(
         documents(spark, rows), documents(spark, zip(target), "text string"), order, 300, 2, PRIOR, block_bytes
     )
-    assert rows_of(scores) == [pytest.approx(row) for row in nulls_first(brute_force(rows, target, order, 300))]
+    # A shard or block then reaches Python in several batches.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1k"}):
+        found = rows_of(scores)
+    assert found == [pytest.approx(row) for row in nulls_first(brute_force(rows, target, order, 300))]
 
 
 def test_unseen_documents_of_the_wanted_kind_score_lowest(spark):

@@ -66,6 +66,15 @@ def test_many_buckets_and_small_blocks_lose_no_repeat(spark, monkeypatch, as_if_
         assert_exact(spark, rows, length, bucket_bytes=bucket_bytes)
 
 
+def test_a_line_in_every_document_is_compared_across_parts(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SORT_ROWS", 8)
+    monkeypatch.setattr(suffix_sorting, "BLOCK_WINDOWS", 500)
+    line = prose(1, 20)[:56]
+    rows = [(number, f"{number % 23:04}{line}{number % 7:04}|{number}") for number in range(250)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        assert_exact(spark, rows, 64)
+
+
 def test_a_pair_that_a_splitter_divides_is_found(spark, monkeypatch):
     # Every window becomes a splitter and is dealt out alone, so only the boundaries can reveal the repeats.
     monkeypatch.setattr(suffix_dedup, "SAMPLES_PER_BUCKET", 1)

@@ -61,7 +61,8 @@ def train_passenger_segments(load: Load, habits: DataFrame, clusters: int = CLUS
     assembler = VectorAssembler(inputCols=[f"log_{measure}" for measure in MEASURES], outputCol="point")
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     scaling = Pipeline(stages=[assembler, scaler]).fit(points)
-    kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=UNTIL_CONVERGED, tol=TOLERANCE, seed=0)
+    centres = len(distinct.take(clusters))
+    kmeans = KMeans(k=centres, initSteps=clusters, maxIter=UNTIL_CONVERGED, tol=TOLERANCE, seed=0)
     kmeans.setParams(weightCol="count", predictionCol="cluster_no")
     model = store_model(load, MODEL, PipelineModel([*scaling.stages, kmeans.fit(scaling.transform(distinct))]))
     return model.transform(passengers).select(*habits.columns, "cluster_no")

@@ -11,14 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.frames import local_frame
-from starmart.models import delays
+from starmart.models import delays, passenger_segments
 from starmart.models.delays import delay_cases, predict_departure_delay, train_delay_model
 from starmart.models.destinations import recommend_destinations
 from starmart.models.linear import CUTOFF, with_prediction
 from starmart.models.no_shows import predict_no_show
-from starmart.models.passenger_segments import cluster_passengers
+from starmart.models.passenger_segments import cluster_passengers, train_passenger_segments
 from starmart.models.pricing import predict_segment_fare
-from starmart.models.registry import stored_metrics, stored_model
+from starmart.models.registry import UNTIL_CONVERGED, stored_iterations, stored_metrics, stored_model
 from starmart.models.sales_forecast import forecast_airport_sales, forecast_sales
 from starmart.plans.staging import staged_tables
 from tests.support import assert_same_rows, data_folder, rows_of, run_sql, write_extracts
@@ -88,6 +88,7 @@ def test_the_stored_delay_model_ranks_unseen_flights(spark, warehouse):
     assert rank_auc(scored) >= 0.65
     reported = stored_metrics(warehouse.snapshot(), delays.MODEL)
     assert reported == {"area_under_roc": pytest.approx(rank_auc(scored), abs=0.005)}
+    assert 30 < stored_iterations(warehouse.snapshot(), delays.MODEL) < UNTIL_CONVERGED
 
     outcomes = ["actual_departure", "actual_arrival", "status", "departure_delay_minutes", "arrival_delay_minutes"]
     not_yet_flown = delay_cases(flights.withColumns(dict.fromkeys(outcomes, F.lit(None))))
@@ -96,6 +97,15 @@ def test_the_stored_delay_model_ranks_unseen_flights(spark, warehouse):
     assert_same_rows(rescored.select("flight_id", "probability"), scored.drop("late"))
 
 
+@pytest.mark.parametrize("points", [1, 3])
+def test_few_different_passengers_still_give_a_stored_model(spark, warehouse, points):
+    rows = [(f"X{number}", 1 + number % points, 1, Decimal(10)) for number in range(6)]
+    habits = local_frame(spark, rows, "passenger_id string, ticket_count long, segments long, spend decimal(20,2)")
+    with warehouse.load() as load:
+        assert train_passenger_segments(load, habits).select("cluster_no").distinct().count() == points
+    assert stored_model(warehouse.snapshot(), passenger_segments.MODEL).stages[-1].clusterCenters()
+
+
 def test_no_shows_are_ranked_on_unseen_flights(spark):
     assert rank_auc(predict_no_show(spark, data_folder("sf0.01"))) >= 0.65
 

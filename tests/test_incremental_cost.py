@@ -8,18 +8,20 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from starmart.frames import local_frame
 from starmart.operators.inserts import conform_insert
 from starmart.plans.dimensions import DIM_PASSENGER, DIMENSIONS, upsert_dimensions
-from starmart.plans.fact import FACT_BOARDINGS, scratch_mart
+from starmart.plans.fact import FACT_BOARDINGS, roles_outside, scratch_mart
 from starmart.plans.flight_changes import STAGED_FLIGHTS, apply_flight_updates
 from starmart.plans.late_keys import repair_missing_keys
-from starmart.plans.staging import daily_deliveries, stage_tables
+from starmart.plans.staging import clean_flights, daily_deliveries, stage_tables
 from starmart.scratch import materialize
 from starmart.session import session_settings
-from starmart.sources.extracts import read_extracts
+from starmart.sources.extracts import COLUMNS, read_extracts
 from starmart.streaming.disruptions import DISRUPTION_EPISODES, extend_episodes
 from starmart.streaming.flights import FLIGHT_STATE, merge_flight_state
 from starmart.streaming.passengers import merge_tickets
+from starmart.streaming.segments import append_facts
 from tests.support import data_folder, rows_of
 
 LARGE = 400_000
@@ -84,6 +86,23 @@ def test_a_few_tickets_against_many_passengers(spark, warehouse):
     assert warehouse.read(DIM_PASSENGER.name).count() == LARGE + 1
 
 
+def test_a_few_segments_against_many_tickets(spark, warehouse):
+    def numbered(numbers):
+        columns = ["lpad(id, 13, '0') AS ticket_no", "lpad(id, 10, '0') AS passenger_id", "1L AS flight_id"]
+        return materialize(numbers.selectExpr(*columns, "'Economy' AS fare_conditions", "1 AS amount"))
+
+    tickets, sold = numbered(spark.range(LARGE, numPartitions=2)), numbered(spark.range(LARGE - 3, LARGE))
+    flight = local_frame(spark, [(1, *[None] * 9)], COLUMNS["flights"])
+    with warehouse.load() as load:
+        conform_insert(load, DIM_PASSENGER, tickets)
+    staged = {"tickets": tickets, "flights": clean_flights(flight)}
+    stream = append_facts(sold, warehouse, staged, roles_outside([DIM_PASSENGER]))
+    with cost_of(warehouse, FACT_BOARDINGS) as cost, warehouse.load() as load:
+        stream.load_batch(load, sold.drop("passenger_id"))
+    assert (cost.written, 0 < cost.read < FEW_PAGES) == (3, True)
+    assert warehouse.read(FACT_BOARDINGS.name).dropna(subset="passenger_sk").count() == 3
+
+
 def messages(numbers):
     """A delay message a minute at one airport, two for each flight."""
     return materialize(

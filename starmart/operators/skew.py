@@ -55,7 +55,7 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-class KeySurvey:
+class KeySample:
     """The hot values of several sets of key columns of one table, counted in one pass when first asked for.
 
     The keys are counted in a sample, which only steers how work is split and never changes a result. At most
@@ -97,9 +97,9 @@ class KeySurvey:
         return [(row, math.ceil(2 * quarters * held)) for row, held in shares if held >= share]
 
 
-def find_hot_keys(rows: DataFrame | KeySurvey, keys: Sequence[str]) -> HotKeys | None:
-    """The hot values of ``keys`` in a table, or in a survey of it."""
-    return (rows if isinstance(rows, KeySurvey) else KeySurvey(rows, keys)).hot_keys(keys)
+def find_hot_keys(rows: DataFrame | KeySample, keys: Sequence[str]) -> HotKeys | None:
+    """The hot values of ``keys`` in a table, or in a sample of it."""
+    return (rows if isinstance(rows, KeySample) else KeySample(rows, keys)).hot_keys(keys)
 
 
 def narrow_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -148,7 +148,7 @@ def skew_join(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    keys_from: DataFrame | KeySurvey | None = None,
+    keys_from: DataFrame | KeySample | None = None,
     lookup_repeats: bool = False,
 ) -> DataFrame:
     """The result of ``rows.join(lookup, on, how)`` for an inner, left, left_semi or left_anti join.

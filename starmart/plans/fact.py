@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.errors import MissingTableError
 from starmart.functions.times import date_key, minutes_between, utc_day
 from starmart.operators.inserts import truncate_reload
-from starmart.operators.skew import KeySurvey, narrow_to, skew_join
+from starmart.operators.skew import KeySample, narrow_to, skew_join
 from starmart.plans.calendar import DIM_DATE, load_calendar
 from starmart.plans.dimensions import DIM_AIRCRAFT, DIM_AIRPORT, DIM_PASSENGER, DIMENSIONS, upsert_dimensions
 from starmart.plans.staging import staged_tables
@@ -126,12 +126,12 @@ def fact_rows(mart: Snapshot, staged: Mapping[str, DataFrame], without: Collecti
     passes = staged["boarding_passes"].select(*SEGMENT_KEY, "boarding_no", "seat_no")
     # Repeated passes multiply rows, so either table can make a key hot.
     keys = segments.select(*SEGMENT_KEY).union(passes.select(*SEGMENT_KEY))
-    survey = KeySurvey(keys, ["ticket_no"], SEGMENT_KEY, ["flight_id"])
+    sample = KeySample(keys, ["ticket_no"], SEGMENT_KEY, ["flight_id"])
     if "passenger" not in without:
         passengers = ticket_passengers(mart, staged["tickets"], segments)
-        rows = skew_join(rows, passengers, "ticket_no", "left", keys_from=survey)
-    rows = skew_join(rows, passes, SEGMENT_KEY, "left", keys_from=survey, lookup_repeats=True)
-    rows = skew_join(rows, flight_facts(mart, staged["flights"], without), "flight_id", keys_from=survey)
+        rows = skew_join(rows, passengers, "ticket_no", "left", keys_from=sample)
+    rows = skew_join(rows, passes, SEGMENT_KEY, "left", keys_from=sample, lookup_repeats=True)
+    rows = skew_join(rows, flight_facts(mart, staged["flights"], without), "flight_id", keys_from=sample)
     return FACT_BOARDINGS.in_even_files(rows)
 
 

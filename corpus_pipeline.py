@@ -16,6 +16,7 @@ from starmart.llm.mixing import mix_sources, repeating_weights
 from starmart.llm.packing import cut_documents, pack_pieces
 from starmart.llm.simhash import drop_near_duplicates
 from starmart.llm.suffix_dedup import remove_repeats
+from starmart.llm.texts import use_small_batches
 from starmart.llm.tokenizing import tokenizer_file
 from starmart.scratch import materialize
 
@@ -25,16 +26,19 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Null, empty and letterless texts go. A null ``lang`` is no reason to go, unless no document has one to learn from.
     """
+    use_small_batches(spark)
     return drop_rejected(docs, train_language_model(docs.where(~queries.held_out())))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies and near copies, repeated rows included, keep the document with the smallest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that still occurs twice, drop documents with nothing left, and recount ``n_chars``."""
+    use_small_batches(spark)
     cut = remove_repeats(docs, queries.MIN_REPEAT_BYTES)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in cut.columns else cut
 
@@ -46,6 +50,7 @@ def mix_to_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats included, and return its pieces with their ids, checksums and places."""
+    use_small_batches(spark)
     tokenizer = tokenizer_file(queries.PACKING_TOKENIZER)
     pieces = cut_documents(docs, tokenizer, queries.PACKING_END_ID, queries.SEQUENCE_LENGTH)
     return pack_pieces(pieces, queries.SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("token_ids"))

@@ -17,6 +17,7 @@ from starmart.llm.neighbours import build_index, search
 from starmart.llm.packing import cut_documents, pack_pieces
 from starmart.llm.simhash import simhash_groups
 from starmart.llm.suffix_dedup import repeated_spans
+from starmart.llm.texts import use_small_batches
 from starmart.llm.token_store import read_token_store, write_token_store
 from starmart.llm.tokenizing import tokenizer_file
 from starmart.llm.toxicity import learn_lexicon, score_toxicity
@@ -34,6 +35,8 @@ QUERY_EVERY, NEIGHBOURS = 100, 10
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Open a table of the folder, in a session that is set up for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -5,14 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import bounded_slices
+from starmart.llm.arrays import SLICE_BYTES, bounded_slices
 
 KEY = ["doc_key", "text_key"]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Make the session pass texts to Python a few megabytes at a time, unless it has a limit of its own.
+
+    Spark's default is 64 MB, of which the JVM and each worker hold several copies outside the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, str(SLICE_BYTES)))
+
+
 def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 

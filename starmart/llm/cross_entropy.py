@@ -6,7 +6,8 @@ of the smaller. A document's own n-grams are taken out of the background before
 
 The counts are exact, cover both corpora whole, and are never collected. Each block of documents sends its distinct
 n-grams with their counts to the shards that own them, and gets the totals back. A frequent n-gram thus costs one entry
-per block, however often it occurs.
+per block, however often it occurs. The vocabulary grows with the target too: its commonest tokens are broadcast, and
+each block looks up its other distinct tokens by a join.
 """
 
 from __future__ import annotations
@@ -19,16 +20,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import SLICE_BYTES, binary_column, bounded_batches, flat_bytes, offsets_of
 from starmart.llm.texts import document_id, text_bytes
 from starmart.llm.varints import pack_lists, unpack_lists
+from starmart.operators.keys import gapless_keys
 from starmart.scratch import materialize
 
 # The ids before those of the vocabulary's tokens. The end of a document also stands for the context before its start.
 END, UNKNOWN, RESERVED_IDS = 0, 1, 2
+# A longer token is represented by its digest, which bounds the size of the broadcast.
 MAX_TOKEN_BYTES = 64
 # 2^64 divided by the golden ratio, the usual multiplier for hashing.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -41,7 +45,7 @@ BYTE_KINDS = np.array(
     np.uint8,
 )
 
-BLOCK_COLUMNS = "doc_ids array<long>, n_tokens long, tokens binary"
+BLOCK_COLUMNS = "doc_ids array<long>, n_tokens long, tokens binary, unresolved array<binary>"
 SCORE_COLUMNS = "doc_id long, n_tokens long, target_bits double, background_bits double"
 
 
@@ -53,6 +57,15 @@ class _Corpus:
     tokens: int = 0
 
 
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The ``common`` tokens in the order of their ids, and ``token`` and ``id`` of the ``rare`` ones, if any."""
+
+    common: pa.Array
+    rare: DataFrame | None
+    ids: int
+
+
 @dataclass(frozen=True)
 class _Models:
     """What the two models have in common, and their sizes."""
@@ -95,41 +108,33 @@ def cross_entropy_difference(
     docs: DataFrame,
     target: DataFrame,
     order: int = 2,
-    vocabulary_size: int = 1 << 17,
     min_count: int = 2,
     prior: float = 500.0,
     block_bytes: int = SLICE_BYTES // 2,
+    broadcast_tokens: int = 1 << 19,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, its mean losses ``target_bits`` and ``background_bits``, and ``score``.
 
     The score is the first loss minus the second, so lower means more like ``target``, which needs only ``text``.
 
     Tokens are runs of letters and digits, runs of other visible characters, and the end of the document. The
-    vocabulary holds the ``vocabulary_size`` commonest tokens of up to 64 bytes that the target has ``min_count`` times;
-    both models count and score all others as one unknown token. ``prior`` is the weight, in occurrences, of the next
-    lower order. ``block_bytes`` sizes the work of a task and does not change the result.
+    vocabulary holds every token that the target has ``min_count`` times; both models count and score all others as one
+    unknown token. ``prior`` is the weight, in occurrences, of the next lower order. ``block_bytes`` and
+    ``broadcast_tokens`` size the work and memory of a task and do not change the result. N-grams are numbered in 63
+    bits, so an ``order`` too high for the vocabulary raises ``ValueError``: 2 allows 3 billion tokens, 3 two million.
 
     A null or empty text is scored by its end token alone. Every row is a document of its own, whether its id is null or
     repeated. With an empty target all tokens are unknown and the scores stay finite. No documents give no rows.
     """
-    if order < 1 or (vocabulary_size + RESERVED_IDS + 1) ** order >= 1 << 63:
-        raise ValueError(f"{order}-grams over {vocabulary_size} tokens cannot be numbered in 63 bits")
     target = target.select(F.lit(None).cast("long").alias("doc_id"), text_bytes())
-    vocabulary = _vocabulary(target, vocabulary_size, min_count)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_encode_block(batch, shared.value) for batch in bounded_batches(batches, block_bytes))
-
-    def blocks_of(texts: DataFrame, is_target: bool) -> DataFrame:
-        return texts.mapInArrow(encode, BLOCK_COLUMNS).withColumn("is_target", F.lit(is_target))
-
-    both = blocks_of(docs.select(document_id(), text_bytes()), False).unionByName(blocks_of(target, True))
-    blocks = materialize(both.withColumn("block", F.monotonically_increasing_id()))
+    vocabulary = _vocabulary(target, min_count, broadcast_tokens)
+    if order < 1 or (vocabulary.ids + 1) ** order >= 1 << 63:
+        raise ValueError(f"{order}-grams over {vocabulary.ids} tokens cannot be numbered in 63 bits")
+    blocks = _encoded_blocks(docs.select(document_id(), text_bytes()), target, vocabulary, block_bytes)
     totals = blocks.groupBy("is_target").agg(F.sum(F.size("doc_ids")), F.sum("n_tokens")).collect()
     sizes = {True: _Corpus(), False: _Corpus()} | {is_target: _Corpus(*size) for is_target, *size in totals}
     shards = 1 + order * (sizes[True].tokens + sizes[False].tokens) // block_bytes
-    models = _Models(order, len(vocabulary) + RESERVED_IDS, prior, shards, sizes[True], sizes[False])
+    models = _Models(order, vocabulary.ids, prior, shards, sizes[True], sizes[False])
 
     tallies = blocks.select("block", "is_target", "tokens").mapInArrow(
         partial(_tally_ngrams, models=models), "shard long, block long, is_target boolean, keys binary, counts binary"
@@ -153,25 +158,86 @@ def _split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     changes[offsets] = True
     cuts = np.flatnonzero(changes)
     visible = kinds[cuts[:-1]] != SPACE
-    return binary_column(data, cuts).filter(visible), offsets_of(visible)[np.searchsorted(cuts, offsets)]
+    tokens = _digest_long_tokens(binary_column(data, cuts).filter(visible))
+    return tokens, offsets_of(visible)[np.searchsorted(cuts, offsets)]
+
+
+def _digest_long_tokens(tokens: pa.Array) -> pa.Array:
+    """A digest begins with a space, which no token does."""
+    is_long = pc.greater(pc.binary_length(tokens), MAX_TOKEN_BYTES)
+    digests = [b" " + xxhash.xxh3_128_digest(token) for token in tokens.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(tokens, is_long, pa.array(digests)) if digests else tokens
 
 
-def _vocabulary(target: DataFrame, size: int, min_count: int) -> pa.Array:
+def _vocabulary(target: DataFrame, min_count: int, broadcast_tokens: int) -> _Vocabulary:
     def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             yield pa.record_batch(_split_tokens(batch["text"])[0].value_counts().flatten(), ["token", "n"])
 
-    tallies = target.mapInArrow(count_tokens, "token binary, n long").where(F.length("token") <= MAX_TOKEN_BYTES)
-    counts = tallies.groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    return counts.orderBy(F.desc("n"), "token").limit(size).toArrow()["token"].combine_chunks().cast(pa.binary())
+    tallies = target.mapInArrow(count_tokens, "token binary, n long")
+    counts = materialize(tallies.groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+    size, rare = counts.count(), None
+    if size > broadcast_tokens:
+        ranked = gapless_keys(counts.withColumn("rarity", -F.col("n")), "id", RESERVED_IDS - 1, ["rarity", "token"])
+        rare = materialize(ranked.where(F.col("id") >= RESERVED_IDS + broadcast_tokens).select("token", "id"))
+    common = counts.orderBy(F.desc("n"), "token").limit(broadcast_tokens).toArrow()["token"]
+    return _Vocabulary(common.combine_chunks().cast(pa.binary()), rare, RESERVED_IDS + size)
 
 
-def _encode_block(batch: pa.RecordBatch, vocabulary: pa.Array) -> pa.RecordBatch:
+def _encoded_blocks(docs: DataFrame, target: DataFrame, vocabulary: _Vocabulary, block_bytes: int) -> DataFrame:
+    """Both corpora as stored blocks: ``block``, ``is_target``, ``doc_ids``, ``n_tokens`` and the ids in ``tokens``."""
+    common = docs.sparkSession.sparkContext.broadcast(vocabulary.common)
+    has_rare, first_rare = vocabulary.rare is not None, RESERVED_IDS + len(vocabulary.common)
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_encode_block(batch, common.value, has_rare) for batch in bounded_batches(batches, block_bytes))
+
+    def blocks_of(texts: DataFrame, is_target: bool) -> DataFrame:
+        return texts.mapInArrow(encode, BLOCK_COLUMNS).withColumn("is_target", F.lit(is_target))
+
+    def resolve(tokens: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_resolve(tokens[row : row + 1], found[row], first_rare) for row in range(len(found))])
+
+    both = blocks_of(docs, False).unionByName(blocks_of(target, True))
+    blocks = materialize(both.withColumn("block", F.monotonically_increasing_id()))
+    if not has_rare:
+        return blocks
+    asked = blocks.select("block", F.posexplode("unresolved").alias("place", "token")).join(vocabulary.rare, "token")
+    answers = asked.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("found"))
+    answered = blocks.drop("unresolved").join(answers, "block", "left")
+    return materialize(answered.withColumn("tokens", F.arrow_udf(resolve, "binary")("tokens", "found")).drop("found"))
+
+
+def _encode_block(batch: pa.RecordBatch, common: pa.Array, has_rare: bool) -> pa.RecordBatch:
+    """One row of ``BLOCK_COLUMNS``. Ids after those of the common tokens stand for places in ``unresolved``."""
     tokens, offsets = _split_tokens(batch["text"])
-    ids = pc.index_in(tokens, value_set=vocabulary).fill_null(UNKNOWN - RESERVED_IDS).to_numpy() + RESERVED_IDS
-    ids = np.insert(ids, offsets[1:], END)
-    doc_ids, packed = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]), pack_lists(ids, [0, len(ids)])
-    return pa.record_batch({"doc_ids": doc_ids, "n_tokens": [len(ids)], "tokens": packed})
+    distinct = tokens.dictionary_encode()
+    # Searching this way round builds a hash table of the block's tokens only.
+    places = pc.index_in(common, value_set=distinct.dictionary).fill_null(-1).to_numpy()
+    used = np.flatnonzero(places >= 0)
+    id_of = np.full(len(distinct.dictionary), UNKNOWN)
+    id_of[places[used]] = RESERVED_IDS + used
+    unresolved = np.flatnonzero((id_of == UNKNOWN) & has_rare)
+    id_of[unresolved] = RESERVED_IDS + len(common) + np.arange(len(unresolved))
+    ids = np.insert(id_of[distinct.indices.to_numpy()], offsets[1:], END)
+    return pa.record_batch(
+        {
+            "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+            "n_tokens": [len(ids)],
+            "tokens": pack_lists(ids, [0, len(ids)]),
+            "unresolved": pa.ListArray.from_arrays([0, len(unresolved)], distinct.dictionary.take(unresolved)),
+        }
+    )
+
+
+def _resolve(tokens: pa.Array, found: pa.ListScalar, first_rare: int) -> pa.Array:
+    """One block's ``tokens`` with the ids that were ``found`` for its unresolved ones. The others are unknown."""
+    ids, offsets = unpack_lists(tokens)
+    id_of = np.arange(ids.max() + 1)
+    id_of[first_rare:] = UNKNOWN
+    if found.is_valid:
+        id_of[first_rare + found.values.field("place").to_numpy()] = found.values.field("id").to_numpy()
+    return pack_lists(id_of[ids], offsets)
 
 
 def _tally_ngrams(batches: Iterable[pa.RecordBatch], models: _Models) -> Iterator[pa.RecordBatch]:

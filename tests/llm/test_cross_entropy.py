@@ -18,13 +18,12 @@ from tests.support import rows_of
 PRIOR = 20.0
 
 
-def brute_force(rows, target_texts, order, vocabulary_size):
+def brute_force(rows, target_texts, order):
     def tokens(text):
         return re.findall(rb"[A-Za-z0-9\x80-\xff]+|[^\sA-Za-z0-9\x80-\xff]+", (text or "").encode())
 
     frequencies = Counter(token for text in target_texts for token in tokens(text))
-    ranked = sorted(frequencies, key=lambda token: (-frequencies[token], token))
-    vocabulary = {token for token in ranked[:vocabulary_size] if frequencies[token] >= 2}
+    vocabulary = {token for token in frequencies if frequencies[token] >= 2}
 
     def ngrams(text):
         known = [token if token in vocabulary else "unknown" for token in tokens(text)]
@@ -60,18 +59,22 @@ def test_packed_lists_come_back(lists):
     assert [part.tolist() for part in unpack_lists(pack_lists(values, offsets))] == [values.tolist(), offsets.tolist()]
 
 
-@pytest.mark.parametrize(("order", "targets", "block_bytes"), [(1, 40, 1 << 20), (2, 0, 1 << 20), (3, 40, 8000)])
-def test_losses_match_the_plain_models(spark, as_if_large, order, targets, block_bytes):
+@pytest.mark.parametrize(
+    ("order", "targets", "block_bytes", "broadcast"),
+    [(1, 40, 1 << 20, 1 << 19), (2, 0, 1 << 20, 300), (2, 40, 500, 0), (3, 40, 8000, 300)],
+)
+def test_losses_match_the_plain_models(spark, as_if_large, order, targets, block_bytes, broadcast):
+    long_word = "ka" * 100
     rows = [(number, prose(number, 80, ["aa", "bb"][number % 2]) + "?! ka ka") for number in range(60)]
-    rows += odd_documents()
-    target = [*[prose(-seed - 100, 100) + "." for seed in range(targets)], *[None][:targets]]
+    rows += [*odd_documents(), (2000, f"{long_word} lo"), (2001, f"{long_word}x lo")]
+    target = [*[prose(-seed - 100, 100) + f". {long_word}" for seed in range(targets)], *[None][:targets]]
     scores = cross_entropy_difference(
-        documents(spark, rows), documents(spark, zip(target), "text string"), order, 300, 2, PRIOR, block_bytes
+        documents(spark, rows), documents(spark, zip(target), "text string"), order, 2, PRIOR, block_bytes, broadcast
     )
     # A shard or block then reaches Python in several batches.
     with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1k"}):
         found = rows_of(scores)
-    assert found == [pytest.approx(row) for row in nulls_first(brute_force(rows, target, order, 300))]
+    assert found == [pytest.approx(row) for row in nulls_first(brute_force(rows, target, order))]
 
 
 def test_unseen_documents_of_the_wanted_kind_score_lowest(spark):
@@ -81,5 +84,11 @@ def test_unseen_documents_of_the_wanted_kind_score_lowest(spark):
     assert rows_of(best.select("doc_id")) == list(zip(range(20)))
 
 
+def test_an_order_too_high_for_the_vocabulary_is_refused(spark):
+    docs = documents(spark, [(1, prose(1, 2000))])
+    with pytest.raises(ValueError, match="63 bits"):
+        cross_entropy_difference(docs, docs, order=12)
+
+
 def test_no_documents(spark):
     assert rows_of(cross_entropy_difference(documents(spark, []), documents(spark, [(1, "ka ka")]))) == []

@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.frames import local_frame
 from starmart.llm.arrays import SLICE_BYTES, binary_column, bounded_batches, flat_bytes, offsets_of
 from starmart.llm.texts import document_id, text_bytes
 from starmart.llm.varints import pack_lists, unpack_lists
@@ -46,6 +47,7 @@ BYTE_KINDS = np.array(
 )
 
 BLOCK_COLUMNS = "doc_ids array<long>, n_tokens long, tokens binary, unresolved array<binary>"
+TALLY_COLUMNS = "shard long, block long, is_target boolean, keys binary, counts binary"
 SCORE_COLUMNS = "doc_id long, n_tokens long, target_bits double, background_bits double"
 
 
@@ -59,10 +61,10 @@ class _Corpus:
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The ``common`` tokens in the order of their ids, and ``token`` and ``id`` of the ``rare`` ones, if any."""
+    """The ``common`` tokens in the order of their ids, and ``token`` and ``id`` of the ``rare`` ones."""
 
     common: pa.Array
-    rare: DataFrame | None
+    rare: DataFrame
     ids: int
 
 
@@ -72,11 +74,21 @@ class _Models:
 
     order: int
     ids: int
+    first_rare: int
     prior: float
     shards: int
     target: _Corpus
     background: _Corpus
 
+    def token_ids(self, block: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """One block's ``tokens``, with the ids that were ``found`` for its unresolved ones. The others are unknown."""
+        ids, found = unpack_lists(block["tokens"])[0], block["found"][0]
+        id_of = np.arange(ids.max() + 1)
+        id_of[self.first_rare :] = UNKNOWN
+        if found.is_valid:
+            id_of[self.first_rare + found.values.field("place").to_numpy()] = found.values.field("id").to_numpy()
+        return id_of[ids]
+
     def ngram_keys(self, tokens: np.ndarray) -> list[np.ndarray]:
         """For each order, the number of the n-gram that ends at each token. No two orders share a number."""
         keys = [tokens + 1]
@@ -87,7 +99,9 @@ class _Models:
         return keys
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        return (((keys.view(np.uint64) * MIXER) >> 32) * self.shards >> 32).astype(np.min_scalar_type(self.shards))
+        """Keys with one quotient by ``shards`` go to different shards, so the quotient names a key in its shard."""
+        turns = ((keys // self.shards).view(np.uint64) * MIXER) >> 32
+        return ((keys.view(np.uint64) + turns) % self.shards).astype(np.min_scalar_type(self.shards))
 
     def bits(
         self, corpus: _Corpus, counts: list[np.ndarray], begins: np.ndarray, own_tokens: np.ndarray | int
@@ -134,18 +148,18 @@ def cross_entropy_difference(
     totals = blocks.groupBy("is_target").agg(F.sum(F.size("doc_ids")), F.sum("n_tokens")).collect()
     sizes = {True: _Corpus(), False: _Corpus()} | {is_target: _Corpus(*size) for is_target, *size in totals}
     shards = 1 + order * (sizes[True].tokens + sizes[False].tokens) // block_bytes
-    models = _Models(order, vocabulary.ids, prior, shards, sizes[True], sizes[False])
+    first_rare = RESERVED_IDS + len(vocabulary.common)
+    models = _Models(order, vocabulary.ids, first_rare, prior, shards, sizes[True], sizes[False])
 
-    tallies = blocks.select("block", "is_target", "tokens").mapInArrow(
-        partial(_tally_ngrams, models=models), "shard long, block long, is_target boolean, keys binary, counts binary"
-    )
+    # Counting and scoring read exactly the same rows and columns, so Spark shuffles the blocks once for the two.
+    resolved = _with_rare_ids(blocks, vocabulary.rare)
+    tallies = resolved.mapInArrow(partial(_tally_ngrams, models=models), TALLY_COLUMNS)
     replies = tallies.groupBy("shard").applyInArrow(_total_shard, "block long, shard long, totals binary")
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _score_block(block, replies, models)
+        return pa.table({}) if block["is_target"][0].as_py() else _score_block(block, replies, models)
 
-    asking = blocks.where("NOT is_target").select("block", "doc_ids", "tokens")
-    scored = asking.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, SCORE_COLUMNS)
+    scored = resolved.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, SCORE_COLUMNS)
     return scored.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 
@@ -176,7 +190,7 @@ def _vocabulary(target: DataFrame, min_count: int, broadcast_tokens: int) -> _Vo
 
     tallies = target.mapInArrow(count_tokens, "token binary, n long")
     counts = materialize(tallies.groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
-    size, rare = counts.count(), None
+    size, rare = counts.count(), local_frame(target.sparkSession, [], "token binary, id long")
     if size > broadcast_tokens:
         ranked = gapless_keys(counts.withColumn("rarity", -F.col("n")), "id", RESERVED_IDS - 1, ["rarity", "token"])
         rare = materialize(ranked.where(F.col("id") >= RESERVED_IDS + broadcast_tokens).select("token", "id"))
@@ -185,9 +199,9 @@ def _vocabulary(target: DataFrame, min_count: int, broadcast_tokens: int) -> _Vo
 
 
 def _encoded_blocks(docs: DataFrame, target: DataFrame, vocabulary: _Vocabulary, block_bytes: int) -> DataFrame:
-    """Both corpora as stored blocks: ``block``, ``is_target``, ``doc_ids``, ``n_tokens`` and the ids in ``tokens``."""
+    """Both corpora as stored blocks: ``block``, ``is_target`` and the ``BLOCK_COLUMNS``."""
     common = docs.sparkSession.sparkContext.broadcast(vocabulary.common)
-    has_rare, first_rare = vocabulary.rare is not None, RESERVED_IDS + len(vocabulary.common)
+    has_rare = vocabulary.ids > RESERVED_IDS + len(vocabulary.common)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_encode_block(batch, common.value, has_rare) for batch in bounded_batches(batches, block_bytes))
@@ -195,17 +209,15 @@ def _encoded_blocks(docs: DataFrame, target: DataFrame, vocabulary: _Vocabulary,
     def blocks_of(texts: DataFrame, is_target: bool) -> DataFrame:
         return texts.mapInArrow(encode, BLOCK_COLUMNS).withColumn("is_target", F.lit(is_target))
 
-    def resolve(tokens: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_resolve(tokens[row : row + 1], found[row], first_rare) for row in range(len(found))])
-
     both = blocks_of(docs, False).unionByName(blocks_of(target, True))
-    blocks = materialize(both.withColumn("block", F.monotonically_increasing_id()))
-    if not has_rare:
-        return blocks
-    asked = blocks.select("block", F.posexplode("unresolved").alias("place", "token")).join(vocabulary.rare, "token")
+    return materialize(both.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _with_rare_ids(blocks: DataFrame, rare: DataFrame) -> DataFrame:
+    """Replace ``unresolved`` by ``found``: the place and id of each of those tokens that the vocabulary has."""
+    asked = blocks.select("block", F.posexplode("unresolved").alias("place", "token")).join(rare, "token")
     answers = asked.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("found"))
-    answered = blocks.drop("unresolved").join(answers, "block", "left")
-    return materialize(answered.withColumn("tokens", F.arrow_udf(resolve, "binary")("tokens", "found")).drop("found"))
+    return blocks.drop("unresolved").join(answers.hint("merge"), "block", "left")
 
 
 def _encode_block(batch: pa.RecordBatch, common: pa.Array, has_rare: bool) -> pa.RecordBatch:
@@ -230,24 +242,17 @@ def _encode_block(batch: pa.RecordBatch, common: pa.Array, has_rare: bool) -> pa
     )
 
 
-def _resolve(tokens: pa.Array, found: pa.ListScalar, first_rare: int) -> pa.Array:
-    """One block's ``tokens`` with the ids that were ``found`` for its unresolved ones. The others are unknown."""
-    ids, offsets = unpack_lists(tokens)
-    id_of = np.arange(ids.max() + 1)
-    id_of[first_rare:] = UNKNOWN
-    if found.is_valid:
-        id_of[first_rare + found.values.field("place").to_numpy()] = found.values.field("id").to_numpy()
-    return pack_lists(id_of[ids], offsets)
-
-
 def _tally_ngrams(batches: Iterable[pa.RecordBatch], models: _Models) -> Iterator[pa.RecordBatch]:
-    """For each block and shard, the block's distinct n-grams, ascending and stored as differences, and their counts."""
+    """For each block and shard, the block's distinct n-grams and their counts.
+
+    Keys are sent as differences between their ascending quotients, which stay as short however many shards there are.
+    """
     for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        keys = np.concatenate(models.ngram_keys(unpack_lists(block["tokens"])[0]))
+        keys = np.concatenate(models.ngram_keys(models.token_ids(block)))
         keys, counts = np.unique(keys, return_counts=True)
         owners = models.shard_of(keys)
         by_shard = np.argsort(owners, kind="stable")
-        keys, (shards, firsts) = keys[by_shard], np.unique(owners[by_shard], return_index=True)
+        keys, (shards, firsts) = keys[by_shard] // models.shards, np.unique(owners[by_shard], return_index=True)
         gaps, offsets = np.diff(keys, prepend=0), np.append(firsts, len(keys))
         gaps[firsts] = keys[firsts]
         sender = {name: pa.repeat(block[name][0], len(shards)) for name in ("block", "is_target")}
@@ -268,7 +273,7 @@ def _total_shard(tallies: pa.Table) -> pa.Table:
 
 
 def _score_block(block: pa.Table, replies: pa.Table, models: _Models) -> pa.Table:
-    tokens = unpack_lists(block["tokens"])[0]
+    tokens = models.token_ids(block)
     begins = np.roll(tokens, 1) == END
     document = np.cumsum(begins) - 1
     sizes = np.bincount(document)

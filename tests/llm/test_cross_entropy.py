@@ -84,6 +84,14 @@ def test_unseen_documents_of_the_wanted_kind_score_lowest(spark):
     assert rows_of(best.select("doc_id")) == list(zip(range(20)))
 
 
+def test_blocks_are_shuffled_once_for_counting_and_scoring(spark):
+    docs = documents(spark, [(number, prose(number, 200)) for number in range(20)])
+    scores = cross_entropy_difference(docs, docs, broadcast_tokens=10)
+    assert len(scores.collect()) == 20
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[[^\]]*\btokens#", plan)
+
+
 def test_an_order_too_high_for_the_vocabulary_is_refused(spark):
     docs = documents(spark, [(1, prose(1, 2000))])
     with pytest.raises(ValueError, match="63 bits"):

@@ -33,7 +33,7 @@ MAX_BUCKETS = 1 << 16
 SORT_ROWS = 40_000
 
 # A span without ``text`` is known to repeat. One with its text has yet to be compared.
-SPAN_COLUMNS = "doc_key long, text_key int, start int, stop int, text binary"
+SPAN_COLUMNS = "doc_key long, text_key long, start int, stop int, text binary"
 RUN_COLUMNS = f"{SPAN_COLUMNS}, bucket int, lead short"
 CUT_TYPE = pa.struct({"spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})), "kept": pa.binary()})
 
@@ -136,7 +136,7 @@ def _lone_anchors(texts: DataFrame, shape: WindowShape) -> DataFrame:
                 anchors = (runs.anchor - buffer.offsets[runs.row]).astype(np.int32)
                 yield _keyed(batch, runs.row, anchor=anchors, head=buffer.head_hashes(runs.anchor))
 
-    anchors = texts.mapInArrow(anchor_hashes, "doc_key long, text_key int, anchor int, head long")
+    anchors = texts.mapInArrow(anchor_hashes, "doc_key long, text_key long, anchor int, head long")
     counted = anchors.groupBy("head").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in [*KEY, "anchor"]])
     return counted.where("n = 1").repartition(*KEY).groupBy(*KEY).agg(F.collect_list("anchor").alias("lone"))
 

@@ -50,7 +50,7 @@ class WindowShape:
     def key_type(self) -> np.dtype:
         """The order of all windows, bytewise. Equal windows are adjacent, and their places tell them apart."""
         content = [("head", f"S{self.head}"), ("lead", ">u2"), ("window", f"S{self.length}")]
-        return np.dtype([*content, ("doc_key", ">i8"), ("text_key", ">i4"), ("start", ">i4")])
+        return np.dtype([*content, ("doc_key", ">i8"), ("text_key", ">i8"), ("start", ">i4")])
 
 
 class Runs(NamedTuple):

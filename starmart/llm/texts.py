@@ -34,9 +34,11 @@ def text_bytes(column: str = "text") -> Column:
 def document_key() -> list[Column]:
     """The ``KEY`` columns, by which results are joined back to documents.
 
-    They are never null, and they keep different texts apart even if those share an id or have none.
+    They are never null, and they keep different texts apart even if millions share an id or have none: by 64 bits of
+    hash within an id, and by 128 without one.
     """
-    return [F.coalesce(document_id(), F.xxhash64(text_bytes())).alias(KEY[0]), F.hash(text_bytes()).alias(KEY[1])]
+    text_key = F.xxhash64(F.lit(KEY[1]), text_bytes())
+    return [F.coalesce(document_id(), F.xxhash64(text_bytes())).alias(KEY[0]), text_key.alias(KEY[1])]
 
 
 def keyed_rows(docs: DataFrame, *more: Column) -> DataFrame:

@@ -33,9 +33,9 @@ def no_show_cases(staged: Mapping[str, DataFrame]) -> DataFrame:
     parties = skew_join(tickets, bookings.select("book_ref", "count", "book_date"), "book_ref").drop("book_ref")
     departed = staged["flights"].dropna(subset=["scheduled_departure", "actual_departure"])
 
-    segments = staged["ticket_flights"]
-    cases = segments.groupBy(*SEGMENT_KEY).agg(F.min(normalize_label("fare_conditions")).alias("fare_class"))
-    cases = with_no_show(cases, staged["boarding_passes"], keys_from=segments)
+    segments = staged["ticket_flights"].select(*SEGMENT_KEY, "fare_conditions")
+    cases = with_no_show(segments, staged["boarding_passes"], keys_from=segments)
+    cases = cases.groupBy(*SEGMENT_KEY, "no_show").agg(F.min(normalize_label("fare_conditions")).alias("fare_class"))
     cases = skew_join(cases, departed.select("flight_id", "scheduled_departure"), "flight_id", keys_from=segments)
     cases = skew_join(cases, parties, "ticket_no", "left", keys_from=segments)
     return cases.select(

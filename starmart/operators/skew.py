@@ -26,6 +26,8 @@ SAMPLE_BYTES_PER_HOT_KEY = 2048
 MAX_BROADCAST_ROWS = 1_000_000
 # The number of key ranges that a lookup pushes into a scan. More keys than this share ranges.
 KEY_RANGES = 32
+# A task can join and aggregate this many narrow rows in a few hundred MB.
+ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,16 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def partitions_for(*tables: DataFrame) -> int:
+    """The number of partitions that gives a task at most about ``ROWS_PER_TASK`` rows of some stored tables.
+
+    Adaptive execution sizes partitions by compressed bytes and never adds any to an aggregate. Narrow rows compress so
+    well that a task then holds many millions of them.
+    """
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(sum(table.count() for table in tables) / ROWS_PER_TASK))
+
+
 class KeySample:
     """The hot values of several sets of key columns of one table, counted in one pass when first asked for.
 
@@ -102,6 +114,17 @@ def find_hot_keys(rows: DataFrame | KeySample, keys: Sequence[str]) -> HotKeys |
     return (rows if isinstance(rows, KeySample) else KeySample(rows, keys)).hot_keys(keys)
 
 
+def distinct_keys(rows: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """The distinct values of ``keys``, in a fixed number of ``partitions``.
+
+    Nearly unique keys gain nothing from being gathered in memory before the shuffle, so only hot ones are.
+    """
+    values = rows.select(*keys)
+    if hot := find_hot_keys(values, keys):
+        values = values.where(~hot.matches).union(values.where(hot.matches).distinct())
+    return values.repartition(partitions, *keys).distinct()
+
+
 def narrow_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """A large ``table`` cut down to the values of ``key`` in ``rows`` if those can be broadcast; otherwise all of it.
 
@@ -150,6 +173,7 @@ def skew_join(
     *,
     keys_from: DataFrame | KeySample | None = None,
     lookup_repeats: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The result of ``rows.join(lookup, on, how)`` for an inner, left, left_semi or left_anti join.
 
@@ -158,24 +182,29 @@ def skew_join(
     needed ones first.
 
     If ``rows`` is itself a join, pass the stored table that its keys come from as ``keys_from``; finding hot keys then
-    does not run that join again. Set ``lookup_repeats`` if a key may be hot in ``lookup`` too.
+    does not run that join again. Set ``lookup_repeats`` if a key may be hot in ``lookup`` too. ``partitions`` fixes the
+    number of tasks that join, and that do whatever follows before the next shuffle.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Cannot salt a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
+    salts = []
+
+    def dealt(side: DataFrame) -> DataFrame:
+        return side.repartition(partitions, *keys, *salts) if partitions else side
+
+    if fits_broadcast(lookup) and not partitions:
         return rows.join(lookup, keys, how)
     if lookup_repeats and how in ("left_semi", "left_anti"):
         lookup, lookup_repeats = lookup.select(keys).distinct(), False
 
     hot_rows = find_hot_keys(rows if keys_from is None else keys_from, keys)
     hot_lookup = find_hot_keys(lookup, keys) if lookup_repeats else None
-    salts = []
     if hot_rows:
         rows, lookup = _spread(rows, hot_rows, "_row_salt"), _copy(lookup, hot_rows, "_row_salt")
         salts.append("_row_salt")
     if not hot_lookup:
-        return rows.join(lookup, keys + salts, how).drop(*salts)
+        return dealt(rows).join(dealt(lookup), keys + salts, how).drop(*salts)
 
     rows = _copy(rows, hot_lookup, "_lookup_salt")
     lookup = _spread(lookup, hot_lookup, "_lookup_salt").withColumn("_matched", F.lit(True))
@@ -184,4 +213,4 @@ def skew_join(
     # and keep one copy.
     null_key = F.greatest(F.lit(False), *[F.col(key).isNull() for key in keys])
     wanted = F.col("_matched") | ~hot_lookup.matches | (null_key & (F.col("_lookup_salt") == 0))
-    return rows.join(lookup, keys + salts, how).where(wanted).drop("_matched", *salts)
+    return dealt(rows).join(dealt(lookup), keys + salts, how).where(wanted).drop("_matched", *salts)

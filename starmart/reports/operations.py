@@ -18,7 +18,7 @@ from starmart.functions.times import (
     utc_month,
 )
 from starmart.operators.ordered import Ordering, percentiles, running_totals
-from starmart.operators.skew import skew_join
+from starmart.operators.skew import distinct_keys, partitions_for, skew_join
 from starmart.plans.staging import staged_tables
 from starmart.reports.segments import tickets_per_flight
 from starmart.sources.extracts import ROUTE, SEGMENT_KEY, raw_tables
@@ -89,9 +89,14 @@ def flight_load_factor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def with_no_show(segments: DataFrame, passes: DataFrame, keys_from: DataFrame) -> DataFrame:
-    """Add ``no_show``: true for segments without any boarding pass."""
-    checked_in = passes.select(*SEGMENT_KEY).distinct().withColumn("no_show", F.lit(False))
-    return skew_join(segments, checked_in, SEGMENT_KEY, "left", keys_from=keys_from).fillna(True, "no_show")
+    """Add ``no_show``: true for segments without any boarding pass.
+
+    ``keys_from`` is the stored table behind ``segments``. Larger tables take more tasks, not more memory in each.
+    """
+    partitions = partitions_for(keys_from, passes)
+    checked_in = distinct_keys(passes, SEGMENT_KEY, partitions).withColumn("no_show", F.lit(False))
+    matched = skew_join(segments, checked_in, SEGMENT_KEY, "left", keys_from=keys_from, partitions=partitions)
+    return matched.fillna(True, "no_show")
 
 
 def route_no_show_rates(spark: SparkSession, source_dir: str) -> DataFrame:

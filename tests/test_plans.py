@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.network.paths import earliest_arrival_times
 from starmart.operators import graphs
@@ -10,6 +11,7 @@ from starmart.plans.fact import ROLES, fact_rows
 from starmart.plans.staging import staged_tables
 from starmart.quality import orphans, profiling, reconciliation
 from starmart.reports import fares, journeys, operations, passengers, revenue
+from starmart.session import session_settings
 from tests.support import physical_plan
 
 
@@ -56,6 +58,18 @@ def test_the_fact_load_salts_its_hot_flight_and_shuffles_each_input_once(spark,
     assert (plan.count("Exchange"), plan.count("REBALANCE")) == (5, 1)
 
 
+def test_no_task_matches_millions_of_segments_with_their_passes(spark):
+    def numbered(step):
+        return spark.range(0, 3_000_000, step).selectExpr("cast(id AS string) AS ticket_no", "id % 1000 AS flight_id")
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        matched = operations.with_no_show(numbered(1), numbered(3), keys_from=numbered(1))
+        tasks = matched.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("no_show")).collect()
+    _, segments, no_shows = zip(*tasks)
+    assert (sum(segments), sum(no_shows)) == (3_000_000, 2_000_000)
+    assert max(segments) < 1_000_000
+
+
 @pytest.fixture
 def iterated_plans(monkeypatch):
     plans, checkpoint = [], graphs.checkpoint

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.frames import local_frame
 from starmart.operators.cubes import cube_with_distinct
 from starmart.operators.ordered import Ordering, order_statistics, percentiles, running_totals, with_neighbours
-from starmart.operators.skew import find_hot_keys, narrow_to, skew_join
+from starmart.operators.skew import distinct_keys, find_hot_keys, narrow_to, skew_join
 from starmart.session import session_settings
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -39,6 +39,20 @@ def test_salted_join_equals_plain_join(spark, as_if_large, how, lookup_repeats):
     assert_same_rows(salted, rows.join(lookup, ["k1", "k2"], how))
 
 
+@pytest.mark.parametrize("lookup_repeats", [False, True])
+def test_a_salted_join_keeps_a_fixed_number_of_partitions(spark, as_if_large, lookup_repeats):
+    rows, lookup = skewed(spark, 1, [("a", 1), (None, 3)], "x"), skewed(spark, 2, [("a", 1), ("b", 7)], "y")
+    salted = skew_join(rows, lookup, ["k1", "k2"], "left", lookup_repeats=lookup_repeats, partitions=7)
+    assert salted.rdd.getNumPartitions() == 7
+    assert_same_rows(salted, rows.join(lookup, ["k1", "k2"], "left"))
+
+
+def test_distinct_keys_lose_neither_hot_nor_null_keys(spark, as_if_large):
+    rows = skewed(spark, 1, [("a", 1), (None, 3)], "x")
+    assert find_hot_keys(rows, ["k1", "k2"])
+    assert_same_rows(distinct_keys(rows, ["k1", "k2"], 5), rows.select("k1", "k2").distinct())
+
+
 @pytest.mark.parametrize("hot_side", ["rows", "lookup"])
 def test_copies_of_one_row_are_spread_over_tasks(spark, as_if_large, hot_side):
     copies = spark.range(6000, numPartitions=2).selectExpr("if(id % 2 = 0, 1, id) AS id")

@@ -29,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # A zone with an odd offset and daylight saving exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
+            # Cost tests look up each stage of their jobs. Beyond this limit Spark forgets even new skipped stages.
+            "spark.ui.retainedStages": "100000",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -77,6 +77,7 @@ class KeySample:
     def __init__(self, rows: DataFrame, *key_sets: Sequence[str]):
         self._labels = {tuple(keys): f"key_{number}" for number, keys in enumerate(key_sets)}
         self._values = rows.select(*dict.fromkeys(key for keys in key_sets for key in keys))
+        self.schema = self._values.schema
 
     def hot_keys(self, keys: Sequence[str]) -> HotKeys | None:
         """The values of ``keys``, null included, that hold too many rows for one task; ``None`` if there is none."""
@@ -88,6 +89,10 @@ class KeySample:
         literals = [F.struct(*[F.lit(value[key]).cast(types[key]).alias(key) for key in keys]) for value, _ in hot]
         return HotKeys(F.struct(*keys).isin(literals), max(2, *[parts for _, parts in hot]))
 
+    def partitions(self) -> int:
+        """``partitions_for`` the whole table."""
+        return partitions_for(self._values)
+
     @cached_property
     def _hot_rows(self) -> list[tuple[Row, int]]:
         settings, size = _settings(self._values), estimated_bytes(self._values)
@@ -214,3 +219,36 @@ def skew_join(
     null_key = F.greatest(F.lit(False), *[F.col(key).isNull() for key in keys])
     wanted = F.col("_matched") | ~hot_lookup.matches | (null_key & (F.col("_lookup_salt") == 0))
     return dealt(rows).join(dealt(lookup), keys + salts, how).where(wanted).drop("_matched", *salts)
+
+
+def nested_join(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], lookup: DataFrame, key: str, *, keys_from: KeySample
+) -> DataFrame:
+    """The rows of ``rows.join(details, keys, "left").join(lookup, key)``, where ``key`` is one of ``keys``.
+
+    Separate joins would shuffle ``rows`` twice. Here all three tables are dealt out by ``key``, and both joins run
+    within those partitions. A hot ``key`` is spread by all of ``keys``, which keeps a row with its details. That cannot
+    split a hot value of ``keys``, which therefore takes separate joins.
+
+    ``keys_from`` must sample ``keys`` and ``[key]`` in both ``rows`` and ``details``.
+    """
+    if fits_broadcast(details) or fits_broadcast(lookup) or keys_from.hot_keys(keys):
+        detailed = skew_join(rows, details, keys, "left", keys_from=keys_from, lookup_repeats=True)
+        return skew_join(detailed, lookup, key, keys_from=keys_from)
+
+    partitions, salt = keys_from.partitions(), "_row_salt"
+    hot = keys_from.hot_keys([key]) or HotKeys(F.lit(False), 1)
+    every_partition = F.sequence(F.lit(0), F.lit(partitions - 1))
+    by_key, by_keys = (F.pmod(F.hash(*columns), F.lit(partitions)) for columns in ([key], keys))
+
+    def dealt(side: DataFrame, partition: Column) -> DataFrame:
+        # Keys go last. The other columns repeat from row to row, and compress better side by side.
+        shared = {field.name: field.dataType for field in keys_from.schema if field.name in side.columns}
+        typed = side.select(*side.drop(*shared).columns, *[F.col(name).cast(kind) for name, kind in shared.items()])
+        return typed.withColumn(salt, partition).repartitionById(partitions, salt)
+
+    rows, details = (dealt(side, F.when(hot.matches, by_keys).otherwise(by_key)) for side in (rows, details))
+    lookup = dealt(lookup, F.explode(F.when(hot.matches, every_partition).otherwise(F.array(by_key))))
+    # With the same leading keys, the second join finds its rows sorted by the first.
+    joined = rows.join(details, list(dict.fromkeys([key, salt, *keys])), "left").join(lookup, [key, salt])
+    return joined.select(*dict.fromkeys([*lookup.columns, *rows.columns, *details.columns])).drop(salt)

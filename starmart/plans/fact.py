@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.errors import MissingTableError
 from starmart.functions.times import date_key, minutes_between, utc_day
 from starmart.operators.inserts import truncate_reload
-from starmart.operators.skew import KeySample, narrow_to, skew_join
+from starmart.operators.skew import KeySample, narrow_to, nested_join, skew_join
 from starmart.plans.calendar import DIM_DATE, load_calendar
 from starmart.plans.dimensions import DIM_AIRCRAFT, DIM_AIRPORT, DIM_PASSENGER, DIMENSIONS, upsert_dimensions
 from starmart.plans.staging import staged_tables
@@ -118,11 +118,13 @@ def ticket_passengers(mart: Snapshot, tickets: DataFrame, needed_by: DataFrame)
 def fact_rows(mart: Snapshot, staged: Mapping[str, DataFrame], without: Collection[str] = ()) -> DataFrame:
     """Fact rows, without ids and load time, from staged tables and the dimensions stored in ``mart``.
 
-    Segments are shuffled while they are still narrow, and take on their flight's many columns last. They are then
-    regrouped by month, because straight from the joins every task would write a file for every month.
+    Segments are shuffled while they are still narrow: once to meet their ticket, and once to meet both their passes and
+    their flight's many columns. They are then regrouped by month, because straight from the joins every task would
+    write a file for every month.
     """
     require_dimensions(mart, without)
-    rows = segments = staged["ticket_flights"].select(*SEGMENT_COLUMNS)
+    # With the ticket number last, the values that repeat lie side by side and compress better in a shuffle.
+    rows = segments = staged["ticket_flights"].select(*reversed(SEGMENT_COLUMNS))
     passes = staged["boarding_passes"].select(*SEGMENT_KEY, "boarding_no", "seat_no")
     # Repeated passes multiply rows, so either table can make a key hot.
     keys = segments.select(*SEGMENT_KEY).union(passes.select(*SEGMENT_KEY))
@@ -130,8 +132,8 @@ def fact_rows(mart: Snapshot, staged: Mapping[str, DataFrame], without: Collecti
     if "passenger" not in without:
         passengers = ticket_passengers(mart, staged["tickets"], segments)
         rows = skew_join(rows, passengers, "ticket_no", "left", keys_from=sample)
-    rows = skew_join(rows, passes, SEGMENT_KEY, "left", keys_from=sample, lookup_repeats=True)
-    rows = skew_join(rows, flight_facts(mart, staged["flights"], without), "flight_id", keys_from=sample)
+    flights = flight_facts(mart, staged["flights"], without)
+    rows = nested_join(rows, passes, SEGMENT_KEY, flights, "flight_id", keys_from=sample)
     return FACT_BOARDINGS.in_even_files(rows)
 
 

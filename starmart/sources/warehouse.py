@@ -167,7 +167,7 @@ class Load(Snapshot):
     def retire(self, table: Table, keys: DataFrame) -> None:
         """Take out the stored rows that equal a row of ``keys`` in all its columns. Only ``keys`` are written."""
         generation = len(self.retirements(table.name)) + 1
-        folders, _ = self._write(table.name, keys.withColumn(_GENERATION, F.lit(generation)), None, {})
+        folders, _ = self._write(table.name, keys.withColumn(_GENERATION, F.lit(generation)), None, {}, is_lookup=True)
         self._list_retirement(table, keys.columns, folders)
 
     def revise(self, table: Table, rows: DataFrame, key: Sequence[str], **measures: Column) -> dict:
@@ -191,7 +191,8 @@ class Load(Snapshot):
             rows = rows.sortWithinPartitions(table.sorted_by)
         if generation:
             rows = rows.withColumn(_GENERATION, F.lit(generation))
-        folders, measured = self._write(table.name, rows, table.partition() if table.partition_by else None, measures)
+        partition = table.partition() if table.partition_by else None
+        folders, measured = self._write(table.name, rows, partition, measures, is_lookup=bool(table.sorted_by))
         self._update(table.name, folders=self.folders(table.name) + folders)
         return folders, measured
 
@@ -202,17 +203,23 @@ class Load(Snapshot):
     def _update(self, name: str, **changes: list | dict) -> None:
         self.tables[name] = {**self.tables[name], **changes}
 
-    def _write(self, name: str, rows: DataFrame, partition: Column | None, measures: dict) -> tuple[list[str], dict]:
+    def _write(
+        self, name: str, rows: DataFrame, partition: Column | None, measures: dict, is_lookup: bool = False
+    ) -> tuple[list[str], dict]:
+        # Parquet's version 2 stores ids and codes as differences from the row before. That would shrink the sorted keys
+        # of a lookup to almost nothing, and Spark, which goes by file size, would broadcast far too many of them.
+        options = {"compression": "zstd", "parquet.writer.version": "v1" if is_lookup else "v2"}
         root = self.warehouse.folder
         folder = self.warehouse.new_folder(name)
         observation = Observation()
         aggregates = [measure.alias(label) for label, measure in {"rows": F.count("*"), **measures}.items()]
         rows = rows.observe(observation, *aggregates)
         if partition is None:
-            rows.write.parquet(root.path(folder))
+            rows.write.options(**options).parquet(root.path(folder))
             folders = [folder]
         else:
-            rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION).parquet(root.path(folder))
+            rows = rows.withColumn(_PARTITION, partition)
+            rows.write.options(**options).partitionBy(_PARTITION).parquet(root.path(folder))
             folders = [f"{folder}/{entry}" for entry in root.entries(folder) if entry.startswith(_PARTITION)]
         measured = dict(observation.get)
         log.info("Wrote %d rows for %s", measured["rows"], name)

@@ -12,7 +12,7 @@ from starmart.plans.staging import staged_tables
 from starmart.quality import orphans, profiling, reconciliation
 from starmart.reports import fares, journeys, operations, passengers, revenue
 from starmart.session import session_settings
-from tests.support import physical_plan
+from tests.support import physical_plan, write_extracts
 
 
 @pytest.mark.parametrize(
@@ -58,6 +58,15 @@ def test_the_fact_load_salts_its_hot_flight_and_shuffles_each_input_once(spark,
     assert (plan.count("Exchange"), plan.count("REBALANCE")) == (5, 1)
 
 
+def test_segments_meet_their_passes_and_flights_in_one_shuffle(spark, tmp_path, as_if_large, warehouse):
+    keys = [(f"T{number}", 1 if number % 2 else number) for number in range(200)]
+    folder = write_extracts(tmp_path / "extracts", flights=[(1,), (2,)], ticket_flights=keys, boarding_passes=keys * 2)
+    facts = fact_rows(warehouse.snapshot(), staged_tables(spark, folder), without=ROLES)
+    plan = physical_plan(facts)
+    # Segments, passes and flights, and the regrouping by month.
+    assert (plan.count("Exchange"), plan.count("REBALANCE"), facts.count()) == (4, 1, 202)
+
+
 def test_no_task_matches_millions_of_segments_with_their_passes(spark):
     def numbered(step):
         return spark.range(0, 3_000_000, step).selectExpr("cast(id AS string) AS ticket_no", "id % 1000 AS flight_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.frames import local_frame
 from starmart.operators.cubes import cube_with_distinct
 from starmart.operators.ordered import Ordering, order_statistics, percentiles, running_totals, with_neighbours
-from starmart.operators.skew import distinct_keys, find_hot_keys, narrow_to, skew_join
+from starmart.operators.skew import KeySample, distinct_keys, find_hot_keys, narrow_to, nested_join, skew_join
 from starmart.session import session_settings
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -74,6 +74,33 @@ def test_a_rerun_task_sends_each_row_the_same_way_whatever_its_input_order(spark
     assert placement(999 - F.col("id")) == forwards
 
 
+def joined_by_k2(rows, details, lookup):
+    sample = KeySample(rows.select("k1", "k2").union(details.select("k1", "k2")), ["k1", "k2"], ["k2"])
+    return nested_join(rows, details, ["k1", "k2"], lookup, "k2", keys_from=sample)
+
+
+@pytest.mark.parametrize("k2", ["nullif(id % 97, 5)", "if(id % 3 = 0, 1, id % 97)", "if(id % 3 = 0, NULL, id % 97)"])
+def test_a_nested_join_shuffles_each_table_once(spark, as_if_large, k2):
+    keys = ["cast(nullif(id % 41, 7) AS string) AS k1", f"{k2} AS k2"]
+    rows = spark.range(5000).selectExpr(*keys, "id % 2 AS x")
+    details = spark.range(0, 9000, 4).selectExpr(*keys, "nullif(id % 5, 0) AS y")
+    lookup = spark.range(120).selectExpr("cast(id % 80 AS int) AS k2", "id AS z")
+    nested, plain = joined_by_k2(rows, details, lookup), rows.join(details, ["k1", "k2"], "left").join(lookup, "k2")
+    assert physical_plan(nested).count("Exchange") == 3
+    assert_same_rows(nested, plain.select(nested.columns))
+    assert sorted(nested.columns) == sorted(plain.columns)
+
+
+@pytest.mark.parametrize("k1", ["id", "if(id % 2 = 0, 1, id)"])
+def test_a_nested_join_spreads_hot_keys_and_copies_of_one_row(spark, as_if_large, k1):
+    rows = spark.range(6000, numPartitions=2).selectExpr(f"{k1} AS k1", "if(id % 2 = 0, 1, id) AS k2")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        joined = joined_by_k2(rows, rows.distinct().withColumn("y", F.lit(1)), spark.range(6000).toDF("k2"))
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("y")).collect()]
+    assert sum(sizes) == 6000
+    assert max(sizes) < 3 * 6000 / len(sizes)
+
+
 def test_even_keys_are_not_hot_and_small_lookups_are_not_salted(spark):
     assert find_hot_keys(spark.range(3_000_000), ["id"]) is None
     assert "salt" not in physical_plan(skew_join(spark.range(10**9).select(F.lit(1).alias("id")), spark.range(5), "id"))

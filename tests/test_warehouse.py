@@ -24,6 +24,16 @@ def sales(spark, *rows):
     return local_frame(spark, rows, "code string, day int")
 
 
+def test_rising_ids_and_codes_are_stored_in_under_a_byte_a_row(spark, warehouse):
+    rows = spark.range(100_000, numPartitions=1).selectExpr("lpad(id, 13, '0') AS code", "1 AS day")
+    with warehouse.load() as load:
+        load.replace_table("raw.sales", rows)
+        conform_insert(load, SALES, rows)
+    for layer in ("raw", "mart"):
+        assert 0 < sum(file.stat().st_size for file in Path(warehouse.folder.path(layer)).rglob("*.parquet")) < 100_000
+        assert rows_of(warehouse.read(f"{layer}.sales").select(rows.columns)) == rows_of(rows)
+
+
 def test_a_load_is_published_whole_or_not_at_all(spark, warehouse):
     with warehouse.load() as load:
         load.replace_table("raw.a", spark.range(1))
